@@ -10,6 +10,8 @@ from studytrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_MAX_NEWTON_STEPS = 200
+
 
 def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
@@ -17,35 +19,42 @@ def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
 
 
-def logistic(x: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(x / 2)
+def _likelihood_terms(
+    questions: np.ndarray, correct: np.ndarray, log_odds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature of each result's log-likelihood, precise also at extreme odds."""
+    odds = np.exp(log_odds)
+    failure = 1 / (1 + odds)
+    success = odds * failure
+    return correct * failure - (questions - correct) * success, questions * success * failure
 
 
-def best_abilities(questions: np.ndarray, correct: np.ndarray, difficulties: np.ndarray) -> np.ndarray:
+def best_abilities(
+    questions: np.ndarray, correct: np.ndarray, difficulties: np.ndarray
+) -> np.ndarray:
     """The abilities that maximise each student's penalised likelihood, given the difficulties."""
-    solved = correct.sum(axis=1)
     abilities = np.zeros(len(questions))
-    while True:
-        chance = logistic(abilities[:, None] - difficulties)
-        expected = questions * chance
-        slope = solved - expected.sum(axis=1) - abilities
-        step = slope / ((expected * (1 - chance)).sum(axis=1) + 1)
+    for _ in range(_MAX_NEWTON_STEPS):
+        slopes, weights = _likelihood_terms(questions, correct, abilities[:, None] - difficulties)
+        step = (slopes.sum(axis=1) - abilities) / (weights.sum(axis=1) + 1)
         # A Newton step shortened this way never overshoots on a logistic likelihood.
         abilities += np.sign(step) * np.log1p(np.abs(step))
         if np.abs(step).max() < 1e-7:
             return abilities
+    raise ArithmeticError("the abilities did not converge")
 
 
-def difficulty_terms(questions: np.ndarray, correct: np.ndarray, difficulties: np.ndarray) -> np.ndarray:
+def difficulty_terms(
+    questions: np.ndarray, correct: np.ndarray, difficulties: np.ndarray
+) -> np.ndarray:
     """These students' share of the difficulties' slope (first row) and curvature (other rows).
 
     The curvature allows for the abilities following the difficulties to their new optimum.
     """
-    chance = logistic(best_abilities(questions, correct, difficulties)[:, None] - difficulties)
-    weights = questions * chance * (1 - chance)
+    log_odds = best_abilities(questions, correct, difficulties)[:, None] - difficulties
+    slopes, weights = _likelihood_terms(questions, correct, log_odds)
     coupling = weights.T @ (weights / (weights.sum(axis=1, keepdims=True) + 1))
-    slope = (questions * chance - correct).sum(axis=0)
-    return np.vstack([slope, np.diag(weights.sum(axis=0)) - coupling])
+    return np.vstack([-slopes.sum(axis=0), np.diag(weights.sum(axis=0)) - coupling])
 
 
 def pair_moments(scores: np.ndarray) -> dict[str, np.ndarray]:

@@ -26,10 +26,13 @@ def catalogue() -> dict[str, Query]:
     }
 
 
-def equivalent_sql(query: Query) -> str | None:
-    """A DuckDB statement that gives the query's result from views of the tables, if there is one."""
-    body = resources.files(query.__module__) / f"{query.__name__}.sql"
-    if not body.is_file():
-        return None
+def sql_with_terms(statement: str) -> str:
+    """A DuckDB statement made complete with the definitions in `shared_terms.sql`."""
     terms = (resources.files(__name__) / "shared_terms.sql").read_text("utf-8")
-    return f"{terms}SELECT * FROM (\n{body.read_text('utf-8')})"
+    return f"{terms}SELECT * FROM (\n{statement}\n)"
+
+
+def equivalent_sql(query: Query) -> str | None:
+    """A DuckDB statement that gives the query's result from views of the tables, if it has one."""
+    source = resources.files(query.__module__) / f"{query.__name__}.sql"
+    return sql_with_terms(source.read_text("utf-8")) if source.is_file() else None

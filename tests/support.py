@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from studytrail.queries import sql_with_terms
 from studytrail.schema import TABLE_SCHEMAS
 
 _ARROW_TYPES = {
@@ -103,6 +104,12 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def with_shared_terms(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement that builds on the terms shared by the queries' SQL."""
+    connection = duckdb_over(data_dir)
+    return connection.sql(sql_with_terms(statement)).fetchall()
+
+
 def _frozen(value):
     if isinstance(value, dict):
         return tuple(map(_frozen, value.values()))
