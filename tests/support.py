@@ -4,14 +4,17 @@ import csv
 import io
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 
 from studytrail.queries import sql_with_terms
 from studytrail.schema import TABLE_SCHEMAS
+from studytrail.storage import paths
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -83,6 +86,21 @@ def rows_of(table, *columns) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+@contextmanager
+def stopping_before_publishing(path_part: str = ""):
+    """Expect the block to die after writing its outputs but before marking them as published."""
+    write_marker = paths.write_text
+
+    def stop_or_write(spark, path, text):
+        if path_part in path:
+            raise RuntimeError("stopped")
+        write_marker(spark, path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(paths, "write_text", stop_or_write)
+        yield
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
