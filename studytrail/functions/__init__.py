@@ -8,3 +8,8 @@ ColumnOrName = Column | str
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
+
+
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this filter reaches the scan."""
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names))

@@ -11,19 +11,24 @@ _WHITE_SPACE = r"\t-\r\x1c-\x1f\x85\p{Z}"
 _KANJI = r"\x{4e00}-\x{9faf}"
 
 
+def _null_only_with(name: ColumnOrName, cleaned: Column) -> Column:
+    """Spell out when the result is null, so that a null check doesn't clean the name again."""
+    return F.when(F.isnotnull(name), F.coalesce(cleaned, F.lit("")))
+
+
 def tidy_name(name: ColumnOrName = "student_name") -> Column:
     """The name without outer white space, and with one space for each run inside."""
-    return F.trim(F.regexp_replace(name, f"[{_WHITE_SPACE}]+", " "))
+    return _null_only_with(name, F.trim(F.regexp_replace(name, f"[{_WHITE_SPACE}]+", " ")))
 
 
 def solid_name(name: ColumnOrName = "student_name") -> Column:
     """The name without any white space."""
-    return F.regexp_replace(name, f"[{_WHITE_SPACE}]+", "")
+    return _null_only_with(name, F.regexp_replace(name, f"[{_WHITE_SPACE}]", ""))
 
 
 def bare_name(name: ColumnOrName = "student_name") -> Column:
     """The name without white space and without underscores of either width."""
-    return F.regexp_replace(name, f"[{_WHITE_SPACE}_＿]+", "")
+    return _null_only_with(name, F.regexp_replace(name, f"[{_WHITE_SPACE}_＿]", ""))
 
 
 def has_kanji(name: ColumnOrName = "student_name") -> Column:

@@ -61,4 +61,5 @@ def csv_cell(text: ColumnOrName) -> Column:
     """The text as a CSV cell: quoted only where it must be, and empty for null."""
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.coalesce(F.when(F.rlike(text, F.lit(r'[",\r\n]')), quoted), text, F.lit(""))
+    needs_quotes = F.greatest(*[F.contains(text, F.lit(character)) for character in '",\r\n'])
+    return F.coalesce(F.when(needs_quotes, quoted), text, F.lit(""))

@@ -14,6 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.scores import accuracy
 from studytrail.operators.profiles import by_tidy_name
 from studytrail.policy import MIN_QUESTIONS, PASS_MARK
@@ -54,7 +55,7 @@ def student_outcomes(daily: DataFrame, cutoff: date) -> DataFrame:
     ]
     fell_below = accuracy("later_correct", "later_questions") < PASS_MARK
     return (
-        by_tidy_name(daily.dropna(subset=["student_name", "study_date"]))
+        by_tidy_name(daily.where(all_present("student_name", "study_date")))
         .withColumn("age", F.datediff(F.lit(cutoff), "study_date"))
         .groupBy("student_name")
         .agg(*totals)

@@ -2,16 +2,46 @@
 
 The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The
 number of passes grows with the logarithm of the graph's size, not with the length of its chains,
-and the number of links never grows.
+and the number of links never grows. Between passes, each batch of links is flattened where it
+lies, which saves the passes that short chains would take.
 """
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count
 from studytrail.operators.joins import attach
+from studytrail.session import ship_with_tasks
 from studytrail.storage.scratch import materialize
 
+ship_with_tasks(__name__)
+
+
+def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each batch's links by ones that lead straight to the smallest node they reach."""
+    for batch in batches:
+        parents = {}
+        for link in zip(*batch.to_pydict().values()):
+            low, high = sorted(_root(parents, node) for node in link)
+            if low != high:
+                parents[high] = low
+        roots = [_root(parents, node) for node in parents]
+        yield pa.record_batch([list(parents), roots], schema=batch.schema)
+
+
+def _root(parents: dict, node: object) -> object:
+    while node in parents:
+        parents[node] = parents.get(parents[node], parents[node])
+        node = parents[node]
+    return node
+
+
+def _settled(links: DataFrame) -> DataFrame:
+    return materialize(links.distinct().mapInArrow(_flatten_batches, links.schema))
+
 
 def _with_lowest_neighbour(links: DataFrame) -> DataFrame:
     lowest = links.groupBy("node").agg(
@@ -47,8 +77,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Nodes that are their own root have no row.
     """
     pairs = edges.toDF("a", "b").where("a != b")
-    links = pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour")
-    links = materialize(links.distinct())
+    links = _settled(pairs.selectExpr("greatest(a, b) AS node", "least(a, b) AS neighbour"))
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = _settled(_small_star(_large_star(links)))
     return links.withColumnRenamed("neighbour", "root")

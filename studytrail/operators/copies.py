@@ -10,11 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.counts import count_value, row_count
 from studytrail.functions.dates import to_moment
 from studytrail.functions.names import bare_name
-from studytrail.operators.joins import broadcast_if_small
+from studytrail.operators.joins import attach, fits_broadcast
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY, TEXT_COLUMNS
+from studytrail.storage.scratch import materialize
 
 _COUNT_KEY = ("questions_value", "questions_junk", "correct_value", "correct_junk")
 
@@ -37,7 +39,9 @@ def counts_from_copy_key(keyed: DataFrame) -> DataFrame:
     return keyed.withColumns(counts).drop(*_COUNT_KEY)
 
 
-def distinct_sessions(sessions: DataFrame, within: Sequence[str] = (), *also: Column) -> DataFrame:
+def distinct_sessions(
+    sessions: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
     """One row per set of copies, with counts instead of count text.
 
     Each row has its set's number of `occurrences` and any aggregates given as `also`.
@@ -66,15 +70,20 @@ def without_retries(sessions: DataFrame) -> DataFrame:
     return sessions.dropDuplicates(list(LINE_KEY))
 
 
-def without_copies_in(fresh: DataFrame, stored: DataFrame) -> DataFrame:
-    """The fresh sessions of which `stored` holds no copy.
+def _possible_copies(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Thin out the stored history at the scan, by the finest summary of `fresh` that is small."""
+    for columns in (TEXT_COLUMNS, ["date_raw"]):
+        hashes = materialize(fresh.select(F.xxhash64(*columns).alias("fresh_hash")).distinct())
+        if fits_broadcast(hashes):
+            matches = F.xxhash64(*columns) == F.col("fresh_hash")
+            return stored.join(F.broadcast(hashes), matches, "left_semi")
+    return stored
 
-    Fresh exports mention few dates, so most of the stored history is discarded at the scan.
-    """
-    dates = broadcast_if_small(fresh.selectExpr("date_raw AS fresh_date").distinct())
-    candidates = stored.join(dates, F.expr("date_raw <=> fresh_date"), "left_semi")
+
+def without_copies_in(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """The fresh sessions of which `stored`, usually far larger, holds no copy."""
     key = F.struct(*copy_key(fresh))
-    known = with_copy_key(candidates).select(key.alias("_copy")).distinct()
+    known = with_copy_key(_possible_copies(stored, fresh)).select(key.alias("_copy")).distinct()
     keyed = with_copy_key(fresh).withColumn("_copy", key)
     return keyed.join(known, "_copy", "left_anti").select(*fresh.columns)
 
@@ -85,17 +94,22 @@ def disguised_duplicates(sessions: DataFrame) -> DataFrame:
     They survive deduplication because an ID was rewritten or a name or date was typed another
     way. `id_forms` and `name_forms` count the raw spellings among a session's `variants`.
     """
-    key = ["student_name", "started_at", "field", *COUNT_COLUMNS]
-    comparable = distinct_sessions(sessions).withColumns(
-        {"raw_name": F.expr("student_name"), "student_name": bare_name(), "started_at": to_moment()}
+    comparable = (
+        sessions.where(all_present("student_name", "date_raw", "time_raw", "field"))
+        .withColumns({"bare": bare_name(), "started_at": to_moment()})
+        .withColumn("slot", F.xxhash64("bare", "started_at", "field"))
     )
+    # Most sessions are alone in their slot, which a shuffle of hashes is enough to show.
+    crowded = comparable.groupBy("slot").agg(row_count("weight"), F.expr("count(*) > 1 AS crowded"))
+    suspects = attach(comparable, crowded.where("crowded"), ["slot"]).where("crowded")
     return (
-        comparable.where("student_name != '' AND started_at IS NOT NULL AND field IS NOT NULL")
-        .groupBy(*key)
+        distinct_sessions(suspects, ["bare", "started_at"])
+        .groupBy("bare", "started_at", "field", *COUNT_COLUMNS)
         .agg(
-            row_count("variants"),
+            F.expr("count_if(bare != '' AND started_at IS NOT NULL) AS variants"),
             F.expr("count(DISTINCT student_id) + max(int(student_id IS NULL)) AS id_forms"),
-            F.expr("count(DISTINCT raw_name) AS name_forms"),
+            F.expr("count(DISTINCT student_name) AS name_forms"),
         )
         .where("variants > 1")
+        .withColumnRenamed("bare", "student_name")
     )

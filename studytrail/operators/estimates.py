@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.names import short_id
 from studytrail.functions.scores import accuracy
@@ -27,7 +28,7 @@ def active_students(sessions: DataFrame) -> DataFrame:
     sketch = F.hll_sketch_agg(F.xxhash64(short_id()), _SKETCH_BITS)
     grain = "element_at(array('period_field', 'period', 'field', 'total'), int(grouping_id()) + 1)"
     return (
-        sessions.dropna(subset=["student_id", "field"])
+        sessions.where(all_present("student_id", "field"))
         .groupBy("period_folder", "field")
         .agg(row_count("sessions"), sketch.alias("sketch"))
         .cube("period_folder", "field")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.storage.scratch import materialize
@@ -26,6 +26,16 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
 
 
+def _measured_size() -> Column:
+    """An aggregate for a table's size in bytes: that of its rows as text, plus a hash table entry."""
+    return F.expr("coalesce(sum(octet_length(string(struct(*))) + 16), 0)")
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table is small enough to be sent to every executor."""
+    return table.agg(_measured_size()).first()[0] <= MAX_BROADCAST_BYTES
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `rows` to a lookup that grows with the data and has one row per key.
 
@@ -35,9 +45,9 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    size, total = lookup.selectExpr("sum(octet_length(string(struct(*))))", "sum(weight)").first()
+    size, total = lookup.agg(_measured_size(), F.sum("weight")).first()
     values = [name for name in lookup.columns if name not in (*keys, "weight")]
-    if (size or 0) <= MAX_BROADCAST_BYTES:
+    if size <= MAX_BROADCAST_BYTES:
         joined = rows.join(F.broadcast(lookup.drop("weight")), keys, "left")
         return joined.select(*rows.columns, *values)
 

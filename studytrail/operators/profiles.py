@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.filenames import report_file_key
 from studytrail.functions.names import tidy_name
@@ -197,7 +198,7 @@ def changed_verdicts(daily: DataFrame, sessions: DataFrame, excluded: DataFrame
     name, as integration would have done.
     """
     first_day, last_day = daily.selectExpr("min(study_date)", "max(study_date)").first()
-    typed = with_day_and_counts(by_bare_name(sessions.dropna(subset=["student_name", "field"])))
+    typed = with_day_and_counts(by_bare_name(sessions.where(all_present("student_name", "field"))))
     late = typed.where(F.col("study_date").between(first_day, last_day))
     columns = ["student_name", "field", *COUNT_COLUMNS]
     editions = daily.selectExpr(*columns, "explode(array('old', 'new')) AS edition")

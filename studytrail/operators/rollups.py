@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.scores import accuracy, rounded, whole_accuracy
 from studytrail.operators.cleaning import with_day_and_counts
@@ -27,10 +28,14 @@ WEAKEST_FIRST = ("accuracy_pct", "student_id")
 _DAILY_COLUMNS = ("student_id", "student_name", "study_date", "field", *COUNT_COLUMNS)
 
 
-def sum_by(rows: DataFrame, keys: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Summed counts and number of `sessions` per key, without the rows that lack part of the key."""
-    complete = rows.dropna(subset=list(keys))
-    return complete.groupBy(*within, *keys).agg(*sums(*COUNT_COLUMNS), row_count("sessions"))
+def sum_by(
+    rows: DataFrame, keys: Sequence[str], within: Sequence[str] = (), also: Sequence[Column] = ()
+) -> DataFrame:
+    """Summed counts, number of `sessions` and any aggregates in `also` for each complete key."""
+    # Filtering on the count keeps Spark from parsing each key twice, to filter and to group.
+    complete = F.count_if(all_present(*keys)).alias("sessions")
+    totals = rows.groupBy(*within, *keys).agg(*sums(*COUNT_COLUMNS), complete, *also)
+    return totals.where("sessions > 0")
 
 
 def daily_rollup_by_name(sessions: DataFrame, within: Sequence[str] = ()) -> DataFrame:

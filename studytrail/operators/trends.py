@@ -7,6 +7,7 @@ holds more rows than the calendar has days, however active the student.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.dates import to_day, week_start
 from studytrail.functions.names import short_id
@@ -229,7 +230,7 @@ def cohort_retention(daily: DataFrame, sessions: DataFrame, periods: DataFrame)
 def volume_milestones(daily: DataFrame) -> DataFrame:
     """The first day on which each student's running total of correct answers reached each floor."""
     so_far = Window.partitionBy("student_name").orderBy("study_date")
-    running = totals_by_name(daily.dropna(subset=["student_name", "study_date"]), ["study_date"]).select(
+    running = totals_by_name(daily.where(all_present("student_name", "study_date")), ["study_date"]).select(
         "student_name",
         "study_date",
         F.count("*").over(so_far).alias("study_days"),

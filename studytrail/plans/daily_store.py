@@ -7,7 +7,7 @@ from studytrail.functions.counts import sums
 from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators.cleaning import with_day_and_counts
 from studytrail.operators.identity import by_bare_name, canonical_ids, count_spellings
-from studytrail.operators.rollups import NAME_DAY_FIELD
+from studytrail.operators.rollups import NAME_DAY_FIELD, sum_by
 from studytrail.schema import COUNT_COLUMNS, TABLE_SCHEMAS
 from studytrail.session import run_together
 from studytrail.storage.scratch import materialize
@@ -30,12 +30,9 @@ def daily_table(spark: SparkSession, root: str) -> KeyedTable:
 
 def _changed_rows(stored: DataFrame, incoming: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that gain counts or whose student's ID changes, as they are after the merge."""
-    origin = "CASE WHEN bool_and(uploaded) THEN 'inserted' WHEN bool_or(uploaded) THEN 'updated' ELSE 'existing' END"
-    new = (
-        incoming.dropna(subset=list(NAME_DAY_FIELD))
-        .groupBy(*NAME_DAY_FIELD)
-        .agg(F.struct(*sums(*COUNT_COLUMNS), F.expr(f"{origin} AS origin")).alias("new"))
-    )
+    totals = sum_by(incoming, NAME_DAY_FIELD, also=[F.expr("count_if(uploaded) AS uploaded")])
+    origin = "CASE uploaded WHEN 0 THEN 'existing' WHEN sessions THEN 'inserted' ELSE 'updated' END"
+    new = totals.selectExpr(*NAME_DAY_FIELD, f"struct(questions, correct, {origin} AS origin) AS new")
     old = stored.select(*NAME_DAY_FIELD, F.struct("student_id", *COUNT_COLUMNS, "origin").alias("old"))
     return (
         old.join(new, list(NAME_DAY_FIELD), "full")

@@ -66,6 +66,6 @@ def combined_matrix(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def field_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """All cells, gaps too, of the sheet of each student's questions and correct per field."""
-    totals = rollups.field_totals_by_spelling(Tables(spark, data_dir).sessions)
+    totals = materialize(rollups.field_totals_by_spelling(Tables(spark, data_dir).sessions))
     cells = _published(matrices.field_matrix(totals), output).all_cells()
     return cells.selectExpr("student_name", "student_id", "column_no", "column_label", "by_field AS cell")

@@ -8,10 +8,13 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
+from functools import cache
 from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 from studytrail.session import ship_with_tasks
@@ -57,12 +60,16 @@ def read_files(folder: str, file_paths: pa.Array) -> pa.Array:
     return pa.array(contents, pa.binary())
 
 
-def _addressed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    current = None
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each batch's pieces joined per file, with the path of the file that they belong to."""
+    file_path = None
     for batch in batches:
-        for file_path, content in zip(batch["file_path"].to_pylist(), batch["content"].to_pylist()):
-            current = current if file_path is None else file_path
-            yield current, content
+        openings = pc.indices_nonzero(batch["file_path"].is_valid()).to_pylist()
+        starts = sorted({0, *openings})
+        pieces = pa.ListArray.from_arrays([*starts, len(batch)], batch["content"].cast(pa.binary()))
+        for opened, run in zip(batch["file_path"].take(starts), pc.binary_join(pieces, b"")):
+            file_path = opened.as_py() if opened.is_valid else file_path
+            yield file_path, run.as_buffer()
 
 
 def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,15 +78,15 @@ def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
     A file gets its name only once complete, so a repeated task attempt can't leave it cut short.
     """
     file_system, root = open_folder(folder)
-    sizes = {}
-    for file_path, pieces in groupby(_addressed_pieces(batches), key=lambda piece: piece[0]):
+    make_folder, sizes = cache(file_system.create_dir), {}
+    for file_path, runs in groupby(_runs(batches), key=itemgetter(0)):
         if {"", ".", ".."} & set(file_path.split("/")):
             raise ValueError(f"{file_path!r} is not a path inside the output folder")
         target = f"{root}/{file_path}"
         draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
-        file_system.create_dir(posixpath.dirname(target))
-        with file_system.open_output_stream(draft, buffer_size=1 << 16) as stream:
-            sizes[file_path] = sum(stream.write(content) for _, content in pieces)
+        make_folder(posixpath.dirname(target))
+        with file_system.open_output_stream(draft) as stream:
+            sizes[file_path] = sum(stream.write(content) for _, content in runs)
         file_system.move(draft, target)
     yield pa.record_batch(
         {"file_path": pa.array(sizes, "string"), "size_bytes": pa.array(sizes.values(), "int64")}

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.scores import accuracy_or_zero, is_weak, level, whole_accuracy
 from studytrail.operators.cleaning import with_counts, with_day_and_counts, without_excluded
@@ -104,5 +105,5 @@ def weak_field_alerts(
         withdrawn = judged.where("removed").join(alerts.read(), keys, "left_semi")
         alerts.upsert(version, judged.where("NOT removed").unionByName(withdrawn))
 
-    updates = totals_by_name(with_counts(sessions.dropna(subset=keys)), ["field"])
+    updates = totals_by_name(with_counts(sessions.where(all_present(*keys))), ["field"])
     return StreamJob(updates, alerts, update)

@@ -111,15 +111,17 @@ def union_find(nodes, edges):
     return groups
 
 
-def test_a_long_chain_takes_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("links_per_batch", ["1", "300"])
+def test_a_long_chain_takes_few_passes(spark, monkeypatch, links_per_batch):
     rng, passes, large_star = random.Random(5), [], components._large_star
     chain = rng.sample(range(2000), 2000)
     edges = [*zip(chain, chain[1:]), *((rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(600))]
     monkeypatch.setattr(components, "_large_star", lambda links: passes.append(1) or large_star(links))
-    found = components.connected_components(frame(spark, "a bigint, b bigint", edges))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        found = components.connected_components(frame(spark, "a bigint, b bigint", edges))
     roots = {node: min(group) for node, group in union_find(range(3000), edges).items()}
     assert dict(found.collect()) == {node: root for node, root in roots.items() if node != root}
-    assert len(passes) <= 12
+    assert 2 <= len(passes) <= 12
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd_rows", "no_rows"])
