@@ -13,6 +13,7 @@ from studytrail.plans import backfill, feedback, integration, organizing, publis
 from studytrail.queries import catalogue
 from studytrail.session import build_session
 from studytrail.sources.daily_sheets import read_daily_sheet
+from studytrail.sources.file_rules import period_folder
 from studytrail.sources.folders import read_file_tree
 from studytrail.sources.tables import Tables, read_table
 from studytrail.storage.versions import Version, current_version
@@ -31,28 +32,44 @@ _SESSION_STREAMS = {
 
 _OPTIONS = {
     "--exports": {"required": True, "help": "the export tree, or a .parquet table of its files"},
+    "--only": {"nargs": "+", "metavar": "FOLDER", "help": "read just these period folders"},
     "--daily": {"required": True, "help": "the daily table, as a CSV sheet or a .parquet table"},
     "--sessions": {"required": True, "help": "a practice_sessions table"},
     "--tables": {"required": True, "help": "the folder that holds the input tables"},
-    "--output": {"required": True, "help": "the root under which the job publishes"},
+    "--output": {"required": True, "help": "the root under which the job publishes and resumes"},
     "--strict": {"action": "store_true", "help": "fail on bad input instead of listing it"},
-    "--exclude": {"action": "append", "default": [], "metavar": "NAME", "help": "a name to leave out"},
+    "--exclude": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME",
+        "help": "a name to leave out",
+    },
     "--exclusion-table": {"help": "an excluded_students table"},
     "--periods": {"help": "a report_periods table, for the period folders' labels"},
-    "--label": {"action": "append", "nargs": 2, "metavar": ("FOLDER", "LABEL"), "help": "in place of --periods"},
+    "--label": {
+        "action": "append",
+        "nargs": 2,
+        "metavar": ("FOLDER", "LABEL"),
+        "help": "in place of --periods",
+    },
     "--period-label": {"required": True, "help": "the heading of the reports"},
     "--messages": {"help": "a feedback_messages table, in place of the built-in wording"},
     "--formats": {"nargs": "+", "choices": list(feedback.RENDERERS), "default": ["html"]},
     "--run-date": {"type": date.fromisoformat, "help": "for the output's name; today by default"},
     "--report-date": {"type": date.fromisoformat, "help": "printed on reports; today by default"},
     "--report-time": {"type": datetime.fromisoformat, "help": "printed on reports; now by default"},
-    "--redo": {"action": "append", "default": [], "metavar": "FOLDER", "help": "a period to do again"},
-    "--state": {"help": "where the query writes and resumes; a fresh scratch folder by default"},
+    "--redo": {
+        "action": "append",
+        "default": [],
+        "metavar": "FOLDER",
+        "help": "a period to do again",
+    },
     "--save": {"help": "a new folder for the result as Parquet, instead of showing its first rows"},
     "--every": {"help": "keep running, with a batch at this interval, such as '5 minutes'"},
     "query": {"choices": sorted(catalogue()), "metavar": "QUERY", "help": "see the list command"},
     "stream": {"choices": ["export-ingest", "weak-field-alerts", *_SESSION_STREAMS]},
 }
+_EXPORTS = ("--exports", "--only", "--output")
 _EXCLUSION = ("--exclude", "--exclusion-table")
 _LABELS = ("--periods", "--label")
 _REPORTS = (*_EXCLUSION, "--messages", "--formats", "--report-date")
@@ -60,8 +77,10 @@ _REPORTS = (*_EXCLUSION, "--messages", "--formats", "--report-date")
 
 def _files(spark: SparkSession, args: Arguments) -> DataFrame:
     if args.exports.rstrip("/").endswith(".parquet"):
-        return read_table(spark, args.exports, "export_files")
-    return read_file_tree(spark, args.exports)
+        files = read_table(spark, args.exports, "export_files")
+    else:
+        files = read_file_tree(spark, args.exports)
+    return files.where(period_folder().isin(args.only)) if args.only else files
 
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -100,7 +119,9 @@ def _integrate_by_name(spark: SparkSession, args: Arguments) -> Version:
 
 def _integrate_by_id(spark: SparkSession, args: Arguments) -> Version:
     """Integrate the whole export tree, identifying students by short ID."""
-    return integration.integrate_by_id(_files(spark, args), args.output, args.run_date or date.today())
+    return integration.integrate_by_id(
+        _files(spark, args), args.output, args.run_date or date.today()
+    )
 
 
 def _organize(spark: SparkSession, args: Arguments) -> Version:
@@ -122,7 +143,9 @@ def _summarize(spark: SparkSession, args: Arguments) -> Version:
 
 def _split_then_summarize(spark: SparkSession, args: Arguments) -> Version:
     """Split the exports per student, then summarize them together with the new files."""
-    return summarizing.split_then_summarize(_files(spark, args), args.output, _excluded(spark, args))
+    return summarizing.split_then_summarize(
+        _files(spark, args), args.output, _excluded(spark, args)
+    )
 
 
 def _feedback(spark: SparkSession, args: Arguments) -> Version:
@@ -134,7 +157,9 @@ def _feedback(spark: SparkSession, args: Arguments) -> Version:
 def _weekly(spark: SparkSession, args: Arguments) -> Version:
     """Go from the exports through the daily sheet to each student's report."""
     options = _report_options(spark, args)
-    return feedback.exports_to_feedback(_files(spark, args), args.output, options, _periods(spark, args))
+    return feedback.exports_to_feedback(
+        _files(spark, args), args.output, options, _periods(spark, args)
+    )
 
 
 def _publish_daily(spark: SparkSession, args: Arguments) -> Version | None:
@@ -170,7 +195,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run any of the ready-made queries."""
     query = catalogue()[args.query]
     writes = "output" in inspect.signature(query).parameters
-    result = query(spark, args.tables, args.state) if writes else query(spark, args.tables)
+    result = query(spark, args.tables, args.output) if writes else query(spark, args.tables)
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -178,17 +203,17 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
-    "integrate-by-name": (_integrate_by_name, ["--exports", "--output", "--strict"]),
-    "integrate-by-id": (_integrate_by_id, ["--exports", "--output", "--run-date"]),
-    "organize": (_organize, ["--exports", "--output"]),
-    "summarize": (_summarize, ["--exports", "--output", *_EXCLUSION, *_LABELS, "--report-time", "--strict"]),
-    "split-then-summarize": (_split_then_summarize, ["--exports", "--output", *_EXCLUSION]),
+    "integrate-by-name": (_integrate_by_name, [*_EXPORTS, "--strict"]),
+    "integrate-by-id": (_integrate_by_id, [*_EXPORTS, "--run-date"]),
+    "organize": (_organize, [*_EXPORTS]),
+    "summarize": (_summarize, [*_EXPORTS, *_EXCLUSION, *_LABELS, "--report-time", "--strict"]),
+    "split-then-summarize": (_split_then_summarize, [*_EXPORTS, *_EXCLUSION]),
     "feedback": (_feedback, ["--daily", "--output", "--period-label", *_REPORTS]),
-    "weekly": (_weekly, ["--exports", "--output", *_LABELS, *_REPORTS]),
+    "weekly": (_weekly, [*_EXPORTS, *_LABELS, *_REPORTS]),
     "publish-daily": (_publish_daily, ["--daily", "--output", "--run-date"]),
     "backfill": (_backfill, ["--sessions", "--output", "--redo"]),
     "stream": (_stream, ["stream", "--tables", "--output", "--every"]),
-    "query": (_query, ["query", "--tables", "--state", "--save"]),
+    "query": (_query, ["query", "--tables", "--output", "--save"]),
 }
 
 
@@ -198,7 +223,10 @@ def build_parser() -> argparse.ArgumentParser:
     for name, (command, options) in _COMMANDS.items():
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         for option in options:
-            subparser.add_argument(option, **_OPTIONS[option])
+            argument = subparser.add_argument(option, **_OPTIONS[option])
+            if (name, option) == ("query", "--output"):
+                # Many queries write nothing, and the others fall back on a scratch folder.
+                argument.required = False
     commands.add_parser("list", help="Describe the ready-made queries.")
     return parser
 

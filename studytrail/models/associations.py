@@ -17,7 +17,9 @@ from studytrail.storage.scratch import materialize
 # How the moments of separate batches combine; those per side exist for both fields of a pair.
 _JOINT_MOMENTS = {"students": "sum", "products": "sum"}
 _SIDE_MOMENTS = {"total": "sum", "squares": "sum", "low": "min", "high": "max"}
-_MOMENTS = _JOINT_MOMENTS | {f"{name}_{side}": how for name, how in _SIDE_MOMENTS.items() for side in "ab"}
+_MOMENTS = _JOINT_MOMENTS | {
+    f"{name}_{side}": how for name, how in _SIDE_MOMENTS.items() for side in "ab"
+}
 
 
 def field_score_correlation(totals: DataFrame, min_students: int = 3) -> DataFrame:
@@ -41,11 +43,14 @@ def field_score_correlation(totals: DataFrame, min_students: int = 3) -> DataFra
             yield pa.record_batch(columns)
 
     # Gaps correlate just as scores do, and being centred they lose no precision in the sums.
-    students = spread_over_fields(with_enough_questions(totals), fields, math.nan, score=score_gap(axis))
-    schema = ", ".join(["field_a string", "field_b string", *[f"{name} double" for name in _MOMENTS]])
-    pearson = """try_divide(
-        students * products - total_a * total_b,
-        sqrt((students * squares_a - total_a * total_a) * (students * squares_b - total_b * total_b)))"""
+    students = spread_over_fields(
+        with_enough_questions(totals), fields, math.nan, score=score_gap(axis)
+    )
+    schema = ", ".join(
+        ["field_a string", "field_b string", *[f"{name} double" for name in _MOMENTS]]
+    )
+    spread_a, spread_b = (f"(students * squares_{side} - pow(total_{side}, 2))" for side in "ab")
+    pearson = f"try_divide(students * products - total_a * total_b, sqrt({spread_a} * {spread_b}))"
     return (
         students.select("score")
         .mapInArrow(moments, schema)
@@ -61,7 +66,9 @@ def field_score_correlation(totals: DataFrame, min_students: int = 3) -> DataFra
     )
 
 
-def weak_field_combinations(profiles: DataFrame, min_students: int = 3, min_percent: int = 2) -> DataFrame:
+def weak_field_combinations(
+    profiles: DataFrame, min_students: int = 3, min_percent: int = 2
+) -> DataFrame:
     """Every set of two or more fields that is weak for enough students, by FP-growth.
 
     `support` is their share of all students, including those without any weak field.

@@ -18,7 +18,7 @@ _SETTLED = 0.25
 
 @dataclass(frozen=True)
 class StudentTypes:
-    """`members` has each student's cluster; `profiles` each cluster's size and mean gap per field."""
+    """`members` has each student's cluster, and `profiles` each cluster's size and mean gaps."""
 
     members: DataFrame
     profiles: DataFrame
@@ -40,7 +40,9 @@ def _with_cluster(points: DataFrame, count: int, seed: int) -> DataFrame:
 
 def student_types(vectors: GapVectors, count: int = 6, seed: int = 1) -> StudentTypes:
     """Cluster the students by k-means; a member's `distance` is to the mean of their cluster."""
-    points = _with_cluster(vectors.students.withColumn("features", array_to_vector("vector")), count, seed)
+    points = _with_cluster(
+        vectors.students.withColumn("features", array_to_vector("vector")), count, seed
+    )
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
     clusters = broadcast_if_small(points.groupBy("cluster_no").agg(row_count("students"), centre))
     squares = "zip_with(vector, centre, (x, mean) -> (x - mean) * (x - mean))"
@@ -51,5 +53,7 @@ def student_types(vectors: GapVectors, count: int = 6, seed: int = 1) -> Student
         f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
     )
     mean_gaps = F.map_from_arrays(F.lit(vectors.fields).cast("array<string>"), "centre")
-    profiles = clusters.select("cluster_no", "students", F.explode(mean_gaps).alias("field", "mean_gap"))
+    profiles = clusters.select(
+        "cluster_no", "students", F.explode(mean_gaps).alias("field", "mean_gap")
+    )
     return StudentTypes(members, profiles)

@@ -44,7 +44,8 @@ def _prior_weight(expectations: DataFrame) -> float:
     weight = "least(1, 100 / asked)"
     excess = f"sum({weight} * (pow(solved - asked * expected, 2) / asked - {chance}))"
     room = f"sum({weight} * (asked - 1) * {chance})"
-    dispersion = expectations.where("asked > 0").selectExpr(f"try_divide({excess}, {room})").first()[0]
+    practised = expectations.where("asked > 0")
+    dispersion = practised.selectExpr(f"try_divide({excess}, {room})").first()[0]
     lowest, highest = _PRIOR_WEIGHTS
     if dispersion is None or dispersion <= 0:
         return highest
@@ -61,7 +62,9 @@ class FieldScoreModel:
     @classmethod
     def fit(cls, totals: DataFrame) -> "FieldScoreModel":
         """Learn from totals per name and field, for the students who have enough questions."""
-        rasch = fit_rasch(totals.withColumn("correct", F.expr("greatest(least(correct, questions), 0)")))
+        rasch = fit_rasch(
+            totals.withColumn("correct", F.expr("greatest(least(correct, questions), 0)"))
+        )
         volumes = totals.groupBy("student_name").agg(F.expr("sum(questions) AS volume"))
         enough = volumes.where(f"volume >= {MIN_QUESTIONS}")
         students = materialize(rasch.students.join(enough, "student_name", "left_semi"))

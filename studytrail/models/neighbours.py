@@ -44,7 +44,12 @@ def _with_tree_paths(students: DataFrame, trees: int, seed: int) -> DataFrame:
     return (
         students.withColumn("sides", sides("vector"))
         .withColumn("tree", F.expr(f"explode(sequence(0, {trees - 1}))"))
-        .selectExpr("student_name", "vector", "tree", f"substr(sides, tree * {length} + 1, {length}) AS path")
+        .selectExpr(
+            "student_name",
+            "vector",
+            "tree",
+            f"substr(sides, tree * {length} + 1, {length}) AS path",
+        )
     )
 
 
@@ -79,7 +84,9 @@ def similar_students(
     return _closest(placed.groupBy("tree", "leaf").applyInArrow(search, _FINDS_SCHEMA), count)
 
 
-def neighbour_quality(students: DataFrame, neighbours: DataFrame, count: int = 5, probes: int = 500) -> DataFrame:
+def neighbour_quality(
+    students: DataFrame, neighbours: DataFrame, count: int = 5, probes: int = 500
+) -> DataFrame:
     """Check `similar_students` against an exact search over everyone for a sample of students.
 
     One row per place: the share of the probes whose neighbour there is `exact`, the share whose
@@ -93,7 +100,9 @@ def neighbour_quality(students: DataFrame, neighbours: DataFrame, count: int = 5
 
     truth = _closest(students.mapInArrow(search, _FINDS_SCHEMA), count)
     return (
-        neighbours.join(truth.selectExpr("student_name", "place", "distance AS best"), ["student_name", "place"])
+        neighbours.join(
+            truth.selectExpr("student_name", "place", "distance AS best"), ["student_name", "place"]
+        )
         .groupBy("place")
         .agg(
             F.expr("count(*) AS probes"),

@@ -42,7 +42,9 @@ class RaschFit:
             "aggregate(questions, 0L, (total, asked) -> total + bigint(asked)) AS questions",
             "exp(ability) AS odds",
         )
-        return students.union(self.fields.selectExpr("'field'", "field", "questions", "exp(difficulty)"))
+        return students.union(
+            self.fields.selectExpr("'field'", "field", "questions", "exp(difficulty)")
+        )
 
 
 def _newton_step(students: DataFrame, difficulties: np.ndarray) -> np.ndarray:
@@ -51,10 +53,14 @@ def _newton_step(students: DataFrame, difficulties: np.ndarray) -> np.ndarray:
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = np.zeros((width + 1, width))
         for batch in batches:
-            terms += difficulty_terms(as_matrix(batch["questions"]), as_matrix(batch["correct"]), difficulties)
+            terms += difficulty_terms(
+                as_matrix(batch["questions"]), as_matrix(batch["correct"]), difficulties
+            )
         yield pa.record_batch({"cell": np.arange(terms.size), "term": terms.ravel()})
 
-    partials = students.select("questions", "correct").mapInArrow(partial_sums, "cell bigint, term double")
+    partials = students.select("questions", "correct").mapInArrow(
+        partial_sums, "cell bigint, term double"
+    )
     cells = partials.groupBy("cell").sum("term").toArrow().sort_by("cell")
     terms = cells[1].to_numpy().reshape(width + 1, width)
     return np.linalg.solve(terms[1:] + np.eye(width), terms[0] - difficulties)
@@ -76,7 +82,9 @@ def fit_rasch(totals: DataFrame) -> RaschFit:
     axis = field_axis(pairs)
     names = [entry.field for entry in axis]
     students = materialize(
-        spread_over_fields(pairs, names, 0.0, questions=F.col("questions"), correct=F.col("correct"))
+        spread_over_fields(
+            pairs, names, 0.0, questions=F.col("questions"), correct=F.col("correct")
+        )
     )
     pooled = np.log([(entry.questions - entry.correct + 1) / (entry.correct + 1) for entry in axis])
     difficulties = _best_difficulties(students, pooled) if axis else pooled

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions import all_present
 from studytrail.functions.scores import accuracy
-from studytrail.operators.profiles import by_tidy_name
+from studytrail.operators.identity import by_tidy_name
 from studytrail.policy import MIN_QUESTIONS, PASS_MARK
 from studytrail.schema import COUNT_COLUMNS
 from studytrail.session import run_together
@@ -77,7 +77,9 @@ def fit_risk_model(daily: DataFrame, cutoff: date) -> LogisticRegressionModel:
     prior = pa.table({"features": [[-0.3, -0.3], [0.3, 0.3]], "fell_below": [True, False]})
     training = materialize(examples).union(daily.sparkSession.createDataFrame(prior))
     return LogisticRegression(regParam=1e-3, tol=1e-5).fit(
-        training.select(array_to_vector("features").alias("features"), F.expr("double(fell_below) AS label"))
+        training.select(
+            array_to_vector("features").alias("features"), F.expr("double(fell_below) AS label")
+        )
     )
 
 
@@ -94,11 +96,17 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     `auc` stands beside that of ranking by lowest earlier accuracy, and `error_ratio` is the mean
     squared error relative to the best constant's. All are null unless both outcomes occur.
     """
-    known = forecasts.dropna().selectExpr("risk", "-earlier_pct AS weakness", "double(fell_below) AS label")
+    known = forecasts.dropna().selectExpr(
+        "risk", "-earlier_pct AS weakness", "double(fell_below) AS label"
+    )
     ratio = "try_divide(avg(pow(risk - label, 2)), var_pop(label)) AS error_ratio"
     scores = {"auc": "risk", "baseline_auc": "weakness"}
-    evaluators = [BinaryClassificationEvaluator(rawPredictionCol=score) for score in scores.values()]
-    areas = run_together(known.sparkSession, *[partial(each.evaluate, known) for each in evaluators])
+    evaluators = [
+        BinaryClassificationEvaluator(rawPredictionCol=score) for score in scores.values()
+    ]
+    areas = run_together(
+        known.sparkSession, *[partial(each.evaluate, known) for each in evaluators]
+    )
     return known.selectExpr("count(*) AS compared", ratio).withColumns(
         {name: F.when(F.isnotnull("error_ratio"), area) for name, area in zip(scores, areas)}
     )

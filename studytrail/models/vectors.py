@@ -26,7 +26,9 @@ def field_axis(totals: DataFrame) -> list[Row]:
     return fields
 
 
-def spread_over_fields(pairs: DataFrame, fields: Sequence[str], gap: float, **entries: Column) -> DataFrame:
+def spread_over_fields(
+    pairs: DataFrame, fields: Sequence[str], gap: float, **entries: Column
+) -> DataFrame:
     """From one row per student and field to one per student, with an array for each of `entries`.
 
     A field without a row holds `gap`, and `scored_fields` counts the others.
@@ -67,5 +69,7 @@ def gap_vectors(totals: DataFrame) -> GapVectors:
     """
     axis = field_axis(totals)
     fields = [entry.field for entry in axis]
-    students = spread_over_fields(with_enough_questions(totals), fields, 0.0, vector=score_gap(axis))
+    students = spread_over_fields(
+        with_enough_questions(totals), fields, 0.0, vector=score_gap(axis)
+    )
     return GapVectors(fields, materialize(students.where(f"scored_fields >= {MIN_SCORED_FIELDS}")))

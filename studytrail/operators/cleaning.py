@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from studytrail.functions.counts import count_value, is_junk, to_count
 from studytrail.functions.dates import is_bad_date, to_day
 from studytrail.functions.names import bare_name, has_kanji, short_id, solid_name, tidy_name
+from studytrail.operators.joins import without_keys
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY
 
 
@@ -42,18 +43,20 @@ def clean_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def without_excluded(
-    rows: DataFrame, excluded: DataFrame | None, name: Column | None = None
+    rows: DataFrame, excluded: DataFrame | None, name: str = "student_name"
 ) -> DataFrame:
-    """Drop the rows whose `name` (by default `student_name`) equals an exclusion entry exactly.
+    """Drop the rows whose tidy name, in the column `name`, equals an exclusion entry exactly.
 
-    Entries are not cleaned and nameless rows stay. The list grows with the school, so Spark
-    chooses the join; where possible, call this after aggregating, when no name is hot any more.
+    Entries are not cleaned, and nameless rows stay.
     """
+    return rows if excluded is None else without_keys(rows, name, excluded.select("student_name"))
+
+
+def without_excluded_totals(totals: DataFrame, excluded: DataFrame | None) -> DataFrame:
+    """`without_excluded` for a few rows per tidy name, where a plain join is balanced."""
     if excluded is None:
-        return rows
-    entries = excluded.selectExpr("student_name AS excluded_name")
-    name = rows["student_name"] if name is None else name
-    return rows.join(entries, name == entries["excluded_name"], "left_anti")
+        return totals
+    return with_excluded_flag(totals, excluded).where("NOT is_excluded").select(*totals.columns)
 
 
 def with_excluded_flag(rows: DataFrame, excluded: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def active_students(sessions: DataFrame) -> DataFrame:
     )
 
 
-def accuracy_quantiles(totals: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)) -> DataFrame:
+def accuracy_quantiles(
+    totals: DataFrame, percents: Sequence[int] = (10, 25, 50, 75, 90)
+) -> DataFrame:
     """Estimated quantiles of the students' accuracies in each field; each is a real student's."""
     fractions = [percent / 100 for percent in percents]
     quantiles = F.percentile_approx(accuracy(), fractions, _QUANTILE_ACCURACY)

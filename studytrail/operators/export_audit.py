@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count, sums
+from studytrail.operators.copies import copy_key, with_copy_key
 from studytrail.operators.joins import attach
 from studytrail.schema import DATA_COLUMNS, EXPORT_HEADERS
 from studytrail.sources.exports import read_exports
@@ -12,6 +13,7 @@ from studytrail.sources.file_rules import (
     JOB_RULES,
     SUMMARY_FILES,
     has_columns,
+    in_student_folder,
     name_contains,
 )
 from studytrail.storage.scratch import materialize
@@ -27,13 +29,15 @@ def file_manifest(files: DataFrame) -> DataFrame:
         "substring(file_bytes, 1, 3) = X'EFBBBF' AS has_bom",
         "file_bytes",
     )
-    complete = F.when(has_columns(*SUMMARY_FILES.required_columns), "ok").otherwise("missing_columns")
-    return read_exports(measured).manifest().select(
+    complete = has_columns(*SUMMARY_FILES.required_columns)
+    status = F.coalesce("defect", F.when(complete, "ok").otherwise("missing_columns"))
+    manifest = read_exports(measured).manifest()
+    return manifest.select(
         "file_path",
         "size_bytes",
         "encoding",
         "has_bom",
-        F.coalesce("defect", complete).alias("status"),
+        status.alias("status"),
         F.array_join("header", "|").alias("header"),
         "records",
     )
@@ -103,6 +107,7 @@ def duplicate_files(files: DataFrame) -> DataFrame:
     ]
     fingerprints = materialize(
         read_exports(digested)
+        .spread()
         .records("modified_at", "bytes_digest")
         .withColumn("digest", F.sha2(F.to_json(F.struct(*DATA_COLUMNS, "extra")), 256))
         .groupBy("file_path", "modified_at", "bytes_digest")
@@ -122,3 +127,34 @@ def duplicate_files(files: DataFrame) -> DataFrame:
             name_contains(COPY_MARK).alias("marked_as_copy"),
         )
     )
+
+
+def student_file_drift(files: DataFrame) -> DataFrame:
+    """Per period, how the per-student files in the tree have drifted from the exports beside them.
+
+    The summary reads both and counts copies once. Of the distinct `records` in the student files,
+    the `id_rewritten` ones differ from an export only in their ID and so count twice, and the
+    `orphaned` ones match no export at all.
+    """
+    records = read_exports(files, SUMMARY_FILES).spread().records()
+    apart_from_id = [name for name in copy_key(records) if name != "student_id"]
+    in_student_file = in_student_folder()
+    return (
+        with_copy_key(records)
+        .groupBy("period_folder", *copy_key(records))
+        .agg(
+            F.bool_or(in_student_file).alias("filed"), F.bool_or(~in_student_file).alias("exported")
+        )
+        .groupBy("period_folder", *apart_from_id)
+        .agg(
+            F.expr("count_if(filed) AS records"),
+            F.expr("count_if(NOT exported) AS unmatched"),
+            F.expr("bool_or(exported) AS has_export"),
+        )
+        .groupBy("period_folder")
+        .agg(
+            *sums("records"),
+            F.expr("sum(IF(has_export, unmatched, 0)) AS id_rewritten"),
+            F.expr("sum(IF(has_export, 0, unmatched)) AS orphaned"),
+        )
+    )

@@ -11,11 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count, sums, to_count
-from studytrail.functions.names import bare_name, has_kanji, short_id, solid_name
+from studytrail.functions.names import bare_name, has_kanji, short_id, solid_name, tidy_name
 from studytrail.operators.joins import attach
 from studytrail.storage.scratch import materialize
 
 
+def by_tidy_name(rows: DataFrame) -> DataFrame:
+    """The rows as summaries and reports see them, where spacing inside a name still matters."""
+    return rows.withColumn("student_name", tidy_name())
+
+
 def by_bare_name(sessions: DataFrame) -> DataFrame:
     """The sessions as the name rule sees them."""
     return sessions.withColumn("student_name", bare_name())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studytrail.functions.counts import row_count
 from studytrail.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
@@ -27,12 +28,12 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _measured_size() -> Column:
-    """An aggregate for a table's size in bytes: that of its rows as text, plus a hash table entry."""
+    """An aggregate for a table's size in bytes: each row as text, plus its hash table entry."""
     return F.expr("coalesce(sum(octet_length(string(struct(*))) + 16), 0)")
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a materialized table is small enough to be sent to every executor."""
+    """Whether a stored or materialized table is small enough to be sent to every executor."""
     return table.agg(_measured_size()).first()[0] <= MAX_BROADCAST_BYTES
 
 
@@ -61,3 +62,20 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
         .join(cold.hint("merge"), [*keys, "_lane"], "left")
         .select(*rows.columns, *[F.coalesce("_hot", "_cold")[name].alias(name) for name in values])
     )
+
+
+def without_keys(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+    """The rows whose `key` isn't in the one-column table `unwanted`; a null key never is.
+
+    A list that is too large to broadcast is matched against the rows' distinct keys instead, and
+    the verdicts are attached, so no task gets all the rows of a hot key.
+    """
+    listed = unwanted.toDF(key).distinct().withColumn("_listed", F.lit(True))
+    if fits_broadcast(unwanted):
+        # Spark would move an anti join below the expression for the key, and evaluate that twice.
+        marked = rows.join(F.broadcast(listed), key, "left")
+    else:
+        rows = materialize(rows)
+        verdicts = rows.groupBy(key).agg(row_count("weight")).join(listed, key, "left")
+        marked = attach(rows, verdicts, [key])
+    return marked.where("_listed IS NULL").select(*rows.columns)

@@ -7,7 +7,12 @@ from studytrail.functions.counts import row_count
 from studytrail.functions.dates import to_day
 from studytrail.functions.names import bare_name, short_id
 from studytrail.operators.components import connected_components
-from studytrail.operators.identity import count_spellings, most_frequent
+from studytrail.operators.identity import (
+    by_bare_name,
+    canonical_ids,
+    count_spellings,
+    most_frequent,
+)
 from studytrail.operators.joins import attach
 from studytrail.storage.scratch import materialize
 
@@ -23,7 +28,9 @@ def _main_names(spellings: DataFrame) -> DataFrame:
     return (
         spellings.groupBy("student_id")
         .agg(most_frequent("student_name").alias("main"), row_count("weight"))
-        .selectExpr("student_id", "main.value AS main_name", "main.votes AS main_sessions", "weight")
+        .selectExpr(
+            "student_id", "main.value AS main_name", "main.votes AS main_sessions", "weight"
+        )
     )
 
 
@@ -43,9 +50,12 @@ def namesake_candidates(sessions: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-sessions AS fewer, student_name, sessions, days)) AS main"))
         .select("student_id", "main.student_name", "main.sessions", "main.days")
     )
-    shared_names = mains.groupBy("student_name").agg(row_count("ids_with_name"), row_count("weight"))
+    shared_names = mains.groupBy("student_name").agg(
+        row_count("ids_with_name"), row_count("weight")
+    )
     namesakes = attach(mains, shared_names.where("weight > 1"), ["student_name"])
-    days = namesakes.where("ids_with_name > 1").withColumn("day", F.explode_outer("days")).drop("days")
+    namesakes = namesakes.where("ids_with_name > 1")
+    days = namesakes.selectExpr("* EXCEPT (days)", "explode_outer(days) AS day")
     crowded = days.groupBy("student_name", "day").agg(row_count("ids_on_day"), row_count("weight"))
     return (
         attach(days, crowded, ["student_name", "day"])
@@ -54,6 +64,24 @@ def namesake_candidates(sessions: DataFrame) -> DataFrame:
     )
 
 
+def id_prefix_collisions(sessions: DataFrame) -> DataFrame:
+    """Whole IDs that share a short ID, and so a student under the ID rule, but seem to be people.
+
+    A whole ID seems to be a person of its own if it and some bare name are each other's most
+    frequent partner. `people` counts such IDs under the short ID.
+    """
+    spellings = materialize(count_spellings(by_bare_name(sessions))).where(_BOTH_KNOWN)
+    main_names = _main_names(spellings).withColumnRenamed("main_name", "student_name")
+    mutual = main_names.join(canonical_ids(spellings), ["student_id", "student_name"], "left_semi")
+    people = materialize(mutual.drop("weight").withColumn("short_id", short_id()))
+    sharing = people.groupBy("short_id").agg(row_count("people"), row_count("weight"))
+    return (
+        attach(people, sharing.where("people > 1"), ["short_id"])
+        .where("people > 1")
+        .selectExpr("short_id", "student_id", "student_name", "main_sessions AS sessions", "people")
+    )
+
+
 def mistyped_name_candidates(sessions: DataFrame, max_edits: int = 2) -> DataFrame:
     """Each short ID's other bare names that lie within `max_edits` of its main name."""
     spellings = materialize(count_spellings(_by_both_rules(sessions))).where(_BOTH_KNOWN)
@@ -85,7 +113,8 @@ def identity_components(sessions: DataFrame) -> DataFrame:
         .groupBy("student_name")
         .agg(F.expr("min(student_id) AS anchor"), row_count("weight"))
     )
-    roots = connected_components(attach(pairs, names, ["student_name"]).select("student_id", "anchor"))
+    bridges = attach(pairs, names, ["student_name"]).select("student_id", "anchor")
+    roots = connected_components(bridges)
     ids = pairs.select("student_id").dropna().distinct()
     nodes = materialize(
         ids.selectExpr("'id' AS kind", "student_id AS node", "student_id AS anchor").union(
@@ -103,4 +132,5 @@ def identity_components(sessions: DataFrame) -> DataFrame:
         row_count("group_ids"), F.expr("sum(nodes - 1) AS group_names"), row_count("weight")
     )
     groups = attach(anchors, sizes, ["group_id"]).withColumnRenamed("nodes", "weight")
-    return attach(nodes, groups, ["anchor"]).drop("anchor").fillna({"group_ids": 0, "group_names": 1})
+    grouped = attach(nodes, groups, ["anchor"]).drop("anchor")
+    return grouped.fillna({"group_ids": 0, "group_names": 1})

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.filenames import report_file_key
-from studytrail.functions.names import tidy_name
 from studytrail.functions.scores import (
     accuracy,
     accuracy_or_zero,
@@ -24,8 +23,8 @@ from studytrail.functions.scores import (
     standing,
 )
 from studytrail.functions.text import gap_text, percent_text
-from studytrail.operators.cleaning import with_day_and_counts, without_excluded
-from studytrail.operators.identity import by_bare_name, canonical_ids, count_spellings
+from studytrail.operators.cleaning import with_day_and_counts, without_excluded_totals
+from studytrail.operators.identity import by_bare_name, by_tidy_name, canonical_ids, count_spellings
 from studytrail.operators.joins import broadcast_if_small
 from studytrail.operators.ordering import place_in_group
 from studytrail.policy import MIN_QUESTIONS
@@ -36,16 +35,12 @@ from studytrail.storage.scratch import materialize
 NO_FIELD = "該当なし"
 
 
-def by_tidy_name(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("student_name", tidy_name())
-
-
 def totals_by_name(
     daily: DataFrame, keys: Sequence[str], excluded: DataFrame | None = None
 ) -> DataFrame:
     """Summed counts per tidy name and `keys`, nulls included, without the excluded students."""
     totals = by_tidy_name(daily).groupBy("student_name", *keys).agg(*sums(*COUNT_COLUMNS))
-    return without_excluded(totals, excluded)
+    return without_excluded_totals(totals, excluded)
 
 
 def field_totals(
@@ -82,7 +77,9 @@ def student_profiles(scores: DataFrame, within: Sequence[str] = ()) -> DataFrame
     def in_order(condition, entry: str):
         return F.sort_array(F.collect_list(F.when(condition, F.expr(f"struct({entry})"))))
 
-    every_field = in_order(F.isnotnull("field"), "field, questions, correct, score, school_avg, gap")
+    every_field = in_order(
+        F.isnotnull("field"), "field, questions, correct, score, school_avg, gap"
+    )
     return (
         scores.groupBy(*within, "student_name")
         .agg(
@@ -130,7 +127,9 @@ def field_scorecard(scores: DataFrame) -> DataFrame:
 def field_highlights(profiles: DataFrame, length: int = 3) -> DataFrame:
     """Each student's first strong and first weak fields; an empty side gets one placeholder row."""
     return (
-        profiles.selectExpr("student_name", "stack(2, 'strong', strong, 'weak', weak) AS (side, all)")
+        profiles.selectExpr(
+            "student_name", "stack(2, 'strong', strong, 'weak', weak) AS (side, all)"
+        )
         .selectExpr("*", f"posexplode_outer(slice(all, 1, {length})) AS (index, entry)")
         .selectExpr(
             "student_name",
@@ -144,7 +143,7 @@ def field_highlights(profiles: DataFrame, length: int = 3) -> DataFrame:
 
 
 def field_support_needs(profiles: DataFrame) -> DataFrame:
-    """How many students of each level are weak or strong in each field, and for whom it is worst."""
+    """Per field and level, how many students are weak or strong, and for how many it is worst."""
     return (
         profiles.selectExpr("level", "worst_field", "inline(field_scores)")
         .groupBy("field", "level")
@@ -160,7 +159,9 @@ def field_support_needs(profiles: DataFrame) -> DataFrame:
 
 def with_enough_questions(totals: DataFrame, minimum: int = MIN_QUESTIONS) -> DataFrame:
     """The totals of a student in a field that rest on at least `minimum` questions."""
-    return totals.where(f"student_name IS NOT NULL AND field IS NOT NULL AND questions >= {minimum}")
+    return totals.where(
+        f"student_name IS NOT NULL AND field IS NOT NULL AND questions >= {minimum}"
+    )
 
 
 def field_percentile_ranks(totals: DataFrame) -> DataFrame:
@@ -191,7 +192,36 @@ def field_percentile_ranks(totals: DataFrame) -> DataFrame:
     )
 
 
-def changed_verdicts(daily: DataFrame, sessions: DataFrame, excluded: DataFrame | None) -> DataFrame:
+def shared_account_impact(totals: DataFrame, factor: int = 5) -> DataFrame:
+    """How far the accounts with `factor` times the mean volume bend each field's school average.
+
+    `standings_changed` counts the other students who would move between weak, neutral and strong
+    in the field if those accounts were excluded.
+    """
+    named = totals.where("student_name IS NOT NULL")
+    volumes = materialize(named.groupBy("student_name").agg(F.expr("sum(questions) AS volume")))
+    mean_volume = volumes.agg(F.avg("volume")).first()[0] or 0
+    heavy = volumes.where(F.col("volume") > factor * mean_volume)
+    ordinary = without_excluded_totals(totals, heavy)
+    corrected = field_baseline(ordinary).selectExpr(
+        "field", "questions AS ordinary_questions", "school_avg AS corrected_avg"
+    )
+    fields = broadcast_if_small(field_baseline(totals).join(corrected, "field").drop("correct"))
+    scores = ordinary.where("student_name IS NOT NULL").select(
+        "field", accuracy_or_zero().alias("score")
+    )
+    changed = standing(F.expr("score - school_avg")) != standing(F.expr("score - corrected_avg"))
+    return (
+        scores.join(fields, "field")
+        .withColumn("shared_questions", F.expr("questions - ordinary_questions"))
+        .groupBy("field", "questions", "shared_questions", "school_avg", "corrected_avg")
+        .agg(row_count("students"), F.count_if(changed).alias("standings_changed"))
+    )
+
+
+def changed_verdicts(
+    daily: DataFrame, sessions: DataFrame, excluded: DataFrame | None
+) -> DataFrame:
     """The students whose level or worst field changes once late sessions join the daily table.
 
     A session is late if its day lies within the daily table's dates. It is added under its bare

@@ -75,7 +75,9 @@ def column_quality_profile(sessions: DataFrame) -> DataFrame:
             F.expr("bigint(max(length(text))) AS max_length"),
             most_frequent("text", "frequency").alias("top"),
         )
-        .selectExpr("* EXCEPT (top)", "top.value AS top_value", "coalesce(top.votes, 0) AS top_count")
+        .selectExpr(
+            "* EXCEPT (top)", "top.value AS top_value", "coalesce(top.votes, 0) AS top_count"
+        )
     )
 
 
@@ -96,7 +98,10 @@ def upload_verdicts(sessions: DataFrame, uploads: DataFrame) -> DataFrame:
             F.expr("min(line_no) FILTER (WHERE bad_date OR junk) AS first_bad_line"),
         )
     )
-    verdict = "CASE WHEN sessions = 0 THEN 'empty' WHEN first_bad_line IS NULL THEN 'accepted' ELSE 'rejected' END"
+    verdict = """
+        CASE WHEN sessions = 0 THEN 'empty'
+             WHEN first_bad_line IS NULL THEN 'accepted'
+             ELSE 'rejected' END"""
     return (
         uploads.select("upload_id", "file_path")
         .join(faults, "upload_id", "full")

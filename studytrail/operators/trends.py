@@ -190,7 +190,9 @@ def study_streaks(sessions: DataFrame) -> DataFrame:
     return (
         active_days.withColumn("streak", school_day - nth_active_day)
         .groupBy("student_id", "streak")
-        .agg(row_count("days"), F.expr("min(study_date) AS first"), F.expr("max(study_date) AS last"))
+        .agg(
+            row_count("days"), F.expr("min(study_date) AS first"), F.expr("max(study_date) AS last")
+        )
         .groupBy("student_id")
         .agg(
             F.expr("sum(days) AS active_days"),
@@ -208,7 +210,9 @@ def cohort_retention(daily: DataFrame, sessions: DataFrame, periods: DataFrame)
         "struct(starts_on, period_folder) AS period",
         "explode(sequence(starts_on, ends_on)) AS study_date",
     )
-    activity = daily.select("student_id", "study_date").union(sessions.select("student_id", to_day()))
+    activity = daily.select("student_id", "study_date").union(
+        sessions.select("student_id", to_day())
+    )
     # Every member of a cohort is active in its first period, so that count is the largest.
     cohort_size = F.max("active_students").over(Window.partitionBy("first_period"))
     return (
@@ -222,7 +226,9 @@ def cohort_retention(daily: DataFrame, sessions: DataFrame, periods: DataFrame)
         )
         .groupBy("first_period", "period_folder")
         .agg(row_count("active_students"))
-        .select("first_period", "period_folder", cohort_size.alias("cohort_size"), "active_students")
+        .select(
+            "first_period", "period_folder", cohort_size.alias("cohort_size"), "active_students"
+        )
         .withColumn("retention", F.expr("active_students / cohort_size"))
     )
 
@@ -230,7 +236,8 @@ def cohort_retention(daily: DataFrame, sessions: DataFrame, periods: DataFrame)
 def volume_milestones(daily: DataFrame) -> DataFrame:
     """The first day on which each student's running total of correct answers reached each floor."""
     so_far = Window.partitionBy("student_name").orderBy("study_date")
-    running = totals_by_name(daily.where(all_present("student_name", "study_date")), ["study_date"]).select(
+    days = totals_by_name(daily.where(all_present("student_name", "study_date")), ["study_date"])
+    running = days.select(
         "student_name",
         "study_date",
         F.count("*").over(so_far).alias("study_days"),

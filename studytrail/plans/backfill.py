@@ -32,8 +32,10 @@ def _subfolder(period: str) -> str:
 
 def _finished(spark: SparkSession, output: str) -> dict[str, Version]:
     """The current version of each finished period, by the period's subfolder."""
-    versions = published_versions(spark, f"{output}/period_folder=*")
-    return {posixpath.basename(posixpath.dirname(version.folder)): version for version in versions}
+    current = {}
+    for version in published_versions(spark, f"{output}/period_folder=*"):
+        current.setdefault(posixpath.basename(posixpath.dirname(version.folder)), version)
+    return current
 
 
 def _integrate_period(sessions: DataFrame, output: str, period: str, rows_read: int) -> None:
@@ -56,7 +58,9 @@ def backfill(
     if len(sizes) > MAX_PERIODS:
         raise ValueError(f"more than {MAX_PERIODS} period folders")
     finished = _finished(spark, output)
-    pending = sorted(set(redo) or (period for period in sizes if _subfolder(period) not in finished))
+    pending = sorted(
+        set(redo) or (period for period in sizes if _subfolder(period) not in finished)
+    )
     jobs = [partial(_integrate_period, sessions, output, p, sizes.get(p, 0)) for p in pending]
     run_together(spark, *jobs, at_once=periods_at_once)
     return pending
@@ -70,7 +74,9 @@ def read_daily(spark: SparkSession, output: str) -> DataFrame:
 
 def describe(spark: SparkSession, output: str, periods: DataFrame) -> DataFrame:
     """What the finished table holds for each period that it has or that `periods` lists."""
-    ledger = read_details(spark, _finished(spark, output).values(), "period_folder string, rows_read bigint")
+    ledger = read_details(
+        spark, _finished(spark, output).values(), "period_folder string, rows_read bigint"
+    )
     written = (
         read_daily(spark, output)
         .groupBy(*PER_PERIOD, "student_name", "student_id")

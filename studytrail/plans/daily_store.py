@@ -7,6 +7,7 @@ from studytrail.functions.counts import sums
 from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators.cleaning import with_day_and_counts
 from studytrail.operators.identity import by_bare_name, canonical_ids, count_spellings
+from studytrail.operators.joins import without_keys
 from studytrail.operators.rollups import NAME_DAY_FIELD, sum_by
 from studytrail.schema import COUNT_COLUMNS, TABLE_SCHEMAS
 from studytrail.session import run_together
@@ -32,8 +33,12 @@ def _changed_rows(stored: DataFrame, incoming: DataFrame, ids: DataFrame) -> Dat
     """The rows that gain counts or whose student's ID changes, as they are after the merge."""
     totals = sum_by(incoming, NAME_DAY_FIELD, also=[F.expr("count_if(uploaded) AS uploaded")])
     origin = "CASE uploaded WHEN 0 THEN 'existing' WHEN sessions THEN 'inserted' ELSE 'updated' END"
-    new = totals.selectExpr(*NAME_DAY_FIELD, f"struct(questions, correct, {origin} AS origin) AS new")
-    old = stored.select(*NAME_DAY_FIELD, F.struct("student_id", *COUNT_COLUMNS, "origin").alias("old"))
+    new = totals.selectExpr(
+        *NAME_DAY_FIELD, f"struct(questions, correct, {origin} AS origin) AS new"
+    )
+    old = stored.select(
+        *NAME_DAY_FIELD, F.struct("student_id", *COUNT_COLUMNS, "origin").alias("old")
+    )
     return (
         old.join(new, list(NAME_DAY_FIELD), "full")
         .join(ids, "student_name")
@@ -41,7 +46,10 @@ def _changed_rows(stored: DataFrame, incoming: DataFrame, ids: DataFrame) -> Dat
         .selectExpr(
             "student_id",
             *NAME_DAY_FIELD,
-            *[f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {name}" for name in COUNT_COLUMNS],
+            *[
+                f"coalesce(old.{name}, 0) + coalesce(new.{name}, 0) AS {name}"
+                for name in COUNT_COLUMNS
+            ],
             "IF(old.origin != new.origin, 'updated', coalesce(old.origin, new.origin)) AS origin",
         )
         .withColumn("accuracy_pct", rounded(accuracy()))
@@ -60,7 +68,7 @@ def merge_sessions(sessions: DataFrame, root: str, initial: DataFrame | None = N
     votes = StoredTable(spark, root, "id_votes", _VOTES_SCHEMA)
     merged = StoredTable(spark, root, "merged_uploads", "upload_id bigint")
 
-    fresh = sessions.join(merged.read(), "upload_id", "left_anti")
+    fresh = without_keys(sessions, "upload_id", merged.read())
     incoming = with_day_and_counts(fresh).selectExpr(*_INPUT_COLUMNS, "true AS uploaded")
     if initial is not None and not daily.exists():
         incoming = incoming.union(initial.selectExpr(*_INPUT_COLUMNS, "false"))

@@ -11,7 +11,6 @@ from studytrail.operators.cleaning import without_excluded
 from studytrail.operators.copies import distinct_sessions
 from studytrail.operators.matrices import Matrix
 from studytrail.operators.ordering import number_csv_rows, number_parquet_rows, share_tied_numbers
-from studytrail.operators.profiles import by_tidy_name
 from studytrail.schema import COUNT_COLUMNS
 from studytrail.sinks.matrix_sheets import write_matrix_sheets
 from studytrail.sinks.sheets import BROWSING_ORDER, DAILY_SHEET_NAME, write_daily_sheet
@@ -31,17 +30,20 @@ def publish_daily_csv(daily: DataFrame, output: str, run_date: date) -> DataFram
     return number_csv_rows(read_daily_cells(run.spark, sheet), "row_no")
 
 
-def publish_sorted_sessions(sessions: DataFrame, excluded: DataFrame | None, output: str) -> DataFrame:
+def publish_sorted_sessions(
+    sessions: DataFrame, excluded: DataFrame | None, output: str
+) -> DataFrame:
     """Publish the cleaned sessions by name, date text and time text, across files in name order.
 
     Returns them with their `sort_rank`, which sessions that tie in that order share.
     """
-    cleaned = without_excluded(by_tidy_name(distinct_sessions(sessions)), excluded)
+    cleaned = without_excluded(identity.by_tidy_name(distinct_sessions(sessions)), excluded)
     details = ["field", *COUNT_COLUMNS, "note"]
     # Sorting on the other columns as well lets a huge tie span several tasks.
     ordered = cleaned.orderBy(*map(F.asc_nulls_last, BROWSING_ORDER), "student_id", *details)
     columns = ["student_name", "student_id", "date_raw", "time_raw", *details]
-    numbered = number_parquet_rows(publish_table(ordered.select(*columns), output, "sessions"), "sort_rank")
+    published = publish_table(ordered.select(*columns), output, "sessions")
+    numbered = number_parquet_rows(published, "sort_rank")
     return share_tied_numbers(numbered, "sort_rank", BROWSING_ORDER).select("sort_rank", *columns)
 
 

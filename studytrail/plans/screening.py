@@ -24,7 +24,9 @@ def quarantine_bad_sessions(sessions: DataFrame, output: str) -> Version:
     return run
 
 
-def gate_uploads(sessions: DataFrame, uploads: DataFrame, output: str, strict: bool = False) -> Version:
+def gate_uploads(
+    sessions: DataFrame, uploads: DataFrame, output: str, strict: bool = False
+) -> Version:
     """Let through only the uploads without a bad date or junk count.
 
     Writes each upload's verdict to `verdicts` and the lines of the accepted ones to `sessions`.
@@ -34,7 +36,9 @@ def gate_uploads(sessions: DataFrame, uploads: DataFrame, output: str, strict: b
         require_none(bad_values(sessions, LINE_KEY), "bad value")
     with publish(sessions.sparkSession, output) as run:
         verdicts = run.save("verdicts", upload_verdicts(sessions, uploads))
-        rejected = verdicts.where("verdict = 'rejected'").selectExpr("upload_id", "verdict", "sessions AS weight")
-        accepted = attach(sessions, rejected, ["upload_id"]).where("verdict IS NULL").drop("verdict")
-        run.save("sessions", without_retries(accepted))
+        rejected = verdicts.where("verdict = 'rejected'").selectExpr(
+            "upload_id", "verdict", "sessions AS weight"
+        )
+        accepted = attach(sessions, rejected, ["upload_id"]).where("verdict IS NULL")
+        run.save("sessions", without_retries(accepted.drop("verdict")))
     return run

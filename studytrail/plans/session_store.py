@@ -7,7 +7,7 @@ from studytrail.functions.counts import row_count, sums
 from studytrail.functions.names import tidy_name
 from studytrail.operators.cleaning import with_counts, with_excluded_flag, without_excluded
 from studytrail.operators.copies import first_deliveries, without_copies_in, without_retries
-from studytrail.operators.joins import attach
+from studytrail.operators.joins import attach, without_keys
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY, PER_PERIOD, RECORD_KEY, TABLE_SCHEMAS
 from studytrail.session import run_together
 from studytrail.sources.exports import read_exports
@@ -49,7 +49,9 @@ def append_new_sessions(files: DataFrame, root: str, initial: DataFrame | None =
     new = without_copies_in(fresh.drop("occurrences"), table.read())
     with publish(spark, root) as run:
         run.save_all({"inserted": new, "skipped_files": exports.skipped()})
-        rows = run.table("inserted").selectExpr("*", "bigint(NULL) AS upload_id", "record_no AS line_no")
+        rows = run.table("inserted").selectExpr(
+            "*", "bigint(NULL) AS upload_id", "record_no AS line_no"
+        )
         table.append(run, rows.fillna("", ["period_folder"]))
     return run
 
@@ -59,7 +61,9 @@ def _current_uploads(uploads: DataFrame) -> DataFrame:
     return (
         uploads.groupBy("file_path")
         .agg(F.expr(newest), row_count("versions"), *sums("sessions"))
-        .selectExpr("file_path", "versions", "current.*", "sessions - current.sessions AS replaced_sessions")
+        .selectExpr(
+            "file_path", "versions", "current.*", "sessions - current.sessions AS replaced_sessions"
+        )
     )
 
 
@@ -81,20 +85,27 @@ def apply_uploads(sessions: DataFrame, uploads: DataFrame, root: str) -> Version
         .groupBy("upload_id")
         .agg(row_count("sessions"), *sums(*COUNT_COLUMNS))
     )
-    new = materialize(uploads.join(known, "upload_id", "left_anti").join(totals, "upload_id", "left").fillna(0))
-    every_upload = known.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
+    new = materialize(
+        uploads.join(known, "upload_id", "left_anti").join(totals, "upload_id", "left").fillna(0)
+    )
+    every_upload = known.withColumn("is_new", F.lit(False)).unionByName(
+        new.withColumn("is_new", F.lit(True))
+    )
 
     with publish(spark, root) as run:
         files = run.save("files", _current_uploads(every_upload))
-        superseded = known.join(files, "upload_id", "left_anti")
+        superseded = known.join(files, "upload_id", "left_anti").select("upload_id")
         arriving = files.where("is_new").selectExpr("upload_id", "is_new", "sessions AS weight")
-        added = attach(without_retries(sessions), arriving, ["upload_id"]).where("is_new").drop("is_new")
-        rows = stored.join(superseded, "upload_id", "left_anti").unionByName(_as_stored(added))
+        added = attach(without_retries(sessions), arriving, ["upload_id"]).where("is_new")
+        remaining = without_keys(stored, "upload_id", superseded)
+        rows = remaining.unionByName(_as_stored(added.drop("is_new")))
         run_together(spark, lambda: table.replace(run, rows), lambda: applied.append(run, new))
     return run
 
 
-def remove_excluded_students(excluded: DataFrame, root: str, initial: DataFrame | None = None) -> Version:
+def remove_excluded_students(
+    excluded: DataFrame, root: str, initial: DataFrame | None = None
+) -> Version:
     """Rewrite the stored table without the sessions whose tidy name is on the exclusion list.
 
     A table that doesn't exist yet starts as `initial`. The version's table `removals` accounts
@@ -103,9 +114,10 @@ def remove_excluded_students(excluded: DataFrame, root: str, initial: DataFrame
     spark = excluded.sparkSession
     table = session_table(spark, root)
     sessions = table.read() if initial is None or table.exists() else _as_stored(initial)
-    names = sessions.groupBy(*PER_PERIOD, tidy_name().alias("student_name")).agg(row_count("sessions"))
+    named = sessions.withColumn("tidy_name", tidy_name())
+    names = named.groupBy(*PER_PERIOD, "tidy_name").agg(row_count("sessions"))
     removed = (
-        with_excluded_flag(names, excluded)
+        with_excluded_flag(names.withColumnRenamed("tidy_name", "student_name"), excluded)
         .groupBy(*PER_PERIOD)
         .agg(
             F.expr("sum(IF(is_excluded, sessions, 0)) AS rows_removed"),
@@ -115,13 +127,16 @@ def remove_excluded_students(excluded: DataFrame, root: str, initial: DataFrame
     with publish(spark, root) as run:
         remaining, removed = run_together(
             spark,
-            lambda: table.replace(run, without_excluded(sessions, excluded, tidy_name())),
+            lambda: table.replace(run, without_excluded(named, excluded, "tidy_name")),
             lambda: materialize(removed),
         )
         kept = (
             with_counts(remaining)
             .groupBy(*PER_PERIOD)
-            .agg(row_count("rows_kept"), *[F.sum(name).alias(f"{name}_kept") for name in COUNT_COLUMNS])
+            .agg(
+                row_count("rows_kept"),
+                *[F.sum(name).alias(f"{name}_kept") for name in COUNT_COLUMNS],
+            )
         )
         run.save("removals", removed.join(kept, list(PER_PERIOD), "left").fillna(0))
     return run

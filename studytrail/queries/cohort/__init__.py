@@ -15,7 +15,7 @@ from studytrail.storage.scratch import materialize, scratch_folder
 
 def _tally(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
-    return cohort.cohort_tally(distinct_sessions(tables.sessions, PER_PERIOD), tables.excluded)
+    return cohort.stored_tally(tables.sessions, tables.excluded)
 
 
 def daily_rollup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def daily_rollup_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rollup_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sessions of all periods as one daily table, with students identified by short ID."""
+    """The stored sessions of all periods as one daily table, with students identified by ID."""
     return rollups.daily_rollup_by_id(Tables(spark, data_dir).sessions)
 
 
@@ -41,33 +41,41 @@ def student_totals_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def student_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored period's line per student: totals, weakest and strongest field, and days."""
-    return cohort.student_summary(materialize(_tally(spark, data_dir)))
+    return cohort.student_summary(_tally(spark, data_dir))
 
 
 def student_field_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's volume, accuracy and number of sessions in every field, per period."""
-    return cohort.student_field_detail(materialize(_tally(spark, data_dir)))
+    return cohort.student_field_detail(_tally(spark, data_dir))
 
 
 def field_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's fields from hardest to easiest, with how many students practised them."""
-    return cohort.field_overview(_tally(spark, data_dir))
+    tables = Tables(spark, data_dir)
+    distinct = distinct_sessions(tables.sessions, PER_PERIOD)
+    return cohort.field_overview(cohort.kept_sessions(distinct, tables.excluded))
 
 
 def cohort_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's mean, median, best and worst student accuracy."""
-    return cohort.cohort_stats(cohort.student_activity(_tally(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return cohort.cohort_stats(cohort.student_activity(tables.sessions, tables.excluded))
 
 
 def top_and_bottom_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period's ten most and ten least accurate students."""
-    return cohort.top_and_bottom_students(cohort.student_activity(_tally(spark, data_dir)))
+    tables = Tables(spark, data_dir)
+    return cohort.top_and_bottom_students(cohort.student_activity(tables.sessions, tables.excluded))
 
 
-def cohort_markdown_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def cohort_markdown_report(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The table rows of the Markdown report that is written for each period's teachers."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "cohort")
-    return publish_cohort_report(tables.sessions, output, datetime.now(), tables.excluded, tables.periods)
+    return publish_cohort_report(
+        tables.sessions, output, datetime.now(), tables.excluded, tables.periods
+    )
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

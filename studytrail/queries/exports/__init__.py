@@ -12,7 +12,9 @@ from studytrail.storage.scratch import scratch_folder
 from studytrail.storage.versions import publish_table
 
 
-def export_file_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def export_file_manifest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each CSV file's encoding, header and number of records, and whether the jobs can use it."""
     manifest = export_audit.file_manifest(Tables(spark, data_dir).files)
     return publish_table(manifest, output or scratch_folder(spark, "manifest"), "manifest")
@@ -39,6 +41,11 @@ def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_audit.duplicate_files(Tables(spark, data_dir).files)
 
 
+def student_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records of the existing per-student files the summary counts on top of exports."""
+    return export_audit.student_file_drift(Tables(spark, data_dir).files)
+
+
 def export_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unparsable date and junk count in the exports, so that staff can correct the files."""
     return bad_values(read_exports(Tables(spark, data_dir).files).records(), RECORD_KEY)

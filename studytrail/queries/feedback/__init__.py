@@ -31,7 +31,15 @@ def _profiles(tables: Tables) -> DataFrame:
 def field_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The school average of each field, which all feedback is measured against."""
     tables = Tables(spark, data_dir)
-    return profiles.field_baseline(profiles.totals_by_name(tables.daily, ["field"], tables.excluded))
+    return profiles.field_baseline(
+        profiles.totals_by_name(tables.daily, ["field"], tables.excluded)
+    )
+
+
+def shared_account_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far shared accounts bend each school average, and how many standings that changes."""
+    tables = Tables(spark, data_dir)
+    return profiles.shared_account_impact(profiles.field_totals(tables.daily, tables.excluded))
 
 
 def field_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +81,8 @@ def refresh_changed_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The strict teacher's comment for each student: volume, accuracy and the field to focus on."""
     tables = Tables(spark, data_dir)
-    return feedback.with_strict_feedback(_profiles(tables), wordings_from(tables.messages)).selectExpr(
+    commented = feedback.with_strict_feedback(_profiles(tables), wordings_from(tables.messages))
+    return commented.selectExpr(
         "student_name", "volume_id", "accuracy_id", "focus_id", "strict_feedback AS feedback"
     )
 
@@ -81,7 +90,9 @@ def strict_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
 def encouraging_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The encouraging teacher's comment for each student: volume, praise and a next step."""
     tables = Tables(spark, data_dir)
-    commented = feedback.with_encouraging_feedback(_profiles(tables), wordings_from(tables.messages))
+    commented = feedback.with_encouraging_feedback(
+        _profiles(tables), wordings_from(tables.messages)
+    )
     return commented.selectExpr(
         "student_name", "volume_id", "praise_id", "next_id", "encouraging_feedback AS feedback"
     )
@@ -122,7 +133,9 @@ def student_html_reports(
 def student_feedback(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each student's level and worst and best field, after their HTML report has been written."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "feedback")
-    options = feedback_jobs.ReportOptions(REPORT_DATE, tables.excluded, wordings_from(tables.messages))
+    options = feedback_jobs.ReportOptions(
+        REPORT_DATE, tables.excluded, wordings_from(tables.messages)
+    )
     run = feedback_jobs.student_feedback(tables.daily, output, PERIOD_LABEL, options)
     return run.table("students").select(*feedback_jobs.VERDICT_COLUMNS)
 
@@ -133,7 +146,9 @@ def student_pdf_reports(spark: SparkSession, data_dir: str, output: str | None =
     wordings = wordings_from(tables.messages)
     options = feedback_jobs.ReportOptions(REPORT_DATE, tables.excluded, wordings, formats=["pdf"])
     run = feedback_jobs.student_feedback(tables.daily, output, PERIOD_LABEL, options)
-    written = run.table("students").join(run.table("pdf_files"), F.expr("file_path = file_stem || '.pdf'"))
+    written = run.table("students").join(
+        run.table("pdf_files"), F.expr("file_path = file_stem || '.pdf'")
+    )
     return written.selectExpr(
         "student_name", "student_id", "file_key", "'pdf/' || file_path AS file_path", "size_bytes"
     )

@@ -6,7 +6,8 @@ WITH refreshed AS (
       AND day BETWEEN (SELECT min(study_date) FROM daily) AND (SELECT max(study_date) FROM daily)
       AND NOT EXISTS (FROM excluded_students AS entry WHERE entry.student_name = bare)
 ), averages AS (
-    SELECT field, if(sum(q) > 0, sum(c) / sum(q) * 100, 0) AS school_avg FROM refreshed GROUP BY field
+    SELECT field, if(sum(q) > 0, sum(c) / sum(q) * 100, 0) AS school_avg
+    FROM refreshed GROUP BY field
 ), gaps AS (
     SELECT name, field, if(sum(q) > 0, sum(c) / sum(q) * 100, 0) - school_avg AS gap
     FROM refreshed JOIN averages USING (field) GROUP BY name, field, school_avg

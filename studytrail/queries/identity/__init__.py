@@ -9,19 +9,25 @@ from studytrail.storage.scratch import scratch_folder
 from studytrail.storage.versions import publish_table
 
 
-def canonical_id_by_name(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def canonical_id_by_name(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each bare name's representative ID, with which the sessions are rewritten."""
     output = output or scratch_folder(spark, "unified")
     return publish_unified_ids(Tables(spark, data_dir).sessions, output).table("ids")
 
 
-def canonical_name_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def canonical_name_by_id(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each short ID's representative name, with which the sessions are rewritten."""
     output = output or scratch_folder(spark, "unified")
     return publish_unified_names(Tables(spark, data_dir).sessions, output).table("names")
 
 
-def canonical_id_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def canonical_id_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The runs of periods over which each name kept the ID that names its report files."""
     history = identity.canonical_id_history(Tables(spark, data_dir).sessions)
     return publish_table(history, output or scratch_folder(spark, "history"), "history")
@@ -37,6 +43,11 @@ def namesake_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return linkage.namesake_candidates(Tables(spark, data_dir).sessions)
 
 
+def id_prefix_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The IDs that the ID rule merges into one student although they may be different people."""
+    return linkage.id_prefix_collisions(Tables(spark, data_dir).sessions)
+
+
 def mistyped_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Likely typos in names, which the name rule would report as extra students."""
     return linkage.mistyped_name_candidates(Tables(spark, data_dir).sessions)

@@ -1,5 +1,6 @@
 WITH spellings AS (
-    SELECT short_id, solid, count(*) AS frequency FROM sessions WHERE short_id IS NOT NULL GROUP BY ALL
+    SELECT short_id, solid, count(*) AS frequency
+    FROM sessions WHERE short_id IS NOT NULL GROUP BY ALL
 )
 SELECT short_id AS student_id, chosen_name AS student_name, sum(frequency)::BIGINT AS sessions,
        max(if(solid = chosen_name, frequency, 0)) AS votes, count(solid) AS spellings,

@@ -1,5 +1,6 @@
 WITH owners AS (
-    SELECT short_id AS by_id, left(chosen_id, 6) AS by_name, by_id IS DISTINCT FROM by_name AS moves, q
+    SELECT short_id AS by_id, left(chosen_id, 6) AS by_name,
+           by_id IS DISTINCT FROM by_name AS moves, q
     FROM sessions LEFT JOIN id_of_bare_name USING (bare)
 ), under_id AS (
     SELECT by_id AS student_id, count(*) FILTER (moves) AS lost, sum(q) AS id_total

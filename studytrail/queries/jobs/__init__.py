@@ -20,27 +20,33 @@ def integrate_by_name(spark: SparkSession, data_dir: str, output: str | None = N
 def integrate_by_id(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The whole export tree as a daily table, with students identified by short ID."""
     output = output or scratch_folder(spark, "integrated")
-    return integration.integrate_by_id(Tables(spark, data_dir).files, output, date.today()).table("daily")
+    run = integration.integrate_by_id(Tables(spark, data_dir).files, output, date.today())
+    return run.table("daily")
 
 
 def organize_by_student(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each period's records split into per-student files and totalled by name and field."""
     output = output or scratch_folder(spark, "organized")
-    return organizing.organize_by_student(Tables(spark, data_dir).files, output).table("field_totals")
+    run = organizing.organize_by_student(Tables(spark, data_dir).files, output)
+    return run.table("field_totals")
 
 
 def summarize_cohort(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each period's student summary, from its exports and per-student files."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "summarized")
-    run = summarizing.summarize_cohort(tables.files, output, datetime.now(), tables.excluded, tables.periods)
+    run = summarizing.summarize_cohort(
+        tables.files, output, datetime.now(), tables.excluded, tables.periods
+    )
     return run.table("summary")
 
 
-def split_then_summarize(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def split_then_summarize(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Student totals after the split and the summary, with the sessions only the split adds."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "summarized")
-    summary = summarizing.split_then_summarize(tables.files, output, tables.excluded).table("summary")
-    return summary.select(
+    run = summarizing.split_then_summarize(tables.files, output, tables.excluded)
+    return run.table("summary").select(
         "period_folder", "student_name", "sessions", "split_only", *COUNT_COLUMNS, "accuracy_pct"
     )
 

@@ -45,7 +45,7 @@ def similar_students_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Student ability and field difficulty as odds, so that choosing hard fields isn't penalised."""
+    """Student ability and field difficulty as odds, which is fair to those in hard fields."""
     return fit_rasch(_totals(spark, data_dir)).odds()
 
 
@@ -58,7 +58,7 @@ def student_clusters(spark: SparkSession, data_dir: str, output: str | None = No
 def at_risk_forecast(
     spark: SparkSession, data_dir: str, output: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
-    """Each student's risk of falling below the pass mark, learned from the weeks before the cutoff."""
+    """Each student's risk of falling below the pass mark, learned from before the cutoff."""
     output = output or scratch_folder(spark, "risk")
     return training.forecast_risk(Tables(spark, data_dir).daily, output, cutoff).table("forecasts")
 

@@ -33,13 +33,18 @@ def publish_daily_csv(spark: SparkSession, data_dir: str, output: str | None = N
     )
 
 
-def split_sessions_per_student(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def split_sessions_per_student(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """What each student's own CSV holds after their whole history has been written to it."""
     output = output or scratch_folder(spark, "histories")
-    return organizing.split_sessions_per_student(Tables(spark, data_dir).sessions, output).table("students")
+    run = organizing.split_sessions_per_student(Tables(spark, data_dir).sessions, output)
+    return run.table("students")
 
 
-def publish_sorted_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def publish_sorted_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All cleaned sessions with their rank by name, date text and time text."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "sorted")
     return publishing.publish_sorted_sessions(tables.sessions, tables.excluded, output)
@@ -58,7 +63,7 @@ def accuracy_matrix(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def combined_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The filled cells of the one wide sheet of questions, correct and accuracy by day and field."""
+    """The filled cells of the wide sheet of questions, correct and accuracy by day and field."""
     daily = materialize(rollups.daily_rollup_by_id(Tables(spark, data_dir).sessions))
     cells = _published(matrices.combined_matrix(daily), output).filled_cells()
     return cells.selectExpr("student_id", "column_no", "column_label", "combined AS cell")
@@ -68,4 +73,6 @@ def field_matrix(spark: SparkSession, data_dir: str, output: str | None = None)
     """All cells, gaps too, of the sheet of each student's questions and correct per field."""
     totals = materialize(rollups.field_totals_by_spelling(Tables(spark, data_dir).sessions))
     cells = _published(matrices.field_matrix(totals), output).all_cells()
-    return cells.selectExpr("student_name", "student_id", "column_no", "column_label", "by_field AS cell")
+    return cells.selectExpr(
+        "student_name", "student_id", "column_no", "column_label", "by_field AS cell"
+    )

@@ -12,17 +12,23 @@ from studytrail.storage.versions import publish_table
 def clean_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw session as a typed row with its short ID, name forms, day and counts."""
     typed = cleaning.clean_sessions(Tables(spark, data_dir).sessions)
-    return publish_table(typed, output or scratch_folder(spark, "typed"), "sessions", "period_folder")
+    return publish_table(
+        typed, output or scratch_folder(spark, "typed"), "sessions", "period_folder"
+    )
 
 
-def quarantine_bad_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def quarantine_bad_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The lines that the jobs would drop, count as 0 or fail on, each with all its reasons."""
     output = output or scratch_folder(spark, "quarantine")
-    lines = screening.quarantine_bad_sessions(Tables(spark, data_dir).sessions, output).table("sessions")
-    return lines.where("outcome = 'quarantined'").drop("outcome")
+    run = screening.quarantine_bad_sessions(Tables(spark, data_dir).sessions, output)
+    return run.table("sessions").where("outcome = 'quarantined'").drop("outcome")
 
 
-def upload_validation_gate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def upload_validation_gate(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each upload's faults and verdict, so that a bad value rejects one file and not the run."""
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "gate")
     return screening.gate_uploads(tables.sessions, tables.uploads, output).table("verdicts")

@@ -8,7 +8,8 @@ WITH keyed AS (
     UNION ALL SELECT period_folder, 5, sum(q) FROM keyed GROUP BY period_folder, tidy, day, field
 ), grid AS (
     FROM (SELECT DISTINCT period_folder FROM sessions),
-         (VALUES (1, 'loaded'), (2, 'deduplicated'), (3, 'filtered'), (4, 'keyed'), (5, 'rolled_up'))
+         (VALUES (1, 'loaded'), (2, 'deduplicated'), (3, 'filtered'),
+                 (4, 'keyed'), (5, 'rolled_up'))
              AS stages(stage_no, stage)
 )
 SELECT period_folder, stage_no::BIGINT AS stage_no, stage, count(q) AS row_count,

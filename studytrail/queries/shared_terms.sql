@@ -106,7 +106,8 @@ school AS (
 scores AS (
     SELECT tidy AS student_name, field, sum(q)::BIGINT AS questions, sum(c)::BIGINT AS correct,
            if(sum(q) > 0, sum(c) / sum(q) * 100, 0) AS score, school_avg, score - school_avg AS gap
-    FROM kept_daily JOIN school USING (field) WHERE tidy IS NOT NULL GROUP BY tidy, field, school_avg
+    FROM kept_daily JOIN school USING (field) WHERE tidy IS NOT NULL
+    GROUP BY tidy, field, school_avg
 ),
 extremes AS (
     SELECT student_name,

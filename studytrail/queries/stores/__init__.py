@@ -22,14 +22,20 @@ def merge_daily_records(spark: SparkSession, data_dir: str, output: str | None =
     return daily_store.daily_table(spark, root).read()
 
 
-def replace_reuploaded_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replace_reuploaded_files(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each file's current upload and totals, after corrected files have replaced earlier ones."""
     tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "sessions")
     files = session_store.apply_uploads(tables.sessions, tables.uploads, root).table("files")
-    return files.select("file_path", "upload_id", "versions", "sessions", *COUNT_COLUMNS, "replaced_sessions")
+    return files.select(
+        "file_path", "upload_id", "versions", "sessions", *COUNT_COLUMNS, "replaced_sessions"
+    )
 
 
-def remove_excluded_students(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def remove_excluded_students(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Per period, what went and what is left after the listed students' sessions were removed."""
     tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "sessions")
     run = session_store.remove_excluded_students(tables.excluded, root, initial=tables.sessions)

@@ -14,14 +14,18 @@ def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
     return Tables(spark, data_dir).stream("practice_sessions")
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_export_ingest(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each arrived export file's outcome, and what it added to the session table."""
     root = output or scratch_folder(spark, "ingest")
     ingest.export_ingest(Tables(spark, data_dir).stream("export_files"), root).catch_up()
     return ingest.ingest_report(spark, root)
 
 
-def stream_dedupe_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedupe_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each arrived session once, however often it was delivered."""
     root = output or scratch_folder(spark, "distinct")
     return ingest.dedupe_sessions(_arriving(spark, data_dir), root).catch_up()
@@ -33,26 +37,34 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str, output: str | None =
     return totals.daily_rollup(_arriving(spark, data_dir), root).catch_up()
 
 
-def stream_student_standing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_student_standing(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each student's representative name, totals and level, kept current as sessions arrive."""
     root = output or scratch_folder(spark, "standing")
     return totals.student_standing(_arriving(spark, data_dir), root).catch_up()
 
 
-def stream_weak_field_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_weak_field_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The open alerts: students whose arriving sessions in a field are well below the school."""
     tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "alerts")
     job = totals.weak_field_alerts(_arriving(spark, data_dir), tables.daily, tables.excluded, root)
     return job.catch_up()
 
 
-def stream_hourly_activity(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_hourly_activity(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Practice load and accuracy per field in sliding one-hour windows."""
     root = output or scratch_folder(spark, "windows")
     return activity.hourly_activity(_arriving(spark, data_dir), root).catch_up()
 
 
-def stream_study_sittings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_study_sittings(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each student's sittings, which show how long they study at a stretch."""
     root = output or scratch_folder(spark, "sittings")
     return activity.study_sittings(_arriving(spark, data_dir), root).catch_up()

@@ -1,6 +1,7 @@
 WITH active AS (
     SELECT DISTINCT short_id, period_folder, starts_on
-    FROM (SELECT short_id, day FROM sessions UNION SELECT left(student_id, 6), study_date FROM daily)
+    FROM (SELECT short_id, day FROM sessions
+          UNION SELECT left(student_id, 6), study_date FROM daily)
     JOIN report_periods ON day BETWEEN starts_on AND ends_on
     WHERE short_id IS NOT NULL
 ), firsts AS (

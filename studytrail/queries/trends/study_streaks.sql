@@ -1,5 +1,6 @@
 WITH active AS (
-    SELECT DISTINCT short_id, day FROM sessions WHERE short_id IS NOT NULL AND isodow(day) <= 5 AND q > 0
+    SELECT DISTINCT short_id, day
+    FROM sessions WHERE short_id IS NOT NULL AND isodow(day) <= 5 AND q > 0
 ), marked AS (
     SELECT *, lag(day) OVER (PARTITION BY short_id ORDER BY day)
               IS DISTINCT FROM day - if(isodow(day) = 1, 3, 1) AS opens

@@ -1,7 +1,6 @@
 """Reading the integrated daily table back from its published CSV form."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from studytrail.functions.counts import to_count
 from studytrail.functions.dates import to_day
@@ -27,14 +26,18 @@ def read_daily_cells(spark: SparkSession, path: str, by_period: bool = False) ->
     return cells.fillna("", ["period_folder"]) if by_period else cells
 
 
-def read_daily_sheet(spark: SparkSession, path: str, by_period: bool = False) -> DataFrame:
-    """A daily sheet typed like the `daily_records` table, with missing markers as null."""
-    cells = read_daily_cells(spark, path, by_period).drop("accuracy_pct")
+def as_daily_records(cells: DataFrame) -> DataFrame:
+    """A daily sheet's cells typed like the `daily_records` table, with missing markers as null."""
     present = cells.replace(list(MISSING_MARKERS), None, ["student_id", "student_name", "field"])
-    return present.withColumns(
+    return present.drop("accuracy_pct").withColumns(
         {
             "study_date": to_day("study_date"),
             "questions": to_count("questions"),
             "correct": to_count("correct"),
         }
     )
+
+
+def read_daily_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """A daily sheet as a `daily_records` table."""
+    return as_daily_records(read_daily_cells(spark, path))

@@ -67,9 +67,13 @@ class Exports:
     blocks: DataFrame
     rule: FileRule
 
+    def spread(self) -> "Exports":
+        """Deal the blocks out evenly, so that a huge file's records don't all stay in one task."""
+        return replace(self, blocks=self.blocks.repartition("file_path", "records_before"))
+
     def materialized(self) -> "Exports":
         """Parse now and once, for jobs that read both the manifest and the records."""
-        return replace(self, blocks=materialize(self.blocks))
+        return replace(self, blocks=materialize(self.spread().blocks))
 
     def narrowed(self, rule: FileRule) -> "Exports":
         """Those of these files that another rule picks, without parsing them again."""

@@ -4,6 +4,7 @@ An export tree has one folder per period. The four file-reading jobs each look a
 part of it and ask different things of a file, which is why their totals can differ.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,14 +33,18 @@ def name_contains(mark: str) -> Column:
     return F.contains(F.substring_index("file_path", "/", -1), F.lit(mark))
 
 
+def _path_matches(expression: str) -> Column:
+    return F.rlike("file_path", F.lit(rf"^{expression}\z"))
+
+
 def in_period_folder() -> Column:
     """Whether the file lies directly in a period folder."""
-    return F.rlike("file_path", F.lit(r"^[^/]*/[^/]*\z"))
+    return _path_matches("[^/]*/[^/]*")
 
 
 def in_student_folder() -> Column:
     """Whether the file lies directly in a period's folder of per-student files."""
-    return F.rlike("file_path", F.lit(rf"^[^/]*/{STUDENT_FOLDER}/[^/]*\z"))
+    return _path_matches(f"[^/]*/{STUDENT_FOLDER}/[^/]*")
 
 
 def has_columns(*names: str) -> Column:
@@ -78,3 +83,14 @@ SUMMARY_FILES = FileRule(
     required_columns=("student_name", "field"),
 )
 JOB_RULES = (WHOLE_TREE, TOP_FILES, FILTERED_EXPORTS, SUMMARY_FILES)
+
+
+def files_matching(pattern: str) -> FileRule:
+    """A rule for the readable CSV files whose path matches a pattern such as `week1/*.csv`.
+
+    `*` and `?` stay within one name, and `**/` stands for any number of folders.
+    """
+    wildcards = {"**/": "(?:[^/]*/)*", "*": "[^/]*", "?": "[^/]"}
+    pieces = re.split(r"(\*\*/|\*|\?)", pattern)
+    expression = "".join(wildcards.get(piece, re.escape(piece)) for piece in pieces)
+    return FileRule(pattern, lambda: _path_matches(expression), utf8_only=False)

@@ -4,6 +4,7 @@ They go through Hadoop, so a path means the same here as it does to Spark's read
 """
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,11 +25,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The qualified paths that match a Hadoop glob pattern, in name order."""
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def glob_backwards(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The qualified paths that match a Hadoop glob pattern, starting with the last by name."""
     file_system, hadoop_path = _locate(spark, pattern)
-    matches = file_system.globStatus(hadoop_path) or []
-    return sorted(match.getPath().toString() for match in matches)
+    for match in reversed(file_system.globStatus(hadoop_path) or []):
+        yield match.getPath().toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

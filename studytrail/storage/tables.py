@@ -1,13 +1,11 @@
 """Parquet tables that are appended to or updated, one published version at a time."""
 
-import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studytrail.storage import paths
 from studytrail.storage.versions import Version, published_versions
 
 # Versions of changes that may pile up before the next upsert folds them into a snapshot.
@@ -32,7 +30,8 @@ class StoredTable:
         self._changes = f"{name}/changes"
 
     def exists(self) -> bool:
-        return self._history()[0] is not None
+        versions = published_versions(self.spark, self.root)
+        return any(each.has(self._changes) or each.has(self._snapshot) for each in versions)
 
     def read(self) -> DataFrame:
         """The table as last published; empty before the first write."""
@@ -62,18 +61,15 @@ class StoredTable:
 
     def _history(self) -> tuple[Version | None, list[Version]]:
         """The version with the latest snapshot, and the later ones that hold changes."""
-        published = published_versions(self.spark, self.root)
-        snapshots = self._holding(published, self._snapshot)
-        if not snapshots:
-            return None, []
-        later = published[published.index(snapshots[-1]) + 1 :]
-        return snapshots[-1], self._holding(later, self._changes)
-
-    def _holding(self, versions: list[Version], part: str) -> list[Version]:
-        if not versions:
-            return []
-        found = set(paths.glob(self.spark, f"{posixpath.dirname(versions[0].folder)}/*/{part}"))
-        return [version for version in versions if version.path(part) in found]
+        later = []
+        for version in published_versions(self.spark, self.root):
+            if version.has(self._snapshot):
+                return version, later
+            if version.has(self._changes):
+                later.append(version)
+        if later:
+            raise FileNotFoundError(f"{self.root} has {self._changes} but no {self._snapshot}")
+        return None, []
 
 
 class KeyedTable(StoredTable):

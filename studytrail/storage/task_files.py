@@ -31,7 +31,9 @@ _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
     """The file system that holds a qualified folder, and the folder's path on it."""
     scheme, authority, path = re.fullmatch(r"(?s)([\w+.-]+):(?://([^/]*))?(.*)", folder).groups("")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}")
+    return fs.FileSystem.from_uri(
+        f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority}{quote(path)}"
+    )
 
 
 def list_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,8 +45,12 @@ def list_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
             files = [entry for entry in file_system.get_file_info(selector) if entry.is_file]
             yield pa.record_batch(
                 {
-                    "file_path": pa.array([posixpath.relpath(f.path, root) for f in files], "string"),
-                    "modified_at": pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us")),
+                    "file_path": pa.array(
+                        [posixpath.relpath(f.path, root) for f in files], "string"
+                    ),
+                    "modified_at": pa.array(
+                        [f.mtime_ns // 1000 for f in files], pa.timestamp("us")
+                    ),
                     "size_bytes": pa.array([f.size for f in files], "int64"),
                 }
             )

@@ -38,6 +38,9 @@ class Version:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has(self, name: str) -> bool:
+        return paths.exists(self.spark, self.path(name))
+
     def details(self) -> dict:
         """What the run recorded about itself when it published."""
         return json.loads(paths.read_text(self.spark, self.path(_MARKER)))
@@ -66,16 +69,16 @@ class Version:
         return self.spark.read.parquet(self.path(name))
 
 
-def published_versions(spark: SparkSession, root: str) -> list[Version]:
-    """The finished versions under an output root, oldest first."""
-    markers = paths.glob(spark, f"{root}/{_ANY_VERSION}/{_MARKER}")
-    return [Version(spark, posixpath.dirname(marker)) for marker in markers]
+def published_versions(spark: SparkSession, root: str) -> Iterator[Version]:
+    """The finished versions under an output root, newest first and checked only when asked for."""
+    for folder in paths.glob_backwards(spark, f"{root}/{_ANY_VERSION}"):
+        if paths.exists(spark, f"{folder}/{_MARKER}"):
+            yield Version(spark, folder)
 
 
 def current_version(spark: SparkSession, root: str) -> Version | None:
     """The version that readers should use, if any run has finished."""
-    versions = published_versions(spark, root)
-    return versions[-1] if versions else None
+    return next(published_versions(spark, root), None)
 
 
 def read_details(spark: SparkSession, versions: Iterable[Version], schema: str) -> DataFrame:
@@ -86,8 +89,8 @@ def read_details(spark: SparkSession, versions: Iterable[Version], schema: str)
 @contextmanager
 def publish(spark: SparkSession, root: str, **details: object) -> Iterator[Version]:
     """Open the next version under `root`; it becomes current if the block ends without error."""
-    started = paths.glob(spark, f"{root}/{_ANY_VERSION}")
-    number = int(started[-1][-_DIGITS:]) + 1 if started else 1
+    last_started = next(paths.glob_backwards(spark, f"{root}/{_ANY_VERSION}"), "0")
+    number = int(last_started[-_DIGITS:]) + 1
     version = Version(spark, paths.qualified(spark, f"{root}/v{number:0{_DIGITS}d}"))
     paths.make_folder(spark, version.folder)
     yield version

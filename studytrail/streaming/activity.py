@@ -95,8 +95,12 @@ def study_sittings(sessions: DataFrame, root: str) -> StreamJob:
             F.expr(f"min(started_at) - INTERVAL {MAX_PAUSE} AS earliest"),
             F.expr(f"max(ended_at) + INTERVAL {MAX_PAUSE} AS latest"),
         )
-        within_reach = F.expr("student_id = active_id AND ended_at >= earliest AND started_at <= latest")
-        nearby = sittings.read().join(reach, within_reach, "left_semi").withColumn("is_stored", F.lit(True))
+        within_reach = F.expr(
+            "student_id = active_id AND ended_at >= earliest AND started_at <= latest"
+        )
+        nearby = sittings.read().join(reach, within_reach, "left_semi").withColumn(
+            "is_stored", F.lit(True)
+        )
         changes = (
             _merge_stretches(stretches.unionByName(nearby))
             .withColumn("started_at", F.expr("explode(array_union(array(first_moment), absorbed))"))
@@ -104,4 +108,6 @@ def study_sittings(sessions: DataFrame, root: str) -> StreamJob:
         )
         sittings.upsert(version, changes)
 
-    return StreamJob(timed.select(short_id().alias("student_id"), "moment", *COUNT_COLUMNS), sittings, merge)
+    return StreamJob(
+        timed.select(short_id().alias("student_id"), "moment", *COUNT_COLUMNS), sittings, merge
+    )

@@ -14,7 +14,9 @@ from studytrail.storage.tables import StoredTable
 from studytrail.storage.versions import Version
 from studytrail.streaming.runner import StreamJob
 
-_RECORDS_SCHEMA = f"file_path string, record_no bigint, period_folder string, {DATA_SCHEMA}, extra string"
+_RECORDS_SCHEMA = (
+    f"file_path string, record_no bigint, period_folder string, {DATA_SCHEMA}, extra string"
+)
 _DISTINCT_SCHEMA = ", ".join(
     f"{name} {'bigint' if name in COUNT_COLUMNS else 'string'}" for name in DATA_COLUMNS
 )
@@ -35,7 +37,9 @@ def export_ingest(files: DataFrame, root: str) -> StreamJob:
     def load(version: Version, batch: DataFrame) -> None:
         exports = read_exports(batch).materialized()
         records.append(version, exports.records().withColumn("extra", extra_text()))
-        log.append(version, exports.manifest().selectExpr("*", "coalesce(defect, 'loaded') AS outcome"))
+        log.append(
+            version, exports.manifest().selectExpr("*", "coalesce(defect, 'loaded') AS outcome")
+        )
 
     return StreamJob(files, records, load)
 

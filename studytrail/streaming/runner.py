@@ -26,7 +26,9 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     context = spark.sparkContext
     if context.master.startswith("local"):
         # Each partition opens a store of its own, and one machine gains nothing from hundreds.
-        settings[_PARTITIONS] = str(min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism))
+        settings[_PARTITIONS] = str(
+            min(int(spark.conf.get(_PARTITIONS)), context.defaultParallelism)
+        )
     return settings
 
 

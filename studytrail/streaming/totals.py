@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.scores import accuracy_or_zero, is_weak, level, whole_accuracy
-from studytrail.operators.cleaning import with_counts, with_day_and_counts, without_excluded
+from studytrail.operators.cleaning import with_counts, with_day_and_counts, without_excluded_totals
 from studytrail.operators.identity import by_short_id, chosen_name
 from studytrail.operators.joins import broadcast_if_small
 from studytrail.operators.profiles import field_baseline, totals_by_name
@@ -96,7 +96,7 @@ def weak_field_alerts(
 
     def update(version: Version, batch: DataFrame) -> None:
         judged = (
-            without_excluded(materialize(batch), excluded)
+            without_excluded_totals(materialize(batch), excluded)
             .join(baseline, "field")
             .withColumn("score", accuracy_or_zero())
             .withColumn("gap", F.expr("score - school_avg"))

@@ -10,9 +10,10 @@ import pyarrow.parquet as pq
 
 COLUMNS = ("学籍番号", "氏名", "日付", "時刻", "分野", "問題数", "正答数", "備考")
 ID, NAME, DATE, TIME, FIELD, QUESTIONS, CORRECT, NOTE = range(8)
-MISSING = {"", "#N/A N/A"} | set(
-    "NA N/A n/a #N/A #NA <NA> NULL null NaN nan None -NaN -nan 1.#IND -1.#IND 1.#QNAN -1.#QNAN".split()
-)
+MISSING = {
+    *("", "NA", "N/A", "n/a", "#N/A", "#NA", "<NA>", "NULL", "null", "NaN", "nan", "None"),
+    *("-NaN", "-nan", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+}
 
 
 def split_cells(text: str) -> list[list[str]] | None:
@@ -35,7 +36,9 @@ def split_cells(text: str) -> list[list[str]] | None:
 
 
 def number(text):
-    spelled = text is not None and re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.A)
+    spelled = text is not None and re.fullmatch(
+        r" *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *", text, re.A
+    )
     return float(text) if spelled and abs(float(text)) < 1e9 else None
 
 
@@ -79,7 +82,9 @@ def grouped(items, key):
 
 
 def totals(records):
-    return tuple(sum(int(number(record[at]) or 0) for record in records) for at in (QUESTIONS, CORRECT))
+    return tuple(
+        sum(int(number(record[at]) or 0) for record in records) for at in (QUESTIONS, CORRECT)
+    )
 
 
 def percent(records):
@@ -162,11 +167,19 @@ class Exports:
         self.excluded = {name for name, _ in self._table("excluded_students")} - {None}
 
     def _table(self, name):
-        return [tuple(row.values()) for row in pq.read_table(f"{self.data_dir}/{name}.parquet").to_pylist()]
+        return [
+            tuple(row.values())
+            for row in pq.read_table(f"{self.data_dir}/{name}.parquet").to_pylist()
+        ]
 
     def _runs(self, job):
-        by_period = grouped([file for file in self.files if file.used_by(job)], lambda file: file.period)
-        return {period: [r for file in files for r in file.records] for period, files in by_period.items()}
+        by_period = grouped(
+            [file for file in self.files if file.used_by(job)], lambda file: file.period
+        )
+        return {
+            period: [r for file in files for r in file.records]
+            for period, files in by_period.items()
+        }
 
     def _numbered(self):
         for file in sorted(self.readable, key=lambda file: file.path):
@@ -181,7 +194,9 @@ class Exports:
         for file in self.files:
             status = file.defect or ("ok" if file.complete() else "missing_columns")
             layout = (None, None) if file.defect else ("|".join(file.header), len(file.records))
-            yield file.path, len(file.data), file.encoding, file.data[:3] == b"\xef\xbb\xbf", status, *layout
+            yield file.path, len(
+                file.data
+            ), file.encoding, file.data[:3] == b"\xef\xbb\xbf", status, *layout
 
     def read_export_tree(self):
         for path, record_no, (*cells, others) in self._numbered():
@@ -189,7 +204,11 @@ class Exports:
             yield path, record_no, *cells, extra or None
 
     def export_bad_values(self):
-        checks = {"date_raw": (DATE, day), "questions": (QUESTIONS, number), "correct": (CORRECT, number)}
+        checks = {
+            "date_raw": (DATE, day),
+            "questions": (QUESTIONS, number),
+            "correct": (CORRECT, number),
+        }
         for path, record_no, record in self._numbered():
             for name, (at, read) in checks.items():
                 if record[at] is not None and read(record[at]) is None:
@@ -208,16 +227,31 @@ class Exports:
             for job in ("by_id", "organize", "by_name", "summarize"):
                 used = [len(file.records) for file in files if file.used_by(job)]
                 missed = sum(len(file.records) for file in files) - sum(used)
-                yield period, job, sum(file.picked_by(job) for file in files), len(used), sum(used), missed
+                yield period, job, sum(
+                    file.picked_by(job) for file in files
+                ), len(used), sum(used), missed
 
     def duplicate_export_files(self):
         filled = [file for file in self.readable if file.records]
-        for twins in grouped(filled, lambda file: frozenset(Counter(file.records).items())).values():
+        for twins in grouped(
+            filled, lambda file: frozenset(Counter(file.records).items())
+        ).values():
             original, *others = sorted(twins, key=lambda file: (file.modified_at, file.path))
             for file in others:
                 same_bytes = file.data == original.data
                 yield file.path, original.path, len(file.records), same_bytes, "コピー" in file.name
 
+    def student_file_drift(self):
+        used = [file for file in self.files if file.used_by("summarize") and file.records]
+        for period, files in grouped(used, lambda file: file.period).items():
+            exported, filed = (
+                {content(r) for file in files if len(file.folders) == depth for r in file.records}
+                for depth in (1, 2)
+            )
+            without_id = {record[1:] for record in exported}
+            rewritten = sum(record[1:] in without_id for record in filed - exported)
+            yield period, len(filed), rewritten, len(filed - exported) - rewritten
+
     def stream_export_ingest(self):
         for file in self.files:
             yield file.path, file.defect or "loaded", len(file.records), *totals(file.records)
@@ -233,7 +267,9 @@ class Exports:
         for period, records in self._runs("by_name").items():
             for name, own in grouped(records, lambda record: bare(record[NAME])).items():
                 student_id = commonest(record[ID] for record in own)
-                for key, same in grouped(own, lambda record: (day(record[DATE]), record[FIELD])).items():
+                for key, same in grouped(
+                    own, lambda record: (day(record[DATE]), record[FIELD])
+                ).items():
                     questions, correct = totals(same)
                     accuracy = tenths(correct / questions * 100) if questions else None
                     yield period, student_id, name, *key, questions, correct, accuracy
@@ -243,9 +279,13 @@ class Exports:
         for short_id, own in grouped(records, lambda record: record[ID] and record[ID][:6]).items():
             names = [solid(record[NAME]) for record in own]
             name = commonest([n for n in names if re.search("[一-龯]", n or "")] or names)
-            for key, same in grouped(own, lambda record: (day(record[DATE]), record[FIELD])).items():
+            for key, same in grouped(
+                own, lambda record: (day(record[DATE]), record[FIELD])
+            ).items():
                 questions, correct = totals(same)
-                yield short_id, name, *key, questions, correct, questions and round(correct / questions * 100)
+                yield short_id, name, *key, questions, correct, questions and round(
+                    correct / questions * 100
+                )
 
     def split_records(self):
         """Each period's records as the per-student files should hold them."""
@@ -268,17 +308,31 @@ class Exports:
         for period, records in self._runs("summarize").items():
             for name, own in self._students(once(records)).items():
                 fields = grouped(own, lambda record: record[FIELD])
-                rated = sorted((f, tenths(percent(same))) for f, same in fields.items() if totals(same)[0] >= 10)
-                ends = [pick(rated, key=lambda entry: entry[1], default=("N/A", 0.0)) for pick in (min, max)]
+                rated = sorted(
+                    (f, tenths(percent(same)))
+                    for f, same in fields.items()
+                    if totals(same)[0] >= 10
+                )
+                ends = [
+                    pick(rated, key=lambda entry: entry[1], default=("N/A", 0.0))
+                    for pick in (min, max)
+                ]
                 days = list(grouped(own, lambda record: day(record[DATE], slashes_only=True)))
                 span = f"{min(days):%m/%d}〜{max(days):%m/%d}" if days else "N/A〜N/A"
                 student = (period, name, commonest(record[ID] for record in own))
-                yield *student, *totals(own), tenths(percent(own)), len(fields), *ends[0], *ends[1], span, len(own)
+                yield *student, *totals(own), tenths(
+                    percent(own)
+                ), len(fields), *ends[0], *ends[1], span, len(own)
 
     def split_then_summarize(self):
         split, by_period = self.split_records(), grouped(self.files, lambda file: file.period)
         for period, files in by_period.items():
-            top = [r for f in files if f.used_by("summarize") and f.used_by("organize") for r in f.records]
+            top = [
+                r
+                for f in files
+                if f.used_by("summarize") and f.used_by("organize")
+                for r in f.records
+            ]
             originals = set(map(content, top))
             for name, own in self._students(once(top + split[period])).items():
                 split_only = sum(content(record) not in originals for record in own)
@@ -294,7 +348,9 @@ class Exports:
                 for record in voters[name]
                 if day(record[DATE]) and record[FIELD] is not None
             ]
-            school = {f: percent(same) for f, same in grouped(kept, lambda record: record[FIELD]).items()}
+            school = {
+                f: percent(same) for f, same in grouped(kept, lambda record: record[FIELD]).items()
+            }
             for name, own in grouped(kept, lambda record: bare(record[NAME])).items():
                 fields = grouped(own, lambda record: record[FIELD])
                 gap, worst = min((percent(same) - school[f], f) for f, same in fields.items())
@@ -302,7 +358,9 @@ class Exports:
                 verdict = (("要改善", "要注意", "良好", "優秀")[reached], worst if gap <= -10 else None)
                 student = (name, commonest(record[ID] for record in voters[name]))
                 if name not in MISSING:
-                    yield period, labels.get(period, period), *student, *totals(own), percent(own), *verdict
+                    yield period, labels.get(
+                        period, period
+                    ), *student, *totals(own), percent(own), *verdict
 
 
 @cache

@@ -21,19 +21,83 @@ NAMES = [
     *("../../up", "a/b", ".hidden", "<b>&amp;", '"quoted", too', "x|y\\", "{field}", "長" * 300),
     *("nul\x00byte", "next\x85line", "100%", "\N{BYTE ORDER MARK}mark", "#hash"),
 ]
-IDS = [None, "", "P1", " P00001", "P00001", "P0000116", "p00001", "Ｐ００００２", "000003", "𠮷" * 7, "../x"]
-FIELDS = [None, "", "algebra", "Algebra", "algebra ", "a.b`c", "法規,倫理", 'R&D <i>|"x"', "{score}", "two\r\nlines"]
+IDS = [
+    None,
+    "",
+    "P1",
+    " P00001",
+    "P00001",
+    "P0000116",
+    "p00001",
+    "Ｐ００００２",
+    "000003",
+    "𠮷" * 7,
+    "../x",
+]
+FIELDS = [
+    None,
+    "",
+    "algebra",
+    "Algebra",
+    "algebra ",
+    "a.b`c",
+    "法規,倫理",
+    'R&D <i>|"x"',
+    "{score}",
+    "two\r\nlines",
+]
 DATES = [
     *(None, "", "不明", "2026/2/30", "2026/13/1", "2026/2/9 24:00", "2026-02-09 9:00", " 2026/2/9"),
     *("2026/2/9\n", "２０２６/2/9", "2026/2-9", "1677/12/31", "1678/1/1", "2261/12/31", "2262/1/1"),
     *("2024/2/29", "1969/12/31", "2026/02/09 9:05:01", "2026-2-9", "2026/9/6", "2026/002/9"),
 ]
-TIMES = [None, "", "午後", "24:00", "9:5", "9:05", "09:05:00", "9:35", "10:05:01", "0:00", "0:15", "23:59:59"]
+TIMES = [
+    None,
+    "",
+    "午後",
+    "24:00",
+    "9:5",
+    "9:05",
+    "09:05:00",
+    "9:35",
+    "10:05:01",
+    "0:00",
+    "0:15",
+    "23:59:59",
+]
 COUNTS = [
-    *(None, "", " ", "0", "-0", "-1", "-0.5", "+4", " 10 ", "10.0", "1e1", "10.", ".5", "2.5", "7d"),
+    *(
+        None,
+        "",
+        " ",
+        "0",
+        "-0",
+        "-1",
+        "-0.5",
+        "+4",
+        " 10 ",
+        "10.0",
+        "1e1",
+        "10.",
+        ".5",
+        "2.5",
+        "7d",
+    ),
     *("NaN", "inf", "0x0A", "１０", "1,000", "\t10", "10\n", "1e9", "1e400", "1_0", "e", "."),
 ]
-NOTES = [None, None, None, "", "a,b", 'say "hi"', "one\ntwo", "cr\ronly", "back\\slash", "NA", "長" * 5000]
+NOTES = [
+    None,
+    None,
+    None,
+    "",
+    "a,b",
+    'say "hi"',
+    "one\ntwo",
+    "cr\ronly",
+    "back\\slash",
+    "NA",
+    "長" * 5000,
+]
 FOLDERS = ["20260209-0213", "20260216-0220", "0223", "予備 a=b%", "..", ""]
 
 _MONDAY = date(2026, 2, 9)
@@ -111,7 +175,9 @@ def _export_files(rng: random.Random, seen: list[dict]) -> list[tuple]:
     ]
     for _ in range(50):
         records = _records(rng, rng.choice([1, 3, 40, 80]), seen)
-        contents += [_csv_bytes(rng, records, rng.random() < 0.4) for _ in range(rng.choice([1, 2]))]
+        contents += [
+            _csv_bytes(rng, records, rng.random() < 0.4) for _ in range(rng.choice([1, 2]))
+        ]
     contents += rng.sample(contents, 10)
     places = ["{}/", "{}/", "{}/", "{}/", "{}/student_data/", "{}/student_data/old/", "{}/コピー/", ""]
     names = ["a_学習記録_フィルター済み_{}.csv"] * 4 + [
@@ -134,8 +200,13 @@ def _daily_records(rng: random.Random) -> list[tuple]:
         questions = rng.choice([None, 0, 0, -3, 1, 8, 10, 10, 16, 16, 80])
         correct = rng.choice([None, -1, 23, *[rng.randint(0, max(questions or 0, 0))] * 20])
         day = None if rng.random() < 0.05 else day
-        rows.append((record["student_id"], record["student_name"], day, record["field"], questions, correct))
-    rows += [(None, "no field", _MONDAY, None, 10, 7), ("P9", "no questions", _MONDAY, "unused", 0, 0)]
+        rows.append(
+            (record["student_id"], record["student_name"], day, record["field"], questions, correct)
+        )
+    rows += [
+        (None, "no field", _MONDAY, None, 10, 7),
+        ("P9", "no questions", _MONDAY, "unused", 0, 0),
+    ]
     return rows + rng.sample(rows, 80)
 
 
@@ -166,11 +237,15 @@ def write_empty_tables(folder: Path) -> str:
 
 def write_odd_tables(folder: Path, seed: int = 7) -> str:
     rng, seen = random.Random(seed), []
-    listed = [None, "学生 甲", "学生 甲", "学生丙 ", "生徒3", "生徒 4", "a_b", "nobody"]
+    listed = [None, "学生 甲", "学生 甲", "学生丙 ", "生徒3", "生徒 4", "a_b", "nobody", "None"]
     tables = {
         "practice_sessions": _sessions(rng, seen),
         "uploads": [
-            (upload, f"file{rng.randrange(40)}.csv", datetime(2026, 2, rng.choice([10, 20]), 23, 30))
+            (
+                upload,
+                f"file{rng.randrange(40)}.csv",
+                datetime(2026, 2, rng.choice([10, 20]), 23, 30),
+            )
             for upload in range(4, 70)
         ],
         "export_files": _export_files(rng, seen),

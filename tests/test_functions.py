@@ -80,7 +80,11 @@ def test_every_year_and_month_end_is_read_as_python_reads_it(spark):
 
 
 def test_slash_days_and_weeks(spark):
-    check(spark, dates.to_slash_day, {"2026/2/9": date(2026, 2, 9), "2026-2-9": None, "2026/2/9 9:00": None})
+    check(
+        spark,
+        dates.to_slash_day,
+        {"2026/2/9": date(2026, 2, 9), "2026-2-9": None, "2026/2/9 9:00": None},
+    )
     weeks = {date(2026, 2, 9): date(2026, 2, 9), date(2026, 2, 8): date(2026, 2, 2)}
     check(spark, dates.week_start, weeks, "date")
 
@@ -113,12 +117,21 @@ def test_accuracy_rounds_halves_to_even(spark, correct, questions, to_a_tenth, w
 def test_thresholds_are_inclusive_and_unrounded(spark):
     levels = {70: "優秀", 69.96: "良好", 50: "良好", 35: "要注意", 34.99: "要改善"}
     check(spark, scores.level, levels, "double")
-    check(spark, scores.level_class, {70: "evaluation-excellent", 0: "evaluation-critical"}, "double")
-    check(spark, scores.standing, {-10: "weak", -9.99: "neutral", 4.99: "neutral", 5: "strong"}, "double")
+    check(
+        spark, scores.level_class, {70: "evaluation-excellent", 0: "evaluation-critical"}, "double"
+    )
+    check(
+        spark,
+        scores.standing,
+        {-10: "weak", -9.99: "neutral", 4.99: "neutral", 5: "strong"},
+        "double",
+    )
 
 
 def test_figures_are_shown_as_python_formats_them(spark):
-    values = [c / q * 100 for q in (16, 80, 400, 2000) for c in range(-q, q + 1)] + [-0.04, 1e12 / 3]
+    values = [
+        c / q * 100 for q in (16, 80, 400, 2000) for c in range(-q, q + 1)
+    ] + [-0.04, 1e12 / 3]
     assert evaluate(spark, text.shown, values, "double") == [f"{value:.1f}" for value in values]
     check(spark, text.gap_text, {0: "+0.0%", -0.04: "-0.0%", 5.25: "+5.2%"}, "double")
     check(spark, text.thousands, {1234567: "1,234,567", -1000: "-1,000", 0: "0"}, "bigint")
@@ -157,4 +170,6 @@ def test_file_names_are_safe_and_stay_distinct(spark, values):
     safe = evaluate(spark, filenames.safe_file_name, values)
     assert len(set(safe)) == len(values)
     for name in safe:
-        assert name[0] not in "._" and not set(name) & set("/\\:\x00\n") and len(name.encode()) < 230
+        assert name[0] not in "._" and not set(name) & set("/\\:\x00\n") and len(
+            name.encode()
+        ) < 230

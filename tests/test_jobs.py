@@ -1,5 +1,6 @@
-"""The batch jobs from the command line, on a small made-up week whose results were worked by hand."""
+"""The batch jobs from the command line, on a small made-up week worked out by hand."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from studytrail.cli import main
 from studytrail.operators.cleaning import InvalidInputError
 from studytrail.plans import feedback, integration
 from studytrail.sinks.sheets import DAILY_SHEET_NAME
-from studytrail.storage.versions import current_version, published_versions
+from studytrail.storage.versions import current_version
 from tests.support import HEADER, export_files, local, read_csv, read_sheet, rows_of
 
 # The second line repeats the first, the third has U+3000 in its name, and the fourth a suffixed ID.
@@ -81,7 +82,9 @@ def test_integrate_by_name(run):
         "P00002,BetaTwo,30.0,75.0",
         "P00002,学生乙,0,12.5",
     ]
-    assert rows_of(version.table("statistics")) == [("w1", 1, 8, 6, 3, 2, 2, ["algebra", "biology"])]
+    assert rows_of(version.table("statistics")) == [
+        ("w1", 1, 8, 6, 3, 2, 2, ["algebra", "biology"])
+    ]
     assert rows_of(version.table("skipped_files"), "reason") == [("empty",)]
 
 
@@ -173,8 +176,12 @@ def test_feedback_from_the_published_daily_sheet(spark, run, tmp_path):
     options = ["--period-label", "2月", "--report-date", "2026-02-14", "--formats", "html", "pdf"]
     main(["feedback", "--daily", sheet, "--output", output, *options])
     version = current_version(spark, output)
-    assert rows_of(version.table("school_averages")) == [("algebra", 40, 28, 70.0), ("biology", 40, 14, 35.0)]
-    assert rows_of(version.table("students"), "student_name", "level", "worst_field", "best_field") == [
+    assert rows_of(version.table("school_averages")) == [
+        ("algebra", 40, 28, 70.0),
+        ("biology", 40, 14, 35.0),
+    ]
+    students = version.table("students")
+    assert rows_of(students, "student_name", "level", "worst_field", "best_field") == [
         ("BetaTwo", "良好", "algebra", "biology"),
         ("学生丙", "要改善", "algebra", None),
         ("学生乙", "要改善", "biology", None),
@@ -192,15 +199,17 @@ def test_weekly_chain_goes_on_after_a_stop_between_its_stages(spark, run, export
     (exports / EXPORT).write_text(WEEK.replace("Beta Two", "Gamma"), "utf-8")
 
     resumed = run("weekly", "--label", "w1", "第1週", root=f"{output}/reports")
-    assert len(published_versions(spark, f"{output}/integrated")) == 1
+    assert current_version(spark, f"{output}/integrated").name == "v00000001"
     assert "第1週" in local(resumed.path("html/w1/P00002_BetaTwo.html")).read_text("utf-8")
 
     next_run = run("weekly", root=f"{output}/reports")
-    assert len(published_versions(spark, f"{output}/integrated")) == 2
+    assert current_version(spark, f"{output}/integrated").name == "v00000002"
     assert names_under(next_run.path("html"))[1] == "w1/P00002_Gamma.html"
 
 
-@pytest.mark.parametrize("broken", [WEEK.replace("2/10,13", "2/30,13"), WEEK.replace("8,1", "8問,1"), ""])
+@pytest.mark.parametrize(
+    "broken", [WEEK.replace("2/10,13", "2/30,13"), WEEK.replace("8,1", "8問,1"), ""]
+)
 def test_strict_integration_fails_before_writing(spark, output, broken):
     files = export_files(spark, {EXPORT: broken})
     with pytest.raises(InvalidInputError, match="2026/2/30|8問|empty"):
@@ -216,12 +225,20 @@ def test_junk_counts_are_listed_or_stop_a_strict_summary(spark, run, exports, ou
     assert rows_of(run("summarize").table("junk_counts")) == [(EXPORT, 7, "questions", "8問")]
 
 
+def test_a_job_can_be_limited_to_some_periods(run, exports):
+    shutil.copytree(exports / "w1", exports / "w2")
+    statistics = run("integrate-by-name", "--only", "w2").table("statistics")
+    assert rows_of(statistics, "period_folder") == [("w2",)]
+
+
 def test_an_empty_export_tree_gives_empty_tables(spark, tmp_path, output):
     main(["integrate-by-id", "--exports", str(tmp_path), "--output", output])
     assert current_version(spark, output).table("daily").collect() == []
 
 
-def test_queries_streams_and_backfills_run_from_the_command_line(spark, data_dirs, tmp_path, capsys):
+def test_queries_streams_and_backfills_run_from_the_command_line(
+    spark, data_dirs, tmp_path, capsys
+):
     tables = data_dirs["sf0.001"]
     main(["list"])
     assert "field_baseline: The school average" in capsys.readouterr().out
@@ -229,7 +246,15 @@ def test_queries_streams_and_backfills_run_from_the_command_line(spark, data_dir
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 1
     main(["stream", "weak-field-alerts", "--tables", tables, "--output", str(tmp_path / "alerts")])
     assert current_version(spark, str(tmp_path / "alerts")).details() == {"batch_id": 0}
-    main(["publish-daily", "--daily", f"{tables}/daily_records.parquet", "--output", str(tmp_path / "sheet")])
+    main(
+        [
+            "publish-daily",
+            "--daily",
+            f"{tables}/daily_records.parquet",
+            "--output",
+            str(tmp_path / "sheet"),
+        ]
+    )
     assert (tmp_path / f"sheet/v00000001/{DAILY_SHEET_NAME}_{date.today()}").is_dir()
     sessions = f"{tables}/practice_sessions.parquet"
     main(["backfill", "--sessions", sessions, "--output", str(tmp_path / "all"), "--redo", "w9"])

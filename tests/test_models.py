@@ -60,7 +60,9 @@ def share_of_near_neighbours(found, vectors):
         assert [row.place for row in rows] == list(range(1, min(6, len(vectors))))
         assert len({name, *(row.neighbour_name for row in rows)}) == len(rows) + 1
         assert distances == sorted(distances)
-        assert distances == pytest.approx([np.linalg.norm(vectors[name] - vectors[r.neighbour_name]) for r in rows])
+        assert distances == pytest.approx(
+            [np.linalg.norm(vectors[name] - vectors[r.neighbour_name]) for r in rows]
+        )
         truth = np.sort(np.linalg.norm(points - vectors[name], axis=1))[1 : len(rows) + 1]
         near += list(distances <= truth * 1.25 + 1e-9)
     return np.mean(near)
@@ -82,12 +84,16 @@ def test_neighbours_stay_good_with_many_small_leaves_and_a_crowd_of_twins(spark)
 
 def test_three_students_get_two_neighbours_each(spark):
     vectors = {"a": np.array([0.0]), "b": np.array([0.0]), "c": np.array([3.0])}
-    assert share_of_near_neighbours(neighbours.similar_students(vector_frame(spark, vectors)), vectors) == 1
+    assert share_of_near_neighbours(
+        neighbours.similar_students(vector_frame(spark, vectors)), vectors
+    ) == 1
 
 
 def test_neighbour_quality_tells_an_exact_search_from_a_poor_one(spark, data_dirs):
     exact = models.similar_students_quality(spark, data_dirs["sf0.01"])
-    assert rows_of(exact, "place", "exact", "worst_ratio") == [(place, 1.0, 1.0) for place in range(1, 6)]
+    assert rows_of(exact, "place", "exact", "worst_ratio") == [
+        (place, 1.0, 1.0) for place in range(1, 6)
+    ]
 
     vectors = true_vectors(data_dirs["sf0.01"])
     students = vector_frame(spark, vectors)
@@ -115,7 +121,9 @@ def test_clusters_are_tight_and_described(spark, data_dirs, data, output):
     assert (own**2).sum() <= sum(((sixth - sixth.mean(axis=0)) ** 2).sum() for sixth in sixths)
 
     described = current_version(spark, output).table("clusters").groupBy("cluster_no", "students")
-    expected = [(label, sum(labels == label), pytest.approx(means[label].sum())) for label in range(6)]
+    expected = [
+        (label, sum(labels == label), pytest.approx(means[label].sum())) for label in range(6)
+    ]
     assert rows_of(described.sum("mean_gap")) == expected
 
 
@@ -130,7 +138,9 @@ def assert_at_the_maximum(fitted, pairs):
     values = {(row.kind, row.subject): np.log(row.odds) for row in fitted}
     slopes, volumes = {key: -value for key, value in values.items()}, defaultdict(int)
     for name, field, questions, correct in pairs:
-        surplus = correct - questions / (1 + np.exp(values["field", field] - values["student", name]))
+        surplus = correct - questions / (
+            1 + np.exp(values["field", field] - values["student", name])
+        )
         for key, sign in ((("student", name), 1), (("field", field), -1)):
             slopes[key] += sign * surplus
             volumes[key] += questions
@@ -144,7 +154,8 @@ def assert_at_the_maximum(fitted, pairs):
 def test_rasch_fit_reaches_the_maximum(spark, data_dirs, data):
     pairs = with_shared_terms(
         data_dirs[data],
-        """SELECT tidy, field, sum(q), sum(c) FROM daily WHERE tidy IS NOT NULL AND field IS NOT NULL
+        """SELECT tidy, field, sum(q), sum(c) FROM daily
+           WHERE tidy IS NOT NULL AND field IS NOT NULL
            GROUP BY ALL HAVING sum(q) > 0 AND sum(c) BETWEEN 0 AND sum(q)""",
     )
     assert_at_the_maximum(models.ability_difficulty_fit(spark, data_dirs[data]).collect(), pairs)
@@ -203,10 +214,12 @@ def test_field_predictions_cover_every_student_and_field(spark, data_dirs, data)
     expected = with_shared_terms(
         data_dirs[data],
         f"""WITH pairs AS (
-                SELECT tidy, field, study_date < '{models.CUTOFF}' AS early, sum(q) AS q, sum(c) AS c
+                SELECT tidy, field, study_date < '{models.CUTOFF}' AS early,
+                       sum(q) AS q, sum(c) AS c
                 FROM daily WHERE field IS NOT NULL GROUP BY ALL)
             SELECT tidy, field, coalesce(earlier.q, 0), later.c / later.q * 100
-            FROM (SELECT tidy FROM pairs WHERE early AND tidy IS NOT NULL GROUP BY ALL HAVING sum(q) >= 10)
+            FROM (SELECT tidy FROM pairs WHERE early AND tidy IS NOT NULL
+                  GROUP BY ALL HAVING sum(q) >= 10)
             CROSS JOIN (SELECT field FROM pairs WHERE early GROUP BY ALL HAVING sum(q) > 0)
             LEFT JOIN (FROM pairs WHERE early) AS earlier USING (tidy, field)
             LEFT JOIN (FROM pairs WHERE NOT early AND q >= 10) AS later USING (tidy, field)""",
@@ -220,14 +233,18 @@ def test_field_predictions_beat_the_school_average(spark, data_dirs, data, outpu
     run = training.predict_field_scores(Tables(spark, data_dirs[data]).daily, output, models.CUTOFF)
     known = run.table("predictions").dropna().toPandas()
     ratios = {
-        name: np.linalg.norm(rows.predicted_pct - rows.later_pct) / np.linalg.norm(rows.school_avg - rows.later_pct)
+        name: np.linalg.norm(rows.predicted_pct - rows.later_pct) / np.linalg.norm(
+            rows.school_avg - rows.later_pct
+        )
         for name, rows in (("all", known), ("unpractised", known[known.earlier_questions == 0]))
     }
     assert ratios["all"] <= 0.8 and ratios["unpractised"] <= 0.95
     assert dict(rows_of(run.table("quality"), "pairs", "error_ratio")) == pytest.approx(ratios)
 
 
-def test_forecasts_never_look_past_the_cutoff_and_saved_models_repeat_them(spark, data_dirs, tmp_path):
+def test_forecasts_never_look_past_the_cutoff_and_saved_models_repeat_them(
+    spark, data_dirs, tmp_path
+):
     records = Tables(spark, data_dirs["sf0.01"]).daily
     is_earlier = F.col("study_date") < models.CUTOFF
     rewritten = records.withColumn("correct", F.when(is_earlier, F.col("correct")).otherwise(0))
@@ -236,12 +253,18 @@ def test_forecasts_never_look_past_the_cutoff_and_saved_models_repeat_them(spark
         training.predict_field_scores: ("predictions", "student_name", "field", "predicted_pct"),
     }
     for job, (table, *columns) in jobs.items():
-        first, second = (job(rows, str(tmp_path / table), models.CUTOFF) for rows in (records, rewritten))
-        assert_same_rows(rows_of(first.table(table), *columns), rows_of(second.table(table), *columns))
+        first, second = (
+            job(rows, str(tmp_path / table), models.CUTOFF) for rows in (records, rewritten)
+        )
+        assert_same_rows(
+            rows_of(first.table(table), *columns), rows_of(second.table(table), *columns)
+        )
 
     saved = current_version(spark, str(tmp_path / "forecasts"))
     model = LogisticRegressionModel.load(saved.path("model"))
-    assert_same_rows(risk.forecast(model, rewritten, models.CUTOFF).collect(), saved.table("forecasts").collect())
+    assert_same_rows(
+        risk.forecast(model, rewritten, models.CUTOFF).collect(), saved.table("forecasts").collect()
+    )
     assert risk.forecast(model, records, models.CUTOFF + timedelta(weeks=1)).count() > 400
 
     saved = current_version(spark, str(tmp_path / "predictions"))
@@ -251,7 +274,9 @@ def test_forecasts_never_look_past_the_cutoff_and_saved_models_repeat_them(spark
 
 def test_correlation_is_null_for_a_constant_score(spark):
     rows = [(name, "flat", 30, 10) for name in "abc"] + [("d", "flat", 10, 9)]
-    rows += [(name, field, 10, correct) for correct, name in enumerate("abc") for field in ("x", "y")]
+    rows += [
+        (name, field, 10, correct) for correct, name in enumerate("abc") for field in ("x", "y")
+    ]
     assert rows_of(field_score_correlation(field_totals(daily(spark, *rows)))) == [
         ("flat", "x", 3, None),
         ("flat", "y", 3, None),
@@ -264,7 +289,8 @@ def test_active_student_estimates_are_close(spark, data_dirs, data):
     exact = with_shared_terms(
         data_dirs[data],
         """SELECT ['period_field', 'period', 'field', 'total'][grouping(period_folder, field) + 1],
-                  coalesce(period_folder, ''), coalesce(field, ''), count(*), count(DISTINCT short_id)
+                  coalesce(period_folder, ''), coalesce(field, ''),
+                  count(*), count(DISTINCT short_id)
            FROM sessions WHERE short_id IS NOT NULL AND field IS NOT NULL
            GROUP BY CUBE (period_folder, field)""",
     )
@@ -277,7 +303,9 @@ def test_quantiles_are_real_values_near_their_rank(spark, data_dirs, data):
     sql = "SELECT field, list(score ORDER BY score) FROM scores WHERE questions > 0 GROUP BY field"
     values = dict(with_shared_terms(data_dirs[data], sql))
     rows = rows_of(estimates.approx_accuracy_quantiles(spark, data_dirs[data]))
-    assert [row[:2] for row in rows] == [(f, pct) for f in sorted(values) for pct in (10, 25, 50, 75, 90)]
+    assert [row[:2] for row in rows] == [
+        (f, pct) for f in sorted(values) for pct in (10, 25, 50, 75, 90)
+    ]
     for field, percent, students, estimate in rows:
         positions = np.flatnonzero(np.array(values[field]) == estimate) + 1
         assert students == len(values[field])

@@ -12,7 +12,7 @@ from studytrail.operators.ordering import number_rows, share_tied_numbers
 from studytrail.queries import catalogue, equivalent_sql, identity
 from studytrail.session import session_settings
 from studytrail.storage.scratch import CHECKPOINT_SETTING, scratch_folder
-from tests.support import assert_same_rows, duckdb_over, frame, rows_of, with_shared_terms
+from tests.support import assert_same_rows, duckdb_over, excluded, frame, rows_of, with_shared_terms
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,7 +41,9 @@ def skewed_names(spark):
 @pytest.mark.usefixtures("nothing_is_small")
 def test_a_large_lookup_spreads_hot_and_null_keys(spark):
     rows = skewed_names(spark)
-    lookup = rows.groupBy("student_name").agg(F.count("*").alias("weight"), F.max("id").alias("last"))
+    lookup = rows.groupBy("student_name").agg(
+        F.count("*").alias("weight"), F.max("id").alias("last")
+    )
     joined = joins.attach(rows, lookup, ["student_name"]).withColumn("task", F.spark_partition_id())
     plain = rows.join(lookup, "student_name", "left").select("id", "student_name", "last")
     assert_same_rows(joined.drop("task").collect(), plain.collect())
@@ -49,15 +51,13 @@ def test_a_large_lookup_spreads_hot_and_null_keys(spark):
     assert max(Counter(row.task for row in joined.collect()).values()) < 7_000
 
 
-def test_exclusion_splits_a_hot_name_when_the_list_is_too_large_to_broadcast(spark):
-    settings = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    listed = spark.range(100).selectExpr("string(id) AS student_name")
-    with session_settings(spark, AS_ON_A_CLUSTER | settings):
-        assert "skew=true" in executed_plan(without_excluded(skewed_names(spark), listed))
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_large_exclusion_list_spreads_hot_and_null_names(spark):
+    listed = excluded(spark, None, "nobody", "1", "1", "4")
+    kept = without_excluded(skewed_names(spark), listed).select("id", F.spark_partition_id())
+    ids, tasks = zip(*rows_of(kept))
+    assert ids == (0, 2, 3, *range(5, 30_000))
+    assert max(Counter(tasks).values()) < 7_000
 
 
 @pytest.mark.usefixtures("nothing_is_small")
@@ -67,13 +67,15 @@ def test_numbers_and_ranks_run_across_files(spark):
     assert numbered.where("number = id DIV 2 + 1").count() == 30_000
 
     by_name = number_rows(table, [F.desc_nulls_last("student_name"), "id"], "rank")
-    ranks = Counter(row.rank for row in share_tied_numbers(by_name, "rank", ["student_name"]).collect())
+    ranks = Counter(
+        row.rank for row in share_tied_numbers(by_name, "rank", ["student_name"]).collect()
+    )
     assert ranks == {1: 10_000, **dict.fromkeys(range(10_001, 20_001), 1), 20_001: 10_000}
 
 
 def test_rankings_keep_only_each_partitions_leaders_before_the_shuffle(spark):
     students = skewed_names(spark).selectExpr(
-        "student_name", "string(id % 2) AS period_folder", "id / 7 AS accuracy_pct", "id AS questions"
+        "*", "string(id % 2) AS period_folder", "id / 7 AS accuracy_pct", "id AS questions"
     )
     assert "row_number(), 10, Partial" in executed_plan(cohort.top_and_bottom_students(students))
 
@@ -93,6 +95,9 @@ def test_rankings_keep_only_each_partitions_leaders_before_the_shuffle(spark):
         "field_percentile_ranks",
         "field_score_correlation",
         "student_feedback",
+        "student_summary",
+        "disguised_duplicates",
+        "remove_excluded_students",
     ],
 )
 def test_results_are_the_same_without_broadcasts(spark, data_dirs, name):
@@ -115,8 +120,13 @@ def union_find(nodes, edges):
 def test_a_long_chain_takes_few_passes(spark, monkeypatch, links_per_batch):
     rng, passes, large_star = random.Random(5), [], components._large_star
     chain = rng.sample(range(2000), 2000)
-    edges = [*zip(chain, chain[1:]), *((rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(600))]
-    monkeypatch.setattr(components, "_large_star", lambda links: passes.append(1) or large_star(links))
+    edges = [
+        *zip(chain, chain[1:]),
+        *((rng.randrange(2000, 3000), rng.randrange(2000, 3000)) for _ in range(600)),
+    ]
+    monkeypatch.setattr(
+        components, "_large_star", lambda links: passes.append(1) or large_star(links)
+    )
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
         found = components.connected_components(frame(spark, "a bigint, b bigint", edges))
     roots = {node: min(group) for node, group in union_find(range(3000), edges).items()}
@@ -126,11 +136,15 @@ def test_a_long_chain_takes_few_passes(spark, monkeypatch, links_per_batch):
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd_rows", "no_rows"])
 def test_identity_components_match_union_find(spark, data_dirs, data):
-    pairs = with_shared_terms(data_dirs[data], "SELECT DISTINCT short_id, nullif(bare, '') FROM sessions")
+    pairs = with_shared_terms(
+        data_dirs[data], "SELECT DISTINCT short_id, nullif(bare, '') FROM sessions"
+    )
     links = [(("id", short_id), ("name", name)) for short_id, name in pairs]
     nodes = {node for link in links for node in link if node[1] is not None}
     expected = []
-    for node, group in union_find(nodes, [link for link in links if nodes.issuperset(link)]).items():
+    for node, group in union_find(
+        nodes, [link for link in links if nodes.issuperset(link)]
+    ).items():
         ids = [text for kind, text in group if kind == "id"]
         expected.append((*node, min(ids, default=None), len(ids), len(group) - len(ids)))
     assert_same_rows(identity.identity_components(spark, data_dirs[data]).collect(), expected)

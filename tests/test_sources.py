@@ -10,7 +10,13 @@ from py4j.protocol import Py4JJavaError
 from studytrail.sources import csv_cells
 from studytrail.sources.daily_sheets import read_daily_sheet
 from studytrail.sources.exports import extra_text, read_exports
-from studytrail.sources.file_rules import FILTERED_EXPORTS, SUMMARY_FILES, TOP_FILES, WHOLE_TREE
+from studytrail.sources.file_rules import (
+    FILTERED_EXPORTS,
+    SUMMARY_FILES,
+    TOP_FILES,
+    WHOLE_TREE,
+    files_matching,
+)
 from studytrail.sources.folders import read_file_tree
 from tests import brute_force
 from tests.support import HEADER, export_files, rows_of
@@ -26,7 +32,9 @@ def test_cells_are_split_as_a_character_by_character_reader_splits_them(text):
     facts, blocks = csv_cells.parse_file(text.encode())
     assert (facts.get("defect"), facts.get("header")) == (expected.defect, expected.header)
     if not expected.defect:
-        assert [row for block in blocks for row in block.to_pylist()] == brute_force.split_cells(text)[1:]
+        assert [
+            row for block in blocks for row in block.to_pylist()
+        ] == brute_force.split_cells(text)[1:]
 
 
 def test_columns_bind_by_header_in_either_encoding(spark):
@@ -73,6 +81,8 @@ def test_unusable_files_are_skipped_whole_with_their_reason(spark):
         (TOP_FILES, [1, 2, 3]),
         (FILTERED_EXPORTS, [1]),
         (SUMMARY_FILES, [1, 2, 4]),
+        (files_matching("週 ?/*記録*"), [1, 2]),
+        (files_matching("週 1/**/*.csv"), [1, 2, 3, 4, 5]),
     ],
 )
 def test_each_job_picks_its_part_of_a_real_folder_tree(spark, tmp_path, rule, picked):
@@ -100,7 +110,9 @@ def test_daily_sheet_is_typed_and_a_foreign_header_is_refused(spark, tmp_path):
     header = "学籍番号,氏名,日付,分野,問題数,正答数,正答率(%)"
     sheet = tmp_path / "daily.csv"
     sheet.write_text(f'{header}\r\n007,"a,""b""",2026/02/09,NA,10.0,,\r\n', "utf-8-sig")
-    assert rows_of(read_daily_sheet(spark, str(sheet))) == [("007", 'a,"b"', date(2026, 2, 9), None, 10, 0)]
+    assert rows_of(read_daily_sheet(spark, str(sheet))) == [
+        ("007", 'a,"b"', date(2026, 2, 9), None, 10, 0)
+    ]
 
     sheet.write_text(ONE_RECORD, "utf-8")
     with pytest.raises(Py4JJavaError, match="header does not conform"):

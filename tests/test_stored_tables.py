@@ -7,7 +7,7 @@ from studytrail.queries import equivalent_sql, jobs, stores
 from studytrail.sources.tables import Tables
 from studytrail.storage import tables as stored_tables
 from studytrail.storage.tables import KeyedTable, StoredTable
-from studytrail.storage.versions import current_version, publish, publish_table, published_versions
+from studytrail.storage.versions import current_version, publish, publish_table
 from tests.support import (
     assert_same_rows,
     duckdb_over,
@@ -70,9 +70,10 @@ def test_backfill_resumes_and_redoes_single_periods(spark, odd, output):
     assert backfill.backfill(odd.sessions, output) == ["0223"]
     assert backfill.backfill(odd.sessions, output) == []
 
-    before = published_versions(spark, f"{output}/*")
+    before = set(backfill.read_daily(spark, output).inputFiles())
     assert backfill.backfill(odd.sessions, output, redo=[".."]) == [".."]
-    assert len(published_versions(spark, f"{output}/*")) == len(before) + 1
+    changed = before ^ set(backfill.read_daily(spark, output).inputFiles())
+    assert changed and all("/period_folder=../" in path for path in changed)
     described = backfill.describe(spark, output, odd.periods)
     assert_same_rows(described.collect(), expected_rows(jobs.period_backfill_with_restart, odd))
 
@@ -94,25 +95,37 @@ def test_appending_leaves_stored_rows_alone_and_a_second_run_inserts_nothing(spa
     assert inserted and stores.append_new_sessions(spark, odd.folder, output).isEmpty()
     stored = session_store.session_table(spark, output).read()
     assert stored.where("file_path IS NOT NULL").count() == inserted
-    assert_same_rows(stored.where("file_path IS NULL").drop("file_path").collect(), odd.sessions.collect())
+    assert_same_rows(
+        stored.where("file_path IS NULL").drop("file_path").collect(), odd.sessions.collect()
+    )
 
 
 def test_uploads_may_be_applied_in_any_order_and_twice(spark, odd, output):
     for batch in ("upload_id % 3 = 1", "upload_id % 3 < 2", "upload_id % 3 > 0"):
-        run = session_store.apply_uploads(odd.sessions.where(batch), odd.uploads.where(batch), output)
+        run = session_store.apply_uploads(
+            odd.sessions.where(batch), odd.uploads.where(batch), output
+        )
     expected = expected_rows(stores.replace_reuploaded_files, odd)
     assert_same_rows(stores.replace_reuploaded_files(spark, odd.folder, output).collect(), expected)
     assert rows_of(run.table("files"), "upload_id") == sorted(row[1:2] for row in expected)
 
     current = ", ".join(str(row[1]) for row in expected)
-    lines = with_shared_terms(odd.folder, f"SELECT upload_id, line_no FROM delivered_lines WHERE upload_id IN ({current})")
-    assert rows_of(session_store.session_table(spark, output).read(), "upload_id", "line_no") == sorted(lines)
+    lines = with_shared_terms(
+        odd.folder, f"SELECT upload_id, line_no FROM delivered_lines WHERE upload_id IN ({current})"
+    )
+    assert rows_of(
+        session_store.session_table(spark, output).read(), "upload_id", "line_no"
+    ) == sorted(lines)
 
 
 def test_removal_keeps_other_rows_unchanged_and_a_second_run_removes_nothing(spark, odd, output):
     first, second = (stores.remove_excluded_students(spark, odd.folder, output) for _ in range(2))
     assert set(rows_of(second, "rows_removed", "students_removed")) == {(0, 0)}
-    assert rows_of(first, "period_folder", "rows_kept") == rows_of(second, "period_folder", "rows_kept")
+    assert rows_of(first, "period_folder", "rows_kept") == rows_of(
+        second, "period_folder", "rows_kept"
+    )
     columns = odd.sessions.columns
-    kept = with_shared_terms(odd.folder, f"SELECT {', '.join(columns)} FROM sessions WHERE NOT is_excluded")
+    kept = with_shared_terms(
+        odd.folder, f"SELECT {', '.join(columns)} FROM sessions WHERE NOT is_excluded"
+    )
     assert_same_rows(rows_of(session_store.session_table(spark, output).read(), *columns), kept)

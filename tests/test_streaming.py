@@ -39,7 +39,9 @@ class Inbox:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_batches_and_restarts_give_the_batch_result(spark, data_dirs, tmp_path, output, name):
+def test_shuffled_batches_and_restarts_give_the_batch_result(
+    spark, data_dirs, tmp_path, output, name
+):
     query, source = STREAMS[name], data_dirs["odd_rows"]
     table = "export_files" if query is streams.stream_export_ingest else "practice_sessions"
     inbox = Inbox(tmp_path / "tables", source, table)
@@ -72,7 +74,9 @@ def test_shuffled_batches_and_restarts_give_the_batch_result(spark, data_dirs, t
 @pytest.fixture
 def inbox(tmp_path):
     (tmp_path / "fixed").mkdir()
-    fixed = write_tables(tmp_path / "fixed", {"daily_records": [(None, None, None, "algebra", 10, 6)]})
+    fixed = write_tables(
+        tmp_path / "fixed", {"daily_records": [(None, None, None, "algebra", 10, 6)]}
+    )
     return Inbox(tmp_path / "tables", fixed, "practice_sessions")
 
 
