@@ -27,7 +27,8 @@ class StudentTypes:
 def _with_cluster(points: DataFrame, count: int, seed: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster_no", F.expr("0L"))
-    model = KMeans(k=count, seed=seed, tol=_SETTLED, maxIter=100).fit(points)
+    # The block solver fails when there are fewer distinct points than clusters.
+    model = KMeans(k=count, seed=seed, tol=_SETTLED, maxIter=100, solver="row").fit(points)
     sizes = model.summary.clusterSizes
     largest = sizes.index(max(sizes))
     # With fewer distinct patterns than clusters, the largest shares its identical students out.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -52,7 +54,8 @@ class StreamJob:
             .foreachBatch(self._publish_batch)
             .trigger(**trigger)
         )
-        with session_settings(self.table.spark, _state_settings(self.table.spark)):
+        # A stream copies the session's settings as it starts, and must not copy another's.
+        with _STARTING, session_settings(self.table.spark, _state_settings(self.table.spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

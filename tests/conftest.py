@@ -1,9 +1,10 @@
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from studytrail.session import build_session
+from studytrail.session import build_session, run_together
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
 
@@ -12,11 +13,7 @@ def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # Thousands of tiny jobs end before the JVM's optimizing compiler would pay off.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -40,6 +37,23 @@ def data_dirs(tmp_path_factory):
     }
 
 
+@pytest.fixture
+def check_on(spark, data_dirs):
+    """Run a check of a data folder on several of them side by side."""
+
+    def run(check, *names):
+        def run_on(name):
+            try:
+                check(data_dirs[name])
+            except Exception as error:
+                error.add_note(f"on the data folder {name}")
+                raise
+
+        run_together(spark, *[partial(run_on, name) for name in names])
+
+    return run
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
