@@ -60,14 +60,19 @@ class FieldScoreModel:
     students: DataFrame
 
     @classmethod
-    def fit(cls, totals: DataFrame) -> "FieldScoreModel":
-        """Learn from totals per name and field, for the students who have enough questions."""
-        rasch = fit_rasch(
-            totals.withColumn("correct", F.expr("greatest(least(correct, questions), 0)"))
+    def fit(cls, totals: DataFrame, plausible: DataFrame) -> "FieldScoreModel":
+        """Learn a model from totals per name and field.
+
+        `totals` over all rows decide which students and fields it covers. It learns only from the
+        `plausible` totals, which leave out rows with missing or impossible counts.
+        """
+        rasch = fit_rasch(plausible)
+        named = totals.where("student_name IS NOT NULL")
+        volumes = named.groupBy("student_name").agg(F.expr("sum(questions) AS volume"))
+        covered = volumes.where(f"volume >= {MIN_QUESTIONS}").drop("volume")
+        students = materialize(
+            covered.join(rasch.students, "student_name", "left").fillna(0.0, ["ability"])
         )
-        volumes = totals.groupBy("student_name").agg(F.expr("sum(questions) AS volume"))
-        enough = volumes.where(f"volume >= {MIN_QUESTIONS}")
-        students = materialize(rasch.students.join(enough, "student_name", "left_semi"))
         fitted = rasch.fields.drop("questions")
         weight = _prior_weight(_expectations(students, fitted))
         practised = field_baseline(totals).where("questions > 0").select("field", "school_avg")

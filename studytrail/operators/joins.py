@@ -37,6 +37,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table.agg(_measured_size()).first()[0] <= MAX_BROADCAST_BYTES
 
 
+def broadcast_if_fits(table: DataFrame) -> DataFrame:
+    """A table that grows with the data, computed once and marked for broadcast if it is small."""
+    table = materialize(table)
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `rows` to a lookup that grows with the data and has one row per key.
 

@@ -7,7 +7,7 @@ from studytrail.functions.counts import sums
 from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators.cleaning import with_day_and_counts
 from studytrail.operators.identity import by_bare_name, canonical_ids, count_spellings
-from studytrail.operators.joins import without_keys
+from studytrail.operators.joins import broadcast_if_fits, broadcast_if_small, without_keys
 from studytrail.operators.rollups import NAME_DAY_FIELD, sum_by
 from studytrail.schema import COUNT_COLUMNS, TABLE_SCHEMAS
 from studytrail.session import run_together
@@ -29,6 +29,21 @@ def daily_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, root, "daily", _DAILY_SCHEMA, NAME_DAY_FIELD)
 
 
+def _ids(votes: DataFrame) -> DataFrame:
+    spellings = votes.groupBy("student_name", "student_id").agg(*sums("sessions"))
+    return canonical_ids(spellings).select("student_name", "student_id")
+
+
+def _within_reach(stored: DataFrame, incoming: DataFrame, reassigned: DataFrame) -> DataFrame:
+    """The stored rows that a merge can change, so that the rest of the history isn't shuffled."""
+    days = broadcast_if_small(incoming.select("study_date").distinct())
+    names = broadcast_if_fits(reassigned.select("student_name"))
+    on_other_days = stored.join(days, "study_date", "left_anti")
+    return stored.join(days, "study_date", "left_semi").unionByName(
+        on_other_days.join(names, "student_name", "left_semi")
+    )
+
+
 def _changed_rows(stored: DataFrame, incoming: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows that gain counts or whose student's ID changes, as they are after the merge."""
     totals = sum_by(incoming, NAME_DAY_FIELD, also=[F.expr("count_if(uploaded) AS uploaded")])
@@ -75,12 +90,15 @@ def merge_sessions(sessions: DataFrame, root: str, initial: DataFrame | None = N
     incoming = by_bare_name(incoming)
 
     new_votes = materialize(count_spellings(incoming))
-    all_votes = votes.read().join(new_votes, "student_name", "left_semi").unionByName(new_votes)
-    ids = canonical_ids(all_votes.groupBy("student_name", "student_id").agg(*sums("sessions")))
+    old_votes = votes.read().join(new_votes, "student_name", "left_semi")
+    ids = _ids(old_votes.unionByName(new_votes))
+    stored = daily.read()
+    if daily.exists():
+        stored = _within_reach(stored, incoming, reassigned=_ids(old_votes).subtract(ids))
     with publish(spark, root) as run:
         run_together(
             spark,
-            lambda: daily.upsert(run, _changed_rows(daily.read(), incoming, ids)),
+            lambda: daily.upsert(run, _changed_rows(stored, incoming, ids)),
             lambda: votes.append(run, new_votes),
             lambda: merged.append(run, fresh.select("upload_id").distinct()),
         )

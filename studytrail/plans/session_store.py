@@ -20,8 +20,21 @@ _SESSIONS_SCHEMA = f"{TABLE_SCHEMAS['practice_sessions']}, file_path string"
 _UPLOADS_SCHEMA = f"{TABLE_SCHEMAS['uploads']}, sessions bigint, questions bigint, correct bigint"
 
 
-def session_table(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, "sessions", _SESSIONS_SCHEMA, split_by="period_folder")
+class SessionTable(StoredTable):
+    """The stored sessions.
+
+    Replacing a file only notes its old upload in `superseded`. Readers leave those rows out, and
+    the next rewrite of the table drops them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, "sessions", _SESSIONS_SCHEMA, split_by="period_folder")
+        self.superseded = StoredTable(spark, root, "superseded", "upload_id bigint")
+
+    def read(self) -> DataFrame:
+        if not self.superseded.exists():
+            return super().read()
+        return without_keys(super().read(), "upload_id", self.superseded.read())
 
 
 def _as_stored(sessions: DataFrame) -> DataFrame:
@@ -42,7 +55,7 @@ def append_new_sessions(files: DataFrame, root: str, initial: DataFrame | None =
     happened; a second run inserts nothing.
     """
     spark = files.sparkSession
-    table = session_table(spark, root)
+    table = SessionTable(spark, root)
     exports = read_exports(files).materialized()
     firsts = first_deliveries(exports.records().drop("extra"), RECORD_KEY)
     fresh, _ = run_together(spark, lambda: materialize(firsts), lambda: _start(table, initial))
@@ -75,9 +88,9 @@ def apply_uploads(sessions: DataFrame, uploads: DataFrame, root: str) -> Version
     current upload, its totals and how many sessions it replaced.
     """
     spark = sessions.sparkSession
-    table = session_table(spark, root)
+    table = SessionTable(spark, root)
     applied = StoredTable(spark, root, "uploads", _UPLOADS_SCHEMA)
-    stored, known = table.read(), applied.read()
+    known = applied.read()
     totals = (
         with_counts(sessions)
         .select(*LINE_KEY, *COUNT_COLUMNS)
@@ -94,12 +107,16 @@ def apply_uploads(sessions: DataFrame, uploads: DataFrame, root: str) -> Version
 
     with publish(spark, root) as run:
         files = run.save("files", _current_uploads(every_upload))
-        superseded = known.join(files, "upload_id", "left_anti").select("upload_id")
+        outdated = known.join(files, "upload_id", "left_anti")
+        superseded = outdated.join(table.superseded.read(), "upload_id", "left_anti")
         arriving = files.where("is_new").selectExpr("upload_id", "is_new", "sessions AS weight")
-        added = attach(without_retries(sessions), arriving, ["upload_id"]).where("is_new")
-        remaining = without_keys(stored, "upload_id", superseded)
-        rows = remaining.unionByName(_as_stored(added.drop("is_new")))
-        run_together(spark, lambda: table.replace(run, rows), lambda: applied.append(run, new))
+        added = attach(sessions, arriving, ["upload_id"]).where("is_new").drop("is_new")
+        run_together(
+            spark,
+            lambda: table.append(run, _as_stored(without_retries(added))),
+            lambda: table.superseded.append(run, superseded),
+            lambda: applied.append(run, new),
+        )
     return run
 
 
@@ -112,7 +129,7 @@ def remove_excluded_students(
     for each period. Earlier versions still hold the removed rows until they are purged.
     """
     spark = excluded.sparkSession
-    table = session_table(spark, root)
+    table = SessionTable(spark, root)
     sessions = table.read() if initial is None or table.exists() else _as_stored(initial)
     named = sessions.withColumn("tidy_name", tidy_name())
     names = named.groupBy(*PER_PERIOD, "tidy_name").agg(row_count("sessions"))

@@ -47,11 +47,16 @@ def predict_field_scores(daily: DataFrame, output: str, cutoff: date) -> Version
     """
     rows = daily.where("field IS NOT NULL")
     is_earlier = F.col("study_date") < cutoff
-    earlier = field_totals(rows.where(is_earlier))
+    is_plausible = F.expr("correct BETWEEN 0 AND questions")
+    earlier, plausible = run_together(
+        daily.sparkSession,
+        lambda: field_totals(rows.where(is_earlier)),
+        lambda: field_totals(rows.where(is_earlier & is_plausible)),
+    )
     later = with_enough_questions(totals_by_name(rows.where(~is_earlier), ["field"]))
     pair = ["student_name", "field"]
     with publish(daily.sparkSession, output, cutoff=cutoff.isoformat()) as run:
-        FieldScoreModel.fit(earlier).save(run)
+        FieldScoreModel.fit(earlier, plausible).save(run)
         predictions = (
             FieldScoreModel.load(run)
             .predict()

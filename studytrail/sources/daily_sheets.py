@@ -1,4 +1,4 @@
-"""Reading the integrated daily table back from its published CSV form."""
+"""Reading the integrated daily table from its CSV form."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,22 +7,19 @@ from studytrail.functions.dates import to_day
 from studytrail.schema import DAILY_SHEET
 from studytrail.sources.exports import MISSING_MARKERS
 
+# Without `enforceSchema`, a part whose header differs fails the read instead of being misread.
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "multiLine": True, "escape": '"'}
+
 
 def read_daily_cells(spark: SparkSession, path: str, by_period: bool = False) -> DataFrame:
-    """The cells of a daily sheet (a file or a folder of parts) as text, empty ones as null.
+    """The cells of a sheet from `write_daily_sheet` as text, with empty ones as null.
 
-    A file whose header isn't the daily sheet's fails the read instead of being misread. With
-    `by_period`, the sheet is split into `period_folder=` subfolders and gains that column.
+    With `by_period`, the sheet is split into `period_folder=` subfolders and gains that column.
     """
     columns = {**DAILY_SHEET, **({"period_folder": "period_folder"} if by_period else {})}
-    cells = spark.read.csv(
-        path,
-        schema=", ".join(f"`{header}` string" for header in columns.values()),
-        header=True,
-        enforceSchema=False,
-        multiLine=True,
-        escape='"',
-    ).selectExpr(*[f"`{header}` AS {name}" for name, header in columns.items()])
+    schema = ", ".join(f"`{header}` string" for header in columns.values())
+    sheet = spark.read.csv(path, schema, **_CSV_OPTIONS)
+    cells = sheet.selectExpr(*[f"`{header}` AS {name}" for name, header in columns.items()])
     return cells.fillna("", ["period_folder"]) if by_period else cells
 
 
@@ -39,5 +36,10 @@ def as_daily_records(cells: DataFrame) -> DataFrame:
 
 
 def read_daily_sheet(spark: SparkSession, path: str) -> DataFrame:
-    """A daily sheet as a `daily_records` table."""
-    return as_daily_records(read_daily_cells(spark, path))
+    """A UTF-8 sheet (a file or a folder of parts) as a `daily_records` table.
+
+    Staff edit these by hand, so columns are found by their headers and any others are ignored.
+    """
+    needed = {name: header for name, header in DAILY_SHEET.items() if name != "accuracy_pct"}
+    sheet = spark.read.csv(path, **_CSV_OPTIONS)
+    return as_daily_records(sheet.select(*needed.values()).toDF(*needed))

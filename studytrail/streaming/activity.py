@@ -13,7 +13,7 @@ from studytrail.storage.scratch import materialize
 from studytrail.storage.tables import KeyedTable
 from studytrail.storage.versions import Version
 from studytrail.streaming.ingest import first_sightings
-from studytrail.streaming.runner import StreamJob
+from studytrail.streaming.runner import StreamJob, stored_matches
 
 # A longer pause ends a sitting; one of exactly this length doesn't.
 MAX_PAUSE = "30 minutes"
@@ -44,7 +44,7 @@ def hourly_activity(sessions: DataFrame, root: str) -> StreamJob:
             .agg(row_count("sessions"), *sums(*COUNT_COLUMNS))
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )
-        before = windows.read().drop("accuracy_pct").join(added, keys, "left_semi")
+        before = stored_matches(windows, added, keys).drop("accuracy_pct")
         after = added.unionByName(before).groupBy(*keys).agg(*sums("sessions", *COUNT_COLUMNS))
         windows.upsert(version, after.withColumn("accuracy_pct", rounded(accuracy())))
 
@@ -98,9 +98,7 @@ def study_sittings(sessions: DataFrame, root: str) -> StreamJob:
         within_reach = F.expr(
             "student_id = active_id AND ended_at >= earliest AND started_at <= latest"
         )
-        nearby = sittings.read().join(reach, within_reach, "left_semi").withColumn(
-            "is_stored", F.lit(True)
-        )
+        nearby = stored_matches(sittings, reach, within_reach).withColumn("is_stored", F.lit(True))
         changes = (
             _merge_stretches(stretches.unionByName(nearby))
             .withColumn("started_at", F.expr("explode(array_union(array(first_moment), absorbed))"))

@@ -4,9 +4,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.session import session_settings
 from studytrail.storage.tables import StoredTable
 from studytrail.storage.versions import Version, current_version, publish
@@ -34,6 +35,13 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
+def stored_matches(table: StoredTable, batch: DataFrame, on: list[str] | Column) -> DataFrame:
+    """The stored rows that match some row of the batch. A small batch shuffles none of them."""
+    if not table.exists():
+        return table.read()
+    return table.read().join(broadcast_if_fits(batch), on, "left_semi")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `updates`, the stored `table` it maintains, and how to `apply` one batch to it.

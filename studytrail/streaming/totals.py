@@ -16,7 +16,7 @@ from studytrail.schema import COUNT_COLUMNS
 from studytrail.storage.scratch import materialize
 from studytrail.storage.tables import KeyedTable
 from studytrail.storage.versions import Version
-from studytrail.streaming.runner import StreamJob
+from studytrail.streaming.runner import StreamJob, stored_matches
 
 _TOTALS = "sessions bigint, questions bigint, correct bigint"
 _DAILY_SCHEMA = f"student_id string, study_date date, field string, {_TOTALS}, accuracy_pct bigint"
@@ -58,11 +58,11 @@ def student_standing(sessions: DataFrame, root: str) -> StreamJob:
 
     def update(version: Version, batch: DataFrame) -> None:
         changed = materialize(batch)
+        touched = changed.select("student_id").distinct()
         other_spellings = (
-            spellings.read()
-            .select("*", "spelling.*")
-            .join(changed.select("student_id").distinct(), "student_id", "left_semi")
+            stored_matches(spellings, touched, F.expr("spelling.student_id = student_id"))
             .join(changed, "spelling", "left_anti")
+            .select("*", "spelling.*")
         )
         standings = (
             changed.unionByName(other_spellings)
@@ -101,8 +101,10 @@ def weak_field_alerts(
             .withColumn("score", accuracy_or_zero())
             .withColumn("gap", F.expr("score - school_avg"))
             .withColumn("removed", ~(is_weak() & F.expr(f"questions >= {MIN_QUESTIONS}")))
+            .drop("correct")
         )
-        withdrawn = judged.where("removed").join(alerts.read(), keys, "left_semi")
+        recovered = stored_matches(alerts, judged.where("removed").select(*keys), keys)
+        withdrawn = recovered.withColumn("removed", F.lit(True))
         alerts.upsert(version, judged.where("NOT removed").unionByName(withdrawn))
 
     updates = totals_by_name(with_counts(sessions.where(all_present(*keys))), ["field"])

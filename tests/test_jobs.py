@@ -8,10 +8,19 @@ import pytest
 
 from studytrail.cli import main
 from studytrail.operators.cleaning import InvalidInputError
-from studytrail.plans import feedback, integration
+from studytrail.plans import feedback, integration, screening
 from studytrail.sinks.sheets import DAILY_SHEET_NAME
 from studytrail.storage.versions import current_version
-from tests.support import HEADER, export_files, local, read_csv, read_sheet, rows_of
+from tests.support import (
+    HEADER,
+    export_files,
+    frame,
+    local,
+    read_csv,
+    read_sheet,
+    rows_of,
+    sessions,
+)
 
 # The second line repeats the first, the third has U+3000 in its name, and the fourth a suffixed ID.
 WEEK = f"""{HEADER}
@@ -217,6 +226,17 @@ def test_strict_integration_fails_before_writing(spark, output, broken):
     assert not Path(output).exists()
 
 
+def test_a_strict_gate_names_the_bad_value_and_writes_nothing(spark, output):
+    lines, uploads = sessions(
+        spark, {"correct": None}, {"correct": "7d"}
+    ), frame(spark, "uploads", [])
+    with pytest.raises(InvalidInputError, match="line_no=2, column_name='correct', value='7d'"):
+        screening.gate_uploads(lines, uploads, output, strict=True)
+    assert not Path(output).exists()
+    passed = screening.gate_uploads(lines.where("line_no = 1"), uploads, output, strict=True)
+    assert rows_of(passed.table("sessions"), "line_no") == [(1,)]
+
+
 def test_junk_counts_are_listed_or_stop_a_strict_summary(spark, run, exports, output):
     (exports / EXPORT).write_text(WEEK.replace("8,1", "8問,1"), "utf-8")
     with pytest.raises(SystemExit, match="8問"):

@@ -106,14 +106,12 @@ def test_each_job_picks_its_part_of_a_real_folder_tree(spark, tmp_path, rule, pi
     assert rows_of(exports.skipped(), "reason") == [("empty",)]
 
 
-def test_daily_sheet_is_typed_and_a_foreign_header_is_refused(spark, tmp_path):
-    header = "学籍番号,氏名,日付,分野,問題数,正答数,正答率(%)"
-    sheet = tmp_path / "daily.csv"
-    sheet.write_text(f'{header}\r\n007,"a,""b""",2026/02/09,NA,10.0,,\r\n', "utf-8-sig")
-    assert rows_of(read_daily_sheet(spark, str(sheet))) == [
-        ("007", 'a,"b"', date(2026, 2, 9), None, 10, 0)
-    ]
+def test_daily_sheets_bind_by_header_and_parts_must_agree(spark, tmp_path):
+    edited = '氏名,学籍番号,メモ,日付,分野,正答数,問題数\r\n"a,""b""",007,x,2026/02/09,NA,,10.0\r\n'
+    (tmp_path / "1.csv").write_text(edited, "utf-8-sig")
+    records = read_daily_sheet(spark, str(tmp_path))
+    assert rows_of(records) == [("007", 'a,"b"', date(2026, 2, 9), None, 10, 0)]
 
-    sheet.write_text(ONE_RECORD, "utf-8")
+    (tmp_path / "2.csv").write_text(ONE_RECORD, "utf-8")
     with pytest.raises(Py4JJavaError, match="header does not conform"):
-        read_daily_sheet(spark, str(sheet)).collect()
+        read_daily_sheet(spark, str(tmp_path)).collect()

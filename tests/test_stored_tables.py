@@ -1,6 +1,7 @@
 """Publishing, and the jobs that must give the same result however often they stop or rerun."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from studytrail.plans import backfill, daily_store, session_store
 from studytrail.queries import equivalent_sql, jobs, stores
@@ -10,9 +11,11 @@ from studytrail.storage.tables import KeyedTable, StoredTable
 from studytrail.storage.versions import current_version, publish, publish_table
 from tests.support import (
     assert_same_rows,
+    daily,
     duckdb_over,
     frame,
     rows_of,
+    sessions,
     stopping_before_publishing,
     with_shared_terms,
 )
@@ -90,10 +93,23 @@ def test_merging_in_overlapping_and_interrupted_steps_equals_merging_at_once(spa
     assert_same_rows(merged.collect(), expected_rows(stores.merge_daily_records, odd))
 
 
+def test_a_merge_rewrites_other_days_only_where_the_id_changes(spark, output):
+    existing = daily(spark, ("甲", "algebra", 10, 5), ("乙", "algebra", 10, 5))
+    daily_store.merge_sessions(sessions(spark), output, existing)
+    next_day = {"date_raw": "2026/2/10", "student_id": "P00002"}
+    arriving = sessions(spark, *({**next_day, "student_name": name} for name in "甲甲乙"))
+    changes = daily_store.merge_sessions(arriving, output).table("daily/changes")
+    assert rows_of(changes, "student_name", F.day("study_date"), "student_id", "origin") == [
+        ("乙", 10, "P00001", "inserted"),
+        ("甲", 9, "P00002", "existing"),
+        ("甲", 10, "P00002", "inserted"),
+    ]
+
+
 def test_appending_leaves_stored_rows_alone_and_a_second_run_inserts_nothing(spark, odd, output):
     inserted = stores.append_new_sessions(spark, odd.folder, output).count()
     assert inserted and stores.append_new_sessions(spark, odd.folder, output).isEmpty()
-    stored = session_store.session_table(spark, output).read()
+    stored = session_store.SessionTable(spark, output).read()
     assert stored.where("file_path IS NOT NULL").count() == inserted
     assert_same_rows(
         stored.where("file_path IS NULL").drop("file_path").collect(), odd.sessions.collect()
@@ -114,7 +130,7 @@ def test_uploads_may_be_applied_in_any_order_and_twice(spark, odd, output):
         odd.folder, f"SELECT upload_id, line_no FROM delivered_lines WHERE upload_id IN ({current})"
     )
     assert rows_of(
-        session_store.session_table(spark, output).read(), "upload_id", "line_no"
+        session_store.SessionTable(spark, output).read(), "upload_id", "line_no"
     ) == sorted(lines)
 
 
@@ -128,4 +144,4 @@ def test_removal_keeps_other_rows_unchanged_and_a_second_run_removes_nothing(spa
     kept = with_shared_terms(
         odd.folder, f"SELECT {', '.join(columns)} FROM sessions WHERE NOT is_excluded"
     )
-    assert_same_rows(rows_of(session_store.session_table(spark, output).read(), *columns), kept)
+    assert_same_rows(rows_of(session_store.SessionTable(spark, output).read(), *columns), kept)
