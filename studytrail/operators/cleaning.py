@@ -43,13 +43,15 @@ def clean_sessions(sessions: DataFrame) -> DataFrame:
 
 
 def without_excluded(
-    rows: DataFrame, excluded: DataFrame | None, name: str = "student_name"
+    rows: DataFrame, excluded: DataFrame | None, name: str = "student_name", costly: bool = False
 ) -> DataFrame:
     """Drop the rows whose tidy name, in the column `name`, equals an exclusion entry exactly.
 
-    Entries are not cleaned, and nameless rows stay.
+    Entries are not cleaned, and nameless rows stay. See `without_keys` for `costly`.
     """
-    return rows if excluded is None else without_keys(rows, name, excluded.select("student_name"))
+    if excluded is None:
+        return rows
+    return without_keys(rows, name, excluded.select("student_name"), costly)
 
 
 def without_excluded_totals(totals: DataFrame, excluded: DataFrame | None) -> DataFrame:

@@ -70,18 +70,19 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def without_keys(rows: DataFrame, key: str, unwanted: DataFrame) -> DataFrame:
+def without_keys(rows: DataFrame, key: str, unwanted: DataFrame, costly: bool = False) -> DataFrame:
     """The rows whose `key` isn't in the one-column table `unwanted`; a null key never is.
 
     A list that is too large to broadcast is matched against the rows' distinct keys instead, and
-    the verdicts are attached, so no task gets all the rows of a hot key.
+    the verdicts are attached, so no task gets all the rows of a hot key. That reads the rows
+    twice, so `costly` ones are then materialized first.
     """
     listed = unwanted.toDF(key).distinct().withColumn("_listed", F.lit(True))
     if fits_broadcast(unwanted):
         # Spark would move an anti join below the expression for the key, and evaluate that twice.
         marked = rows.join(F.broadcast(listed), key, "left")
     else:
-        rows = materialize(rows)
+        rows = materialize(rows) if costly else rows
         verdicts = rows.groupBy(key).agg(row_count("weight")).join(listed, key, "left")
         marked = attach(rows, verdicts, [key])
     return marked.where("_listed IS NULL").select(*rows.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators import identity
-from studytrail.operators.cleaning import without_excluded
+from studytrail.operators.cohort import kept_sessions
 from studytrail.operators.copies import distinct_sessions
 from studytrail.operators.matrices import Matrix
 from studytrail.operators.ordering import number_csv_rows, number_parquet_rows, share_tied_numbers
@@ -37,7 +37,7 @@ def publish_sorted_sessions(
 
     Returns them with their `sort_rank`, which sessions that tie in that order share.
     """
-    cleaned = without_excluded(identity.by_tidy_name(distinct_sessions(sessions)), excluded)
+    cleaned = kept_sessions(distinct_sessions(sessions), excluded)
     details = ["field", *COUNT_COLUMNS, "note"]
     # Sorting on the other columns as well lets a huge tie span several tasks.
     ordered = cleaned.orderBy(*map(F.asc_nulls_last, BROWSING_ORDER), "student_id", *details)

@@ -41,7 +41,7 @@ def frame(spark, schema: str, rows):
 
 
 def session_rows(*changes: dict) -> list[dict]:
-    """Sessions on consecutive lines, each an ordinary one with the given changes."""
+    """Sessions on consecutive lines, each a made-up ordinary one with the given changes."""
     ordinary = {
         "upload_id": 1,
         "period_folder": "week1",

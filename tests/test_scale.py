@@ -11,8 +11,19 @@ from studytrail.operators.cleaning import without_excluded
 from studytrail.operators.ordering import number_rows, share_tied_numbers
 from studytrail.queries import catalogue, equivalent_sql, identity
 from studytrail.session import session_settings
+from studytrail.sinks.sheets import write_sheet
 from studytrail.storage.scratch import CHECKPOINT_SETTING, scratch_folder
-from tests.support import assert_same_rows, duckdb_over, excluded, frame, rows_of, with_shared_terms
+from tests.support import (
+    assert_same_rows,
+    duckdb_over,
+    excluded,
+    frame,
+    local,
+    read_csv,
+    read_sheet,
+    rows_of,
+    with_shared_terms,
+)
 
 AS_ON_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -73,6 +84,20 @@ def test_numbers_and_ranks_run_across_files(spark):
     assert ranks == {1: 10_000, **dict.fromkeys(range(10_001, 20_001), 1), 20_001: 10_000}
 
 
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_sheet_stays_ordered_per_group_while_its_copies_span_several_files(spark, output):
+    table = skewed_names(spark).withColumn("period_folder", F.expr("string(id % 2)"))
+    layout = {"student_name": "氏名", "questions": "問題数"}
+    write_sheet(
+        table.withColumn("questions", F.lit(1)), output, layout, ["student_name"], ["period_folder"]
+    )
+    for period in "01":
+        folder = f"{output}/period_folder={period}"
+        names = [name for name, _ in read_sheet(folder)]
+        assert len(names) == 15_000 and names == sorted(names, key=lambda name: (not name, name))
+        assert max(len(read_csv(part)) for part in local(folder).glob("*.csv")) < 5_000
+
+
 def test_rankings_keep_only_each_partitions_leaders_before_the_shuffle(spark):
     students = skewed_names(spark).selectExpr(
         "*", "string(id % 2) AS period_folder", "id / 7 AS accuracy_pct", "id AS questions"
