@@ -1,8 +1,10 @@
 """The paths that only large or skewed data takes, forced onto small data."""
 
 import random
+import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from studytrail.queries import catalogue, equivalent_sql, identity
 from studytrail.session import session_settings
 from studytrail.sinks.sheets import write_sheet
 from studytrail.storage.scratch import CHECKPOINT_SETTING, scratch_folder
+from studytrail.storage.task_files import write_files
 from tests.support import (
     assert_same_rows,
     duckdb_over,
@@ -175,6 +178,43 @@ def test_identity_components_match_union_find(spark, data_dirs, data):
     assert_same_rows(identity.identity_components(spark, data_dirs[data]).collect(), expected)
 
 
+@pytest.mark.parametrize(
+    ("name", "columns", "pushed"),
+    [
+        ("weekly_progress", "student_name,study_date,questions,correct", "study_date"),
+        ("field_baseline", "student_name,field,questions,correct", "field"),
+        ("study_streaks", "student_id,date_raw,questions", "student_id"),
+        ("approx_active_students", "period_folder,student_id,field", "field"),
+    ],
+)
+def test_scans_are_pruned_and_filtered_and_stay_in_the_jvm(spark, data_dirs, name, columns, pushed):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = re.sub(r"#\d+L?", "", executed_plan(catalogue()[name](spark, data_dirs["sf0.001"])))
+    assert re.search(rf"FileScan parquet \[{columns}\].*PushedFilters.*IsNotNull\({pushed}\)", plan)
+    assert not re.search("Python|InArrow|Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_a_task_that_dies_leaves_no_cut_file_and_its_retry_writes_everything(tmp_path):
+    pieces = [("a.csv", b"whole"), ("b.csv", b"first half, "), (None, b"second half")]
+    batches = [
+        pa.record_batch({"file_path": pa.array([path], "string"), "content": [text]})
+        for path, text in pieces
+    ]
+
+    def dying():
+        yield from batches[:2]
+        raise ConnectionError
+
+    def visible():
+        return {path.name: path.read_bytes() for path in tmp_path.glob("*.csv")}
+
+    with pytest.raises(ConnectionError):
+        list(write_files(f"file:{tmp_path}", dying()))
+    assert visible() == {"a.csv": b"whole"}
+    list(write_files(f"file:{tmp_path}", iter(batches)))
+    assert visible() == {"a.csv": b"whole", "b.csv": b"first half, second half"}
+
+
 def test_scratch_folders_follow_the_sessions_checkpoint_setting(spark):
     assert scratch_folder(spark, "a").startswith(spark.conf.get(CHECKPOINT_SETTING))
     assert scratch_folder(spark, "a") != scratch_folder(spark, "a")
