@@ -65,7 +65,7 @@ def namesake_candidates(sessions: DataFrame) -> DataFrame:
 
 
 def id_prefix_collisions(sessions: DataFrame) -> DataFrame:
-    """Whole IDs that share a short ID, and so a student under the ID rule, but seem to be people.
+    """Whole IDs that seem to be different people, but that the ID rule merges by short ID.
 
     A whole ID seems to be a person of its own if it and some bare name are each other's most
     frequent partner. `people` counts such IDs under the short ID.
@@ -100,11 +100,26 @@ def mistyped_name_candidates(sessions: DataFrame, max_edits: int = 2) -> DataFra
     )
 
 
+def _groups_by_id(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Each `anchor` ID's group and its size, with the nodes anchored at the ID as `weight`."""
+    anchors = (
+        nodes.where("anchor IS NOT NULL")
+        .groupBy("anchor")
+        .agg(row_count("nodes"), F.expr("count_if(kind = 'name') AS names"))
+        .join(roots.withColumnRenamed("node", "anchor"), "anchor", "left")
+        .selectExpr("anchor", "nodes", "names", "coalesce(root, anchor) AS group_id")
+    )
+    sizes = anchors.groupBy("group_id").agg(
+        row_count("group_ids"), F.expr("sum(names) AS group_names"), row_count("weight")
+    )
+    return attach(anchors, sizes, ["group_id"]).withColumnRenamed("nodes", "weight").drop("names")
+
+
 def identity_components(sessions: DataFrame) -> DataFrame:
     """Group all short IDs and bare names that any chain of sessions links.
 
     One row per ID and per name, with its group's smallest ID and its numbers of IDs and names.
-    A name only matters as a bridge between IDs, so it is replaced by its smallest ID first, which
+    A name only matters as a bridge between IDs, so it is first anchored at its smallest ID, which
     settles every student who has one ID before the iteration starts.
     """
     pairs = materialize(_by_both_rules(sessions).select("student_id", "student_name").distinct())
@@ -114,23 +129,9 @@ def identity_components(sessions: DataFrame) -> DataFrame:
         .agg(F.expr("min(student_id) AS anchor"), row_count("weight"))
     )
     bridges = attach(pairs, names, ["student_name"]).select("student_id", "anchor")
-    roots = connected_components(bridges)
     ids = pairs.select("student_id").dropna().distinct()
-    nodes = materialize(
-        ids.selectExpr("'id' AS kind", "student_id AS node", "student_id AS anchor").union(
-            names.selectExpr("'name'", "student_name", "anchor")
-        )
-    )
-    anchors = (
-        nodes.where("anchor IS NOT NULL")
-        .groupBy("anchor")
-        .agg(row_count("nodes"))
-        .join(roots.withColumnRenamed("node", "anchor"), "anchor", "left")
-        .selectExpr("anchor", "nodes", "coalesce(root, anchor) AS group_id")
-    )
-    sizes = anchors.groupBy("group_id").agg(
-        row_count("group_ids"), F.expr("sum(nodes - 1) AS group_names"), row_count("weight")
-    )
-    groups = attach(anchors, sizes, ["group_id"]).withColumnRenamed("nodes", "weight")
-    grouped = attach(nodes, groups, ["anchor"]).drop("anchor")
-    return grouped.fillna({"group_ids": 0, "group_names": 1})
+    id_nodes = ids.selectExpr("'id' AS kind", "student_id AS node", "student_id AS anchor")
+    nodes = materialize(id_nodes.union(names.selectExpr("'name'", "student_name", "anchor")))
+    grouped = attach(nodes, _groups_by_id(nodes, connected_components(bridges)), ["anchor"])
+    # A name that was never seen with an ID has no anchor and is a group of its own.
+    return grouped.drop("anchor").fillna({"group_ids": 0, "group_names": 1})

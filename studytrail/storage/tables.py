@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studytrail.storage.scratch import materialize
 from studytrail.storage.versions import Version, published_versions
 
 # Versions of changes that may pile up before the next upsert folds them into a snapshot.
@@ -94,7 +95,8 @@ class KeyedTable(StoredTable):
         elif len(later) < MAX_PENDING_CHANGES:
             version.save(self._changes, changes.withColumn("version", F.lit(version.name)))
         else:
-            self.replace(version, self._override(self.read(), changes))
+            # The changes are read twice, and a stream's batch must update its state only once.
+            self.replace(version, self._override(self.read(), materialize(changes)))
 
     def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))

@@ -9,7 +9,7 @@ import pytest
 
 from studytrail.queries import catalogue, equivalent_sql, streams
 from studytrail.schema import TABLE_SCHEMAS
-from studytrail.storage import paths
+from studytrail.storage import paths, tables
 from tests.brute_force import exports_in
 from tests.odd_tables import write_tables
 from tests.support import (
@@ -40,8 +40,10 @@ class Inbox:
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_shuffled_batches_and_restarts_give_the_batch_result(
-    spark, data_dirs, tmp_path, output, name
+    spark, data_dirs, tmp_path, output, monkeypatch, name
 ):
+    # The three batches then write a snapshot, changes, and a snapshot that folds those in.
+    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", 1)
     query, source = STREAMS[name], data_dirs["odd_rows"]
     table = "export_files" if query is streams.stream_export_ingest else "practice_sessions"
     inbox = Inbox(tmp_path / "tables", source, table)
