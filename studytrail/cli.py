@@ -112,6 +112,13 @@ def _report_options(spark: SparkSession, args: Arguments) -> feedback.ReportOpti
     return feedback.ReportOptions(report_date, _excluded(spark, args), wordings, args.formats)
 
 
+def _pack_exports(spark: SparkSession, args: Arguments) -> None:
+    """Add the export tree's new files to the export_files table."""
+    integration.pack_new_exports(
+        spark, args.exports, Tables(spark, args.tables).path("export_files")
+    )
+
+
 def _integrate_by_name(spark: SparkSession, args: Arguments) -> Version:
     """Integrate each period's filtered exports, identifying students by name."""
     return integration.integrate_by_name(_files(spark, args), args.output, args.strict)
@@ -203,6 +210,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
 
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
+    "pack-exports": (_pack_exports, ["--exports", "--tables"]),
     "integrate-by-name": (_integrate_by_name, [*_EXPORTS, "--strict"]),
     "integrate-by-id": (_integrate_by_id, [*_EXPORTS, "--run-date"]),
     "organize": (_organize, [*_EXPORTS]),

@@ -17,22 +17,26 @@ _BYTES_PER_TASK = 64 << 20
 _OPEN_COST = 16 << 10
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root`: its relative `file_path`, `modified_at` (UTC) and `file_bytes`.
+def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under `root`: its relative `file_path`, `modified_at` (UTC) and `size_bytes`.
 
-    Tasks list the subfolders and read the files. A filter on the path saves the read.
+    The subfolders are listed by tasks.
     """
     folder = paths.qualified(spark, root)
     file_system, path = open_folder(folder)
     entries = file_system.get_file_info(fs.FileSelector(path))
     names = ["", *(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)]
     subfolders = spark.createDataFrame(pa.table({"subfolder": names}))
-    listing = materialize(subfolders.mapInArrow(partial(list_files, folder), LISTING_SCHEMA))
-    return with_file_bytes(listing, folder).drop("size_bytes")
+    return materialize(subfolders.mapInArrow(partial(list_files, folder), LISTING_SCHEMA))
+
+
+def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Every file under `root` with its `file_bytes`. A filter on the path saves the read."""
+    return with_file_bytes(list_file_tree(spark, root), root)
 
 
 def with_file_bytes(listing: DataFrame, root: str) -> DataFrame:
-    """Add `file_bytes` to a listing of `file_path` (relative to `root`) and `size_bytes`."""
+    """Read the files of a listing under `root`, replacing `size_bytes` by `file_bytes`."""
     spark = listing.sparkSession
     folder = paths.qualified(spark, root)
 
@@ -42,4 +46,5 @@ def with_file_bytes(listing: DataFrame, root: str) -> DataFrame:
 
     cost = listing.selectExpr(f"coalesce(sum(size_bytes + {_OPEN_COST}), 0)").first()[0]
     tasks = max(spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
-    return listing.repartition(tasks, "file_path").withColumn("file_bytes", file_bytes("file_path"))
+    spread = listing.drop("size_bytes").repartition(tasks, "file_path")
+    return spread.withColumn("file_bytes", file_bytes("file_path"))

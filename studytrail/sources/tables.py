@@ -20,12 +20,15 @@ class Tables:
     spark: SparkSession
     folder: str
 
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def read(self, name: str) -> DataFrame:
-        return read_table(self.spark, f"{self.folder}/{name}.parquet", name)
+        return read_table(self.spark, self.path(name), name)
 
     def stream(self, name: str, bytes_per_batch: int = 256 << 30) -> DataFrame:
         """The table as a stream of the Parquet files that arrive in it."""
-        path = f"{self.folder}/{name}.parquet"
+        path = self.path(name)
         if paths.is_file(self.spark, path):
             # The file stream source takes a folder or a pattern, but not a plain file name.
             path = f"{self.folder}/{{{name}.parquet}}"

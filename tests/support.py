@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from studytrail.queries import sql_with_terms
+from studytrail.queries import equivalent_sql, sql_with_terms
 from studytrail.schema import TABLE_SCHEMAS
 from studytrail.storage import paths
 
@@ -115,17 +115,23 @@ def read_sheet(folder: str) -> list[list[str]]:
     return [row for part in sorted(local(folder).glob("*.csv")) for row in read_csv(part)[1:]]
 
 
-def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
-    connection = duckdb.connect()
-    for name in TABLE_SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-    return connection
+def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    """The column names and rows of a DuckDB statement over a data folder's tables."""
+    with duckdb.connect() as connection:
+        for name in TABLE_SCHEMAS:
+            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        result = connection.sql(sql)
+        return result.columns, result.fetchall()
+
+
+def expected_rows(query, data_dir: str) -> list[tuple]:
+    """The rows of a query's DuckDB version."""
+    return run_sql(data_dir, equivalent_sql(query))[1]
 
 
 def with_shared_terms(data_dir: str, statement: str) -> list[tuple]:
     """The rows of a DuckDB statement that builds on the terms shared by the queries' SQL."""
-    connection = duckdb_over(data_dir)
-    return connection.sql(sql_with_terms(statement)).fetchall()
+    return run_sql(data_dir, sql_with_terms(statement))[1]
 
 
 def _frozen(value):

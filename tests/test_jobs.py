@@ -9,6 +9,7 @@ import pytest
 from studytrail.cli import main
 from studytrail.operators.cleaning import InvalidInputError
 from studytrail.plans import feedback, integration, screening
+from studytrail.queries.streams import stream_export_ingest
 from studytrail.sinks.sheets import DAILY_SHEET_NAME
 from studytrail.storage.versions import current_version
 from tests.support import (
@@ -251,6 +252,17 @@ def test_a_job_can_be_limited_to_some_periods(run, exports):
     assert rows_of(statistics, "period_folder") == [("w2",)]
 
 
+def test_packed_exports_reach_the_ingestion_stream_once(spark, exports, tmp_path, output):
+    def ingested():
+        main(["pack-exports", "--exports", str(exports), "--tables", str(tmp_path / "tables")])
+        report = stream_export_ingest(spark, str(tmp_path / "tables"), output)
+        return rows_of(report, "outcome", "records")
+
+    assert ingested() == ingested() == [("empty", 0), ("loaded", 8)]
+    (exports / "w1/_late.csv").write_text(WEEK, "cp932")
+    assert ingested() == [("empty", 0), ("loaded", 8), ("loaded", 8)]
+
+
 def test_an_empty_export_tree_gives_empty_tables(spark, tmp_path, output):
     main(["integrate-by-id", "--exports", str(tmp_path), "--output", output])
     assert current_version(spark, output).table("daily").collect() == []

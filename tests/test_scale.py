@@ -18,8 +18,8 @@ from studytrail.storage.scratch import CHECKPOINT_SETTING, scratch_folder
 from studytrail.storage.task_files import write_files
 from tests.support import (
     assert_same_rows,
-    duckdb_over,
     excluded,
+    expected_rows,
     frame,
     local,
     read_csv,
@@ -129,9 +129,8 @@ def test_rankings_keep_only_each_partitions_leaders_before_the_shuffle(spark):
     ],
 )
 def test_results_are_the_same_without_broadcasts(spark, data_dirs, name):
-    query, connection = catalogue()[name], duckdb_over(data_dirs["odd_rows"])
-    expected = connection.sql(equivalent_sql(query)).fetchall()
-    assert_same_rows(query(spark, data_dirs["odd_rows"]).collect(), expected)
+    query, data_dir = catalogue()[name], data_dirs["odd_rows"]
+    assert_same_rows(query(spark, data_dir).collect(), expected_rows(query, data_dir))
 
 
 def union_find(nodes, edges):

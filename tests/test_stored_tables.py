@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studytrail.plans import backfill, daily_store, session_store
-from studytrail.queries import equivalent_sql, jobs, stores
+from studytrail.queries import jobs, stores
 from studytrail.sources.tables import Tables
 from studytrail.storage import tables as stored_tables
 from studytrail.storage.tables import KeyedTable, StoredTable
@@ -12,7 +12,7 @@ from studytrail.storage.versions import current_version, publish, publish_table
 from tests.support import (
     assert_same_rows,
     daily,
-    duckdb_over,
+    expected_rows,
     frame,
     rows_of,
     sessions,
@@ -28,11 +28,6 @@ def odd(spark, data_dirs):
     return Tables(spark, data_dirs["odd_rows"])
 
 
-def expected_rows(query, tables):
-    connection = duckdb_over(tables.folder)
-    return connection.sql(equivalent_sql(query)).fetchall()
-
-
 def test_a_rerun_replaces_the_output_and_a_stopped_run_is_never_seen(spark, output):
     assert current_version(spark, output) is None
     publish_table(frame(spark, PAIRS, [("old", 1)]), output, "pairs")
@@ -78,7 +73,9 @@ def test_backfill_resumes_and_redoes_single_periods(spark, odd, output):
     changed = before ^ set(backfill.read_daily(spark, output).inputFiles())
     assert changed and all("/period_folder=../" in path for path in changed)
     described = backfill.describe(spark, output, odd.periods)
-    assert_same_rows(described.collect(), expected_rows(jobs.period_backfill_with_restart, odd))
+    assert_same_rows(
+        described.collect(), expected_rows(jobs.period_backfill_with_restart, odd.folder)
+    )
 
 
 def test_merging_in_overlapping_and_interrupted_steps_equals_merging_at_once(spark, odd, output):
@@ -90,7 +87,7 @@ def test_merging_in_overlapping_and_interrupted_steps_equals_merging_at_once(spa
     repeat = daily_store.merge_sessions(odd.sessions, output, odd.daily)
     assert repeat.table("daily/changes").isEmpty()
     merged = daily_store.daily_table(spark, output).read()
-    assert_same_rows(merged.collect(), expected_rows(stores.merge_daily_records, odd))
+    assert_same_rows(merged.collect(), expected_rows(stores.merge_daily_records, odd.folder))
 
 
 def test_a_merge_rewrites_other_days_only_where_the_id_changes(spark, output):
@@ -121,7 +118,7 @@ def test_uploads_may_be_applied_in_any_order_and_twice(spark, odd, output):
         run = session_store.apply_uploads(
             odd.sessions.where(batch), odd.uploads.where(batch), output
         )
-    expected = expected_rows(stores.replace_reuploaded_files, odd)
+    expected = expected_rows(stores.replace_reuploaded_files, odd.folder)
     assert_same_rows(stores.replace_reuploaded_files(spark, odd.folder, output).collect(), expected)
     assert rows_of(run.table("files"), "upload_id") == sorted(row[1:2] for row in expected)
 

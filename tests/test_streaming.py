@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from studytrail.queries import catalogue, equivalent_sql, streams
+from studytrail.queries import catalogue, streams
 from studytrail.schema import TABLE_SCHEMAS
 from studytrail.storage import paths, tables
 from tests.brute_force import exports_in
@@ -15,7 +15,7 @@ from tests.odd_tables import write_tables
 from tests.support import (
     arrow_table,
     assert_same_rows,
-    duckdb_over,
+    expected_rows,
     rows_of,
     session_rows,
     stopping_before_publishing,
@@ -68,8 +68,10 @@ def test_shuffled_batches_and_restarts_give_the_batch_result(
         query(spark, inbox.folder, output)
 
     inbox.deliver(rows[2::3])
-    connection, sql = duckdb_over(source), equivalent_sql(query)
-    expected = connection.sql(sql).fetchall() if sql else exports_in(source).stream_export_ingest()
+    if table == "export_files":
+        expected = exports_in(source).stream_export_ingest()
+    else:
+        expected = expected_rows(query, source)
     assert_same_rows(query(spark, inbox.folder, output).collect(), expected)
 
 
