@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studytrail.operators import cohort, components, joins
 from studytrail.operators.cleaning import without_excluded
 from studytrail.operators.ordering import number_rows, share_tied_numbers
-from studytrail.queries import catalogue, equivalent_sql, identity
+from studytrail.queries import catalogue, identity
 from studytrail.session import session_settings
 from studytrail.sinks.sheets import write_sheet
 from studytrail.storage.scratch import CHECKPOINT_SETTING, scratch_folder
