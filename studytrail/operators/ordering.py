@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions import ColumnOrName
 from studytrail.functions.counts import row_count
-from studytrail.operators.joins import attach, broadcast_if_small
+from studytrail.operators.joins import attach, broadcast_if_fits
 from studytrail.storage.scratch import scratch_folder
 
 
@@ -26,7 +26,7 @@ def _number_through_files(located: DataFrame, name: str, within: Sequence[str])
     so_far = F.sum("size").over(Window.partitionBy(*within).orderBy(*_write_order("_file")))
     offsets = spans.select(*within, "_file", (so_far - F.expr("size + first - 1")).alias("_offset"))
     return (
-        located.join(broadcast_if_small(offsets), [*within, "_file"])
+        located.join(broadcast_if_fits(offsets), [*within, "_file"])
         .withColumn(name, F.expr("_offset + _index"))
         .drop("_file", "_index", "_offset")
     )

@@ -1,21 +1,28 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder to outlive any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studytrail.storage import paths
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def _default_folder(spark: SparkSession) -> str:
+    """A folder on Spark's default file system, provided that all executors can reach that."""
+    context = spark.sparkContext
+    folder = paths.qualified(spark, f"/tmp/studytrail-{context.applicationId}")
+    if folder.startswith("file:") and not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if folder is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="studytrail-")
-    if context.getCheckpointDir() is None:
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use or _default_folder(spark)
+    if in_use is None:
         context.setCheckpointDir(folder)
     return folder
 
@@ -26,6 +33,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(table: DataFrame) -> DataFrame:
-    """Compute a table once and cut its lineage, for results that several steps read."""
+    """Compute a table once and cut its lineage, for results that several steps read whole."""
     _shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def spool(table: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Compute a large table once, as Parquet, so that later steps read only what they need."""
+    folder = scratch_folder(table.sparkSession, "spool")
+    table.write.parquet(folder, compression=compression)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)

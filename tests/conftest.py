@@ -7,6 +7,9 @@ import pytest
 from studytrail.session import build_session, run_together
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+# The tables are too small for the optimizing compiler to pay off.
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -14,7 +17,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -27,20 +30,32 @@ def spark(tmp_path_factory):
     return session
 
 
+class _Folders(dict):
+    def __missing__(self, name):
+        pytest.skip(f"set TEST_DATA_DIR to the folder that holds {name}")
+
+
 @pytest.fixture(scope="session")
-def data_dirs(tmp_path_factory):
+def sample_dirs():
+    """The sample data folders. A test that asks for one is skipped if there are none."""
+    samples = os.environ.get("TEST_DATA_DIR")
+    names = ("sf0.001", "sf0.01", "sf0.1") if samples else ()
+    return _Folders({name: str(Path(samples, name)) for name in names})
+
+
+@pytest.fixture(scope="session")
+def data_dirs(sample_dirs, tmp_path_factory):
     """The sample data folders, and two more that the tests build: odd rows and no rows."""
-    samples = Path(os.environ["TEST_DATA_DIR"])
-    return {
-        **{name: str(samples / name) for name in ("sf0.001", "sf0.01", "sf0.1")},
-        "odd_rows": write_odd_tables(tmp_path_factory.mktemp("odd_rows")),
-        "no_rows": write_empty_tables(tmp_path_factory.mktemp("no_rows")),
-    }
+    return _Folders(
+        sample_dirs,
+        odd_rows=write_odd_tables(tmp_path_factory.mktemp("odd_rows")),
+        no_rows=write_empty_tables(tmp_path_factory.mktemp("no_rows")),
+    )
 
 
 @pytest.fixture
 def check_on(spark, data_dirs):
-    """Run a check of a data folder on several of them side by side."""
+    """Run a check of a data folder side by side on those of the named ones that are at hand."""
 
     def run(check, *names):
         def run_on(name):
@@ -50,7 +65,8 @@ def check_on(spark, data_dirs):
                 error.add_note(f"on the data folder {name}")
                 raise
 
-        run_together(spark, *[partial(run_on, name) for name in names])
+        at_hand = [name for name in names if name in data_dirs] or names
+        run_together(spark, *[partial(run_on, name) for name in at_hand])
 
     return run
 
