@@ -13,6 +13,8 @@ from studytrail.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_VALUES_AT_ONCE = 64
+
 
 def per_value(function: Callable, returns: str) -> Callable[[Column | str], Column]:
     """A column function that applies `function` to each value, moving them in Arrow batches."""
@@ -20,7 +22,10 @@ def per_value(function: Callable, returns: str) -> Callable[[Column | str], Colu
     arrow_type = to_arrow_type(data_type)
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([function(value.as_py()) for value in values], arrow_type)
+        # Python objects are large, so only those for a few values exist at a time.
+        runs = (values[at : at + _VALUES_AT_ONCE] for at in range(0, len(values), _VALUES_AT_ONCE))
+        results = [pa.array(map(function, run.to_pylist()), arrow_type) for run in runs]
+        return pa.chunked_array(results, arrow_type).combine_chunks()
 
     # Spark would otherwise copy the call into any later filter and evaluate it twice.
     return F.arrow_udf(apply, data_type).asNondeterministic()

@@ -31,8 +31,8 @@ ship_with_tasks(__name__)
 _END = ""
 _PSEUDO_COUNT = 0.5
 _MAX_SYMBOL_BYTES = 48
-_TEXT_BYTES_AT_ONCE = 16 << 20
-_TOKENS_AT_ONCE = 400_000
+_TEXT_BYTES_AT_ONCE = 10 << 20
+_TOKENS_AT_ONCE = 200_000
 _TOKENS_PER_TASK = 10_000_000
 
 
@@ -124,8 +124,9 @@ def _encode(symbols: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all the sequences, end to end, and the length of each."""
-    lengths = pc.binary_length(packed).to_numpy().astype(np.int64) // 4
-    return np.frombuffer(b"".join(packed.to_pylist()), np.int32), lengths
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1, 4 * packed.offset).astype(int) // 4
+    return np.frombuffer(data, np.int32, bounds[-1])[bounds[0] :], np.diff(bounds)
 
 
 def _expected_counts(
@@ -133,7 +134,7 @@ def _expected_counts(
 ) -> Iterator[pa.RecordBatch]:
     """The partition's Baum-Welch counts, one row for each row of the model that it uses."""
     counts = np.zeros_like(model.value)
-    for batch in batches:
+    for batch in filter(len, batches):
         symbols, lengths = _unpack(batch["symbols"])
         pieces = -(-lengths // piece_tokens)
         before = ranges(np.zeros_like(pieces), pieces) * piece_tokens
