@@ -199,12 +199,14 @@ class PrefixJoin:
         """
         postings = _postings(sets)
         frequent = postings.where("token < 0")
-        crowded = materialize(self._lanes(frequent).where("lanes > 1"))
-        dealt = attach(postings, crowded, ["token"]).selectExpr(
-            "*", "pmod(lot, coalesce(lanes, 1)) AS tile", f"{_BOTH} AS role"
+        marked = attach(frequent, self._lanes(frequent).where("lanes > 1"), ["token"])
+        dealt = (
+            postings.where("token >= 0")
+            .unionByName(marked, allowMissingColumns=True)
+            .selectExpr("*", "pmod(lot, coalesce(lanes, 1)) AS tile", f"{_BOTH} AS role")
         )
-        apart = attach(frequent, crowded, ["token"]).where("lanes > 1")
-        return self._best(dealt, tries), apart.select(F.struct(*NAME).alias("later"))
+        apart = marked.where("lanes > 1").select(F.struct(*NAME).alias("later"))
+        return self._best(dealt, tries), apart
 
     def further_candidates(self, sets: DataFrame, asking: DataFrame, tries: int) -> DataFrame:
         """The best candidates of the `asking` sets among all sets.
