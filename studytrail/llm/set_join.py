@@ -27,7 +27,14 @@ from studytrail.storage.scratch import materialize
 ship_with_tasks(__name__)
 
 NAME = ["owner", "place"]
-SUMMARY_SCHEMA = "size int, low_bits bigint, high_bits bigint, skipped int, prefix array<int>"
+SUMMARY_SCHEMA = (
+    "size int, low_bits bigint, high_bits bigint, wide_bits binary, skipped int, prefix array<int>"
+)
+_BITMAPS = ("low_bits", "high_bits", "wide_bits")
+
+# Sets above this size may differ in most of 128 bits and still be similar, so they also get 512.
+_LARGE_SET = 160
+_WIDE_WORDS = 8
 
 # Keeps rounding errors from pushing a bound that is a whole number past it.
 _SLACK = 1e-9
@@ -47,6 +54,16 @@ def rarity_levels(counts: np.ndarray | int) -> np.ndarray:
     return np.ceil(_LEVELS_PER_DOUBLING * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
+def _wide_bitmaps(keys: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    large = np.flatnonzero(sizes > _LARGE_SET)
+    keys = keys[ranges(starts[large], sizes[large])]
+    words = np.zeros((len(large), _WIDE_WORDS), np.int64)
+    rows = np.repeat(np.arange(len(large)), sizes[large])
+    np.bitwise_xor.at(words, (rows, (keys >> 6) % _WIDE_WORDS), 1 << (keys & 63))
+    bitmaps = dict(zip(large.tolist(), map(np.ndarray.tobytes, words)))
+    return pa.array(map(bitmaps.get, range(len(sizes))), pa.binary())
+
+
 def _summarize(
     threshold: float, cell_size: int, hashes: np.ndarray, levels: np.ndarray, counts: np.ndarray
 ) -> dict:
@@ -72,6 +89,7 @@ def _summarize(
         "size": sizes.astype(np.int32),
         "low_bits": np.bitwise_xor.reduceat(bits, starts) ^ high_bits,
         "high_bits": high_bits,
+        "wide_bits": _wide_bitmaps(keys, starts, sizes),
         "skipped": skipped.astype(np.int32),
         "prefix": list_array(np.where(frequent, ~tokens, tokens), lengths - skipped),
     }
@@ -84,8 +102,7 @@ def _postings(sets: DataFrame) -> DataFrame:
         *NAME,
         "size",
         "size - skipped - position AS left",
-        "low_bits",
-        "high_bits",
+        *_BITMAPS,
         "xxhash64(token, owner, place) AS lot",
     )
 
@@ -111,6 +128,10 @@ def _filtered_pairs(threshold: float, postings: pa.RecordBatch) -> Iterator[tupl
     sizes, left, low, high = (
         postings[name].to_numpy()[order] for name in ("size", "left", "low_bits", "high_bits")
     )
+    is_large = np.asarray(postings["wide_bits"].is_valid())
+    packed = b"".join(postings["wide_bits"].drop_null().to_pylist())
+    wide = np.zeros((len(keys), _WIDE_WORDS), np.uint64)
+    wide[is_large] = np.frombuffer(packed, np.uint64).reshape(-1, _WIDE_WORDS)
     overlap_share = threshold / (1 + threshold)
 
     # The smaller set of a pair has to share an even earlier token than the larger one.
@@ -124,9 +145,13 @@ def _filtered_pairs(threshold: float, postings: pa.RecordBatch) -> Iterator[tupl
         overlap = _ceil(overlap_share * total)
         differ = np.bitwise_count((low[a] ^ low[b]).view(np.uint64))
         differ += np.bitwise_count((high[a] ^ high[b]).view(np.uint64))
-        near = np.flatnonzero(differ <= total - 2 * overlap)
+        allowed = total - 2 * overlap
+        near = np.flatnonzero(differ <= allowed)
         near = near[np.minimum(left[a[near]], left[b[near]]) >= overlap[near]]
-        yield order[a[near]], order[b[near]], differ[near].astype(np.int64)
+        a, b = order[a[near]], order[b[near]]
+        too_far = np.bitwise_count(wide[a] ^ wide[b]).sum(axis=1) > allowed[near]
+        passed = ~(is_large[a] & is_large[b] & too_far)
+        yield a[passed], b[passed], differ[near[passed]].astype(np.int64)
 
 
 def _best_in_cells(
@@ -180,7 +205,7 @@ class PrefixJoin:
         name = "struct<owner: bigint, place: bigint>"
         pairs = (
             postings.withColumn("cell", F.expr("shiftleft(tile, 32) | (token & 4294967295L)"))
-            .select("cell", *NAME, "size", "left", "role", "low_bits", "high_bits")
+            .select("cell", *NAME, "size", "left", "role", *_BITMAPS)
             .repartition("cell")
             .sortWithinPartitions("cell")
             .mapInArrow(
