@@ -1,21 +1,27 @@
 """Small tools for the Python side of a task: Arrow batches and ragged NumPy arrays."""
 
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from studytrail.session import ship_with_tasks
+from studytrail.session import session_settings, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 _VALUES_AT_ONCE = 64
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Send texts to Python a few megabytes at a time, since both sides keep copies of a batch."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"})
+
+
 def per_value(function: Callable, returns: str) -> Callable[[Column | str], Column]:
     """A column function that applies `function` to each value, moving them in Arrow batches."""
     data_type = DataType.fromDDL(returns)

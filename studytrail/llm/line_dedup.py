@@ -17,10 +17,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.llm.batches import ranges
-from studytrail.llm.corpus import or_empty, whole_row
+from studytrail.llm.batches import per_value, ranges, small_batches
+from studytrail.llm.corpus import or_empty, utf8, whole_row
 from studytrail.llm.set_join import NAME, SUMMARY_SCHEMA, PrefixJoin, rarity_levels
-from studytrail.llm.words import has_words, in_portions, word_array
+from studytrail.llm.words import distinct_words, has_words, in_portions
 from studytrail.operators.joins import attach, broadcast_if_fits
 from studytrail.session import ship_with_tasks
 from studytrail.storage.scratch import materialize, spool
@@ -122,12 +122,12 @@ def _verify(named: DataFrame, candidates: DataFrame, threshold: float) -> DataFr
         .select("owner", "first_place", "numbers", F.split("text", "\n").alias("lines"))
         .selectExpr("*", "explode(numbers) AS number")
         .selectExpr("struct(owner, first_place + number AS place) AS line", "lines[number] AS text")
-        .select("line", F.array_join(F.array_distinct(word_array("text")), " ").alias("words"))
+        .select("line", per_value(distinct_words, "binary")(utf8("text")).alias("words"))
     )
     earlier = lines.join(uses.where("weight > 0"), "line").toDF("earlier", "others", "weight")
     return (
         attach(candidates.join(lines.toDF("later", "words"), "later"), earlier, ["earlier"])
-        .selectExpr("later", "split(words, ' ') AS a", "split(others, ' ') AS b")
+        .selectExpr("later", "split(string(words), ' ') AS a", "split(string(others), ' ') AS b")
         .selectExpr("later", "size(array_intersect(a, b)) AS shared", "size(a) + size(b) AS total")
         .groupBy("later")
         .agg(F.expr("max(shared / (total - shared)) AS jaccard"))
@@ -156,8 +156,9 @@ def _cleaned(documents: DataFrame, threshold: float, lines_per_cell: int) -> Dat
     if not 0 < threshold <= 1:
         raise ValueError(f"a Jaccard threshold lies above 0 and up to 1, unlike {threshold}")
     named, join = _named(documents), PrefixJoin(threshold, lines_per_cell)
-    lines = _distinct_lines(named, join)
-    repeats = broadcast_if_fits(_near_repeats(named, lines, join))
+    with small_batches(documents.sparkSession):
+        lines = _distinct_lines(named, join)
+        repeats = broadcast_if_fits(_near_repeats(named, lines, join))
     originals = lines.select(*NAME).join(repeats, NAME, "left_anti")
 
     def line(number):

@@ -36,6 +36,11 @@ def word_array(text: str) -> Column:
     return F.regexp_extract_all(folded, F.lit(_FOLDED_WORD), 0)
 
 
+def distinct_words(text: bytes) -> bytes:
+    """Each of a text's words once, joined by spaces."""
+    return b" ".join(dict.fromkeys(text.translate(_FOLDED).split()))
+
+
 def has_words(text: Column) -> Column:
     return text.rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")
 
