@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import posixpath
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -9,13 +10,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.operators.cleaning import InvalidInputError
 from studytrail.operators.wordings import DEFAULT_WORDINGS, wordings_from
-from studytrail.plans import backfill, feedback, integration, organizing, publishing, summarizing
+from studytrail.plans import (
+    backfill,
+    corrections,
+    feedback,
+    integration,
+    organizing,
+    publishing,
+    summarizing,
+    term,
+    week_closing,
+)
 from studytrail.queries import catalogue
 from studytrail.session import build_session
 from studytrail.sources.daily_sheets import read_daily_sheet
-from studytrail.sources.file_rules import period_folder
-from studytrail.sources.folders import read_file_tree
+from studytrail.sources.file_rules import STUDENT_FOLDER, as_period, period_folder
+from studytrail.sources.folders import read_file_tree, subfolders
+from studytrail.sources.packed import pack_new_exports, read_packed_exports
 from studytrail.sources.tables import Tables, read_table
+from studytrail.storage import paths
 from studytrail.storage.versions import Version, current_version
 from studytrail.streaming import activity, ingest, totals
 
@@ -33,6 +46,9 @@ _SESSION_STREAMS = {
 _OPTIONS = {
     "--exports": {"required": True, "help": "the export tree, or a .parquet table of its files"},
     "--only": {"nargs": "+", "metavar": "FOLDER", "help": "read just these period folders"},
+    "--flat": {"action": "store_true", "help": "--exports is one week's folder, whatever it holds"},
+    "--starts-on": {"required": True, "type": date.fromisoformat, "help": "the term's first day"},
+    "--ends-on": {"required": True, "type": date.fromisoformat, "help": "the term's last day"},
     "--daily": {"required": True, "help": "the daily table, as a CSV sheet or a .parquet table"},
     "--sessions": {"required": True, "help": "a practice_sessions table"},
     "--tables": {"required": True, "help": "the folder that holds the input tables"},
@@ -69,18 +85,23 @@ _OPTIONS = {
     "query": {"choices": sorted(catalogue()), "metavar": "QUERY", "help": "see the list command"},
     "stream": {"choices": ["export-ingest", "weak-field-alerts", *_SESSION_STREAMS]},
 }
-_EXPORTS = ("--exports", "--only", "--output")
+_EXPORTS = ("--exports", "--only", "--flat", "--output")
 _EXCLUSION = ("--exclude", "--exclusion-table")
+_TERM = ("--period-label", "--starts-on", "--ends-on")
 _LABELS = ("--periods", "--label")
 _REPORTS = (*_EXCLUSION, "--messages", "--formats", "--report-date")
 
 
 def _files(spark: SparkSession, args: Arguments) -> DataFrame:
-    if args.exports.rstrip("/").endswith(".parquet"):
-        files = read_table(spark, args.exports, "export_files")
-    else:
-        files = read_file_tree(spark, args.exports)
-    return files.where(period_folder().isin(args.only)) if args.only else files
+    """The exports by period. A folder without period folders is itself one, under its own name."""
+    root = args.exports
+    if root.rstrip("/").endswith(".parquet"):
+        files = read_packed_exports(spark, root)
+        return files.where(period_folder().isin(args.only)) if args.only else files
+    if args.flat or subfolders(spark, root) <= {STUDENT_FOLDER}:
+        name = posixpath.basename(paths.qualified(spark, root))
+        return as_period(read_file_tree(spark, root), name)
+    return read_file_tree(spark, root, args.only or ())
 
 
 def _daily(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -113,10 +134,8 @@ def _report_options(spark: SparkSession, args: Arguments) -> feedback.ReportOpti
 
 
 def _pack_exports(spark: SparkSession, args: Arguments) -> None:
-    """Add the export tree's new files to the export_files table."""
-    integration.pack_new_exports(
-        spark, args.exports, Tables(spark, args.tables).path("export_files")
-    )
+    """Add the export tree's new and corrected files to the export_files table."""
+    pack_new_exports(spark, args.exports, Tables(spark, args.tables).path("export_files"))
 
 
 def _integrate_by_name(spark: SparkSession, args: Arguments) -> Version:
@@ -169,6 +188,24 @@ def _weekly(spark: SparkSession, args: Arguments) -> Version:
     )
 
 
+def _close_week(spark: SparkSession, args: Arguments) -> Version:
+    """Run the whole weekly routine, and compare each student's report with the summary."""
+    options = _report_options(spark, args)
+    return week_closing.close_week(_files(spark, args), args.output, options, _periods(spark, args))
+
+
+def _term(spark: SparkSession, args: Arguments) -> Version:
+    """Report on a term from the archived daily table, the stored sessions and the exports."""
+    span = term.Term(args.period_label, args.starts_on, args.ends_on)
+    options = _report_options(spark, args)
+    return term.term_reports(Tables(spark, args.tables), args.output, span, options)
+
+
+def _refresh(spark: SparkSession, args: Arguments) -> Version:
+    """Carry an export folder's new and overwritten files through to a stored daily table."""
+    return corrections.apply_export_folder(spark, args.exports, args.output)
+
+
 def _publish_daily(spark: SparkSession, args: Arguments) -> Version | None:
     """Publish the daily table as an ordered CSV sheet."""
     publishing.publish_daily_csv(_daily(spark, args), args.output, args.run_date or date.today())
@@ -218,6 +255,9 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "split-then-summarize": (_split_then_summarize, [*_EXPORTS, *_EXCLUSION]),
     "feedback": (_feedback, ["--daily", "--output", "--period-label", *_REPORTS]),
     "weekly": (_weekly, [*_EXPORTS, *_LABELS, *_REPORTS]),
+    "close-week": (_close_week, [*_EXPORTS, *_LABELS, *_REPORTS]),
+    "term": (_term, ["--tables", "--output", *_TERM, *_REPORTS]),
+    "refresh": (_refresh, ["--exports", "--output"]),
     "publish-daily": (_publish_daily, ["--daily", "--output", "--run-date"]),
     "backfill": (_backfill, ["--sessions", "--output", "--redo"]),
     "stream": (_stream, ["stream", "--tables", "--output", "--every"]),

@@ -9,8 +9,10 @@ from studytrail.functions import ColumnOrName, as_column
 _RESERVED = '/\\:*?"<>|~'
 _STAND_INS = "／＼：＊？＂＜＞｜～"
 
-# At four bytes each, this leaves room for suffixes within the usual limit of 255 bytes.
-_MAX_CHARACTERS = 50
+# File systems allow 255 bytes, of which an extension and a number for namesakes may take ten.
+_MAX_BYTES = 245
+_HASH_BYTES = 17
+_CHARACTERS_IF_TOO_LONG = 52
 
 
 def history_file_key(name: ColumnOrName, student_id: ColumnOrName) -> Column:
@@ -27,9 +29,11 @@ def safe_file_name(text: ColumnOrName) -> Column:
     """The text as one visible path segment that cannot lead out of its folder.
 
     Text that has to be changed gets a hash of the original appended, so that different texts
-    keep different names.
+    keep different names. It is shortened only if no file system would take it.
     """
     text = as_column(text)
-    readable = F.translate(F.substring(text, 1, _MAX_CHARACTERS), _RESERVED, _STAND_INS)
-    safe = F.regexp_replace(readable, r"^[._]|\p{Cc}|^\z", "＿")
-    return F.when(safe == text, text).otherwise(F.concat_ws("~", safe, F.hex(F.xxhash64(text))))
+    safe = F.regexp_replace(F.translate(text, _RESERVED, _STAND_INS), r"^[._]|\p{Cc}|^\z", "＿")
+    has_room = F.octet_length(safe) <= _MAX_BYTES - _HASH_BYTES
+    stem = F.when(has_room, safe).otherwise(F.substring(safe, 1, _CHARACTERS_IF_TOO_LONG))
+    is_legal = (safe == text) & (F.octet_length(text) <= _MAX_BYTES)
+    return F.when(is_legal, text).otherwise(F.concat_ws("~", stem, F.hex(F.xxhash64(text))))

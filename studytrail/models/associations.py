@@ -1,68 +1,37 @@
 """Which fields go together: correlated scores, and weaknesses that students share."""
 
 import math
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.models.kernels import as_matrix, pair_moments
-from studytrail.models.vectors import field_axis, score_gap, spread_over_fields
+from studytrail.functions.counts import row_count
+from studytrail.functions.scores import accuracy
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.operators.profiles import with_enough_questions
 from studytrail.storage.scratch import materialize
 
-# How the moments of separate batches combine; those per side exist for both fields of a pair.
-_JOINT_MOMENTS = {"students": "sum", "products": "sum"}
-_SIDE_MOMENTS = {"total": "sum", "squares": "sum", "low": "min", "high": "max"}
-_MOMENTS = _JOINT_MOMENTS | {
-    f"{name}_{side}": how for name, how in _SIDE_MOMENTS.items() for side in "ab"
-}
-
 
 def field_score_correlation(totals: DataFrame, min_students: int = 3) -> DataFrame:
     """Pearson's correlation between each two fields, over the students with a score in both.
 
-    Each batch of students is reduced to its moments by matrix products, so no rows of field pairs
-    are formed per student. The correlation is null if either score is the same for everyone.
+    A student adds only to the pairs that they have, among the fields that enough students share.
+    The correlation is null if either score is the same for everyone.
     """
-    axis = field_axis(totals)
-    fields = [entry.field for entry in axis]
-
-    def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a, b = np.triu_indices(len(fields), k=1)
-        names = pa.array(fields, pa.string())
-        for batch in batches:
-            sums = pair_moments(as_matrix(batch["score"]))
-            columns = {"field_a": names.take(a), "field_b": names.take(b)}
-            columns |= {name: sums[name][a, b] for name in _JOINT_MOMENTS}
-            for name in _SIDE_MOMENTS:
-                columns |= {f"{name}_a": sums[name][a, b], f"{name}_b": sums[name][b, a]}
-            yield pa.record_batch(columns)
-
-    # Gaps correlate just as scores do, and being centred they lose no precision in the sums.
-    students = spread_over_fields(
-        with_enough_questions(totals), fields, math.nan, score=score_gap(axis)
-    )
-    schema = ", ".join(
-        ["field_a string", "field_b string", *[f"{name} double" for name in _MOMENTS]]
-    )
-    spread_a, spread_b = (f"(students * squares_{side} - pow(total_{side}, 2))" for side in "ab")
-    pearson = f"try_divide(students * products - total_a * total_b, sqrt({spread_a} * {spread_b}))"
+    scores = with_enough_questions(totals).withColumn("score", accuracy())
+    shared = scores.groupBy("field").count().where(f"count >= {min_students}")
+    pearson = "try_divide(covar_pop(a.score, b.score), sqrt(var_pop(a.score) * var_pop(b.score)))"
+    varies = "min(a.score) < max(a.score) AND min(b.score) < max(b.score)"
     return (
-        students.select("score")
-        .mapInArrow(moments, schema)
-        .groupBy("field_a", "field_b")
-        .agg(*[F.expr(f"{how}({name}) AS {name}") for name, how in _MOMENTS.items()])
+        scores.join(broadcast_if_fits(shared), "field", "left_semi")
+        .groupBy("student_name")
+        .agg(F.expr("sort_array(collect_list(struct(field, score))) AS own"))
+        .selectExpr("own", "posexplode(own) AS (index, a)")
+        .selectExpr("a", "explode(slice(own, index + 2, size(own))) AS b")
+        .groupBy(F.expr("a.field AS field_a"), F.expr("b.field AS field_b"))
+        .agg(row_count("students"), F.expr(f"IF({varies}, {pearson}, NULL) AS correlation"))
         .where(f"students >= {min_students}")
-        .selectExpr(
-            "field_a",
-            "field_b",
-            "bigint(students) AS students",
-            f"IF(low_a < high_a AND low_b < high_b, {pearson}, NULL) AS correlation",
-        )
     )
 
 

@@ -2,18 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from studytrail.functions.counts import row_count
 from studytrail.models.vectors import GapVectors
-from studytrail.operators.joins import broadcast_if_small
+from studytrail.operators.joins import broadcast_if_fits
+from studytrail.storage.scratch import materialize
 
 # Percentage points that no centre may still be moving by when the search stops.
 _SETTLED = 0.25
+_MAX_PASSES = 10_000
+_MAX_SEEDS = 20
+_STUDENTS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -24,11 +30,30 @@ class StudentTypes:
     profiles: DataFrame
 
 
+def _as_ml_vector(width: int) -> Column:
+    """The `gaps` as a sparse MLlib vector, for which only the JSON reader has a constructor."""
+    parts = f"struct(0 AS type, {width} AS size, positions AS indices, gaps AS values) AS vector"
+    schema = StructType().add("vector", VectorUDT())
+    return F.from_json(F.expr(f"to_json(struct({parts}))"), schema)["vector"]
+
+
+def _settled_model(points: DataFrame, count: int, seed: int) -> KMeansModel:
+    """Seed afresh until k-means converges with no cluster empty, or with only twins together."""
+    for attempt in range(_MAX_SEEDS):
+        # The block solver fails when there are fewer distinct points than clusters.
+        search = KMeans(k=count, tol=_SETTLED, maxIter=_MAX_PASSES, solver="row")
+        model = search.setSeed(seed + attempt).setInitSteps(2 + attempt).fit(points)
+        sizes = model.summary.clusterSizes
+        only_twins = model.summary.trainingCost < 1e-12 * sum(sizes)
+        if model.summary.numIter < _MAX_PASSES and (all(sizes) or only_twins):
+            return model
+    raise RuntimeError(f"k-means did not settle on {count} clusters from {_MAX_SEEDS} seeds")
+
+
 def _with_cluster(points: DataFrame, count: int, seed: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("cluster_no", F.expr("0L"))
-    # The block solver fails when there are fewer distinct points than clusters.
-    model = KMeans(k=count, seed=seed, tol=_SETTLED, maxIter=100, solver="row").fit(points)
+    model = _settled_model(points, count, seed)
     sizes = model.summary.clusterSizes
     largest = sizes.index(max(sizes))
     # With fewer distinct patterns than clusters, the largest shares its identical students out.
@@ -41,20 +66,28 @@ def _with_cluster(points: DataFrame, count: int, seed: int) -> DataFrame:
 
 def student_types(vectors: GapVectors, count: int = 6, seed: int = 1) -> StudentTypes:
     """Cluster the students by k-means; a member's `distance` is to the mean of their cluster."""
-    points = _with_cluster(
-        vectors.students.withColumn("features", array_to_vector("vector")), count, seed
-    )
+    features = _as_ml_vector(vectors.fields.count()).alias("features")
+    # The first centres are drawn by position, so the layout may depend on nothing but the names.
+    tasks = vectors.students.count() // _STUDENTS_PER_TASK + 1
+    students = vectors.students.repartition(tasks, "student_name")
+    laid_out = materialize(students.sortWithinPartitions("student_name").select("*", features))
+    points = _with_cluster(laid_out, count, seed)
     centre = vector_to_array(Summarizer.mean(F.col("features"))).alias("centre")
-    clusters = broadcast_if_small(points.groupBy("cluster_no").agg(row_count("students"), centre))
-    squares = "zip_with(vector, centre, (x, mean) -> (x - mean) * (x - mean))"
+    squares = "aggregate({}, 0D, (total, x) -> total + x * x)".format
+    clusters = broadcast_if_fits(
+        points.groupBy("cluster_no")
+        .agg(row_count("students"), centre)
+        .withColumn("whole", F.expr(squares("centre")))
+    )
+    in_own_fields = squares("zip_with(positions, gaps, (at, gap) -> gap - centre[at])")
+    in_others = f"greatest(whole - {squares('transform(positions, at -> centre[at])')}, 0)"
+    distance = f"sqrt({in_own_fields} + {in_others}) AS distance"
     members = points.join(clusters, "cluster_no").selectExpr(
-        "student_name",
-        "scored_fields",
-        "cluster_no",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS distance",
+        "student_name", "scored_fields", "cluster_no", distance
     )
-    mean_gaps = F.map_from_arrays(F.lit(vectors.fields).cast("array<string>"), "centre")
-    profiles = clusters.select(
-        "cluster_no", "students", F.explode(mean_gaps).alias("field", "mean_gap")
+    profiles = (
+        clusters.selectExpr("cluster_no", "students", "posexplode(centre) AS (position, mean_gap)")
+        .join(vectors.fields, "position")
+        .select("cluster_no", "students", "field", "mean_gap")
     )
     return StudentTypes(members, profiles)

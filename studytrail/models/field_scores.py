@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count
 from studytrail.models.rasch import fit_rasch
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.operators.profiles import field_baseline
 from studytrail.policy import MIN_QUESTIONS
 from studytrail.storage.scratch import materialize
@@ -20,6 +21,8 @@ from studytrail.storage.versions import Version
 # Bounds on how many questions' worth of evidence the expectation counts for.
 _PRIOR_WEIGHTS = (1.0, 1000.0)
 
+_EXPECTED = "1 / (1 + exp(difficulty - ability)) AS expected"
+
 
 def _expectations(students: DataFrame, fields: DataFrame) -> DataFrame:
     """Every student in every field, with what they were `asked`, `solved` and are `expected` to."""
@@ -27,24 +30,27 @@ def _expectations(students: DataFrame, fields: DataFrame) -> DataFrame:
     return (
         students.withColumn("catalogue", catalogue)
         .selectExpr("* EXCEPT (catalogue)", "inline(catalogue)")
+        .withColumn("own", F.expr("int(array_position(positions, position)) - 1"))
         .selectExpr(
             "student_name",
             *fields.columns,
-            "coalesce(get(questions, position), 0D) AS asked",
-            "coalesce(get(correct, position), 0D) AS solved",
-            "1 / (1 + exp(difficulty - ability)) AS expected",
+            "coalesce(get(questions, own), 0D) AS asked",
+            "coalesce(get(correct, own), 0D) AS solved",
+            _EXPECTED,
         )
     )
 
 
-def _prior_weight(expectations: DataFrame) -> float:
+def _prior_weight(students: DataFrame, fields: DataFrame) -> float:
     """The beta-binomial precision, from how much results scatter beyond what chance explains."""
     chance = "expected * (1 - expected)"
     # Capping each pair's weight keeps a shared account from deciding the estimate.
     weight = "least(1, 100 / asked)"
     excess = f"sum({weight} * (pow(solved - asked * expected, 2) / asked - {chance}))"
     room = f"sum({weight} * (asked - 1) * {chance})"
-    practised = expectations.where("asked > 0")
+    results = "inline(arrays_zip(positions, questions, correct)) AS (position, asked, solved)"
+    pairs = students.selectExpr("ability", results).join(broadcast_if_fits(fields), "position")
+    practised = pairs.selectExpr("asked", "solved", _EXPECTED)
     dispersion = practised.selectExpr(f"try_divide({excess}, {room})").first()[0]
     lowest, highest = _PRIOR_WEIGHTS
     if dispersion is None or dispersion <= 0:
@@ -74,7 +80,7 @@ class FieldScoreModel:
             covered.join(rasch.students, "student_name", "left").fillna(0.0, ["ability"])
         )
         fitted = rasch.fields.drop("questions")
-        weight = _prior_weight(_expectations(students, fitted))
+        weight = _prior_weight(students, fitted)
         practised = field_baseline(totals).where("questions > 0").select("field", "school_avg")
         fields = practised.join(fitted, "field", "left").fillna(0.0, ["difficulty"])
         return cls(fields.withColumn("prior_weight", F.lit(weight)), students)

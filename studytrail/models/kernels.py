@@ -1,10 +1,8 @@
-"""The numpy that the models run inside tasks, on one batch of students at a time.
-
-Matrices have a row per student and a column per field.
-"""
+"""The numpy that the models run inside tasks, on one batch of students' sparse vectors."""
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from studytrail.session import ship_with_tasks
 
@@ -13,78 +11,77 @@ ship_with_tasks(__name__)
 _MAX_NEWTON_STEPS = 200
 
 
-def as_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long arrays as a matrix."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
-
-
-def _likelihood_terms(
-    questions: np.ndarray, correct: np.ndarray, log_odds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Slope and curvature of each result's log-likelihood, precise also at extreme odds."""
-    odds = np.exp(log_odds)
-    failure = 1 / (1 + odds)
-    success = odds * failure
-    return correct * failure - (questions - correct) * success, questions * success * failure
+def entries(students: pa.RecordBatch | pa.Table, *names: str) -> list[np.ndarray]:
+    """For all entries end to end: the student's row, the position, and the named values."""
+    sizes = pc.list_value_length(students["positions"]).to_numpy()
+    values = [pc.list_flatten(students[name]).to_numpy() for name in ("positions", *names)]
+    return [np.repeat(np.arange(len(sizes)), sizes), *values]
 
 
-def best_abilities(
-    questions: np.ndarray, correct: np.ndarray, difficulties: np.ndarray
-) -> np.ndarray:
-    """The abilities that maximise each student's penalised likelihood, given the difficulties."""
-    abilities = np.zeros(len(questions))
-    for _ in range(_MAX_NEWTON_STEPS):
-        slopes, weights = _likelihood_terms(questions, correct, abilities[:, None] - difficulties)
-        step = (slopes.sum(axis=1) - abilities) / (weights.sum(axis=1) + 1)
-        # A Newton step shortened this way never overshoots on a logistic likelihood.
-        abilities += np.sign(step) * np.log1p(np.abs(step))
-        if np.abs(step).max() < 1e-7:
-            return abilities
-    raise ArithmeticError("the abilities did not converge")
+def gap_matrix(students: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """A few students' `gaps` as a matrix over just the positions they use, and those positions."""
+    rows, positions, gaps = entries(students, "gaps")
+    used, columns = np.unique(positions, return_inverse=True)
+    matrix = np.zeros((len(students), len(used)))
+    matrix[rows, columns] = gaps
+    return matrix, used
 
 
-def difficulty_terms(
-    questions: np.ndarray, correct: np.ndarray, difficulties: np.ndarray
-) -> np.ndarray:
-    """These students' share of the difficulties' slope (first row) and curvature (other rows).
+class RaschTerms:
+    """Students' best `abilities` for given difficulties, and what they say about the difficulties.
 
-    The curvature allows for the abilities following the difficulties to their new optimum.
+    Curvatures allow for the abilities following the difficulties to their new optimum.
     """
-    log_odds = best_abilities(questions, correct, difficulties)[:, None] - difficulties
-    slopes, weights = _likelihood_terms(questions, correct, log_odds)
-    coupling = weights.T @ (weights / (weights.sum(axis=1, keepdims=True) + 1))
-    return np.vstack([-slopes.sum(axis=0), np.diag(weights.sum(axis=0)) - coupling])
 
-
-def pair_moments(scores: np.ndarray) -> dict[str, np.ndarray]:
-    """For fields a and b, sums over the students who have both scores; NaN is a missing score.
-
-    Each result is indexed [a, b] and describes the scores in a, except for the `products`.
-    """
-    present = ~np.isnan(scores)
-    has, values = present.astype(float), np.nan_to_num(scores)
-    with_b = [scores[present[:, b]] for b in range(scores.shape[1])]
-    return {
-        "students": has.T @ has,
-        "products": values.T @ values,
-        "total": values.T @ has,
-        "squares": (values**2).T @ has,
-        "low": np.array([np.fmin.reduce(rows, initial=np.inf) for rows in with_b]).T,
-        "high": np.array([np.fmax.reduce(rows, initial=-np.inf) for rows in with_b]).T,
-    }
-
-
-def nearest_students(seekers: pa.Table, others: pa.Table | pa.RecordBatch, count: int) -> pa.Table:
-    """The `count` others whose `vector` is nearest to each seeker's, and their distances."""
-    queries, points = as_matrix(seekers["vector"]), as_matrix(others["vector"])
+    def __init__(self, students: pa.RecordBatch, difficulties: np.ndarray):
+        self.rows, self.positions, questions, correct = entries(students, "questions", "correct")
+        self.width, self.abilities, step = len(difficulties), np.zeros(len(students)), np.inf
+        for _ in range(_MAX_NEWTON_STEPS):
+            odds = np.exp(self.abilities[self.rows] - difficulties[self.positions])
+            failure = 1 / (1 + odds)
+            success = odds * failure
+            self.slopes = correct * failure - (questions - correct) * success
+            self.weights = questions * success * failure
+            self.stiffness = np.bincount(self.rows, self.weights) + 1
+            if np.max(np.abs(step)) < 1e-7:
+                return
+            step = (np.bincount(self.rows, self.slopes) - self.abilities) / self.stiffness
+            # A Newton step shortened this way never overshoots on a logistic likelihood.
+            self.abilities += np.sign(step) * np.log1p(np.abs(step))
+        raise ArithmeticError("the abilities did not converge")
+
+    def _by_field(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self.positions, values, self.width)
+
+    def summary(self, blocks: int) -> np.ndarray:
+        """End to end: each field's slope, its own curvature, and the curvature between blocks.
+
+        Each block is one field, except that the last holds all the remaining ones.
+        """
+        own = self.weights * (1 - self.weights / self.stiffness[self.rows])
+        lumped = np.zeros((len(self.abilities), blocks))
+        np.add.at(lumped, (self.rows, np.minimum(self.positions, blocks - 1)), self.weights)
+        between = np.diag(lumped.sum(axis=0)) - lumped.T @ (lumped / self.stiffness[:, None])
+        return np.concatenate([self._by_field(-self.slopes), self._by_field(own), between.ravel()])
+
+    def curvature_along(self, direction: np.ndarray) -> np.ndarray:
+        """The field-by-field curvature times a vector, without ever forming that matrix."""
+        moves = direction[self.positions]
+        followed = np.bincount(self.rows, self.weights * moves) / self.stiffness
+        return self._by_field(self.weights * (moves - followed[self.rows]))
+
+
+def nearest_students(students: pa.Table, count: int) -> pa.Table:
+    """The `count` students whose gaps are nearest to each one's, and their distances."""
+    points, _ = gap_matrix(students)
     count = min(count, len(points))
-    remoteness = (points**2).sum(axis=1) - 2 * queries @ points.T
+    remoteness = (points**2).sum(axis=1) - 2 * points @ points.T
     rows = np.argpartition(remoteness, count - 1, axis=1)[:, :count]
+    distances = [np.linalg.norm(points - points[nth], axis=1) for nth in rows.T]
     return pa.table(
         {
-            "student_name": seekers["student_name"].take(np.arange(len(queries)).repeat(count)),
-            "neighbour_name": others["student_name"].take(rows.ravel()),
-            "distance": np.linalg.norm(queries[:, None, :] - points[rows], axis=2).ravel(),
+            "student_name": students["student_name"].take(np.arange(len(points)).repeat(count)),
+            "neighbour_name": students["student_name"].take(rows.ravel()),
+            "distance": np.column_stack(distances).ravel(),
         }
     )

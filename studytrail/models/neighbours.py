@@ -7,49 +7,42 @@ grows linearly with the students, and a crowd of identical ones simply fills mor
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.models.kernels import as_matrix, nearest_students
+from studytrail.models.kernels import gap_matrix, nearest_students
 from studytrail.operators.ordering import first_places, number_rows
 
 _PLANES_PER_TREE = 128
-_LANDMARKS = 1024
+_STUDENTS_AT_ONCE = 1024
 _FINDS_SCHEMA = "student_name string, neighbour_name string, distance double"
 
 
-def _sample(students: DataFrame, size: int) -> pa.Table:
-    """A fixed number of students, chosen by hash so that every run takes the same ones."""
-    return students.orderBy(F.xxhash64("student_name"), "student_name").limit(size).toArrow()
+def _with_tree_paths(students: DataFrame, spread: float, trees: int, seed: int) -> DataFrame:
+    """One row per student and `tree`, whose `path` has a bit for each of the tree's planes.
 
-
-def _with_tree_paths(students: DataFrame, trees: int, seed: int) -> DataFrame:
-    """One row per student and `tree`, whose `path` has a bit for each of the tree's planes."""
-    landmarks = as_matrix(_sample(students, _LANDMARKS)["vector"])
-    # A plane halfway between two students cuts where the data is, whatever its scale and shape.
-    one, other = np.random.default_rng(seed).choice(landmarks, (2, trees * _PLANES_PER_TREE))
-    normals = one - other
-    offsets = (normals * (one + other) / 2).sum(axis=1)
+    Gaps centre on 0, so planes within half their `spread` of that cut where the students are.
+    """
+    planes = trees * _PLANES_PER_TREE
+    offsets = np.random.default_rng(seed).normal(0, spread / 2, planes)
 
     @F.arrow_udf("binary")
-    def sides(vectors: pa.Array) -> pa.Array:
-        bits = np.packbits(as_matrix(vectors) @ normals.T > offsets, axis=1)
-        return pa.array([row.tobytes() for row in bits], pa.binary())
+    def sides(positions: pa.Array, gaps: pa.Array) -> pa.Array:
+        paths = []
+        for batch in pa.table({"positions": positions, "gaps": gaps}).to_batches(_STUDENTS_AT_ONCE):
+            points, used = gap_matrix(batch)
+            normals = [np.random.default_rng([seed, 1, int(at)]).normal(size=planes) for at in used]
+            paths += map(np.ndarray.tobytes, np.packbits(points @ normals > offsets, axis=1))
+        return pa.array(paths, pa.binary())
 
     length = _PLANES_PER_TREE // 8
     return (
-        students.withColumn("sides", sides("vector"))
+        students.withColumn("sides", sides("positions", "gaps"))
         .withColumn("tree", F.expr(f"explode(sequence(0, {trees - 1}))"))
-        .selectExpr(
-            "student_name",
-            "vector",
-            "tree",
-            f"substr(sides, tree * {length} + 1, {length}) AS path",
-        )
+        .selectExpr("* EXCEPT (sides)", f"substr(sides, tree * {length} + 1, {length}) AS path")
     )
 
 
@@ -63,51 +56,18 @@ def _closest(finds: DataFrame, count: int) -> DataFrame:
 def similar_students(
     students: DataFrame, count: int = 5, trees: int = 8, leaf_size: int = 1024, seed: int = 1
 ) -> DataFrame:
-    """For each student's `vector`, `count` near others by true Euclidean distance, nearest first.
+    """For each student's `gaps`, `count` near others by true Euclidean distance, nearest first.
 
-    Up to `leaf_size` students the answer is exact. Beyond, more trees make it closer to exact, and
-    `neighbour_quality` measures how close.
+    More trees or larger leaves bring the answer closer to exact.
     """
-    everyone = students.count()
-    leaves = math.ceil(everyone / leaf_size)
-    if leaves <= 1:
-        placed = students.selectExpr("student_name", "vector", "0 AS tree", "0 AS leaf")
-    else:
-        paths = _with_tree_paths(students, trees, seed)
-        ordered = number_rows(paths, ["path", "student_name"], "position", ["tree"])
-        leaf = f"floor((position - 1) / {everyone} * {leaves}) AS leaf"
-        placed = ordered.selectExpr("student_name", "vector", "tree", leaf)
+    squares = "aggregate(gaps, 0D, (total, gap) -> total + gap * gap)"
+    everyone, spread = students.selectExpr("count(*)", f"sqrt(avg({squares}))").first()
+    paths = _with_tree_paths(students, spread or 0.0, trees, seed)
+    leaf = f"floor((position - 1) / {max(everyone, 1)} * {math.ceil(everyone / leaf_size)}) AS leaf"
+    ordered = number_rows(paths, ["path", "student_name"], "position", ["tree"])
+    placed = ordered.selectExpr("student_name", "positions", "gaps", "tree", leaf)
 
     def search(leaf: pa.Table) -> pa.Table:
-        return nearest_students(leaf, leaf, count + 1)
+        return nearest_students(leaf, count + 1)
 
     return _closest(placed.groupBy("tree", "leaf").applyInArrow(search, _FINDS_SCHEMA), count)
-
-
-def neighbour_quality(
-    students: DataFrame, neighbours: DataFrame, count: int = 5, probes: int = 500
-) -> DataFrame:
-    """Check `similar_students` against an exact search over everyone for a sample of students.
-
-    One row per place: the share of the probes whose neighbour there is `exact`, the share whose
-    neighbour is `within_a_quarter` of the true distance, and the `worst_ratio` of the two.
-    """
-    sample = _sample(students, probes)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from nearest_students(sample, batch, count + 1).to_batches()
-
-    truth = _closest(students.mapInArrow(search, _FINDS_SCHEMA), count)
-    return (
-        neighbours.join(
-            truth.selectExpr("student_name", "place", "distance AS best"), ["student_name", "place"]
-        )
-        .groupBy("place")
-        .agg(
-            F.expr("count(*) AS probes"),
-            F.expr("avg(int(distance <= best + 1e-9)) AS exact"),
-            F.expr("avg(int(distance <= best * 1.25D + 1e-9)) AS within_a_quarter"),
-            F.expr("max(try_divide(distance, best)) AS worst_ratio"),
-        )
-    )

@@ -1,12 +1,12 @@
 """Student ability and field difficulty, estimated together with a Rasch model.
 
 A student of ability a answers a question of difficulty d correctly with log-odds a - d, and both
-have a standard normal prior. Given the difficulties every student can be solved alone, so one pass
-over the students yields an exact Newton step for the difficulties, and a few passes converge.
+have a standard normal prior. Given the difficulties every student can be solved alone, so the
+difficulties can take Newton steps from sums over the students, and a few steps converge.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,21 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.models.kernels import as_matrix, best_abilities, difficulty_terms
-from studytrail.models.vectors import field_axis, spread_over_fields
-from studytrail.storage.scratch import materialize
+from studytrail.models.kernels import RaschTerms
+from studytrail.models.vectors import field_axis, sparse_vectors
 
 # Newton's method squares its error, so after a step this small about 1e-5 is left.
 _LAST_STEP = 3e-3
 _MAX_PASSES = 100
 
+# How many of the most practised fields guide the search by their exact coupling. This sets only
+# the number of passes, and not the result.
+_COUPLED_FIELDS = 128
+_VECTORS = ("positions", "questions", "correct")
+
 
 @dataclass(frozen=True)
 class RaschFit:
     """A fitted model.
 
     `fields` has each field's `position` from 0, `questions` and `difficulty`. `students` has each
-    student's `ability`, and their `questions` and `correct` as arrays over those positions.
+    student's `ability`, and their `questions` and `correct` as arrays along their `positions`.
     """
 
     fields: DataFrame
@@ -47,23 +51,45 @@ class RaschFit:
         )
 
 
-def _newton_step(students: DataFrame, difficulties: np.ndarray) -> np.ndarray:
-    width = len(difficulties)
+def _summed(
+    students: DataFrame, difficulties: np.ndarray, measure: Callable[[RaschTerms], np.ndarray]
+) -> np.ndarray:
+    """One pass that adds up a vector over all students."""
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = np.zeros((width + 1, width))
-        for batch in batches:
-            terms += difficulty_terms(
-                as_matrix(batch["questions"]), as_matrix(batch["correct"]), difficulties
-            )
-        yield pa.record_batch({"cell": np.arange(terms.size), "term": terms.ravel()})
-
-    partials = students.select("questions", "correct").mapInArrow(
-        partial_sums, "cell bigint, term double"
-    )
-    cells = partials.groupBy("cell").sum("term").toArrow().sort_by("cell")
-    terms = cells[1].to_numpy().reshape(width + 1, width)
-    return np.linalg.solve(terms[1:] + np.eye(width), terms[0] - difficulties)
+        terms = np.atleast_1d(sum((measure(RaschTerms(b, difficulties)) for b in batches), 0.0))
+        yield pa.record_batch({"cell": np.arange(terms.size), "term": terms})
+
+    partials = students.select(*_VECTORS).mapInArrow(partial_sums, "cell bigint, term double")
+    return partials.groupBy("cell").sum("term").toArrow().sort_by("cell")[1].to_numpy()
+
+
+def _newton_step(students: DataFrame, difficulties: np.ndarray) -> np.ndarray:
+    """Solve for the step by conjugate gradients, from estimates that lump the minor fields."""
+    width = len(difficulties)
+    blocks = min(width, _COUPLED_FIELDS + 1)
+    summary = _summed(students, difficulties, lambda terms: terms.summary(blocks))
+    slopes, own, between = np.split(summary, [width, 2 * width])
+    block = np.minimum(np.arange(width), blocks - 1)
+    between = between.reshape(blocks, blocks) + np.diag(np.bincount(block))
+
+    def estimate(residual: np.ndarray) -> np.ndarray:
+        lumped = np.bincount(block, residual)
+        within_block = residual / (own + 1) - (lumped / np.bincount(block, own + 1))[block]
+        return np.linalg.solve(between, lumped)[block] + within_block
+
+    step, residual = np.zeros(width), slopes - difficulties
+    direction = estimate(residual)
+    if blocks == width:
+        return direction
+    error = first_error = residual @ direction
+    while error > 1e-6 * first_error:
+        bend = direction + _summed(students, difficulties, lambda t: t.curvature_along(direction))
+        length = error / (direction @ bend)
+        step, residual = step + length * direction, residual - length * bend
+        guess = estimate(residual)
+        direction, error = guess + direction * (residual @ guess) / error, residual @ guess
+    return step
 
 
 def _best_difficulties(students: DataFrame, difficulties: np.ndarray) -> np.ndarray:
@@ -80,28 +106,19 @@ def fit_rasch(totals: DataFrame) -> RaschFit:
     """Fit the model to totals per student and field, ignoring those that are impossible."""
     pairs = totals.dropna().where("questions > 0 AND correct BETWEEN 0 AND questions")
     axis = field_axis(pairs)
-    names = [entry.field for entry in axis]
-    students = materialize(
-        spread_over_fields(
-            pairs, names, 0.0, questions=F.col("questions"), correct=F.col("correct")
-        )
-    )
-    pooled = np.log([(entry.questions - entry.correct + 1) / (entry.correct + 1) for entry in axis])
-    difficulties = _best_difficulties(students, pooled) if axis else pooled
+    students = sparse_vectors(pairs, axis, questions=F.col("questions"), correct=F.col("correct"))
+    pooled = axis.selectExpr("position", "ln((questions - correct + 1) / (correct + 1))").toArrow()
+    difficulties = pooled.sort_by("position")[1].to_numpy()
+    if len(difficulties):
+        difficulties = _best_difficulties(students, difficulties)
 
     @F.arrow_udf("double")
-    def ability(questions: pa.Array, correct: pa.Array) -> pa.Array:
-        return pa.array(best_abilities(as_matrix(questions), as_matrix(correct), difficulties))
-
-    fields = pa.table(
-        {
-            "field": pa.array(names, pa.string()),
-            "position": pa.array(range(len(axis)), pa.int32()),
-            "questions": pa.array([entry.questions for entry in axis], pa.int64()),
-            "difficulty": difficulties,
-        }
-    )
+    def ability(positions: pa.Array, questions: pa.Array, correct: pa.Array) -> pa.Array:
+        batch = pa.record_batch([positions, questions, correct], list(_VECTORS))
+        return pa.array(RaschTerms(batch, difficulties).abilities)
+
+    fitted = pa.table({"position": np.arange(len(difficulties)), "difficulty": difficulties})
     return RaschFit(
-        totals.sparkSession.createDataFrame(fields),
-        students.drop("scored_fields").withColumn("ability", ability("questions", "correct")),
+        axis.drop("correct").join(totals.sparkSession.createDataFrame(fitted), "position"),
+        students.drop("scored_fields").withColumn("ability", ability(*_VECTORS)),
     )

@@ -7,7 +7,6 @@ play the future, and the weeks before those the record. Nothing from the cutoff
 from datetime import date, timedelta
 from functools import partial
 
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -69,25 +68,36 @@ def student_outcomes(daily: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def fit_risk_model(daily: DataFrame, cutoff: date) -> LogisticRegressionModel:
-    """Learn from the rows before the cutoff how a record translates into risk."""
+def training_examples(daily: DataFrame, cutoff: date) -> DataFrame:
+    """Students' `features` and `fell_below` from a rehearsal on the days before the cutoff.
+
+    The last two weeks on record play the future, or the later half of the days if that is less. If
+    nobody practised on both sides of that split, each record so far stands for its own outcome.
+    """
     past = daily.where(F.col("study_date") < cutoff)
-    examples = student_outcomes(past, cutoff - HORIZON).select("features", "fell_below").dropna()
-    # A prior of one weak and one good student keeps the fit defined when the history is thin.
-    prior = pa.table({"features": [[-0.3, -0.3], [0.3, 0.3]], "fell_below": [True, False]})
-    training = materialize(examples).union(daily.sparkSession.createDataFrame(prior))
-    return LogisticRegression(regParam=1e-3, tol=1e-5).fit(
-        training.select(
+    days = sorted(day for (day,) in past.select("study_date").distinct().collect()) or [cutoff]
+    split = max(days[-1] + timedelta(days=1) - HORIZON, days[len(days) // 2])
+    rehearsed = materialize(student_outcomes(past, split).dropna())
+    if not rehearsed.isEmpty():
+        return rehearsed
+    return student_outcomes(past, cutoff).withColumn("fell_below", F.col("earlier_pct") < PASS_MARK)
+
+
+def fit_risk_model(examples: DataFrame) -> LogisticRegressionModel:
+    """Learn from at least one of the `training_examples` how a record translates into risk."""
+    return LogisticRegression(regParam=1e-3, tol=1e-5, family="binomial").fit(
+        examples.select(
             array_to_vector("features").alias("features"), F.expr("double(fell_below) AS label")
         )
     )
 
 
-def forecast(model: LogisticRegressionModel, daily: DataFrame, cutoff: date) -> DataFrame:
-    """Each student's `risk` as of the cutoff, beside what happened where that is known."""
+def forecast(model: LogisticRegressionModel | None, daily: DataFrame, cutoff: date) -> DataFrame:
+    """Each student's `risk` as of the cutoff, null without a model, beside what then happened."""
     students = student_outcomes(daily, cutoff).withColumn("features", array_to_vector("features"))
-    risk = vector_to_array("probability")[1].alias("risk")
-    return model.transform(students).select("student_name", "earlier_pct", risk, "fell_below")
+    risk = vector_to_array("probability")[1] if model else F.expr("double(NULL)")
+    scored = model.transform(students) if model else students
+    return scored.select("student_name", "earlier_pct", risk.alias("risk"), "fell_below")
 
 
 def forecast_quality(forecasts: DataFrame) -> DataFrame:

@@ -1,75 +1,62 @@
-"""Students as vectors with one entry per field."""
+"""Students as sparse vectors over the fields, so that stray field names cost next to nothing."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.functions.counts import row_count
-from studytrail.functions.scores import accuracy
-from studytrail.operators.profiles import field_baseline, with_enough_questions
+from studytrail.functions.counts import row_count, sums
+from studytrail.operators.joins import broadcast_if_fits
+from studytrail.operators.ordering import number_rows
+from studytrail.operators.profiles import compare_to_baseline, with_enough_questions
+from studytrail.schema import COUNT_COLUMNS
 from studytrail.storage.scratch import materialize
 
-# The models hold a few field-by-field matrices in memory, which this keeps at a few megabytes.
-MAX_FIELDS = 1024
-
 # Fields with enough questions that a student needs before their pattern means anything.
 MIN_SCORED_FIELDS = 3
 
 
-def field_axis(totals: DataFrame) -> list[Row]:
-    """The `field_baseline` rows in field order, which is the order of every vector's entries."""
-    fields = field_baseline(totals).orderBy("field").take(MAX_FIELDS + 1)
-    if len(fields) > MAX_FIELDS:
-        raise ValueError(f"the models support at most {MAX_FIELDS} fields")
-    return fields
+def field_axis(pairs: DataFrame) -> DataFrame:
+    """The pairs' fields with their summed counts and a `position` from 0, most practised first."""
+    fields = pairs.groupBy("field").agg(*sums(*COUNT_COLUMNS))
+    numbered = number_rows(fields, [F.desc("questions"), "field"], "position")
+    return materialize(numbered.withColumn("position", F.expr("int(position - 1)")))
 
 
-def spread_over_fields(
-    pairs: DataFrame, fields: Sequence[str], gap: float, **entries: Column
-) -> DataFrame:
+def sparse_vectors(pairs: DataFrame, axis: DataFrame, **entries: Column) -> DataFrame:
     """From one row per student and field to one per student, with an array for each of `entries`.
 
-    A field without a row holds `gap`, and `scored_fields` counts the others.
+    The arrays run along the ascending `positions` of the student's `scored_fields` on the axis.
     """
-    values = F.struct(*[value.cast("double").alias(name) for name, value in entries.items()])
-    by_field = F.map_from_entries(F.collect_list(F.struct("field", values))).alias("by_field")
-    arrays = [
-        f"transform(fields, f -> coalesce(by_field[f].{name}, double('{gap}'))) AS {name}"
-        for name in entries
-    ]
-    return (
-        pairs.groupBy("student_name")
-        .agg(row_count("scored_fields"), by_field)
-        .withColumn("fields", F.lit(list(fields)).cast("array<string>"))
-        .selectExpr("student_name", "scored_fields", *arrays)
+    values = [value.cast("double").alias(name) for name, value in entries.items()]
+    in_order = F.sort_array(F.collect_list(F.struct("position", *values))).alias("own")
+    return materialize(
+        pairs.join(broadcast_if_fits(axis.select("field", "position")), "field")
+        .groupBy("student_name")
+        .agg(row_count("scored_fields"), in_order)
+        .selectExpr(
+            "student_name",
+            "scored_fields",
+            "own.position AS positions",
+            *[f"own.{name} AS {name}" for name in entries],
+        )
     )
 
 
-def score_gap(axis: Sequence[Row]) -> Column:
-    """A row's accuracy minus its field's school average."""
-    fields = F.lit([entry.field for entry in axis]).cast("array<string>")
-    averages = F.lit([entry.school_avg for entry in axis]).cast("array<double>")
-    return accuracy() - F.try_element_at(F.map_from_arrays(fields, averages), "field")
-
-
 @dataclass(frozen=True)
 class GapVectors:
-    """`students` has each one's `vector` of gaps to the school, in the order of `fields`."""
+    """`students` has each one's `gaps` to the school, at `positions` that `fields` names."""
 
-    fields: list[str]
+    fields: DataFrame
     students: DataFrame
 
 
 def gap_vectors(totals: DataFrame) -> GapVectors:
     """The strengths and weaknesses of the students who practised enough fields enough.
 
-    A field with too few questions counts as exactly average.
+    A field with too few questions counts as exactly average, and so has no entry.
     """
-    axis = field_axis(totals)
-    fields = [entry.field for entry in axis]
-    students = spread_over_fields(
-        with_enough_questions(totals), fields, 0.0, vector=score_gap(axis)
-    )
-    return GapVectors(fields, materialize(students.where(f"scored_fields >= {MIN_SCORED_FIELDS}")))
+    scores = with_enough_questions(compare_to_baseline(totals))
+    axis = field_axis(with_enough_questions(totals))
+    students = sparse_vectors(scores, axis, gaps=F.col("gap"))
+    return GapVectors(axis, students.where(f"scored_fields >= {MIN_SCORED_FIELDS}"))

@@ -47,7 +47,7 @@ def without_excluded(
 ) -> DataFrame:
     """Drop the rows whose tidy name, in the column `name`, equals an exclusion entry exactly.
 
-    Entries are not cleaned, and nameless rows stay. See `without_keys` for `costly`.
+    Entries are not cleaned, and nameless rows stay. See `with_listed_flag` for `costly`.
     """
     if excluded is None:
         return rows

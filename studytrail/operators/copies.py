@@ -56,9 +56,10 @@ def first_deliveries(
     """Of each set of copies the unchanged row that is first in `order`, and its `occurrences`."""
     key = [*within, *copy_key(sessions)]
     varying = [name for name in sessions.columns if name not in (*key, *order)]
+    # This aggregate sorts by its keys, and a leading hash settles nearly every comparison at once.
     return (
         with_copy_key(sessions)
-        .groupBy(*key)
+        .groupBy(F.xxhash64(*TEXT_COLUMNS), *key)
         .agg(F.min(F.struct(*order, *varying)).alias("first"), row_count("occurrences"))
         .select(*key, "first.*", "occurrences")
         .select(*sessions.columns, "occurrences")

@@ -9,7 +9,7 @@ from studytrail.functions import all_present
 from studytrail.functions.counts import row_count, sums
 from studytrail.functions.names import short_id
 from studytrail.functions.scores import accuracy
-from studytrail.operators.joins import broadcast_if_small
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.operators.profiles import with_enough_questions
 from studytrail.storage.scratch import materialize
 
@@ -70,5 +70,5 @@ def heavy_accounts(sessions: DataFrame, one_in: int = 200) -> DataFrame:
         .agg(row_count("sessions"))
     )
     folders = accounts.groupBy("period_folder").agg(F.expr("sum(sessions) AS folder_sessions"))
-    sized = accounts.join(broadcast_if_small(folders), "period_folder")
+    sized = accounts.join(broadcast_if_fits(folders), "period_folder")
     return sized.where(f"sessions * {one_in} >= folder_sessions")

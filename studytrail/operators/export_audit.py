@@ -31,7 +31,7 @@ def file_manifest(files: DataFrame) -> DataFrame:
     )
     complete = has_columns(*SUMMARY_FILES.required_columns)
     status = F.coalesce("defect", F.when(complete, "ok").otherwise("missing_columns"))
-    manifest = read_exports(measured).manifest()
+    manifest = read_exports(measured, with_cells=False).manifest()
     return manifest.select(
         "file_path",
         "size_bytes",
@@ -47,7 +47,7 @@ def header_drift(files: DataFrame) -> DataFrame:
     """Each column layout in use: how often, from when to when, and what it lacks or adds."""
     expected = F.lit(_EXPECTED_HEADERS)
     layouts = (
-        read_exports(files)
+        read_exports(files, with_cells=False)
         .manifest()
         .where("defect IS NULL")
         .withColumnRenamed("header", "names")
@@ -80,7 +80,7 @@ def coverage_by_job(files: DataFrame) -> DataFrame:
         for rule in JOB_RULES
     ]
     return (
-        read_exports(files)
+        read_exports(files, with_cells=False)
         .manifest()
         .where("period_folder IS NOT NULL")
         .fillna(0, ["records"])

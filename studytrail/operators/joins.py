@@ -9,24 +9,11 @@ from studytrail.functions.counts import row_count
 from studytrail.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 << 20
-MAX_DIMENSION_ROWS = 200_000
 
 # A key is hot above one in this many rows, so there are always fewer hot keys than this.
 MAX_HOT_KEYS = 10_000
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A table of fields, periods or days, ready to broadcast once it has been found small.
-
-    Spark can't estimate the size of an aggregate and would shuffle the other side of the join
-    onto a handful of keys. A table over the limits comes back unchanged, for a shuffled join.
-    """
-    head = table.limit(MAX_DIMENSION_ROWS + 1).toArrow()
-    if head.num_rows > MAX_DIMENSION_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return table
-    return F.broadcast(table.sparkSession.createDataFrame(head, table.schema))
-
-
 def _measured_size() -> Column:
     """An aggregate for a table's size in bytes: each row as text, plus its hash table entry."""
     return F.expr("coalesce(sum(octet_length(string(struct(*))) + 16), 0)")
@@ -38,7 +25,11 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_if_fits(table: DataFrame) -> DataFrame:
-    """A table that grows with the data, computed once and marked for broadcast if it is small."""
+    """The table, computed once and marked for broadcast if it has been measured as small.
+
+    Spark can't estimate the size of an aggregate and would shuffle the other side of the join
+    onto a handful of keys.
+    """
     table = materialize(table)
     return F.broadcast(table) if fits_broadcast(table) else table
 
@@ -70,19 +61,29 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     )
 
 
-def without_keys(rows: DataFrame, key: str, unwanted: DataFrame, costly: bool = False) -> DataFrame:
-    """The rows whose `key` isn't in the one-column table `unwanted`; a null key never is.
+def with_listed_flag(rows: DataFrame, key: str, keys: DataFrame, costly: bool = False) -> DataFrame:
+    """Add `is_listed`: whether `key` is in the one-column table `keys`; a null key never is.
 
     A list that is too large to broadcast is matched against the rows' distinct keys instead, and
     the verdicts are attached, so no task gets all the rows of a hot key. That reads the rows
     twice, so `costly` ones are then materialized first.
     """
-    listed = unwanted.toDF(key).distinct().withColumn("_listed", F.lit(True))
-    if fits_broadcast(unwanted):
+    listed = keys.toDF(key).distinct().withColumn("is_listed", F.lit(True))
+    if fits_broadcast(keys):
         # Spark would move an anti join below the expression for the key, and evaluate that twice.
         marked = rows.join(F.broadcast(listed), key, "left")
     else:
         rows = materialize(rows) if costly else rows
         verdicts = rows.groupBy(key).agg(row_count("weight")).join(listed, key, "left")
         marked = attach(rows, verdicts, [key])
-    return marked.where("_listed IS NULL").select(*rows.columns)
+    return marked.select(*rows.columns, F.isnotnull("is_listed").alias("is_listed"))
+
+
+def with_keys(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The rows whose `key` is in the one-column table `wanted`."""
+    return with_listed_flag(rows, key, wanted).where("is_listed").drop("is_listed")
+
+
+def without_keys(rows: DataFrame, key: str, unwanted: DataFrame, costly: bool = False) -> DataFrame:
+    """The rows whose `key` isn't in the one-column table `unwanted`."""
+    return with_listed_flag(rows, key, unwanted, costly).where("NOT is_listed").drop("is_listed")

@@ -25,7 +25,7 @@ from studytrail.functions.scores import (
 from studytrail.functions.text import gap_text, percent_text
 from studytrail.operators.cleaning import with_day_and_counts, without_excluded_totals
 from studytrail.operators.identity import by_bare_name, by_tidy_name, canonical_ids, count_spellings
-from studytrail.operators.joins import broadcast_if_small
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.operators.ordering import place_in_group
 from studytrail.policy import MIN_QUESTIONS
 from studytrail.schema import COUNT_COLUMNS
@@ -61,7 +61,7 @@ def compare_to_baseline(totals: DataFrame, within: Sequence[str] = ()) -> DataFr
     baseline = field_baseline(totals, within).drop(*COUNT_COLUMNS)
     return (
         totals.where("student_name IS NOT NULL")
-        .join(broadcast_if_small(baseline), [*within, "field"], "left")
+        .join(broadcast_if_fits(baseline), [*within, "field"], "left")
         .withColumn("score", accuracy_or_zero())
         .withColumn("gap", F.expr("score - school_avg"))
     )
@@ -181,7 +181,7 @@ def field_percentile_ranks(totals: DataFrame) -> DataFrame:
             }
         )
     )
-    return scores.join(broadcast_if_small(places), ["field", "accuracy_pct"]).selectExpr(
+    return scores.join(broadcast_if_fits(places), ["field", "accuracy_pct"]).selectExpr(
         "field",
         "student_name",
         "questions",
@@ -206,7 +206,7 @@ def shared_account_impact(totals: DataFrame, factor: int = 5) -> DataFrame:
     corrected = field_baseline(ordinary).selectExpr(
         "field", "questions AS ordinary_questions", "school_avg AS corrected_avg"
     )
-    fields = broadcast_if_small(field_baseline(totals).join(corrected, "field").drop("correct"))
+    fields = broadcast_if_fits(field_baseline(totals).join(corrected, "field").drop("correct"))
     scores = ordinary.where("student_name IS NOT NULL").select(
         "field", accuracy_or_zero().alias("score")
     )

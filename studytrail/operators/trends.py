@@ -13,7 +13,7 @@ from studytrail.functions.dates import to_day, week_start
 from studytrail.functions.names import short_id
 from studytrail.functions.scores import accuracy, accuracy_or_zero, is_weak, level, rounded
 from studytrail.operators.cleaning import with_day_and_counts
-from studytrail.operators.joins import broadcast_if_small
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.operators.profiles import compare_to_baseline, field_totals, totals_by_name
 from studytrail.policy import VOLUME_FLOORS
 from studytrail.schema import COUNT_COLUMNS
@@ -217,7 +217,7 @@ def cohort_retention(daily: DataFrame, sessions: DataFrame, periods: DataFrame)
     cohort_size = F.max("active_students").over(Window.partitionBy("first_period"))
     return (
         activity.where("student_id IS NOT NULL")
-        .join(broadcast_if_small(calendar), "study_date")
+        .join(broadcast_if_fits(calendar), "study_date")
         .groupBy(short_id())
         .agg(F.expr("collect_set(period) AS active"))
         .selectExpr(

@@ -7,7 +7,7 @@ record that the period is finished, so a stopped backfill loses only the periods
 import posixpath
 from collections.abc import Collection
 from functools import partial
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,6 @@ from studytrail.schema import COUNT_COLUMNS, PER_PERIOD, TABLE_SCHEMAS
 from studytrail.session import run_together
 from studytrail.storage.versions import Version, publish, published_versions, read_details
 
-# Centuries of weekly folders. More than this means that the column holds something else.
-MAX_PERIODS = 20_000
-
 _DAILY_SCHEMA = (
     f"period_folder string, {TABLE_SCHEMAS['daily_records']}, accuracy_pct double, sessions bigint"
 )
@@ -53,14 +50,11 @@ def backfill(
     With `redo`, exactly those periods are integrated again and all others are left as they are.
     """
     spark = sessions.sparkSession
-    wanted = sessions.where(F.col("period_folder").isin(*redo)) if redo else sessions
-    sizes = dict(wanted.groupBy(*PER_PERIOD).count().take(MAX_PERIODS + 1))
-    if len(sizes) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} period folders")
-    finished = _finished(spark, output)
-    pending = sorted(
-        set(redo) or (period for period in sizes if _subfolder(period) not in finished)
-    )
+    finished = [unquote(subfolder.partition("=")[2]) for subfolder in _finished(spark, output)]
+    period = F.col("period_folder")
+    wanted = sessions.where(period.isin(*redo) if redo else ~period.isin(finished))
+    sizes = dict(wanted.groupBy(*PER_PERIOD).count().toLocalIterator())
+    pending = sorted(set(redo) or sizes)
     jobs = [partial(_integrate_period, sessions, output, p, sizes.get(p, 0)) for p in pending]
     run_together(spark, *jobs, at_once=periods_at_once)
     return pending

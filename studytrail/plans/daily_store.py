@@ -7,12 +7,12 @@ from studytrail.functions.counts import sums
 from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators.cleaning import with_day_and_counts
 from studytrail.operators.identity import by_bare_name, canonical_ids, count_spellings
-from studytrail.operators.joins import broadcast_if_fits, broadcast_if_small, without_keys
+from studytrail.operators.joins import broadcast_if_fits, without_keys
 from studytrail.operators.rollups import NAME_DAY_FIELD, sum_by
 from studytrail.schema import COUNT_COLUMNS, TABLE_SCHEMAS
 from studytrail.session import run_together
 from studytrail.storage.scratch import materialize
-from studytrail.storage.tables import KeyedTable, StoredTable
+from studytrail.storage.tables import KeyedTable, StoredTable, by_week
 from studytrail.storage.versions import Version, publish
 
 _DAILY_SCHEMA = f"{TABLE_SCHEMAS['daily_records']}, accuracy_pct double, origin string"
@@ -26,7 +26,7 @@ def daily_table(spark: SparkSession, root: str) -> KeyedTable:
     `origin` is `existing` for a row that only the initial table had, `inserted` for one that only
     uploads gave, and `updated` for one that has both.
     """
-    return KeyedTable(spark, root, "daily", _DAILY_SCHEMA, NAME_DAY_FIELD)
+    return KeyedTable(spark, root, "daily", _DAILY_SCHEMA, NAME_DAY_FIELD, by_week("study_date"))
 
 
 def _ids(votes: DataFrame) -> DataFrame:
@@ -34,14 +34,15 @@ def _ids(votes: DataFrame) -> DataFrame:
     return canonical_ids(spellings).select("student_name", "student_id")
 
 
-def _within_reach(stored: DataFrame, incoming: DataFrame, reassigned: DataFrame) -> DataFrame:
-    """The stored rows that a merge can change, so that the rest of the history isn't shuffled."""
-    days = broadcast_if_small(incoming.select("study_date").distinct())
+def _within_reach(daily: KeyedTable, incoming: DataFrame, reassigned: DataFrame) -> DataFrame:
+    """The stored rows that a merge can change. Other weeks are read only if an ID changes."""
+    days = broadcast_if_fits(incoming.select("study_date").distinct())
     names = broadcast_if_fits(reassigned.select("student_name"))
-    on_other_days = stored.join(days, "study_date", "left_anti")
-    return stored.join(days, "study_date", "left_semi").unionByName(
-        on_other_days.join(names, "student_name", "left_semi")
-    )
+    on_those_days = daily.read(daily.parts_of(days)).join(days, "study_date", "left_semi")
+    if names.isEmpty():
+        return on_those_days
+    on_other_days = daily.read().join(days, "study_date", "left_anti")
+    return on_those_days.unionByName(on_other_days.join(names, "student_name", "left_semi"))
 
 
 def _changed_rows(stored: DataFrame, incoming: DataFrame, ids: DataFrame) -> DataFrame:
@@ -92,9 +93,8 @@ def merge_sessions(sessions: DataFrame, root: str, initial: DataFrame | None = N
     new_votes = materialize(count_spellings(incoming))
     old_votes = votes.read().join(new_votes, "student_name", "left_semi")
     ids = _ids(old_votes.unionByName(new_votes))
-    stored = daily.read()
-    if daily.exists():
-        stored = _within_reach(stored, incoming, reassigned=_ids(old_votes).subtract(ids))
+    reassigned = _ids(old_votes).subtract(ids)
+    stored = _within_reach(daily, incoming, reassigned) if daily.exists() else daily.read()
     with publish(spark, root) as run:
         run_together(
             spark,

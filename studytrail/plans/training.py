@@ -27,15 +27,18 @@ def forecast_risk(daily: DataFrame, output: str, cutoff: date) -> Version:
     """Forecast from the rows before the cutoff. Writes `model`, `forecasts` and `quality`.
 
     `LogisticRegressionModel.load` reads the model back for `risk.forecast` at a later cutoff.
+    The version's details count the training `examples`; with no students there is no model.
     """
-    model = risk.fit_risk_model(daily, cutoff)
+    examples = risk.training_examples(daily, cutoff)
+    count = examples.count()
+    model = risk.fit_risk_model(examples) if count else None
 
     def write_forecasts() -> None:
         forecasts = run.save("forecasts", risk.forecast(model, daily, cutoff))
         run.save("quality", risk.forecast_quality(forecasts))
 
-    with publish(daily.sparkSession, output, cutoff=cutoff.isoformat()) as run:
-        run_together(run.spark, write_forecasts, lambda: model.save(run.path("model")))
+    with publish(daily.sparkSession, output, cutoff=cutoff.isoformat(), examples=count) as run:
+        run_together(run.spark, write_forecasts, lambda: model and model.save(run.path("model")))
     return run
 
 

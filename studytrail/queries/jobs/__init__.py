@@ -3,9 +3,11 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studytrail.operators.wordings import wordings_from
-from studytrail.plans import backfill, feedback, integration, organizing, summarizing
+from studytrail.plans import backfill, feedback, integration, organizing, summarizing, term
+from studytrail.plans.week_closing import close_week
 from studytrail.schema import COUNT_COLUMNS
 from studytrail.sources.tables import Tables
 from studytrail.storage.scratch import scratch_folder
@@ -66,3 +68,22 @@ def period_backfill_with_restart(
     tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "backfill")
     backfill.backfill(tables.sessions, output)
     return backfill.describe(spark, output, tables.periods)
+
+
+def close_week_folder(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """After the whole weekly routine, whether each student's report agrees with the summary."""
+    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "week")
+    options = feedback.ReportOptions(date.today(), tables.excluded, wordings_from(tables.messages))
+    return close_week(tables.files, output, options, tables.periods).table("comparison")
+
+
+def term_reports(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each student's verdict for the term, from all three sources with each session once."""
+    tables, output = Tables(spark, data_dir), output or scratch_folder(spark, "term")
+    options = feedback.ReportOptions(date.today(), tables.excluded, wordings_from(tables.messages))
+    run = term.term_reports(tables, output, term.Term.spanning(tables.periods), options)
+    study_days = F.count_distinct("study_date").alias("study_days")
+    days = run.table("history").groupBy("student_name").agg(study_days)
+    verdict = [*COUNT_COLUMNS, "accuracy_pct", "level", "worst_field"]
+    students = run.table("students").join(days, "student_name")
+    return students.select("student_name", "student_id", "study_days", *verdict)

@@ -38,12 +38,6 @@ def similar_students(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.similar_students(gap_vectors(_totals(spark, data_dir)).students)
 
 
-def similar_students_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How close the suggested study partners come to the truly nearest ones, per place."""
-    students = gap_vectors(_totals(spark, data_dir)).students
-    return neighbours.neighbour_quality(students, neighbours.similar_students(students))
-
-
 def ability_difficulty_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Student ability and field difficulty as odds, which is fair to those in hard fields."""
     return fit_rasch(_totals(spark, data_dir)).odds()

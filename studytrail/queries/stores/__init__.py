@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studytrail.plans import daily_store, session_store
+from studytrail.plans import corrections, daily_store, session_store
 from studytrail.schema import COUNT_COLUMNS
 from studytrail.sources.tables import Tables
 from studytrail.storage.scratch import scratch_folder
@@ -40,3 +40,14 @@ def remove_excluded_students(
     tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "sessions")
     run = session_store.remove_excluded_students(tables.excluded, root, initial=tables.sessions)
     return run.table("removals")
+
+
+def refresh_after_corrections(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The daily rows that change when corrected files take the place of their first versions."""
+    tables, root = Tables(spark, data_dir), output or scratch_folder(spark, "corrected")
+    if not corrections.daily_table(spark, root).exists():
+        first_versions = corrections.one_upload_per_file(tables.uploads, latest=False)
+        corrections.apply_corrections(tables.sessions, first_versions, root)
+    return corrections.apply_corrections(tables.sessions, tables.uploads, root).table("changes")

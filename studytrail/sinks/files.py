@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.filenames import safe_file_name
-from studytrail.operators.joins import broadcast_if_small
 from studytrail.storage import paths
-from studytrail.storage.scratch import materialize
-from studytrail.storage.task_files import WRITTEN_SCHEMA, write_files
+from studytrail.storage.scratch import materialize, scratch_folder
+from studytrail.storage.task_files import WRITTEN_SCHEMA, stitch_files, write_files
+
+# A file of more lines than this is sorted and written by several tasks.
+LINES_PER_TASK = 500_000
 
 
 def with_file_stem(
@@ -37,40 +39,63 @@ def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     return materialize(pieces.mapInArrow(partial(write_files, target), WRITTEN_SCHEMA))
 
 
+def _write_in_stretches(ordered: DataFrame, folder: str) -> DataFrame:
+    """Write pieces whose files may run across partitions, then join those files' bytes."""
+    spark = ordered.sparkSession
+    target = paths.qualified(spark, folder)
+    fragments = paths.qualified(spark, scratch_folder(spark, "fragments"))
+    paths.make_folder(spark, fragments)
+    written = materialize(
+        ordered.selectExpr("file_path", "CAST(content AS binary) AS content")
+        .mapInArrow(partial(write_files, target, fragments=fragments), WRITTEN_SCHEMA)
+        .selectExpr("*", "spark_partition_id() AS task", "monotonically_increasing_id() AS nth")
+    )
+    tasks = written.groupBy("task").agg(
+        F.expr("max(IF(file_path IS NULL, NULL, struct(nth, file_path, size_bytes))) AS last"),
+        F.expr("max(IF(file_path IS NULL, size_bytes, NULL)) AS size"),
+    )
+    earlier = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    stitched = materialize(
+        tasks.withColumn("head", F.max("last").over(earlier))
+        .where("size IS NOT NULL")
+        .groupBy("head.file_path", "head.size_bytes")
+        .agg(F.expr("sort_array(collect_list(struct(task, size))) AS rest"))
+        .repartition(spark.sparkContext.defaultParallelism)
+        .mapInArrow(partial(stitch_files, target, fragments), WRITTEN_SCHEMA)
+    )
+    whole = written.where("file_path IS NOT NULL").join(stitched, "file_path", "left_anti")
+    return whole.select(*stitched.columns).union(stitched)
+
+
 def write_assembled(
-    pieces: DataFrame, folder: str, file_keys: Sequence[str], order: Sequence[str]
+    pieces: DataFrame, folder: str, file_keys: Sequence[str], order: Sequence[str], any_long: bool
 ) -> DataFrame:
     """Write one file per `file_keys` group from its `content` pieces.
 
     Exactly one piece of each group has a `file_path`; it comes first and the rest follow in
-    `order`. One task writes a file, so callers keep the groups to a bounded size.
+    `order`. If `any_long` file is among them, tasks take ranges of pieces instead of whole files.
+    The files are the same either way.
     """
-    gathered = pieces.repartition(*file_keys)
-    ordered = gathered.sortWithinPartitions(*file_keys, F.isnull("file_path"), *order)
-    return write_documents(ordered, folder)
+    full_order = [*file_keys, F.isnull("file_path"), *order]
+    if any_long:
+        return _write_in_stretches(pieces.orderBy(*full_order), folder)
+    return write_documents(pieces.repartition(*file_keys).sortWithinPartitions(*full_order), folder)
 
 
 def write_csv_files(
-    files: DataFrame, lines: DataFrame, folder: str, keys: Sequence[str], order: Sequence[str]
+    files: DataFrame,
+    lines: DataFrame,
+    folder: str,
+    keys: Sequence[str],
+    order: Sequence[str],
+    any_long: bool,
 ) -> DataFrame:
-    """Write a CSV for each row of `files`, from the `line`s that share its `keys`.
-
-    `files` gives `file_stem`, `header` and the number of `parts`. A file with several parts, such
-    as a shared account's, is spread over that many tasks as `<stem>~part1.csv` and so on, each
-    with the header and each in `order`.
-    """
-    oversized = broadcast_if_small(files.where("parts > 1").select(*keys, "parts"))
-    body = lines.join(oversized, list(keys), "left").select(
-        *keys,
-        F.struct(*order).alias("position"),
-        (F.pmod(F.xxhash64(*order), F.expr("coalesce(parts, 1)")) + 1).alias("part"),
-        F.expr(r"concat(line, '\n') AS content"),
+    """Write `<file_stem>.csv` for each row of `files`: its `header`, then its `line`s in order."""
+    body = lines.select(
+        *keys, F.struct(*order).alias("position"), F.expr(r"concat(line, '\n') AS content")
     )
-    heads = files.selectExpr("*", "explode(sequence(1, parts)) AS part").selectExpr(
-        *keys,
-        "part",
-        "concat(file_stem, IF(parts > 1, concat('~part', part), ''), '.csv') AS file_path",
-        r"concat(header, '\n') AS content",
+    heads = files.selectExpr(
+        *keys, "concat(file_stem, '.csv') AS file_path", r"concat(header, '\n') AS content"
     )
     pieces = heads.unionByName(body, allowMissingColumns=True)
-    return write_assembled(pieces, folder, [*keys, "part"], ["position"])
+    return write_assembled(pieces, folder, keys, ["position"], any_long)

@@ -37,6 +37,9 @@ _BYTES_PER_BATCH = 16 << 20
 # Encodings in the order they are tried, with Python's codec for each.
 _CODECS = {"utf-8": "utf-8-sig", "windows-31j": "cp932"}
 
+# What Python's codec makes of the bytes 80, A0 and FD to FF, which aren't valid Windows-31J.
+_STRAY_BYTE = re.compile(r"[\x80\uf8f0-\uf8f3]")
+
 # Decoded text never holds a lone surrogate, which makes these two safe as markers.
 _END_MARK = "\ud800"
 _CR_MARK = "\ud801"
@@ -47,9 +50,11 @@ def decode(data: bytes) -> tuple[str, str] | tuple[None, None]:
     """The first encoding in which the bytes are valid, and their text."""
     for encoding, codec in _CODECS.items():
         try:
-            return encoding, data.decode(codec)
+            text = data.decode(codec)
         except UnicodeDecodeError:
             continue
+        if codec != "cp932" or not _STRAY_BYTE.search(text):
+            return encoding, text
     return None, None
 
 
@@ -66,23 +71,25 @@ def split_records(text: str) -> Iterator[list[str]]:
         yield [cell.replace(_CR_MARK, "\r") for cell in cells] if lone_crs else cells
 
 
-def parse_file(data: bytes) -> tuple[dict, list[pa.Array]]:
+def parse_file(data: bytes, with_cells: bool = True) -> tuple[dict, list[pa.Array]]:
     """What is known about a file, and its records in blocks; none if it has a defect."""
     encoding, text = decode(data)
     if text is None:
         return {"defect": "undecodable"}, []
-    records, blocks = split_records(text), []
+    records, blocks, count = split_records(text), [], 0
     try:
         header = next(records, None)
         while block := list(islice(records, RECORDS_PER_BLOCK)):
             if max(map(len, block)) > len(header):
                 raise csv.Error("more cells than the header")
-            blocks.append(pa.array(block, _RECORD))
+            count += len(block)
+            if with_cells:
+                blocks.append(pa.array(block, _RECORD))
     except csv.Error:
         return {"encoding": encoding, "defect": "malformed"}, []
     if header is None:
         return {"encoding": encoding, "defect": "empty"}, []
-    return {"encoding": encoding, "header": header, "records": sum(map(len, blocks))}, blocks
+    return {"encoding": encoding, "header": header, "records": count}, blocks
 
 
 def _to_batch(files: pa.RecordBatch, rows: list[tuple[int, dict, pa.Array]]) -> pa.RecordBatch:
@@ -99,13 +106,13 @@ def _to_batch(files: pa.RecordBatch, rows: list[tuple[int, dict, pa.Array]]) ->
     )
 
 
-def parse_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def parse_files(with_cells: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace `file_bytes` with one row per block of records, and at least one row per file."""
     no_records = pa.array([], _RECORD)
     for files in batches:
         rows, size = [], 0
         for file_number, data in enumerate(files["file_bytes"]):
-            facts, blocks = parse_file(data.as_py())
+            facts, blocks = parse_file(data.as_py(), with_cells)
             for block_number, block in enumerate(blocks or [no_records]):
                 before = {"records_before": block_number * RECORDS_PER_BLOCK}
                 rows.append((file_number, facts | before, block))

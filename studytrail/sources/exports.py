@@ -1,6 +1,7 @@
 """CSV exports as tables: a manifest of the files, and their records bound by header."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -119,17 +120,18 @@ class Exports:
         )
 
 
-def read_exports(files: DataFrame, rule: FileRule = WHOLE_TREE) -> Exports:
+def read_exports(files: DataFrame, rule: FileRule = WHOLE_TREE, with_cells: bool = True) -> Exports:
     """Parse the CSV files that `rule` picks from a table of `file_path` and `file_bytes`.
 
     Other columns of `files` reach the manifest. Without a `period_folder` column, a file's
-    period is the first folder of its path.
+    period is the first folder of its path. Without cells, only the manifest has rows.
     """
     picked = files.where(is_csv() & rule.picks())
     if "period_folder" not in files.columns:
         picked = picked.withColumn("period_folder", period_folder())
     carried = picked.drop("file_bytes").schema.toNullable().toDDL()
-    return Exports(picked.mapInArrow(parse_files, f"{carried}, {BLOCK_SCHEMA}"), rule)
+    parse = partial(parse_files, with_cells)
+    return Exports(picked.mapInArrow(parse, f"{carried}, {BLOCK_SCHEMA}"), rule)
 
 
 def extra_text() -> Column:

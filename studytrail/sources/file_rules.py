@@ -8,7 +8,7 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.schema import EXPORT_HEADERS
@@ -29,6 +29,11 @@ def period_folder() -> Column:
     return F.when(F.contains("file_path", F.lit("/")), F.substring_index("file_path", "/", 1))
 
 
+def as_period(files: DataFrame, name: str) -> DataFrame:
+    """The files of one week's own folder, as if that were the period folder `name` of a tree."""
+    return files.withColumn("file_path", F.concat(F.lit(f"{name}/"), "file_path"))
+
+
 def name_contains(mark: str) -> Column:
     return F.contains(F.substring_index("file_path", "/", -1), F.lit(mark))
 

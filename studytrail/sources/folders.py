@@ -1,6 +1,7 @@
 """A folder tree as a table of files, in the shape of the `export_files` table."""
 
-from functools import partial
+from collections.abc import Collection
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,22 +18,31 @@ _BYTES_PER_TASK = 64 << 20
 _OPEN_COST = 16 << 10
 
 
-def list_file_tree(spark: SparkSession, root: str) -> DataFrame:
+def subfolders(spark: SparkSession, root: str) -> set[str]:
+    """The names of the folders directly in `root`."""
+    file_system, path = open_folder(paths.qualified(spark, root))
+    entries = file_system.get_file_info(fs.FileSelector(path))
+    return {entry.base_name for entry in entries if entry.type == fs.FileType.Directory}
+
+
+def list_file_tree(spark: SparkSession, root: str, only: Collection[str] = ()) -> DataFrame:
     """Every file under `root`: its relative `file_path`, `modified_at` (UTC) and `size_bytes`.
 
-    The subfolders are listed by tasks.
+    Each level's folders are spread over tasks. With `only`, just those subfolders are entered.
     """
-    folder = paths.qualified(spark, root)
-    file_system, path = open_folder(folder)
-    entries = file_system.get_file_info(fs.FileSelector(path))
-    names = ["", *(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)]
-    subfolders = spark.createDataFrame(pa.table({"subfolder": names}))
-    return materialize(subfolders.mapInArrow(partial(list_files, folder), LISTING_SCHEMA))
+    list_folders = partial(list_files, paths.qualified(spark, root))
+    names = sorted(subfolders(spark, root).intersection(only)) if only else [""]
+    folders, levels = spark.createDataFrame(pa.table({"file_path": pa.array(names, "string")})), []
+    while not levels or not folders.isEmpty():
+        spread = folders.select("file_path").repartition(spark.sparkContext.defaultParallelism)
+        levels.append(materialize(spread.mapInArrow(list_folders, LISTING_SCHEMA)))
+        folders = levels[-1].where("size_bytes IS NULL")
+    return reduce(DataFrame.union, levels).where("size_bytes IS NOT NULL")
 
 
-def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+def read_file_tree(spark: SparkSession, root: str, only: Collection[str] = ()) -> DataFrame:
     """Every file under `root` with its `file_bytes`. A filter on the path saves the read."""
-    return with_file_bytes(list_file_tree(spark, root), root)
+    return with_file_bytes(list_file_tree(spark, root, only), root)
 
 
 def with_file_bytes(listing: DataFrame, root: str) -> DataFrame:

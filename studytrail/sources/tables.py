@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.schema import TABLE_SCHEMAS
+from studytrail.sources.packed import read_packed_exports
 from studytrail.storage import paths
 
 
@@ -45,7 +46,7 @@ class Tables:
 
     @property
     def files(self) -> DataFrame:
-        return self.read("export_files")
+        return read_packed_exports(self.spark, self.path("export_files"))
 
     @property
     def daily(self) -> DataFrame:

@@ -51,6 +51,15 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def overwrite_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, target = _locate(spark, path)
+    stream = file_system.create(target, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that readers see either whole or not at all."""
     file_system, target = _locate(spark, path)

@@ -1,108 +1,159 @@
-"""Parquet tables that are appended to or updated, one published version at a time."""
+"""Parquet tables that are appended to or updated, one published version at a time.
 
-from collections.abc import Sequence
+Writers pass in the version they are publishing, so several tables under one root change together or
+not at all. With its rows, each write leaves a list of the folders that now make up the table.
+"""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import json
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from studytrail.storage.scratch import materialize
+from studytrail.functions.dates import week_start
+from studytrail.storage import paths
 from studytrail.storage.versions import Version, published_versions
 
-# Versions of changes that may pile up before the next upsert folds them into a snapshot.
+# Folders of changes that may pile up before the next write folds them into one.
 MAX_PENDING_CHANGES = 16
 
 
-class StoredTable:
-    """A table made of its latest snapshot and the rows that later versions appended.
+def by_week(day: str) -> Column:
+    """Parts for a `KeyedTable` whose key has this date or time: the week's Monday, as a number."""
+    return F.unix_date(week_start(F.col(day).cast("date")))
 
-    Writers pass in the version they are publishing, so several tables under one root change
-    together or not at all.
-    """
 
-    def __init__(
-        self, spark: SparkSession, root: str, name: str, schema: str, split_by: str | None = None
-    ):
+def by_bucket(key: str, buckets: int = 32) -> Column:
+    """Parts for a `KeyedTable` whose key has no date."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+class _Table:
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
         self.spark = spark
         self.root = root
+        self.name = name
         self.schema = StructType.fromDDL(schema)
-        self.split_by = split_by
-        self._snapshot = f"{name}/snapshot"
-        self._changes = f"{name}/changes"
 
     def exists(self) -> bool:
-        versions = published_versions(self.spark, self.root)
-        return any(each.has(self._changes) or each.has(self._snapshot) for each in versions)
+        return self._folders() is not None
+
+    def _folders(self) -> dict | None:
+        listing = f"{self.name}/folders.json"
+        last = next((v for v in published_versions(self.spark, self.root) if v.has(listing)), None)
+        return last and json.loads(paths.read_text(self.spark, last.path(listing)))
+
+    def _record(self, version: Version, folders: dict) -> None:
+        listing = version.path(f"{self.name}/folders.json")
+        paths.overwrite_text(self.spark, listing, json.dumps(folders))
+
+    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+        if not folders:
+            # The limit lets the optimizer see that the table is empty and drop joins with it.
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).parquet(*[f"{self.root}/{f}" for f in folders])
+
+
+class StoredTable(_Table):
+    """A table made of its latest snapshot and the rows that later versions appended."""
+
+    def __init__(
+        self, spark: SparkSession, root: str, name: str, schema: str, split_by: str | None = None
+    ):
+        super().__init__(spark, root, name, schema)
+        self.split_by = split_by
 
     def read(self) -> DataFrame:
         """The table as last published; empty before the first write."""
-        base, later = self._history()
-        if base is None:
-            # The limit lets the optimizer see that the table is empty and drop joins with it.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        snapshot = base.load(self._snapshot, self.schema, self.split_by)
-        if not later:
-            return snapshot
-        changes = self.spark.read.parquet(*[version.path(self._changes) for version in later])
-        return self._combine(snapshot, changes)
+        folders = self._folders()
+        if folders is None:
+            return self._scan([], self.schema)
+        base = Version(self.spark, f"{self.root}/{folders['snapshot']}")
+        snapshot = base.load(f"{self.name}/snapshot", self.schema, self.split_by)
+        appended = [folder for tier in folders["appended"] for folder in tier]
+        return snapshot.unionByName(self._scan(appended, self.schema)) if appended else snapshot
 
     def replace(self, version: Version, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and read them back."""
-        return version.save(self._snapshot, rows.select(*self.schema.names), self.split_by)
+        self._record(version, {"snapshot": version.name, "appended": []})
+        return version.save(f"{self.name}/snapshot", rows.select(*self.schema.names), self.split_by)
 
     def append(self, version: Version, rows: DataFrame) -> None:
-        """Add `rows` without touching the stored ones."""
-        if self.exists():
-            version.save(self._changes, rows.select(*self.schema.names))
-        else:
+        """Add `rows`. A full tier of appends merges into one of the next, so folders stay few."""
+        folders = self._folders()
+        if folders is None:
             self.replace(version, rows)
-
-    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        return snapshot.unionByName(changes)
-
-    def _history(self) -> tuple[Version | None, list[Version]]:
-        """The version with the latest snapshot, and the later ones that hold changes."""
-        later = []
-        for version in published_versions(self.spark, self.root):
-            if version.has(self._snapshot):
-                return version, later
-            if version.has(self._changes):
-                later.append(version)
-        if later:
-            raise FileNotFoundError(f"{self.root} has {self._changes} but no {self._snapshot}")
-        return None, []
-
-
-class KeyedTable(StoredTable):
+            return
+        tiers, name = [*folders["appended"], []], f"{self.name}/changes"
+        version.save(name, rows.select(*self.schema.names))
+        for level, tier in enumerate(tiers, 1):
+            tier.append(f"{version.name}/{name}")
+            if len(tier) <= MAX_PENDING_CHANGES:
+                break
+            name = f"{self.name}/merged{level}"
+            version.save(name, self._scan(tier, self.schema))
+            tier.clear()
+        self._record(version, {**folders, "appended": tiers if tiers[-1] else tiers[:-1]})
+
+
+class KeyedTable(_Table):
     """A stored table with one row per non-null key, where later versions override earlier ones.
 
-    An upsert writes only the changed rows. Readers merge them in until they are folded into a
-    new snapshot, after which the versions before it are no longer read.
+    `part` is a whole number that follows from the key. An upsert writes only the changed rows.
+    Readers merge them in until their part, and no other, is folded into a new snapshot.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        part: Column,
+    ):
         super().__init__(spark, root, name, schema)
         self.keys = list(keys)
+        self.part = part
+        self._stored = StructType.fromDDL(f"{schema}, removed boolean, version string")
+
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that rows with these keys belong to."""
+        return {str(part) for (part,) in rows.select(self.part).distinct().collect()}
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as last published, or only the files of some of its parts."""
+        folders = (self._folders() or {}).items()
+        return self._merge([own for part, own in folders if parts is None or part in parts])
 
     def upsert(self, version: Version, changes: DataFrame) -> None:
         """Insert or update rows by key; an optional `removed` column marks keys to take out."""
-        if "removed" not in changes.columns:
-            changes = changes.withColumn("removed", F.lit(False))
-        changes = changes.select(*self.schema.names, "removed")
-        base, later = self._history()
-        if base is None:
-            self.replace(version, changes.where("NOT removed"))
-        elif len(later) < MAX_PENDING_CHANGES:
-            version.save(self._changes, changes.withColumn("version", F.lit(version.name)))
-        else:
-            # The changes are read twice, and a stream's batch must update its state only once.
-            self.replace(version, self._override(self.read(), materialize(changes)))
-
-    def _combine(self, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("version"))
-        latest = changes.withColumn("age", F.row_number().over(newest_first)).where("age = 1")
-        return self._override(snapshot, latest)
-
-    def _override(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        untouched = rows.join(changes, self.keys, "left_anti").select(*self.schema.names)
-        return untouched.union(changes.where("NOT removed").select(*self.schema.names))
+        folders = self._folders() or {}
+        for part, folder in self._write(version, "changes", changes).items():
+            folders.setdefault(part, []).append(folder)
+        due = [part for part, own in folders.items() if len(own) > MAX_PENDING_CHANGES + 1]
+        if due:
+            folded = self._merge([folders.pop(part) for part in due])
+            folders |= {p: [each] for p, each in self._write(version, "snapshot", folded).items()}
+        self._record(version, folders)
+
+    def _write(self, version: Version, kind: str, rows: DataFrame) -> dict[str, str]:
+        """Write rows with a folder per part, and return those folders by part."""
+        removed = "removed" if "removed" in rows.columns else "false AS removed"
+        stamped = rows.selectExpr(*self.schema.names, removed, f"'{version.name}' AS version")
+        name = f"{self.name}/{kind}"
+        by_part = stamped.withColumn("part", self.part).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(version.path(name))
+        written = paths.glob_backwards(self.spark, version.path(f"{name}/part=*"))
+        parts = [folder.rpartition("=")[2] for folder in written]
+        return {part: f"{version.name}/{name}/part={part}" for part in parts}
+
+    def _merge(self, parts: Sequence[Sequence[str]]) -> DataFrame:
+        """The current rows of parts, each given as its folders from oldest to newest."""
+        rows = self._scan([own[0] for own in parts], self._stored)
+        if later := [folder for own in parts for folder in own[1:]]:
+            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
+            latest = self._scan(later, self._stored).withColumn("age", age).where("age = 1")
+            rows = rows.join(latest, self.keys, "left_anti").unionByName(latest.drop("age"))
+        return rows.where("NOT removed").select(*self.schema.names)

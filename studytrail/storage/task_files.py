@@ -7,15 +7,16 @@ writers cannot choose file names. Folders are given in qualified form, with a sc
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
 
 from studytrail.session import ship_with_tasks
 
@@ -26,6 +27,7 @@ WRITTEN_SCHEMA = "file_path string, size_bytes bigint"
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_COPY_BYTES = 8 << 20
 
 
 def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
@@ -37,21 +39,21 @@ def open_folder(folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List each given `subfolder` to any depth; the empty name stands for the top-level files."""
+    """List what lies directly in each `file_path`. Its subfolders have neither time nor size."""
     file_system, root = open_folder(folder)
     for batch in batches:
-        for subfolder in batch["subfolder"].to_pylist():
-            selector = fs.FileSelector(posixpath.join(root, subfolder), recursive=bool(subfolder))
-            files = [entry for entry in file_system.get_file_info(selector) if entry.is_file]
+        for subfolder in batch["file_path"].to_pylist():
+            entries = file_system.get_file_info(fs.FileSelector(posixpath.join(root, subfolder)))
+            files = [entry for entry in entries if entry.is_file]
+            folders = [entry for entry in entries if entry.type == fs.FileType.Directory]
+            names = [posixpath.relpath(entry.path, root) for entry in files + folders]
+            blanks = [None] * len(folders)
+            times = [entry.mtime_ns // 1000 for entry in files] + blanks
             yield pa.record_batch(
                 {
-                    "file_path": pa.array(
-                        [posixpath.relpath(f.path, root) for f in files], "string"
-                    ),
-                    "modified_at": pa.array(
-                        [f.mtime_ns // 1000 for f in files], pa.timestamp("us")
-                    ),
-                    "size_bytes": pa.array([f.size for f in files], "int64"),
+                    "file_path": pa.array(names, "string"),
+                    "modified_at": pa.array(times, pa.timestamp("us")),
+                    "size_bytes": pa.array([entry.size for entry in files] + blanks, "int64"),
                 }
             )
 
@@ -78,22 +80,54 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
             yield file_path, run.as_buffer()
 
 
-def write_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_whole(file_system: fs.FileSystem, target: str, contents: Iterable) -> int:
+    """A file gets its name only once complete, so a repeated attempt can't leave it cut short."""
+    draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
+    with file_system.open_output_stream(draft) as stream:
+        size = sum(map(stream.write, contents))
+    file_system.move(draft, target)
+    return size
+
+
+def write_files(
+    folder: str, batches: Iterator[pa.RecordBatch], fragments: str | None = None
+) -> Iterator[pa.RecordBatch]:
     """Write `content` pieces in order, opening a new file at each non-null `file_path`.
 
-    A file gets its name only once complete, so a repeated task attempt can't leave it cut short.
+    Pieces before the first path continue another task's file. They go to the folder `fragments`
+    under this task's number, and are listed with a null path.
     """
     file_system, root = open_folder(folder)
     make_folder, sizes = cache(file_system.create_dir), {}
     for file_path, runs in groupby(_runs(batches), key=itemgetter(0)):
-        if {"", ".", ".."} & set(file_path.split("/")):
+        contents = map(itemgetter(1), runs)
+        if file_path is None:
+            fragment = open_folder(f"{fragments}/{TaskContext.get().partitionId()}")
+            sizes[None] = _write_whole(*fragment, contents)
+        elif {"", ".", ".."} & set(file_path.split("/")):
             raise ValueError(f"{file_path!r} is not a path inside the output folder")
-        target = f"{root}/{file_path}"
-        draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}.tmp"
-        make_folder(posixpath.dirname(target))
-        with file_system.open_output_stream(draft) as stream:
-            sizes[file_path] = sum(stream.write(content) for _, content in runs)
-        file_system.move(draft, target)
+        else:
+            make_folder(posixpath.dirname(f"{root}/{file_path}"))
+            sizes[file_path] = _write_whole(file_system, f"{root}/{file_path}", contents)
     yield pa.record_batch(
         {"file_path": pa.array(sizes, "string"), "size_bytes": pa.array(sizes.values(), "int64")}
     )
+
+
+def _first_bytes(path: str, size: int) -> Iterator[bytes]:
+    file_system, location = open_folder(path)
+    with file_system.open_input_file(location) as file:
+        for offset in range(0, size, _COPY_BYTES):
+            yield file.read_at(min(_COPY_BYTES, size - offset), offset)
+
+
+def stitch_files(
+    folder: str, fragments: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Extend the first `size_bytes` of each `file_path` by its `rest` of (task, size) fragments."""
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        target = f"{folder}/{file['file_path']}"
+        rest = [_first_bytes(f"{fragments}/{each['task']}", each["size"]) for each in file["rest"]]
+        contents = chain(_first_bytes(target, file["size_bytes"]), *rest)
+        size = _write_whole(*open_folder(target), contents)
+        yield pa.record_batch({"file_path": [file["file_path"]], "size_bytes": [size]})

@@ -3,6 +3,7 @@
 Every run writes into a fresh numbered folder under the job's output root and ends by adding a
 marker file. Readers take the newest marked folder, so a rerun replaces the output as a whole, a
 stopped run is never seen, and nothing has to be deleted. One job writes to a root at a time.
+For people and other programs, `current.txt` at the root then names that folder.
 """
 
 import json
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from studytrail.session import run_together
 from studytrail.storage import paths
 
+POINTER = "current.txt"
+
 _MARKER = "published.json"
 _DIGITS = 8
 _ANY_VERSION = "v" + "[0-9]" * _DIGITS
@@ -95,6 +98,7 @@ def publish(spark: SparkSession, root: str, **details: object) -> Iterator[Versi
     paths.make_folder(spark, version.folder)
     yield version
     paths.write_text(spark, version.path(_MARKER), json.dumps(details, ensure_ascii=False))
+    paths.overwrite_text(spark, f"{root}/{POINTER}", f"{version.name}\n")
 
 
 def publish_table(table: DataFrame, root: str, name: str, split_by: str | None = None) -> DataFrame:

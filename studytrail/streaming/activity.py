@@ -10,7 +10,7 @@ from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators.cleaning import with_counts
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY
 from studytrail.storage.scratch import materialize
-from studytrail.storage.tables import KeyedTable
+from studytrail.storage.tables import KeyedTable, by_bucket, by_week
 from studytrail.storage.versions import Version
 from studytrail.streaming.ingest import first_sightings
 from studytrail.streaming.runner import StreamJob, stored_matches
@@ -33,8 +33,8 @@ def hourly_activity(sessions: DataFrame, root: str) -> StreamJob:
     Loader retries count once. The stream's state recognises them, and each batch's new lines are
     added to the stored windows.
     """
-    keys = ["window_start", "field"]
-    windows = KeyedTable(sessions.sparkSession, root, "windows", _WINDOWS_SCHEMA, keys)
+    spark, keys = sessions.sparkSession, ["window_start", "field"]
+    windows = KeyedTable(spark, root, "windows", _WINDOWS_SCHEMA, keys, by_week("window_start"))
     timed = _timed(sessions.where("field IS NOT NULL"))
     lines = first_sightings(timed, [*LINE_KEY, "moment", "field", *COUNT_COLUMNS])
 
@@ -76,8 +76,8 @@ def study_sittings(sessions: DataFrame, root: str) -> StreamJob:
     batch is first reduced to one stretch per student and half hour, which bounds the busiest
     account by the calendar.
     """
-    keys = ["student_id", "started_at"]
-    sittings = KeyedTable(sessions.sparkSession, root, "sittings", _SITTINGS_SCHEMA, keys)
+    spark, keys = sessions.sparkSession, ["student_id", "started_at"]
+    sittings = KeyedTable(spark, root, "sittings", _SITTINGS_SCHEMA, keys, by_bucket("student_id"))
     timed = _timed(sessions.where("student_id IS NOT NULL"))
 
     def merge(version: Version, batch: DataFrame) -> None:
@@ -91,12 +91,12 @@ def study_sittings(sessions: DataFrame, root: str) -> StreamJob:
             )
             .selectExpr("* EXCEPT (window)", "false AS is_stored")
         )
-        reach = stretches.groupBy(F.expr("student_id AS active_id")).agg(
+        reach = stretches.groupBy("student_id").agg(
             F.expr(f"min(started_at) - INTERVAL {MAX_PAUSE} AS earliest"),
             F.expr(f"max(ended_at) + INTERVAL {MAX_PAUSE} AS latest"),
         )
         within_reach = F.expr(
-            "student_id = active_id AND ended_at >= earliest AND started_at <= latest"
+            "stored.student_id = batch.student_id AND ended_at >= earliest AND started_at <= latest"
         )
         nearby = stored_matches(sittings, reach, within_reach).withColumn("is_stored", F.lit(True))
         changes = (

@@ -10,12 +10,14 @@ from studytrail.operators.cleaning import with_counts
 from studytrail.operators.copies import copy_key, counts_from_copy_key, with_copy_key
 from studytrail.schema import COUNT_COLUMNS, DATA_COLUMNS, DATA_SCHEMA
 from studytrail.sources.exports import extra_text, read_exports
+from studytrail.sources.packed import without_superseded
 from studytrail.storage.tables import StoredTable
 from studytrail.storage.versions import Version
 from studytrail.streaming.runner import StreamJob
 
+_FILE_SCHEMA = "file_path string, modified_at timestamp_ntz"
 _RECORDS_SCHEMA = (
-    f"file_path string, record_no bigint, period_folder string, {DATA_SCHEMA}, extra string"
+    f"{_FILE_SCHEMA}, record_no bigint, period_folder string, {DATA_SCHEMA}, extra string"
 )
 _DISTINCT_SCHEMA = ", ".join(
     f"{name} {'bigint' if name in COUNT_COLUMNS else 'string'}" for name in DATA_COLUMNS
@@ -27,7 +29,7 @@ def _record_table(spark: SparkSession, root: str) -> StoredTable:
 
 
 def _file_log(spark: SparkSession, root: str) -> StoredTable:
-    return StoredTable(spark, root, "file_log", "file_path string, outcome string")
+    return StoredTable(spark, root, "file_log", f"{_FILE_SCHEMA}, outcome string")
 
 
 def export_ingest(files: DataFrame, root: str) -> StreamJob:
@@ -36,7 +38,7 @@ def export_ingest(files: DataFrame, root: str) -> StreamJob:
 
     def load(version: Version, batch: DataFrame) -> None:
         exports = read_exports(batch).materialized()
-        records.append(version, exports.records().withColumn("extra", extra_text()))
+        records.append(version, exports.records("modified_at").withColumn("extra", extra_text()))
         log.append(
             version, exports.manifest().selectExpr("*", "coalesce(defect, 'loaded') AS outcome")
         )
@@ -44,14 +46,21 @@ def export_ingest(files: DataFrame, root: str) -> StreamJob:
     return StreamJob(files, records, load)
 
 
+def ingested_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The records that `export_ingest` has loaded, from the newest version of each file."""
+    return without_superseded(_record_table(spark, root).read(), _file_log(spark, root).read())
+
+
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     """Each file that `export_ingest` has seen, and what the session table holds of it."""
     landed = (
-        with_counts(_record_table(spark, root).read())
+        with_counts(ingested_sessions(spark, root))
         .groupBy("file_path")
         .agg(row_count("records"), *sums(*COUNT_COLUMNS))
     )
-    return _file_log(spark, root).read().join(landed, "file_path", "left").fillna(0)
+    log = _file_log(spark, root).read()
+    newest = without_superseded(log, log).drop("modified_at")
+    return newest.join(landed, "file_path", "left").fillna(0)
 
 
 def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running a stream into stored tables so that every batch takes effect exactly once."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
@@ -9,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from studytrail.operators.joins import broadcast_if_fits
 from studytrail.session import session_settings
-from studytrail.storage.tables import StoredTable
+from studytrail.storage import paths
+from studytrail.storage.tables import KeyedTable, StoredTable
 from studytrail.storage.versions import Version, current_version, publish
 
 # State that never expires belongs on disk rather than on the executors' heaps.
@@ -35,11 +37,16 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return settings
 
 
-def stored_matches(table: StoredTable, batch: DataFrame, on: list[str] | Column) -> DataFrame:
-    """The stored rows that match some row of the batch. A small batch shuffles none of them."""
+def stored_matches(table: KeyedTable, batch: DataFrame, on: list[str] | Column) -> DataFrame:
+    """The rows of the table, `stored`, that match some row of the `batch`.
+
+    Only the batch's own parts of the table are read, and a small batch shuffles none of them.
+    """
     if not table.exists():
         return table.read()
-    return table.read().join(broadcast_if_fits(batch), on, "left_semi")
+    batch = broadcast_if_fits(batch)
+    stored = table.read(table.parts_of(batch)).alias("stored")
+    return stored.join(batch.alias("batch"), on, "left_semi")
 
 
 @dataclass(frozen=True)
@@ -51,7 +58,7 @@ class StreamJob:
     """
 
     updates: DataFrame
-    table: StoredTable
+    table: StoredTable | KeyedTable
     apply: Callable[[Version, DataFrame], None]
 
     def start(self, **trigger: object) -> StreamingQuery:
@@ -76,13 +83,17 @@ class StreamJob:
         return self.table.read()
 
     def _publish_batch(self, batch: DataFrame, batch_id: int) -> None:
-        last = current_version(self.table.spark, self.table.root)
+        spark, root = self.table.spark, self.table.root
+        stream_id = json.loads(paths.read_text(spark, f"{root}/checkpoint/metadata"))["id"]
+        last = current_version(spark, root)
+        if last and last.details().get("stream_id") != stream_id:
+            raise RuntimeError(f"the tables under {root} were written with another checkpoint")
         last_id = last.details()["batch_id"] if last else -1
         if batch_id < last_id:
-            raise RuntimeError(f"the checkpoint under {self.table.root} is older than its tables")
+            raise RuntimeError(f"the checkpoint under {root} is older than its tables")
         if batch_id == last_id:
             # Spark stopped before it noted this batch as done. Only its state needs the rerun.
             batch.write.format("noop").mode("append").save()
             return
-        with publish(self.table.spark, self.table.root, batch_id=batch_id) as version:
+        with publish(spark, root, stream_id=stream_id, batch_id=batch_id) as version:
             self.apply(version, batch)

@@ -8,13 +8,13 @@ from studytrail.functions.counts import row_count, sums
 from studytrail.functions.scores import accuracy_or_zero, is_weak, level, whole_accuracy
 from studytrail.operators.cleaning import with_counts, with_day_and_counts, without_excluded_totals
 from studytrail.operators.identity import by_short_id, chosen_name
-from studytrail.operators.joins import broadcast_if_small
+from studytrail.operators.joins import broadcast_if_fits
 from studytrail.operators.profiles import field_baseline, totals_by_name
 from studytrail.operators.rollups import ID_DAY_FIELD, sum_by
 from studytrail.policy import MIN_QUESTIONS
 from studytrail.schema import COUNT_COLUMNS
 from studytrail.storage.scratch import materialize
-from studytrail.storage.tables import KeyedTable
+from studytrail.storage.tables import KeyedTable, by_bucket, by_week
 from studytrail.storage.versions import Version
 from studytrail.streaming.runner import StreamJob, stored_matches
 
@@ -35,7 +35,8 @@ _ALERTS_SCHEMA = (
 
 def daily_rollup(sessions: DataFrame, root: str) -> StreamJob:
     """Keep one row per short ID, day and field current, also when rows come in for old days."""
-    table = KeyedTable(sessions.sparkSession, root, "daily", _DAILY_SCHEMA, ID_DAY_FIELD)
+    spark = sessions.sparkSession
+    table = KeyedTable(spark, root, "daily", _DAILY_SCHEMA, ID_DAY_FIELD, by_week("study_date"))
     days = sum_by(with_day_and_counts(by_short_id(sessions)), ID_DAY_FIELD)
     return StreamJob(days.withColumn("accuracy_pct", whole_accuracy()), table, table.upsert)
 
@@ -47,8 +48,9 @@ def student_standing(sessions: DataFrame, root: str) -> StreamJob:
     names is spread over many small entries.
     """
     spark = sessions.sparkSession
-    students = KeyedTable(spark, root, "students", _STANDING_SCHEMA, ["student_id"])
-    spellings = KeyedTable(spark, root, "spellings", _SPELLINGS_SCHEMA, ["spelling"])
+    by_id, by_spelled_id = by_bucket("student_id"), by_bucket("spelling.student_id")
+    students = KeyedTable(spark, root, "students", _STANDING_SCHEMA, ["student_id"], by_id)
+    spellings = KeyedTable(spark, root, "spellings", _SPELLINGS_SCHEMA, ["spelling"], by_spelled_id)
     updates = (
         with_day_and_counts(by_short_id(sessions))
         .groupBy("student_id", "student_name")
@@ -58,9 +60,10 @@ def student_standing(sessions: DataFrame, root: str) -> StreamJob:
 
     def update(version: Version, batch: DataFrame) -> None:
         changed = materialize(batch)
-        touched = changed.select("student_id").distinct()
+        touched = changed.selectExpr("struct(student_id) AS spelling").distinct()
+        same_id = F.expr("stored.spelling.student_id = batch.spelling.student_id")
         other_spellings = (
-            stored_matches(spellings, touched, F.expr("spelling.student_id = student_id"))
+            stored_matches(spellings, touched, same_id)
             .join(changed, "spelling", "left_anti")
             .select("*", "spelling.*")
         )
@@ -89,10 +92,10 @@ def weak_field_alerts(
     The school average comes from the fixed `daily` table. An alert needs enough questions, and is
     withdrawn when further sessions close the gap.
     """
-    keys = ["student_name", "field"]
-    alerts = KeyedTable(sessions.sparkSession, root, "alerts", _ALERTS_SCHEMA, keys)
+    spark, keys = sessions.sparkSession, ["student_name", "field"]
+    alerts = KeyedTable(spark, root, "alerts", _ALERTS_SCHEMA, keys, by_bucket("student_name"))
     established = field_baseline(totals_by_name(daily, ["field"], excluded)).where("questions > 0")
-    baseline = broadcast_if_small(established.select("field", "school_avg"))
+    baseline = broadcast_if_fits(established.select("field", "school_avg"))
 
     def update(version: Version, batch: DataFrame) -> None:
         judged = (

@@ -66,6 +66,10 @@ def bare(name):
     return name and solid(name).replace("_", "").replace("＿", "")
 
 
+def bare_name_of(record):
+    return bare(record[NAME])
+
+
 def commonest(values):
     counts = Counter(value for value in values if value is not None)
     return min(counts, key=lambda value: (-counts[value], value), default=None)
@@ -122,9 +126,11 @@ class File:
         self.period = self.folders[0] if self.folders else None
         for encoding, codec in (("windows-31j", "cp932"), ("utf-8", "utf-8-sig")):
             try:
-                rows, self.encoding = split_cells(self.data.decode(codec)), encoding
+                text = self.data.decode(codec)
             except UnicodeDecodeError:
                 continue
+            if codec != "cp932" or not set(text) & set(b"\x80\xa0\xfd\xfe\xff".decode(codec)):
+                rows, self.encoding = split_cells(text), encoding
         if self.encoding is None:
             self.defect = "undecodable"
         elif rows == []:
@@ -362,6 +368,70 @@ class Exports:
                         period, period
                     ), *student, *totals(own), percent(own), *verdict
 
+    def close_week_folder(self):
+        at_root = [file for file in self.files if file.folders in ([], ["student_data"])]
+        files = self.files + [File(f"./{file.path}", None, file.data) for file in at_root]
+        for folder, own in grouped(files, lambda file: file.period).items():
+            reported, summarized = (
+                [record for file in own if file.used_by(job) for record in file.records]
+                for job in ("by_name", "summarize")
+            )
+            reported = [r for r in reported if day(r[DATE]) and r[FIELD] is not None]
+            sides = [
+                grouped([r for r in rows if form(r[NAME]) not in self.excluded], bare_name_of)
+                for rows, form in ((reported, bare), (once(summarized), tidy))
+            ]
+            for name in sides[0].keys() | sides[1].keys():
+                a, b = (totals(side[name]) if name in side else (None, None) for side in sides)
+                lines = len({tidy(record[NAME]) for record in sides[1].get(name, [])})
+                yield folder, name, *a, *b, lines, a == b and lines == 1
+
+    def _uploads_by_file(self):
+        in_order = sorted(self._table("uploads"), key=lambda upload: (upload[2], upload[0]))
+        files = grouped(in_order, lambda upload: upload[1]).values()
+        return [[upload[0] for upload in uploads] for uploads in files]
+
+    def refresh_after_corrections(self):
+        def daily_table(version):
+            used, table = {uploads[version] for uploads in self._uploads_by_file()}, {}
+            records = [row[3:] for row in set(self._table("practice_sessions")) if row[0] in used]
+            for short_id, own in grouped(records, lambda r: r[ID] and r[ID][:6]).items():
+                names = [solid(record[NAME]) for record in own]
+                name = commonest([n for n in names if re.search("[一-龯]", n or "")] or names)
+                for key, same in grouped(own, lambda r: (day(r[DATE]), r[FIELD])).items():
+                    table[short_id, *key] = (name, *totals(same))
+            return table
+
+        old, new, absent = daily_table(0), daily_table(-1), (None, None, None)
+        for key in old.keys() | new.keys():
+            change = "inserted" if key not in old else "deleted" if key not in new else "updated"
+            if old.get(key) != new.get(key):
+                yield *key, change, *old.get(key, absent), *new.get(key, absent)
+
+    def term_reports(self):
+        outdated = {upload for uploads in self._uploads_by_file() for upload in uploads[:-1]}
+        records = [row[3:] for row in self._table("practice_sessions") if row[0] not in outdated]
+        originals = [file for file in self.readable if "student_data" not in file.folders]
+        records = once(records + [record[:-1] for file in originals for record in file.records])
+        archived = self._table("daily_records")
+        records += [(*row[:2], str(row[2]), None, row[3], *map(str, row[4:])) for row in archived]
+        bounds = [bound for period in self._table("report_periods") for bound in period[2:]]
+        kept = [
+            record
+            for record in records
+            if None not in (record[FIELD], record[NAME], day(record[DATE]))
+            and bare_name_of(record) not in self.excluded
+            and min(bounds) <= day(record[DATE]) <= max(bounds)
+        ]
+        school = {f: percent(same) for f, same in grouped(kept, lambda r: r[FIELD]).items()}
+        for name, own in grouped(kept, bare_name_of).items():
+            fields = grouped(own, lambda record: record[FIELD])
+            gap, worst = min((percent(same) - school[f], f) for f, same in fields.items())
+            reached = sum(percent(own) >= floor for floor in (35, 50, 70))
+            verdict = (("要改善", "要注意", "良好", "優秀")[reached], worst if gap <= -10 else None)
+            days = len({day(record[DATE]) for record in own})
+            yield name, commonest(r[ID] for r in own), days, *totals(own), percent(own), *verdict
+
 
 @cache
 def exports_in(data_dir: str) -> Exports:

@@ -173,3 +173,8 @@ def test_file_names_are_safe_and_stay_distinct(spark, values):
         assert name[0] not in "._" and not set(name) & set("/\\:\x00\n") and len(
             name.encode()
         ) < 230
+
+
+def test_long_legal_file_names_are_kept_whole(spark):
+    names = ["P00001_" + "a" * 193, "a" * 245, "学" * 81]
+    assert evaluate(spark, filenames.safe_file_name, names) == names

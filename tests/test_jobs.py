@@ -1,17 +1,20 @@
 """The batch jobs from the command line, on a small made-up week worked out by hand."""
 
+import os
 import shutil
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from studytrail.cli import main
 from studytrail.operators.cleaning import InvalidInputError
-from studytrail.plans import feedback, integration, screening
+from studytrail.plans import corrections, feedback, integration, screening
 from studytrail.queries.streams import stream_export_ingest
 from studytrail.sinks.sheets import DAILY_SHEET_NAME
+from studytrail.sources.tables import Tables
 from studytrail.storage.versions import current_version
+from tests.odd_tables import write_tables
 from tests.support import (
     HEADER,
     export_files,
@@ -20,6 +23,7 @@ from tests.support import (
     read_csv,
     read_sheet,
     rows_of,
+    session_rows,
     sessions,
 )
 
@@ -263,6 +267,102 @@ def test_packed_exports_reach_the_ingestion_stream_once(spark, exports, tmp_path
     assert ingested() == [("empty", 0), ("loaded", 8), ("loaded", 8)]
 
 
+def test_a_corrected_export_replaces_its_packed_version(spark, exports, tmp_path, output):
+    tables = Tables(spark, str(tmp_path / "tables"))
+
+    def pack():
+        main(["pack-exports", "--exports", str(exports), "--tables", tables.folder])
+        return rows_of(stream_export_ingest(spark, tables.folder, output), "outcome", "records")
+
+    assert pack() == [("empty", 0), ("loaded", 8)]
+    corrected = "".join(WEEK.splitlines(keepends=True)[:2])
+    (exports / EXPORT).write_text(corrected, "utf-8")
+    os.utime(exports / EXPORT, (1, 1))
+    assert pack() == pack() == [("empty", 0), ("loaded", 1)]
+    assert rows_of(tables.files, "file_bytes") == [(b"",), (corrected.encode(),)]
+
+
+def test_closing_one_weeks_own_folder(spark, exports, output):
+    main(["close-week", "--exports", str(exports / "w1"), "--output", output, "--exclude", "学生乙"])
+    version = current_version(spark, output)
+    assert rows_of(version.table("comparison")) == [
+        ("w1", "BetaTwo", 26, 15, 26, 15, 1, True),
+        ("w1", "学生丙", 0, 0, 0, 0, 1, True),
+        ("w1", "学生乙", None, None, 8, 1, 1, False),
+        ("w1", "学生甲", 46, 26, 36, 17, 1, False),
+    ]
+    assert set(rows_of(version.table("runs"), "files", "status")) == {(1, "done")}
+    assert rows_of(version.table("skipped_files"), "reason") == [("empty",)] * 3
+    assert {
+        "html/w1/P00001_学生甲.html",
+        "integrated/v00000001/matrices/w1/questions.csv",
+        "organized/v00000001/periods/w1/student_data/学生_甲_P00001.csv",
+        "summarized/v00000001/reports/w1/cohort_report.md",
+    } <= set(names_under(version.folder))
+
+
+def test_an_overwritten_export_takes_back_what_it_added(spark, run, exports, output):
+    def changes():
+        table = run("refresh").table("changes")
+        return rows_of(table, "student_id", "field", "change", "old_questions", "new_questions")
+
+    assert [row[2] for row in changes()] == ["inserted"] * 5
+    (exports / EXPORT).write_text(WEEK.replace("P00003", "P00004").replace("8,1", "9,1"), "utf-8")
+    assert changes() == [
+        ("P00002", "biology", "updated", 24, 25),
+        ("P00003", "algebra", "deleted", 0, None),
+        ("P00004", "algebra", "inserted", None, 0),
+    ]
+    assert changes() == []
+    older = frame(spark, "uploads", [(1, EXPORT, datetime(2000, 1, 1))])
+    late = corrections.apply_corrections(sessions(spark, {}), older, output)
+    assert late.table("changes").isEmpty()
+    assert rows_of(corrections.daily_table(spark, output).read(), "student_id", "accuracy_pct") == [
+        ("P00001", 6),
+        ("P00001", 83),
+        ("P00002", 30),
+        ("P00002", 52),
+        ("P00004", 0),
+    ]
+
+
+def test_a_term_counts_each_session_once_and_accounts_for_the_rest(spark, tmp_path, output):
+    moment, later = datetime(2026, 2, 9), {"upload_id": 2}
+    stored = session_rows({}, {**later, "correct": "9.0"}, {**later, "field": None})
+    archived = [("P00009", "学生_甲", date(2026, 1, day), "algebra", 4, 4) for day in (4, 5, 5)]
+    files = [(path, moment, WEEK.encode()) for path in (EXPORT, "w1/student_data/a.csv")]
+    tables = {
+        "practice_sessions": stored,
+        "uploads": [(1, "a.csv", moment), (2, "a.csv", moment)],
+        "daily_records": archived,
+        "export_files": files,
+    }
+    term = ["--period-label", "3学期", "--starts-on", "2026-01-05", "--ends-on", "2026-02-09"]
+    folders = ["--tables", write_tables(tmp_path, tables), "--output", output]
+    main(["term", *folders, *term, "--exclude", "BetaTwo"])
+
+    version = current_version(spark, output)
+    assert rows_of(version.table("history")) == [
+        ("P00009", "学生甲", date(2026, 1, 5), "algebra", 8, 8),
+        ("P00009", "学生甲", date(2026, 2, 9), "algebra", 20, 16),
+    ]
+    assert rows_of(version.table("accounts")) == [
+        ("daily_records", "kept", 2),
+        ("daily_records", "outside_term", 1),
+        ("daily_records", "read", 3),
+        ("export_files", "copy", 2),
+        ("export_files", "excluded", 2),
+        ("export_files", "kept", 1),
+        ("export_files", "outside_term", 3),
+        ("export_files", "read", 8),
+        ("practice_sessions", "kept", 1),
+        ("practice_sessions", "no_field", 1),
+        ("practice_sessions", "read", 3),
+        ("practice_sessions", "superseded", 1),
+    ]
+    assert "3学期" in local(version.path("html/P00009_学生甲.html")).read_text("utf-8")
+
+
 def test_an_empty_export_tree_gives_empty_tables(spark, tmp_path, output):
     main(["integrate-by-id", "--exports", str(tmp_path), "--output", output])
     assert current_version(spark, output).table("daily").collect() == []
@@ -277,7 +377,7 @@ def test_queries_streams_and_backfills_run_from_the_command_line(
     main(["query", "dataset_profile", "--tables", tables, "--save", str(tmp_path / "profile")])
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 1
     main(["stream", "weak-field-alerts", "--tables", tables, "--output", str(tmp_path / "alerts")])
-    assert current_version(spark, str(tmp_path / "alerts")).details() == {"batch_id": 0}
+    assert current_version(spark, str(tmp_path / "alerts")).details()["batch_id"] == 0
     main(
         [
             "publish-daily",

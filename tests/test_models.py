@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -9,18 +11,19 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from studytrail.models import neighbours, risk
+from studytrail.models import clusters, neighbours, rasch, risk
 from studytrail.models.associations import field_score_correlation
 from studytrail.models.clusters import student_types
 from studytrail.models.field_scores import FieldScoreModel
 from studytrail.models.rasch import fit_rasch
-from studytrail.models.vectors import GapVectors
+from studytrail.models.vectors import GapVectors, gap_vectors
 from studytrail.operators.profiles import field_totals
 from studytrail.plans import training
 from studytrail.queries import estimates, models
+from studytrail.session import run_together
 from studytrail.sources.tables import Tables
 from studytrail.storage.versions import current_version
-from tests.support import assert_same_rows, daily, rows_of, with_shared_terms
+from tests.support import assert_same_rows, daily, frame, rows_of, with_shared_terms
 
 SAMPLES = ["sf0.001", "sf0.01", "sf0.1", "odd_rows"]
 
@@ -45,10 +48,18 @@ def true_vectors(data_dir):
 
 
 def vector_frame(spark, vectors):
-    columns = {"student_name": list(vectors), "vector": [list(v) for v in vectors.values()]}
+    columns = {
+        "student_name": list(vectors),
+        "positions": [np.arange(len(gaps), dtype=np.int32) for gaps in vectors.values()],
+        "gaps": [list(gaps) for gaps in vectors.values()],
+    }
     return spark.createDataFrame(pa.table(columns)).withColumn("scored_fields", F.lit(3))
 
 
+def axis(spark, fields):
+    return frame(spark, "position bigint, field string", enumerate(fields))
+
+
 def share_of_near_neighbours(found, vectors):
     """Check the shape of a neighbour table and return the share of rows within 25% of the truth."""
     points, by_student, near = np.array(list(vectors.values())), defaultdict(list), []
@@ -89,20 +100,6 @@ def test_three_students_get_two_neighbours_each(spark):
     ) == 1
 
 
-def test_neighbour_quality_tells_an_exact_search_from_a_poor_one(spark, data_dirs):
-    exact = models.similar_students_quality(spark, data_dirs["sf0.01"])
-    assert rows_of(exact, "place", "exact", "worst_ratio") == [
-        (place, 1.0, 1.0) for place in range(1, 6)
-    ]
-
-    vectors = true_vectors(data_dirs["sf0.01"])
-    students = vector_frame(spark, vectors)
-    poor = neighbours.similar_students(students, trees=1, leaf_size=16)
-    measured = neighbours.neighbour_quality(students, poor, probes=len(vectors))
-    share = measured.agg(F.avg("within_a_quarter")).first()[0]
-    assert share == pytest.approx(share_of_near_neighbours(poor, vectors)) and share < 0.9
-
-
 @pytest.mark.parametrize("data", SAMPLES)
 def test_clusters_are_tight_and_described(spark, data_dirs, data, output):
     vectors = true_vectors(data_dirs[data])
@@ -129,13 +126,27 @@ def test_clusters_are_tight_and_described(spark, data_dirs, data, output):
 
 def test_identical_students_still_fill_every_cluster(spark):
     students = vector_frame(spark, {f"s{number}": [float(number % 2)] for number in range(200)})
-    members = student_types(GapVectors(["algebra"], students)).members
+    members = student_types(GapVectors(axis(spark, "x"), students)).members
     assert set(rows_of(members, "cluster_no", "distance")) == {(label, 0.0) for label in range(6)}
 
 
 def test_a_single_student_is_a_cluster(spark):
     students = vector_frame(spark, {"only": [1.0, 2.0, 3.0]})
-    assert rows_of(student_types(GapVectors(list("xyz"), students)).members, "distance") == [(0.0,)]
+    members = student_types(GapVectors(axis(spark, "xyz"), students)).members
+    assert rows_of(members, "distance") == [(0.0,)]
+
+
+def test_an_empty_cluster_is_seeded_again_rather_than_filled_with_unlike_students(
+    spark, monkeypatch
+):
+    summary = SimpleNamespace(clusterSizes=[40, 20, 0, 0, 0, 0], trainingCost=5500.0, numIter=2)
+    bad_fits, fit = [SimpleNamespace(summary=summary)], clusters.KMeans.fit
+    monkeypatch.setattr(
+        clusters.KMeans, "fit", lambda *given: bad_fits.pop() if bad_fits else fit(*given)
+    )
+    students = vector_frame(spark, {f"s{number}": [number % 6 * 10.0] for number in range(60)})
+    members = student_types(GapVectors(axis(spark, "x"), students)).members
+    assert set(rows_of(members, "cluster_no", "distance")) == {(label, 0.0) for label in range(6)}
 
 
 def assert_at_the_maximum(fitted, pairs):
@@ -177,6 +188,54 @@ def test_rasch_fit_copes_with_huge_and_one_sided_results(spark):
     assert_at_the_maximum(fit_rasch(field_totals(daily(spark, *pairs))).odds().collect(), pairs)
 
 
+def test_rasch_fit_is_exact_where_minor_fields_hang_together(spark, monkeypatch):
+    monkeypatch.setattr(rasch, "_COUPLED_FIELDS", 1)
+    pairs = [
+        (f"s{school}{student}", f"f{school}{field}", 500, 90 * school + 50 * field + 9 * student)
+        for school in (1, 2, 3)
+        for student in range(4)
+        for field in range(2)
+    ]
+    assert_at_the_maximum(fit_rasch(field_totals(daily(spark, *pairs))).odds().collect(), pairs)
+
+
+def test_thousands_of_mistyped_fields_change_only_what_they_should(spark, output):
+    chance = np.random.default_rng(1)
+    usual = [(f"s{n}", f, 40, int(chance.integers(41))) for n in range(20) for f in "vwxyz"]
+    strays = [(f"s{n % 20}", f"typo {n}", 1, n % 2) for n in range(5000)]
+    clean, dirty = (field_totals(daily(spark, *pairs)) for pairs in (usual, usual + strays))
+
+    def unchanged(model):
+        assert_same_rows(model(dirty).collect(), model(clean).collect())
+
+    def every_field_is_predicted():
+        cutoff = models.CUTOFF + timedelta(days=365)
+        run = training.predict_field_scores(daily(spark, *usual, *strays), output, cutoff)
+        assert run.table("predictions").where("predicted_pct BETWEEN 0 AND 100").count() == 100_100
+
+    run_together(
+        spark,
+        partial(unchanged, field_score_correlation),
+        partial(unchanged, lambda rows: neighbours.similar_students(gap_vectors(rows).students)),
+        partial(unchanged, lambda rows: student_types(gap_vectors(rows)).members),
+        lambda: assert_at_the_maximum(fit_rasch(dirty).odds().collect(), usual + strays),
+        every_field_is_predicted,
+    )
+
+
+@pytest.mark.parametrize("days", [10, 1])
+def test_risk_is_learned_from_real_students_in_a_short_history(spark, output, days):
+    rows = [
+        (None, f"s{correct:02}", models.CUTOFF - timedelta(days=day + 1), "x", 20, correct)
+        for correct in range(21)
+        for day in range(days)
+    ]
+    run = training.forecast_risk(frame(spark, "daily_records", rows), output, models.CUTOFF)
+    risks = [chance for _, chance in rows_of(run.table("forecasts"), "student_name", "risk")]
+    assert run.details()["examples"] == 21
+    assert [chance > 0.5 for chance in risks] == [True] * 10 + [False] * 11
+
+
 def area_under_curve(scores, outcomes):
     differences = scores[outcomes][:, None] - scores[~outcomes]
     return np.mean((differences > 0) + (differences == 0) / 2)
@@ -321,7 +380,6 @@ def test_quantiles_are_real_values_near_their_rank(spark, data_dirs, data):
     "query",
     [
         models.similar_students,
-        models.similar_students_quality,
         models.student_clusters,
         models.ability_difficulty_fit,
         models.at_risk_forecast,

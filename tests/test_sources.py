@@ -17,7 +17,7 @@ from studytrail.sources.file_rules import (
     WHOLE_TREE,
     files_matching,
 )
-from studytrail.sources.folders import read_file_tree
+from studytrail.sources.folders import list_file_tree, read_file_tree
 from tests import brute_force
 from tests.support import HEADER, export_files, rows_of
 
@@ -49,6 +49,28 @@ def test_columns_bind_by_header_in_either_encoding(spark):
     ]
 
 
+@pytest.mark.parametrize("data", [b"a,b\n\xff", b"a,b\n\xa0", b"a\x80", "a,b".encode("utf-16")])
+def test_stray_bytes_are_not_windows_31j(data):
+    assert csv_cells.parse_file(data) == ({"defect": "undecodable"}, [])
+
+
+def test_a_manifest_alone_counts_records_without_shipping_cells(spark):
+    files = export_files(spark, {"a.csv": "x,y\n" + "1,2\n" * 5000, "b.csv": "x\n1,2\n"})
+    exports = read_exports(files, with_cells=False)
+    assert rows_of(exports.blocks, "header", "records", "defect", "block") == [
+        (["x", "y"], 5000, None, []),
+        (None, None, "malformed", []),
+    ]
+
+
+def test_only_the_named_folders_are_listed(spark, tmp_path):
+    for path in ("top.csv", "w1/a.csv", "w2/b.csv", "w2/deep/er/c.csv"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("abc")
+    listing = list_file_tree(spark, str(tmp_path), only=["w2", "absent"])
+    assert rows_of(listing, "file_path", "size_bytes") == [("w2/b.csv", 3), ("w2/deep/er/c.csv", 3)]
+
+
 def test_long_files_and_long_cells_are_read_whole(spark):
     count, note = 2 * csv_cells.RECORDS_PER_BLOCK + 1, "長\n" * 5_000_000
     lines = [f'{number},"{note if number == 2 else number}"' for number in range(1, count + 1)]

@@ -7,13 +7,14 @@ from studytrail.plans import backfill, daily_store, session_store
 from studytrail.queries import jobs, stores
 from studytrail.sources.tables import Tables
 from studytrail.storage import tables as stored_tables
-from studytrail.storage.tables import KeyedTable, StoredTable
-from studytrail.storage.versions import current_version, publish, publish_table
+from studytrail.storage.tables import KeyedTable, StoredTable, by_bucket
+from studytrail.storage.versions import POINTER, current_version, publish, publish_table
 from tests.support import (
     assert_same_rows,
     daily,
     expected_rows,
     frame,
+    local,
     rows_of,
     sessions,
     stopping_before_publishing,
@@ -29,13 +30,19 @@ def odd(spark, data_dirs):
 
 
 def test_a_rerun_replaces_the_output_and_a_stopped_run_is_never_seen(spark, output):
+    def through_pointer():
+        name = (local(output) / POINTER).read_text().strip()
+        return rows_of(spark.read.parquet(f"{output}/{name}/pairs"))
+
     assert current_version(spark, output) is None
     publish_table(frame(spark, PAIRS, [("old", 1)]), output, "pairs")
     with stopping_before_publishing():
         publish_table(frame(spark, PAIRS, [("half", 2)]), output, "pairs")
     assert rows_of(current_version(spark, output).table("pairs")) == [("old", 1)]
+    assert through_pointer() == [("old", 1)]
     publish_table(frame(spark, PAIRS, [("new", 3)]), output, "pairs")
     assert rows_of(current_version(spark, output).table("pairs")) == [("new", 3)]
+    assert through_pointer() == [("new", 3)]
 
 
 def test_appends_count_only_once_published(spark, output):
@@ -50,7 +57,7 @@ def test_appends_count_only_once_published(spark, output):
 
 def test_upserts_and_removals_survive_being_folded_into_snapshots(spark, output, monkeypatch):
     monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 2)
-    table, expected = KeyedTable(spark, output, "pairs", PAIRS, ["key"]), {}
+    table, expected = KeyedTable(spark, output, "pairs", PAIRS, ["key"], by_bucket("key", 2)), {}
     for step in range(8):
         written, removed = str(step % 5), str((step + 2) % 5)
         changes = frame(spark, PAIRS, [(written, step), (removed, None)])
@@ -62,6 +69,37 @@ def test_upserts_and_removals_survive_being_folded_into_snapshots(spark, output,
     assert not any("v00000001" in path for path in table.read().inputFiles())
 
 
+def test_appends_are_merged_into_few_folders(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 1)
+    table = StoredTable(spark, output, "pairs", PAIRS)
+    for value in range(6):
+        with publish(spark, output) as version:
+            table.append(version, frame(spark, PAIRS, [("a", value)]))
+    assert rows_of(table.read(), "value") == [(value,) for value in range(6)]
+    folders = {local(path).parent.name for path in table.read().inputFiles()}
+    assert folders == {"snapshot", "merged2", "changes"}
+
+
+def test_a_merge_neither_reads_nor_rewrites_other_weeks(spark, output, monkeypatch):
+    monkeypatch.setattr(stored_tables, "MAX_PENDING_CHANGES", 0)
+    weeks = sessions(spark, *({"date_raw": f"2026/2/{day}"} for day in (2, 9, 16, 23)))
+    first = daily_store.merge_sessions(weeks, output)
+    *other_weeks, last_week = sorted(local(first.path("daily")).rglob("*.parquet"))
+    contents = {path: path.read_bytes() for path in other_weeks}
+    for path in other_weeks:
+        path.write_bytes(b"unreadable on purpose")
+
+    one_day = sessions(spark, {"upload_id": 2, "date_raw": "2026/2/24"})
+    second = daily_store.merge_sessions(one_day, output)
+    written = {path.parent.name for path in local(second.path("daily")).rglob("*.parquet")}
+    assert len(other_weeks) == 3 and written == {last_week.parent.name}
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    stored = daily_store.daily_table(spark, output).read()
+    assert rows_of(stored, F.day("study_date")) == [(2,), (9,), (16,), (23,), (24,)]
+
+
 def test_backfill_resumes_and_redoes_single_periods(spark, odd, output):
     with stopping_before_publishing("0223"):
         backfill.backfill(odd.sessions, output)
@@ -85,7 +123,7 @@ def test_merging_in_overlapping_and_interrupted_steps_equals_merging_at_once(spa
     daily_store.merge_sessions(odd.sessions.where("upload_id > 20"), output, odd.daily)
     daily_store.merge_sessions(odd.sessions, output, odd.daily)
     repeat = daily_store.merge_sessions(odd.sessions, output, odd.daily)
-    assert repeat.table("daily/changes").isEmpty()
+    assert not list(local(repeat.path("daily")).rglob("*.parquet"))
     merged = daily_store.daily_table(spark, output).read()
     assert_same_rows(merged.collect(), expected_rows(stores.merge_daily_records, odd.folder))
 

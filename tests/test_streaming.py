@@ -107,6 +107,15 @@ def test_an_alert_opens_with_enough_questions_and_is_withdrawn_on_recovery(spark
     assert gaps_after("9", "0") == [(-30.0,)]
 
 
+def test_tables_restored_without_their_checkpoint_are_refused(spark, inbox, output, tmp_path):
+    inbox.deliver(session_rows({}))
+    streams.stream_daily_rollup(spark, inbox.folder, output)
+    shutil.copytree(output, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    inbox.deliver(session_rows({"field": "biology"}))
+    with pytest.raises(Exception, match="written with another checkpoint"):
+        streams.stream_daily_rollup(spark, inbox.folder, str(tmp_path / "restored"))
+
+
 def test_a_stream_without_arrivals_gives_an_empty_table_and_leaves_settings_alone(spark, inbox):
     before = spark.conf.getAll
     assert streams.stream_daily_rollup(spark, inbox.folder).collect() == []
