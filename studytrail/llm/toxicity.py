@@ -9,7 +9,6 @@ fitted on a bounded sample of those documents, and applied to the corpus without
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa

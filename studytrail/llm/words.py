@@ -104,7 +104,8 @@ class Words:
         longer = np.flatnonzero(self.lengths > 8)
         for done in range(8, _LONG_WORD, 8):
             left = self.lengths[longer] - done
-            hashes[longer] = _scramble(hashes[longer] + self._read(self.starts[longer] + done, left))
+            more = self._read(self.starts[longer] + done, left)
+            hashes[longer] = _scramble(hashes[longer] + more)
             longer = longer[left > 8]
         for index, start, length in zip(longer, self.starts[longer], self.lengths[longer]):
             hashes[index] = xxhash.xxh3_64_intdigest(self.folded[start : start + length])
