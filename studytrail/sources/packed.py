@@ -1,8 +1,8 @@
 """The `export_files` table as a packed copy of an export tree.
 
-A few large Parquet files are much cheaper to scan than a tree of tiny ones, and the ingestion stream
-picks up each addition. Packing only appends, so a corrected file is a further row with a later
-`modified_at`, and readers leave out the versions before it.
+A few large Parquet files are much cheaper to scan than a tree of tiny ones, and the ingestion
+stream picks up each addition. Packing only appends, so a corrected file is a further row with a
+later `modified_at`, and readers leave out the versions before it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,8 +30,9 @@ def without_superseded(rows: DataFrame, versions: DataFrame) -> DataFrame:
 def read_packed_exports(spark: SparkSession, table_path: str) -> DataFrame:
     """An `export_files` table with one row per path: its newest version."""
     files = spark.read.schema(TABLE_SCHEMAS["export_files"]).parquet(table_path)
-    corrected = paths.exists(spark, f"{table_path}/{_CORRECTED}")
-    return without_superseded(files, files) if corrected else files
+    if paths.is_file(spark, table_path) or not paths.exists(spark, f"{table_path}/{_CORRECTED}"):
+        return files
+    return without_superseded(files, files)
 
 
 def pack_new_exports(spark: SparkSession, root: str, table_path: str) -> None:

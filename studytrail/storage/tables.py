@@ -35,18 +35,18 @@ class _Table:
         self.root = root
         self.name = name
         self.schema = StructType.fromDDL(schema)
+        self._listing = f"{name}/folders.json"
 
     def exists(self) -> bool:
         return self._folders() is not None
 
     def _folders(self) -> dict | None:
-        listing = f"{self.name}/folders.json"
-        last = next((v for v in published_versions(self.spark, self.root) if v.has(listing)), None)
-        return last and json.loads(paths.read_text(self.spark, last.path(listing)))
+        versions = published_versions(self.spark, self.root)
+        last = next((version for version in versions if version.has(self.name)), None)
+        return last and json.loads(paths.read_text(self.spark, last.path(self._listing)))
 
     def _record(self, version: Version, folders: dict) -> None:
-        listing = version.path(f"{self.name}/folders.json")
-        paths.overwrite_text(self.spark, listing, json.dumps(folders))
+        paths.overwrite_text(self.spark, version.path(self._listing), json.dumps(folders))
 
     def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
