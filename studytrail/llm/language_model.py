@@ -30,7 +30,7 @@ ship_with_tasks(__name__)
 # No word is empty, so the empty string can be the end token.
 _END = ""
 _PSEUDO_COUNT = 0.5
-_MAX_SYMBOL_BYTES = 48
+_BYTES_PER_SYMBOL = 48
 _TEXT_BYTES_AT_ONCE = 10 << 20
 _TOKENS_AT_ONCE = 200_000
 _TOKENS_PER_TASK = 10_000_000
@@ -96,9 +96,9 @@ def _vocabulary(texts: DataFrame, settings: HmmSettings) -> _Vocabulary:
     )
     tokens, distinct = counts.agg(F.expr("coalesce(sum(count), 0)"), F.count("*")).first()
     least = max(settings.min_count, tokens // settings.max_symbols + 1)
-    is_symbol = F.expr(
-        f"token = '{_END}' OR count >= {least} AND octet_length(token) <= {_MAX_SYMBOL_BYTES}"
-    )
+    # A long token has to be more frequent in proportion, which bounds the symbols' bytes too.
+    needed = f"{least} * greatest(1, octet_length(token) / {_BYTES_PER_SYMBOL})"
+    is_symbol = F.expr(f"token = '{_END}' OR count >= {needed}")
     symbols = counts.where(is_symbol).toArrow()
     if len(symbols) == 0:
         symbols = pa.table({"token": [_END], "count": [0]})
