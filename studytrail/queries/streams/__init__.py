@@ -28,7 +28,7 @@ def stream_dedupe_sessions(
 ) -> DataFrame:
     """Each arrived session once, however often it was delivered."""
     root = output or scratch_folder(spark, "distinct")
-    return ingest.dedupe_sessions(_arriving(spark, data_dir), root).catch_up()
+    return ingest.dedupe_sessions(_arriving(spark, data_dir), root).catch_up().drop("digest")
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studytrail.functions import ColumnOrName, as_column
 from studytrail.functions.dates import week_start
 from studytrail.storage import paths
 from studytrail.storage.versions import Version, published_versions
@@ -19,9 +20,9 @@ from studytrail.storage.versions import Version, published_versions
 MAX_PENDING_CHANGES = 16
 
 
-def by_week(day: str) -> Column:
+def by_week(day: ColumnOrName) -> Column:
     """Parts for a `KeyedTable` whose key has this date or time: the week's Monday, as a number."""
-    return F.unix_date(week_start(F.col(day).cast("date")))
+    return F.unix_date(week_start(as_column(day).cast("date")))
 
 
 def by_bucket(key: str, buckets: int = 32) -> Column:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count, sums
+from studytrail.functions.dates import to_day
 from studytrail.operators.cleaning import with_counts
 from studytrail.operators.copies import copy_key, counts_from_copy_key, with_copy_key
 from studytrail.schema import COUNT_COLUMNS, DATA_COLUMNS, DATA_SCHEMA
 from studytrail.sources.exports import extra_text, read_exports
 from studytrail.sources.packed import without_superseded
-from studytrail.storage.tables import StoredTable
+from studytrail.storage.scratch import materialize
+from studytrail.storage.tables import KeyedTable, StoredTable, by_bucket, by_week
 from studytrail.storage.versions import Version
 from studytrail.streaming.runner import StreamJob
 
@@ -79,7 +81,19 @@ def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def dedupe_sessions(sessions: DataFrame, root: str) -> StreamJob:
-    """Append each session once, however often and however much later its copies arrive."""
-    table = StoredTable(sessions.sparkSession, root, "sessions", _DISTINCT_SCHEMA)
-    new = first_sightings(with_copy_key(sessions), copy_key(sessions))
-    return StreamJob(counts_from_copy_key(new), table, table.append)
+    """Store each session once, however often and however much later its copies arrive.
+
+    The table is the state. Copies have the same day, so a batch is compared only with the `digest`
+    column of the weeks that it has sessions in.
+    """
+    spark, schema = sessions.sparkSession, f"{_DISTINCT_SCHEMA}, digest binary"
+    part = F.coalesce(by_week(to_day()), by_bucket("digest"))
+    table = KeyedTable(spark, root, "sessions", schema, ["digest"], part)
+
+    def add(version: Version, batch: DataFrame) -> None:
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
+        fresh = materialize(counts_from_copy_key(batch.distinct().withColumn("digest", digest)))
+        known = table.read(table.parts_of(fresh))
+        table.upsert(version, fresh.join(known, "digest", "left_anti"))
+
+    return StreamJob(with_copy_key(sessions).select(*copy_key(sessions)), table, add)
