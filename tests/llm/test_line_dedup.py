@@ -25,7 +25,7 @@ def compare_all_pairs(rows, threshold):
 def families_of_lines() -> list[tuple]:
     """Documents of edited copies of a few lines, so that many pairs lie near any threshold."""
     chance = random.Random(10)
-    bases = [prose(size, size, 30 * size).split() for size in (1, 3, 5, 9, 10, 20, 45, 400)]
+    bases = [prose(size, size, 30 * size).split() for size in (1, 3, 5, 9, 10, 20, 45, 165, 400)]
 
     def edited():
         base = chance.choice(bases)
