@@ -1,9 +1,12 @@
 """Keeping a stored table of raw sessions: appending, replacing corrected files and removing."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count, sums
+from studytrail.functions.dates import to_day
 from studytrail.functions.names import tidy_name
 from studytrail.operators.cleaning import with_counts, with_excluded_flag, without_excluded
 from studytrail.operators.copies import first_deliveries, without_copies_in, without_retries
@@ -12,29 +15,33 @@ from studytrail.schema import COUNT_COLUMNS, LINE_KEY, PER_PERIOD, RECORD_KEY, T
 from studytrail.session import run_together
 from studytrail.sources.exports import read_exports
 from studytrail.storage.scratch import materialize
-from studytrail.storage.tables import StoredTable
+from studytrail.storage.tables import StoredTable, by_week
 from studytrail.storage.versions import Version, publish
 
 # Sessions appended from exports have a `file_path` in place of an `upload_id`.
 _SESSIONS_SCHEMA = f"{TABLE_SCHEMAS['practice_sessions']}, file_path string"
 _UPLOADS_SCHEMA = f"{TABLE_SCHEMAS['uploads']}, sessions bigint, questions bigint, correct bigint"
 
+# The part of sessions without a readable day; no Monday has this number.
+_UNDATED = 0
+
 
 class SessionTable(StoredTable):
-    """The stored sessions.
+    """The stored sessions, filed by the week in which they took place.
 
     Replacing a file only notes its old upload in `superseded`. Readers leave those rows out, and
     the next rewrite of the table drops them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, "sessions", _SESSIONS_SCHEMA, split_by="period_folder")
+        week = F.coalesce(by_week(to_day()), F.lit(_UNDATED))
+        super().__init__(spark, root, "sessions", _SESSIONS_SCHEMA, "period_folder", week)
         self.superseded = StoredTable(spark, root, "superseded", "upload_id bigint")
 
-    def read(self) -> DataFrame:
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
         if not self.superseded.exists():
-            return super().read()
-        return without_keys(super().read(), "upload_id", self.superseded.read())
+            return super().read(parts)
+        return without_keys(super().read(parts), "upload_id", self.superseded.read())
 
 
 def _as_stored(sessions: DataFrame) -> DataFrame:
@@ -52,14 +59,15 @@ def append_new_sessions(files: DataFrame, root: str, initial: DataFrame | None =
 
     A table that doesn't exist yet starts as `initial`. Of copies among the exports the first by
     path and record number is taken. The version's tables `inserted` and `skipped_files` say what
-    happened; a second run inserts nothing.
+    happened; a second run inserts nothing. Copies have the same day, so only the stored weeks that
+    the exports have sessions in are read.
     """
     spark = files.sparkSession
     table = SessionTable(spark, root)
     exports = read_exports(files).materialized()
     firsts = first_deliveries(exports.records().drop("extra"), RECORD_KEY)
     fresh, _ = run_together(spark, lambda: materialize(firsts), lambda: _start(table, initial))
-    new = without_copies_in(fresh.drop("occurrences"), table.read())
+    new = without_copies_in(fresh.drop("occurrences"), table.read(table.parts_of(fresh)))
     with publish(spark, root) as run:
         run.save_all({"inserted": new, "skipped_files": exports.skipped()})
         rows = run.table("inserted").selectExpr(

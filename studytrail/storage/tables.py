@@ -6,6 +6,7 @@ not at all. With its rows, each write leaves a list of the folders that now make
 
 import json
 from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,26 +22,31 @@ MAX_PENDING_CHANGES = 16
 
 
 def by_week(day: ColumnOrName) -> Column:
-    """Parts for a `KeyedTable` whose key has this date or time: the week's Monday, as a number."""
+    """Parts for a table whose rows are looked up by this date or time: its Monday, as a number."""
     return F.unix_date(week_start(as_column(day).cast("date")))
 
 
 def by_bucket(key: str, buckets: int = 32) -> Column:
-    """Parts for a `KeyedTable` whose key has no date."""
+    """Parts for a table whose key has no date."""
     return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class _Table:
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str, part: Column | None):
         self.spark = spark
         self.root = root
         self.name = name
         self.schema = StructType.fromDDL(schema)
+        self.part = part
         self._listing = f"{name}/folders.json"
 
     def exists(self) -> bool:
         return self._folders() is not None
 
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts that rows like these belong to."""
+        return {str(part) for (part,) in rows.select(self.part).distinct().collect()}
+
     def _folders(self) -> dict | None:
         versions = published_versions(self.spark, self.root)
         last = next((version for version in versions if version.has(self.name)), None)
@@ -57,46 +63,89 @@ class _Table:
 
 
 class StoredTable(_Table):
-    """A table made of its latest snapshot and the rows that later versions appended."""
+    """A table made of its latest snapshot and the rows that later versions appended.
+
+    The snapshot has a folder for each value of the column `split_by`. Given `part`, a whole number
+    that follows from a row, all rows are also filed by it, so that readers can leave parts out.
+    """
 
     def __init__(
-        self, spark: SparkSession, root: str, name: str, schema: str, split_by: str | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: str,
+        split_by: str | None = None,
+        part: Column | None = None,
     ):
-        super().__init__(spark, root, name, schema)
+        super().__init__(spark, root, name, schema, part)
         self.split_by = split_by
+        self._stored = self.schema if part is None else StructType.fromDDL(f"{schema}, part string")
 
-    def read(self) -> DataFrame:
-        """The table as last published; empty before the first write."""
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The table as last published, or the files of some parts; empty before the first write."""
         folders = self._folders()
         if folders is None:
             return self._scan([], self.schema)
-        base = Version(self.spark, f"{self.root}/{folders['snapshot']}")
-        snapshot = base.load(f"{self.name}/snapshot", self.schema, self.split_by)
+        snapshot = self._load(f"{folders['snapshot']}/{self.name}/snapshot", parts, self.split_by)
         appended = [folder for tier in folders["appended"] for folder in tier]
-        return snapshot.unionByName(self._scan(appended, self.schema)) if appended else snapshot
+        return snapshot.union(self._appended(appended, parts)) if appended else snapshot
 
     def replace(self, version: Version, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table, and read them back."""
-        self._record(version, {"snapshot": version.name, "appended": []})
-        return version.save(f"{self.name}/snapshot", rows.select(*self.schema.names), self.split_by)
+        """Make `rows` the whole table without shuffling them, and read them back."""
+        return self._load(self._start(version, self._filed(rows)), split_by=self.split_by)
 
     def append(self, version: Version, rows: DataFrame) -> None:
         """Add `rows`. A full tier of appends merges into one of the next, so folders stay few."""
         folders = self._folders()
         if folders is None:
-            self.replace(version, rows)
+            self._start(version, self._gathered(rows))
             return
-        tiers, name = [*folders["appended"], []], f"{self.name}/changes"
-        version.save(name, rows.select(*self.schema.names))
+        tiers = [*folders["appended"], []]
+        folder = self._write(version, "changes", self._gathered(rows))
         for level, tier in enumerate(tiers, 1):
-            tier.append(f"{version.name}/{name}")
+            tier.append(folder)
             if len(tier) <= MAX_PENDING_CHANGES:
                 break
-            name = f"{self.name}/merged{level}"
-            version.save(name, self._scan(tier, self.schema))
+            folder = self._write(version, f"merged{level}", self._gathered(self._appended(tier)))
             tier.clear()
         self._record(version, {**folders, "appended": tiers if tiers[-1] else tiers[:-1]})
 
+    def _filed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        return rows if self.part is None else rows.withColumn("part", self.part)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Bring each part's rows together, so that not every task writes a file to every part."""
+        rows = self._filed(rows)
+        return rows if self.part is None else rows.hint("rebalance", "part")
+
+    def _start(self, version: Version, rows: DataFrame) -> str:
+        self._record(version, {"snapshot": version.name, "appended": []})
+        return self._write(version, "snapshot", rows, self.split_by)
+
+    def _write(
+        self, version: Version, kind: str, rows: DataFrame, split_by: str | None = None
+    ) -> str:
+        levels = [name for name in (split_by, None if self.part is None else "part") if name]
+        rows.write.parquet(version.path(f"{self.name}/{kind}"), partitionBy=levels or None)
+        return f"{version.name}/{self.name}/{kind}"
+
+    def _load(
+        self, folder: str, parts: Collection[str] | None = None, split_by: str | None = None
+    ) -> DataFrame:
+        version, _, name = folder.partition("/")
+        rows = Version(self.spark, f"{self.root}/{version}").load(name, self._stored, split_by)
+        if parts is not None:
+            # Rows that were written without a part may belong to any.
+            rows = rows.where(F.col("part").isin(list(parts)) | F.isnull("part"))
+        return rows.select(*self.schema.names)
+
+    def _appended(self, folders: Sequence[str], parts: Collection[str] | None = None) -> DataFrame:
+        if self.part is None:
+            return self._scan(folders, self.schema)
+        return reduce(DataFrame.union, [self._load(folder, parts) for folder in folders])
+
 
 class KeyedTable(_Table):
     """A stored table with one row per non-null key, where later versions override earlier ones.
@@ -114,15 +163,10 @@ class KeyedTable(_Table):
         keys: Sequence[str],
         part: Column,
     ):
-        super().__init__(spark, root, name, schema)
+        super().__init__(spark, root, name, schema, part)
         self.keys = list(keys)
-        self.part = part
         self._stored = StructType.fromDDL(f"{schema}, removed boolean, version string")
 
-    def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that rows with these keys belong to."""
-        return {str(part) for (part,) in rows.select(self.part).distinct().collect()}
-
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The table as last published, or only the files of some of its parts."""
         folders = (self._folders() or {}).items()

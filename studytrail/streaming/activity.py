@@ -9,16 +9,16 @@ from studytrail.functions.names import short_id
 from studytrail.functions.scores import accuracy, rounded
 from studytrail.operators.cleaning import with_counts
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY
-from studytrail.storage.scratch import materialize
-from studytrail.storage.tables import KeyedTable, by_bucket, by_week
+from studytrail.storage.scratch import materialize, spool
+from studytrail.storage.tables import KeyedTable, StoredTable, by_bucket, by_week
 from studytrail.storage.versions import Version
-from studytrail.streaming.ingest import first_sightings
-from studytrail.streaming.runner import StreamJob, stored_matches
+from studytrail.streaming.runner import StreamJob, not_yet_stored, stored_matches
 
 # A longer pause ends a sitting; one of exactly this length doesn't.
 MAX_PAUSE = "30 minutes"
 
 _TOTALS = "sessions bigint, questions bigint, correct bigint"
+_LINES_SCHEMA = "upload_id bigint, line_no bigint, moment timestamp_ntz"
 _WINDOWS_SCHEMA = f"window_start timestamp_ntz, field string, {_TOTALS}, accuracy_pct double"
 _SITTINGS_SCHEMA = f"student_id string, started_at timestamp_ntz, ended_at timestamp_ntz, {_TOTALS}"
 
@@ -30,17 +30,20 @@ def _timed(sessions: DataFrame) -> DataFrame:
 def hourly_activity(sessions: DataFrame, root: str) -> StreamJob:
     """Keep each field's totals current in one-hour windows that start every half hour.
 
-    Loader retries count once. The stream's state recognises them, and each batch's new lines are
-    added to the stored windows.
+    Loader retries count once. The keys of the counted lines are stored by week, so a batch is
+    compared only with its own weeks, and the stream itself holds no state.
     """
     spark, keys = sessions.sparkSession, ["window_start", "field"]
     windows = KeyedTable(spark, root, "windows", _WINDOWS_SCHEMA, keys, by_week("window_start"))
+    counted = StoredTable(spark, root, "lines", _LINES_SCHEMA, part=by_week("moment"))
     timed = _timed(sessions.where("field IS NOT NULL"))
-    lines = first_sightings(timed, [*LINE_KEY, "moment", "field", *COUNT_COLUMNS])
+    lines = timed.select(*LINE_KEY, "moment", "field", *COUNT_COLUMNS)
 
     def add(version: Version, batch: DataFrame) -> None:
+        new = spool(not_yet_stored(counted, batch.distinct(), list(LINE_KEY)))
+        counted.append(version, new)
         added = materialize(
-            batch.groupBy(F.window("moment", "60 minutes", "30 minutes"), "field")
+            new.groupBy(F.window("moment", "60 minutes", "30 minutes"), "field")
             .agg(row_count("sessions"), *sums(*COUNT_COLUMNS))
             .selectExpr("window.start AS window_start", "* EXCEPT (window)")
         )

@@ -1,7 +1,5 @@
 """Loading arriving export files, and passing each arriving session on only once."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +10,9 @@ from studytrail.operators.copies import copy_key, counts_from_copy_key, with_cop
 from studytrail.schema import COUNT_COLUMNS, DATA_COLUMNS, DATA_SCHEMA
 from studytrail.sources.exports import extra_text, read_exports
 from studytrail.sources.packed import without_superseded
-from studytrail.storage.scratch import materialize
-from studytrail.storage.tables import KeyedTable, StoredTable, by_bucket, by_week
+from studytrail.storage.tables import StoredTable, by_bucket, by_week
 from studytrail.storage.versions import Version
-from studytrail.streaming.runner import StreamJob
+from studytrail.streaming.runner import StreamJob, not_yet_stored
 
 _FILE_SCHEMA = "file_path string, modified_at timestamp_ntz"
 _RECORDS_SCHEMA = (
@@ -65,21 +62,6 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
     return newest.join(landed, "file_path", "left").fillna(0)
 
 
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of the columns, emitted once in the batch that first holds it.
-
-    Streaming `dropDuplicates` shuffles every copy to its key's task. An aggregate collapses them
-    before the shuffle, and a key is new exactly if all its sightings carry one batch's timestamp.
-    """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 def dedupe_sessions(sessions: DataFrame, root: str) -> StreamJob:
     """Store each session once, however often and however much later its copies arrive.
 
@@ -88,12 +70,11 @@ def dedupe_sessions(sessions: DataFrame, root: str) -> StreamJob:
     """
     spark, schema = sessions.sparkSession, f"{_DISTINCT_SCHEMA}, digest binary"
     part = F.coalesce(by_week(to_day()), by_bucket("digest"))
-    table = KeyedTable(spark, root, "sessions", schema, ["digest"], part)
+    table = StoredTable(spark, root, "sessions", schema, part=part)
 
     def add(version: Version, batch: DataFrame) -> None:
         digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256))
-        fresh = materialize(counts_from_copy_key(batch.distinct().withColumn("digest", digest)))
-        known = table.read(table.parts_of(fresh))
-        table.upsert(version, fresh.join(known, "digest", "left_anti"))
+        fresh = counts_from_copy_key(batch.distinct().withColumn("digest", digest))
+        table.append(version, not_yet_stored(table, fresh, ["digest"]))
 
     return StreamJob(with_copy_key(sessions).select(*copy_key(sessions)), table, add)

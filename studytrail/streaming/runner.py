@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from studytrail.operators.joins import broadcast_if_fits
 from studytrail.session import session_settings
 from studytrail.storage import paths
+from studytrail.storage.scratch import materialize
 from studytrail.storage.tables import KeyedTable, StoredTable
 from studytrail.storage.versions import Version, current_version, publish
 
@@ -49,6 +50,14 @@ def stored_matches(table: KeyedTable, batch: DataFrame, on: list[str] | Column)
     return stored.join(batch.alias("batch"), on, "left_semi")
 
 
+def not_yet_stored(table: StoredTable, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of the batch whose keys the table lacks, found by reading only their own parts."""
+    if not table.exists():
+        return batch
+    batch = materialize(batch)
+    return batch.join(table.read(table.parts_of(batch)), keys, "left_anti")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream of `updates`, the stored `table` it maintains, and how to `apply` one batch to it.

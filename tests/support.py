@@ -105,6 +105,22 @@ def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 
 
+@contextmanager
+def touching_only_the_last_week(root: str):
+    """Expect the block to write to the last stored week, and neither read nor write another."""
+    files = list(local(root).rglob("part=*/*.parquet"))
+    last_week = max(path.parent.name for path in files)
+    contents = {path: path.read_bytes() for path in files if path.parent.name != last_week}
+    assert contents
+    for path in contents:
+        path.write_bytes(b"unreadable on purpose")
+    yield
+    written = set(local(root).rglob("part=*/*.parquet")).difference(files)
+    assert {path.parent.name for path in written} == {last_week}
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
 def read_csv(path: Path) -> list[list[str]]:
     """All records of a CSV file, header first."""
     return list(csv.reader(io.StringIO(path.read_bytes().decode("utf-8-sig"), newline="")))

@@ -301,6 +301,18 @@ def test_closing_one_weeks_own_folder(spark, exports, output):
     } <= set(names_under(version.folder))
 
 
+def test_an_export_restored_from_a_backup_counts_once(spark, run, exports, output, tmp_path):
+    def refreshed():
+        run("refresh")
+        return rows_of(corrections.daily_table(spark, output).read())
+
+    backup, original = shutil.copy2(exports / EXPORT, tmp_path / "backup"), refreshed()
+    (exports / EXPORT).write_text(WEEK.replace("P00003", "P00004"), "utf-8")
+    assert refreshed() != original
+    shutil.copy2(backup, exports / EXPORT)
+    assert refreshed() == original
+
+
 def test_an_overwritten_export_takes_back_what_it_added(spark, run, exports, output):
     def changes():
         table = run("refresh").table("changes")

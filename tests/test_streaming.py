@@ -19,6 +19,7 @@ from tests.support import (
     rows_of,
     session_rows,
     stopping_before_publishing,
+    touching_only_the_last_week,
 )
 
 STREAMS = {name: query for name, query in catalogue().items() if name.startswith("stream_")}
@@ -107,6 +108,18 @@ def test_an_alert_opens_with_enough_questions_and_is_withdrawn_on_recovery(spark
     assert gaps_after("9", "0") == [(-30.0,)]
 
 
+@pytest.mark.parametrize("name", ["stream_dedupe_sessions", "stream_hourly_activity"])
+def test_repeats_are_recognised_from_their_own_week_alone(spark, inbox, output, name):
+    rows = session_rows(*({"date_raw": f"2026/2/{day}"} for day in (9, 16, 17)))
+    inbox.deliver(rows[:2])
+    STREAMS[name](spark, inbox.folder, output)
+    inbox.deliver(rows[1:])
+    with touching_only_the_last_week(output):
+        STREAMS[name](spark, inbox.folder, output)
+    table = STREAMS[name](spark, inbox.folder, output)
+    assert_same_rows(table.collect(), expected_rows(STREAMS[name], inbox.folder))
+
+
 def test_tables_restored_without_their_checkpoint_are_refused(spark, inbox, output, tmp_path):
     inbox.deliver(session_rows({}))
     streams.stream_daily_rollup(spark, inbox.folder, output)
