@@ -6,17 +6,16 @@ assistant's and carry the loss, while everyone else appears as a named user.
 
 import base64
 import re
-from functools import partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count
-from studytrail.llm.batches import per_value
+from studytrail.llm.batches import list_array
 from studytrail.llm.corpus import or_empty
 from studytrail.operators.joins import attach
 from studytrail.operators.ordering import number_rows
@@ -31,7 +30,9 @@ START, END = "<|im_start|>", "<|im_end|>"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Merging takes quadratic time in the length of an unbroken run, so long runs go in pieces.
-_LONG_RUN = re.compile(r"(\S{2000}|\s{2000})")
+_LONGEST_RUN = 2000
+_LONG_RUN = re.compile(rf"(\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}})")
+_VIEWS_AT_ONCE = 256
 
 
 def _turns_in_parts(conversations: DataFrame, max_turns: int) -> DataFrame:
@@ -103,7 +104,8 @@ def rotate_perspectives(conversations: DataFrame, max_turns: int = 256) -> DataF
 
 def _without_markers(text: Column) -> Column:
     """Break up the template's markers, so that no speaker can forge another's turn."""
-    return F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+    broken_up = F.regexp_replace(text, r"<\|(im_start|im_end)\|>", "< |$1| >")
+    return F.when(text.contains("<|"), broken_up).otherwise(text)
 
 
 def _ready_to_render(message: Column) -> Column:
@@ -153,18 +155,36 @@ def load_tokenizer(rank_file: str) -> tiktoken.Encoding:
     )
 
 
-def _encode(shared_tokenizer: Broadcast, messages: list[dict]) -> dict:
-    tokenizer = shared_tokenizer.value
+def _tokens(tokenizer: tiktoken.Encoding, text: str) -> list[int]:
+    if len(text) < _LONGEST_RUN:
+        return tokenizer.encode_ordinary(text)
+    return [token for piece in _LONG_RUN.split(text) for token in tokenizer.encode_ordinary(piece)]
+
+
+def _encode(tokenizer: tiktoken.Encoding, views: pa.ListArray) -> pa.StructArray:
+    """Tokens and masks of views, put together from each distinct header and reply encoded once.
+
+    The views of a dialogue follow one another, so most of its turns are encoded for all at once.
+    """
     start, end, newline = map(tokenizer.encode_single_token, (START, END, "\n"))
-    ids, mask = [], []
-    for message in messages:
-        opening = [start, *tokenizer.encode_ordinary(message["header"]), newline]
-        reply = []
-        for piece in _LONG_RUN.split(message["content"]):
-            reply += tokenizer.encode_ordinary(piece)
-        ids += [*opening, *reply, end, newline]
-        mask += [False] * len(opening) + [message["learned"]] * (len(reply) + 1) + [False]
-    return {"input_ids": np.array(ids, np.int32), "loss_mask": mask}
+    messages = views.flatten()
+    headers, replies = (messages.field(name).dictionary_encode() for name in ("header", "content"))
+    pool = [[newline]]
+    pool += [[start, *_tokens(tokenizer, text), newline] for text in headers.dictionary.to_pylist()]
+    pool += [[*_tokens(tokenizer, text), end] for text in replies.dictionary.to_pylist()]
+
+    # A message is three pieces of the pool: its opening, its reply and a line break.
+    chosen, learned = np.zeros((len(messages), 3), np.int64), np.zeros((len(messages), 3), bool)
+    chosen[:, 0] = 1 + headers.indices.to_numpy()
+    chosen[:, 1] = 1 + len(headers.dictionary) + replies.indices.to_numpy()
+    learned[:, 1] = messages.field("learned").to_numpy(zero_copy_only=False)
+    pieces = pa.array(pool, pa.list_(pa.int32())).take(chosen.ravel())
+    bounds, first_messages = pieces.offsets.to_numpy(), views.offsets.to_numpy()
+    sizes = np.diff(bounds[3 * (first_messages - first_messages[0])])
+    mask = np.repeat(learned.ravel(), np.diff(bounds))
+    return pa.StructArray.from_arrays(
+        [list_array(pieces.flatten(), sizes), list_array(mask, sizes)], ["input_ids", "loss_mask"]
+    )
 
 
 def with_token_masks(views: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
@@ -172,10 +192,14 @@ def with_token_masks(views: DataFrame, tokenizer: tiktoken.Encoding) -> DataFram
 
     Headers and replies are encoded apart, so no token straddles the edge of the mask.
     """
-    encode = per_value(
-        partial(_encode, views.sparkSession.sparkContext.broadcast(tokenizer)),
-        "input_ids array<int>, loss_mask array<boolean>",
-    )
+    shared = views.sparkSession.sparkContext.broadcast(tokenizer)
+
+    def encode_batch(batch: pa.Array) -> pa.Array:
+        runs = (batch[at : at + _VIEWS_AT_ONCE] for at in range(0, len(batch) or 1, _VIEWS_AT_ONCE))
+        return pa.concat_arrays([_encode(shared.value, run) for run in runs])
+
+    returns = "struct<input_ids: array<int>, loss_mask: array<boolean>>"
+    encode = F.arrow_udf(encode_batch, returns).asNondeterministic()
     encoded = views.withColumn("input_ids", encode(F.transform("messages", _ready_to_render)))
     return encoded.withColumns(
         {"input_ids": F.col("input_ids.input_ids"), "loss_mask": F.col("input_ids.loss_mask")}
