@@ -6,15 +6,12 @@ its previous sibling in the element tree. The minimum cut is then the best label
 a whole: a link between two paragraphs stays, and a stray sentence inside a menu goes.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studytrail.llm import html_blocks
 from studytrail.llm.batches import per_value
-from studytrail.llm.corpus import or_empty, whole_row
+from studytrail.llm.block_classifier import BlockModel, blocks_of, is_marked_content
+from studytrail.llm.corpus import whole_row
 from studytrail.llm.min_cut import source_side
 from studytrail.session import ship_with_tasks
 
@@ -23,51 +20,6 @@ ship_with_tasks(__name__)
 # Capacities are whole tenths of a log-odds unit, which keeps the flow exact.
 _CAPACITY_SCALE = 10
 
-_CUE_WEIGHTS = {
-    html_blocks.ARTICLE | html_blocks.MAIN: 4.0,
-    html_blocks.CONTENT_NAME: 1.5,
-    html_blocks.ARTICLE_HEADER: -4.5,
-    html_blocks.CHROME: -18.0,
-    html_blocks.CHROME_NAME: -15.0,
-    html_blocks.FORM: -15.0,
-    html_blocks.COMMENTS: -18.0,
-    html_blocks.HIDDEN: -18.0,
-}
-_TAG_WEIGHTS = {"h1": 2.5, "h2 h3 h4 h5 h6": 1.0, "blockquote p pre": 0.7}
-_SENTENCE_ENDS = ".!?。！？"
-
-
-def _has_cue(block: Column, cue: int) -> Column:
-    return block["cues"].bitwiseAND(cue) != 0
-
-
-@dataclass(frozen=True)
-class BlockModel:
-    """Weights in log-odds: what speaks for content, and what parting two blocks costs."""
-
-    bias: float = -1.5
-    per_doubled_length: float = 0.9
-    ends_sentence: float = 0.8
-    all_links: float = -5.0
-    outside_article: float = -6.0
-    cues: Mapping[int, float] = field(default_factory=_CUE_WEIGHTS.copy)
-    tags: Mapping[str, float] = field(default_factory=_TAG_WEIGHTS.copy)
-    adjacency: float = 2.0
-    same_parent: float = 0.8
-
-    def log_odds(self, block: Column, page_has_article: Column) -> Column:
-        length = F.length(block["text"])
-        in_article = _has_cue(block, html_blocks.ARTICLE | html_blocks.MAIN)
-        features = [
-            (self.per_doubled_length, F.least(F.log2(1 + length / 40), F.lit(4))),
-            (self.ends_sentence, F.right(block["text"], F.lit(1)).isin(*_SENTENCE_ENDS)),
-            (self.all_links, F.least(block["link_chars"] / length, F.lit(1))),
-            (self.outside_article, page_has_article & ~in_article),
-            *((weight, _has_cue(block, cue)) for cue, weight in self.cues.items()),
-            *((weight, block["tag"].isin(tags.split())) for tags, weight in self.tags.items()),
-        ]
-        return sum((weight * value.cast("double") for weight, value in features), F.lit(self.bias))
-
 
 def _capacity(cost: Column) -> Column:
     return F.rint(cost * _CAPACITY_SCALE).cast("int")
@@ -78,9 +30,7 @@ def _graph(blocks: Column, model: BlockModel) -> Column:
 
     The two costs of a block differ by its log-odds, and what they have in common changes no cut.
     """
-    positive = html_blocks.ARTICLE | html_blocks.MAIN
-    negative = ~(positive | html_blocks.CONTENT_NAME)
-    has_article = F.exists(blocks, lambda b: _has_cue(b, positive) & ~_has_cue(b, negative))
+    has_article = F.exists(blocks, is_marked_content)
     count = F.size(blocks)
     return F.struct(
         F.zip_with(
@@ -105,9 +55,9 @@ def extract_main_text(pages: DataFrame, model: BlockModel | None = None) -> Data
 
     Blocks are joined by blank lines; a `<br>` is white space within its block. Null html, like a
     page without content, gives the empty text. Every row is labelled on its own and keeps its other
-    columns, so null or repeated ids don't matter and no rows give none.
+    columns, so null or repeated ids don't matter and no rows give none. Without a `model` from
+    `fit_block_model`, the prior weights are used.
     """
-    segment = per_value(html_blocks.page_blocks, html_blocks.BLOCKS_TYPE)
     label = per_value(_label, "array<boolean>")
     content = "zip_with(blocks.text, is_content, (text, keep) -> IF(keep, text, NULL))"
     extracted = (
@@ -116,7 +66,7 @@ def extract_main_text(pages: DataFrame, model: BlockModel | None = None) -> Data
         .withField("n_chars", F.length("text").cast("bigint"))
     )
     return (
-        pages.select(whole_row(), segment(or_empty("html")).alias("blocks"))
+        pages.select(whole_row(), blocks_of("html").alias("blocks"))
         .withColumn("is_content", label(_graph(F.col("blocks"), model or BlockModel())))
         .withColumn("text", F.array_join(F.expr(content), "\n\n"))
         .select(extracted.alias("row"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.llm import perspectives, warc_reader
+from studytrail.llm.block_classifier import fit_block_model
 from studytrail.llm.corpus import in_fold, read_corpus_table
 from studytrail.llm.decontamination import find_contamination
 from studytrail.llm.exact_dedup import exact_duplicates
@@ -139,9 +140,10 @@ def identical_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
+    """The main text of every page, under a block classifier that the pages themselves teach."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+    extracted = extract_main_text(pages, fit_block_model(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
