@@ -5,12 +5,16 @@ few. Sets meet on those, and a pair is a candidate only if its sizes are close e
 remain after the shared one, and its bitmaps (Sandes et al., 2020) differ in few enough bits. No
 filter can lose a similar pair.
 
+In a large corpus even a set's rarest tokens are shared by very many others. Similar sets also have
+their second and third common tokens within prefixes that are one and two tokens longer (Wang et
+al., SIGMOD 2012), so the sets of such a token meet on pairs or triples of tokens instead.
+
 A set is named by `owner` and `place`, which also say which of two sets is the earlier one.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +26,7 @@ from studytrail.llm.batches import list_array, opens_run, place_in_run, ranges,
 from studytrail.operators.joins import attach
 from studytrail.operators.ordering import first_places
 from studytrail.session import ship_with_tasks
-from studytrail.storage.scratch import materialize
+from studytrail.storage.scratch import materialize, spool
 
 ship_with_tasks(__name__)
 
@@ -41,9 +45,19 @@ _SLACK = 1e-9
 _LEVELS_PER_DOUBLING = 4
 _PAIRS_AT_ONCE = 100_000
 
+# Sets meet on up to this many tokens at once.
+_LONGEST_SIGNATURE = 3
+
+# A posting with a longer signature is stored, counted and joined before it is shuffled like others.
+_LENGTHENING_COST = 4
+
 # Whether a set is in a cell to look for earlier ones, to be found by later ones, or for both.
 _BOTH, _ASKS, _ANSWERS = range(3)
 
+# The tiles of a grid that an asking set and an answering set go to, which cross in just one.
+_ALONG = "explode(sequence(pmod(lot, bands) * lanes, (pmod(lot, bands) + 1) * lanes - 1))"
+_ACROSS = "explode(sequence(pmod(lot, lanes), bands * lanes - 1, lanes))"
+
 
 def _ceil(values: np.ndarray) -> np.ndarray:
     return np.ceil(values - _SLACK).astype(np.int64)
@@ -82,9 +96,12 @@ def _summarize(
 
     lengths = sizes - _ceil(threshold * sizes) + 1
     skipped = np.minimum(np.searchsorted(keys, set_keys | 1 << 32) - starts, lengths)
+    least_frequent = rarity_levels(cell_size)
+    may_lengthen = (keys[starts + lengths - 1] >> 32) & 0xFF >= least_frequent
+    lengths = np.minimum(lengths + may_lengthen * (_LONGEST_SIGNATURE - 1), sizes)
     prefixes = keys[ranges(starts + skipped, lengths - skipped)]
     tokens = (prefixes & 0x7FFFFFFF).astype(np.int32)
-    frequent = (prefixes >> 32) & 0xFF >= rarity_levels(cell_size)
+    frequent = (prefixes >> 32) & 0xFF >= least_frequent
     return {
         "size": sizes.astype(np.int32),
         "low_bits": np.bitwise_xor.reduceat(bits, starts) ^ high_bits,
@@ -95,18 +112,56 @@ def _summarize(
     }
 
 
-def _postings(sets: DataFrame) -> DataFrame:
-    """Each set once per prefix `token`, with the number of tokens `left` from that one on."""
-    return sets.selectExpr("*", "posexplode(prefix) AS (position, token)").selectExpr(
+def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+    """Each set once per `token` that can be the first it has in common with a similar set.
+
+    It then has at most `left` tokens to share, of which a similar set shares at least `needed`.
+    """
+    postings = sets.selectExpr("*", "posexplode(prefix) AS (position, token)").selectExpr(
         "token",
         *NAME,
         "size",
         "size - skipped - position AS left",
+        f"int(ceil({threshold}D * size - {_SLACK}D)) AS needed",
         *_BITMAPS,
         "xxhash64(token, owner, place) AS lot",
+        "prefix",
+        "position",
+    )
+    return postings.where("left >= needed")
+
+
+def _lengthened(postings: DataFrame, length: int) -> DataFrame:
+    """From postings for `length` common tokens, those for each token that can be the next one.
+
+    `token` becomes a hash of them all. A set that needs no further token also keeps its posting.
+    """
+    following = "posexplode(slice(prefix, position + 2, left - needed + 1)) AS (passed, next)"
+    longer = postings.selectExpr("*", following).withColumns(
+        {
+            "token": F.xxhash64("token", "next"),
+            "left": F.expr("left - passed"),
+            "position": F.expr("position + passed + 1"),
+        }
+    )
+    complete = postings.where(F.col("needed") <= length).withColumn("position", F.size("prefix"))
+    lengthened = longer.select(*postings.columns).union(complete)
+    return lengthened if length + 1 < _LONGEST_SIGNATURE else lengthened.drop("prefix")
+
+
+def _in_cells(postings: DataFrame, tile: str, role: int) -> DataFrame:
+    """What the filters need of each posting, under the `cell` for its token and SQL `tile`."""
+    return postings.selectExpr("*", f"{tile} AS tile").selectExpr(
+        "shiftleft(tile, 32) ^ token AS cell", *NAME, "size", "left", f"{role} AS role", *_BITMAPS
     )
 
 
+def _on_grids(postings: DataFrame, grids: DataFrame) -> DataFrame:
+    """The postings whose token has one of the grids, with its `bands` and `lanes`."""
+    shapes = grids.select("token", "bands", "lanes", "weight")
+    return attach(postings, shapes, ["token"]).where("bands IS NOT NULL")
+
+
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `cell`, so that no cell is split between two."""
     held = []
@@ -193,20 +248,32 @@ class PrefixJoin:
         It takes the tokens' hashes, their rarity levels, and how many of them each set has.
         Tokens that occur only once can't be shared, and are `skipped` at the start of the prefix.
         A token is negative if it is frequent enough that its sets might not fit in one cell.
+        A prefix with such a token runs on as far as the longest signature needs.
         """
         return partial(_summarize, self.threshold, self.cell_size)
 
     def _lanes(self, postings: DataFrame) -> DataFrame:
-        counted = postings.groupBy("token").agg(row_count("weight"))
+        """Per token: its postings (`weight`), their cells, and how many `longer` ones they give."""
+        longer = F.expr("sum(left - needed + 1) AS longer")
+        counted = postings.groupBy("token").agg(row_count("weight"), longer)
         return counted.withColumn("lanes", F.ceil(F.col("weight") / self.cell_size))
 
-    def _best(self, postings: DataFrame, tries: int) -> DataFrame:
+    def _grids(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
+        """Per asked token: its grid of cells, and whether that is `dearer` than longer signatures.
+
+        A token that isn't among the `answers` is taken to need only one lane.
+        """
+        asked = self._lanes(questions).toDF("token", "asked", "longer_asked", "bands")
+        copies, lengthened = "asked * lanes + weight * bands", "longer_asked + longer"
+        dearer = F.expr(f"lanes > 1 AND {copies} > {_LENGTHENING_COST} * ({lengthened})")
+        grids = asked.join(self._lanes(answers), "token", "left").fillna(1)
+        return materialize(grids.withColumn("dearer", dearer))
+
+    def _best(self, cells: DataFrame, tries: int) -> DataFrame:
         """Each asking set, `later`, with its best `earlier` candidates and their `rank`."""
         name = "struct<owner: bigint, place: bigint>"
         pairs = (
-            postings.withColumn("cell", F.expr("shiftleft(tile, 32) | (token & 4294967295L)"))
-            .select("cell", *NAME, "size", "left", "role", *_BITMAPS)
-            .repartition("cell")
+            cells.repartition("cell")
             .sortWithinPartitions("cell")
             .mapInArrow(
                 partial(_best_in_cells, self.threshold, tries),
@@ -222,32 +289,37 @@ class PrefixJoin:
         The sets of a crowded token are dealt into several cells, and meet only within their own.
         Nearly all of a large group of near copies is settled that way, at linear cost.
         """
-        postings = _postings(sets)
+        postings = _postings(sets, self.threshold)
         frequent = postings.where("token < 0")
-        marked = attach(frequent, self._lanes(frequent).where("lanes > 1"), ["token"])
-        dealt = (
-            postings.where("token >= 0")
-            .unionByName(marked, allowMissingColumns=True)
-            .selectExpr("*", "pmod(lot, coalesce(lanes, 1)) AS tile", f"{_BOTH} AS role")
-        )
+        crowded = self._lanes(frequent).where("lanes > 1").drop("longer")
+        marked = attach(frequent, crowded, ["token"])
+        dealt = postings.where("token >= 0").unionByName(marked, allowMissingColumns=True)
         apart = marked.where("lanes > 1").select(F.struct(*NAME).alias("later"))
-        return self._best(dealt, tries), apart
+        return self._best(_in_cells(dealt, "pmod(lot, coalesce(lanes, 1))", _BOTH), tries), apart
 
-    def further_candidates(self, sets: DataFrame, asking: DataFrame, tries: int) -> DataFrame:
-        """The best candidates of the `asking` sets among all sets.
+    def meeting_cells(self, sets: DataFrame, asking: DataFrame) -> DataFrame:
+        """Postings in cells, such that each `asking` set shares one with every set similar to it.
 
         A crowded token's cells form a grid, with asking sets along it and all of its sets across.
+        That takes copies in proportion to the product of their numbers, so where longer signatures
+        cost less, they take the token's place.
         """
-        questions, answers = _postings(asking), _postings(sets)
-        bands = self._lanes(questions).selectExpr("token", "lanes AS bands")
-        lanes = self._lanes(answers.where("token < 0"))
-        grids = materialize(bands.join(lanes, "token", "left").fillna(1))
-        along = "sequence(pmod(lot, bands) * lanes, (pmod(lot, bands) + 1) * lanes - 1)"
-        across = "sequence(pmod(lot, lanes), bands * lanes - 1, lanes)"
-        asked, answered = (
-            attach(postings, grids, ["token"])
-            .where("bands IS NOT NULL")
-            .selectExpr("*", f"explode({tiles}) AS tile", f"{role} AS role")
-            for postings, tiles, role in ((questions, along, _ASKS), (answers, across, _ANSWERS))
-        )
-        return self._best(asked.union(answered), tries)
+        questions, answers = _postings(asking, self.threshold), _postings(sets, self.threshold)
+        cells = []
+        for length in range(1, _LONGEST_SIGNATURE + 1):
+            grids = self._grids(questions, answers if length > 1 else answers.where("token < 0"))
+            is_last = length == _LONGEST_SIGNATURE or grids.where("dearer").isEmpty()
+            used = grids if is_last else grids.where("NOT dearer")
+            cells.append(_in_cells(_on_grids(questions, used), _ALONG, _ASKS))
+            cells.append(_in_cells(_on_grids(answers, used), _ACROSS, _ANSWERS))
+            if is_last:
+                break
+            questions, answers = (
+                spool(_lengthened(_on_grids(side, grids.where("dearer"))[side.columns], length))
+                for side in (questions, answers)
+            )
+        return reduce(DataFrame.union, cells)
+
+    def further_candidates(self, sets: DataFrame, asking: DataFrame, tries: int) -> DataFrame:
+        """The best candidates of the `asking` sets among all sets."""
+        return self._best(self.meeting_cells(sets, asking), tries)

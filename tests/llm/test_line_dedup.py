@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from studytrail.llm import line_dedup, queries
+from studytrail.llm import line_dedup, queries, set_join
 from studytrail.llm.corpus import read_corpus_table
 from studytrail.llm.line_dedup import dedupe_lines
 from tests.llm.support import documents, odd_documents, plain_words, prose, with_clashing_columns
@@ -48,6 +48,22 @@ def test_crowded_tokens_and_failed_tries_lose_no_match(spark, nothing_broadcast,
     assert_same_rows(found.collect(), compare_all_pairs(rows, 0.7))
 
 
+@pytest.mark.parametrize("threshold", [0.5, 0.8])
+def test_meeting_on_pairs_and_triples_of_words_loses_no_match(spark, monkeypatch, threshold):
+    lengthened, lengths = set_join._lengthened, set()
+
+    def recorded(postings, length):
+        lengths.add(length + 1)
+        return lengthened(postings, length)
+
+    monkeypatch.setattr(set_join, "_lengthened", recorded)
+    monkeypatch.setattr(set_join, "_LENGTHENING_COST", 1)
+    rows = [(n, prose(n, 1 + n % 12, 16) + "!" * (n % 7)) for n in range(900)]
+    found = dedupe_lines(documents(spark, rows), threshold, lines_per_cell=3)
+    assert_same_rows(found.collect(), compare_all_pairs(rows, threshold))
+    assert lengths == {2, 3}
+
+
 def test_the_threshold_chains_and_odd_rows(spark):
     rows = [
         (2, "a b c d e f\n\n---\na b c\n---\nD, C; B A A!\n"),
