@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count
@@ -55,8 +55,9 @@ _LENGTHENING_COST = 4
 _BOTH, _ASKS, _ANSWERS = range(3)
 
 # The tiles of a grid that an asking set and an answering set go to, which cross in just one.
-_ALONG = "explode(sequence(pmod(lot, bands) * lanes, (pmod(lot, bands) + 1) * lanes - 1))"
-_ACROSS = "explode(sequence(pmod(lot, lanes), bands * lanes - 1, lanes))"
+_ALONG = "sequence(pmod(lot, bands) * lanes, (pmod(lot, bands) + 1) * lanes - 1)"
+_ACROSS = "sequence(pmod(lot, lanes), bands * lanes - 1, lanes)"
+_GRID_TILES = f"explode(IF(role = {_ASKS}, {_ALONG}, {_ACROSS}))"
 
 
 def _ceil(values: np.ndarray) -> np.ndarray:
@@ -112,7 +113,7 @@ def _summarize(
     }
 
 
-def _postings(sets: DataFrame, threshold: float) -> DataFrame:
+def _postings(sets: DataFrame, threshold: float, role: int) -> DataFrame:
     """Each set once per `token` that can be the first it has in common with a similar set.
 
     It then has at most `left` tokens to share, of which a similar set shares at least `needed`.
@@ -123,6 +124,7 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
         "size",
         "size - skipped - position AS left",
         f"int(ceil({threshold}D * size - {_SLACK}D)) AS needed",
+        f"{role} AS role",
         *_BITMAPS,
         "xxhash64(token, owner, place) AS lot",
         "prefix",
@@ -149,19 +151,13 @@ def _lengthened(postings: DataFrame, length: int) -> DataFrame:
     return lengthened if length + 1 < _LONGEST_SIGNATURE else lengthened.drop("prefix")
 
 
-def _in_cells(postings: DataFrame, tile: str, role: int) -> DataFrame:
+def _in_cells(postings: DataFrame, tile: str) -> DataFrame:
     """What the filters need of each posting, under the `cell` for its token and SQL `tile`."""
     return postings.selectExpr("*", f"{tile} AS tile").selectExpr(
-        "shiftleft(tile, 32) ^ token AS cell", *NAME, "size", "left", f"{role} AS role", *_BITMAPS
+        "shiftleft(tile, 32) ^ token AS cell", *NAME, "size", "left", "role", *_BITMAPS
     )
 
 
-def _on_grids(postings: DataFrame, grids: DataFrame) -> DataFrame:
-    """The postings whose token has one of the grids, with its `bands` and `lanes`."""
-    shapes = grids.select("token", "bands", "lanes", "weight")
-    return attach(postings, shapes, ["token"]).where("bands IS NOT NULL")
-
-
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by `cell`, so that no cell is split between two."""
     held = []
@@ -252,22 +248,24 @@ class PrefixJoin:
         """
         return partial(_summarize, self.threshold, self.cell_size)
 
-    def _lanes(self, postings: DataFrame) -> DataFrame:
-        """Per token: its postings (`weight`), their cells, and how many `longer` ones they give."""
-        longer = F.expr("sum(left - needed + 1) AS longer")
-        counted = postings.groupBy("token").agg(row_count("weight"), longer)
-        return counted.withColumn("lanes", F.ceil(F.col("weight") / self.cell_size))
+    def _cells_for(self, count: str) -> Column:
+        return F.ceil(F.expr(f"greatest({count}, 1)") / self.cell_size)
 
-    def _grids(self, questions: DataFrame, answers: DataFrame) -> DataFrame:
+    def _grids(self, postings: DataFrame) -> DataFrame:
         """Per asked token: its grid of cells, and whether that is `dearer` than longer signatures.
 
-        A token that isn't among the `answers` is taken to need only one lane.
+        A token without answering postings is taken to need only one lane.
         """
-        asked = self._lanes(questions).toDF("token", "asked", "longer_asked", "bands")
-        copies, lengthened = "asked * lanes + weight * bands", "longer_asked + longer"
-        dearer = F.expr(f"lanes > 1 AND {copies} > {_LENGTHENING_COST} * ({lengthened})")
-        grids = asked.join(self._lanes(answers), "token", "left").fillna(1)
-        return materialize(grids.withColumn("dearer", dearer))
+        counted = postings.groupBy("token").agg(
+            row_count("weight"),
+            F.expr(f"count_if(role = {_ASKS}) AS asked"),
+            F.expr("sum(left - needed + 1) AS longer"),
+        )
+        shape = {"bands": self._cells_for("asked"), "lanes": self._cells_for("weight - asked")}
+        copies = "asked * lanes + (weight - asked) * bands"
+        dearer = F.expr(f"lanes > 1 AND {copies} > {_LENGTHENING_COST} * longer")
+        grids = counted.where("asked > 0").withColumns(shape).withColumn("dearer", dearer)
+        return materialize(grids.drop("asked", "longer"))
 
     def _best(self, cells: DataFrame, tries: int) -> DataFrame:
         """Each asking set, `later`, with its best `earlier` candidates and their `rank`."""
@@ -289,13 +287,14 @@ class PrefixJoin:
         The sets of a crowded token are dealt into several cells, and meet only within their own.
         Nearly all of a large group of near copies is settled that way, at linear cost.
         """
-        postings = _postings(sets, self.threshold)
+        postings = _postings(sets, self.threshold, _BOTH)
         frequent = postings.where("token < 0")
-        crowded = self._lanes(frequent).where("lanes > 1").drop("longer")
+        counted = frequent.groupBy("token").agg(row_count("weight"))
+        crowded = counted.withColumn("lanes", self._cells_for("weight")).where("lanes > 1")
         marked = attach(frequent, crowded, ["token"])
         dealt = postings.where("token >= 0").unionByName(marked, allowMissingColumns=True)
         apart = marked.where("lanes > 1").select(F.struct(*NAME).alias("later"))
-        return self._best(_in_cells(dealt, "pmod(lot, coalesce(lanes, 1))", _BOTH), tries), apart
+        return self._best(_in_cells(dealt, "pmod(lot, coalesce(lanes, 1))"), tries), apart
 
     def meeting_cells(self, sets: DataFrame, asking: DataFrame) -> DataFrame:
         """Postings in cells, such that each `asking` set shares one with every set similar to it.
@@ -304,21 +303,18 @@ class PrefixJoin:
         That takes copies in proportion to the product of their numbers, so where longer signatures
         cost less, they take the token's place.
         """
-        questions, answers = _postings(asking, self.threshold), _postings(sets, self.threshold)
-        cells = []
+        questions = _postings(asking, self.threshold, _ASKS)
+        postings = questions.union(_postings(sets, self.threshold, _ANSWERS))
+        counted, cells = postings.where(f"role = {_ASKS} OR token < 0"), []
         for length in range(1, _LONGEST_SIGNATURE + 1):
-            grids = self._grids(questions, answers if length > 1 else answers.where("token < 0"))
-            is_last = length == _LONGEST_SIGNATURE or grids.where("dearer").isEmpty()
-            used = grids if is_last else grids.where("NOT dearer")
-            cells.append(_in_cells(_on_grids(questions, used), _ALONG, _ASKS))
-            cells.append(_in_cells(_on_grids(answers, used), _ACROSS, _ANSWERS))
-            if is_last:
+            grids = self._grids(counted)
+            placed = attach(postings, grids, ["token"]).where("bands IS NOT NULL")
+            if length == _LONGEST_SIGNATURE or grids.where("dearer").isEmpty():
                 break
-            questions, answers = (
-                spool(_lengthened(_on_grids(side, grids.where("dearer"))[side.columns], length))
-                for side in (questions, answers)
-            )
-        return reduce(DataFrame.union, cells)
+            cells.append(_in_cells(placed.where("NOT dearer"), _GRID_TILES))
+            crowded = placed.where("dearer").select(*postings.columns)
+            counted = postings = spool(_lengthened(crowded, length))
+        return reduce(DataFrame.union, cells, _in_cells(placed, _GRID_TILES))
 
     def further_candidates(self, sets: DataFrame, asking: DataFrame, tries: int) -> DataFrame:
         """The best candidates of the `asking` sets among all sets."""
