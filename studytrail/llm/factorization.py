@@ -27,6 +27,8 @@ class Training:
     factor_penalty: float = 0.3
     penalty_per_use: float = 0.03
     sparsity: float = 0.05
+    doubt_sparsity: float = 1.0
+    factor_sparsity: float = 6.0
     seed: int = 0
 
 
@@ -42,65 +44,105 @@ class FactorizationMachine:
 
     def probabilities(self, examples: np.ndarray, features: np.ndarray, count: int) -> np.ndarray:
         """The probability of label 1 for `count` examples, given as distinct (example, feature)."""
-        alone = self.weights[features] - 0.5 * np.square(self.factors).sum(axis=1)[features]
-        log_odds = self.bias + np.bincount(examples, alone, count)
-        for factor in self.factors.T:
-            log_odds += 0.5 * np.square(np.bincount(examples, factor[features], count))
-        return _sigmoid(log_odds)
+        weights, factors = self.weights.take(features), self.factors.take(features, axis=0)
+        return _sigmoid(self.bias + _log_odds(weights, factors.T, examples, count)[0])
 
 
-def _gradient(table: np.ndarray, present: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Of the mean log loss, for a table with the weights in column 0 and the factors after it."""
-    factors = table[:, 1:]
-    sums = present @ factors
-    log_odds = present @ (table[:, 0] - 0.5 * np.square(factors).sum(axis=1))
-    errors = (_sigmoid(log_odds + 0.5 * np.square(sums).sum(axis=1)) - labels) / len(labels)
-    by_weight = errors @ present
-    by_factor = present.T @ (errors[:, None] * sums) - by_weight[:, None] * factors
-    return np.column_stack([by_weight, by_factor])
+def _sums_by(groups: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
+    """Each row of `values`, summed within each of `count` groups."""
+    return np.array([np.bincount(groups, row, count) for row in values]).reshape(len(values), count)
+
+
+def _log_odds(
+    weights: np.ndarray, factors: np.ndarray, examples: np.ndarray, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per example, its log-odds without the bias and its summed factors; a use is a column."""
+    sums = _sums_by(examples, factors, count)
+    alone = weights - 0.5 * np.einsum("ij,ij->j", factors, factors)
+    return np.bincount(examples, alone, count) + 0.5 * np.square(sums).sum(axis=0), sums
+
+
+def _gradient(
+    table: np.ndarray, examples: np.ndarray, features: np.ndarray, labels: np.ndarray
+) -> np.ndarray:
+    """Of the summed log loss, for rows of a weight and its factors, and a last one for the bias."""
+    used = np.ascontiguousarray(table.T).take(features, axis=1)
+    log_odds, sums = _log_odds(used[0], used[1:], examples, len(labels))
+    errors = _sigmoid(table[-1, 0] + log_odds) - labels
+    # The sums grow with an example's length, and one long example would drown out all others.
+    slopes = np.vstack([errors, np.clip(errors * sums, -1, 1)]).take(examples, axis=1)
+    gradient = _sums_by(features, slopes, len(table)).T.astype(np.float32, order="C")
+    gradient[:, 1:] -= gradient[:, :1] * table[:, 1:]
+    gradient[-1, 0] = errors.sum()
+    return gradient
+
+
+def _shrunk(values: np.ndarray, pull: np.ndarray) -> np.ndarray:
+    """Each row made shorter by `pull`, down to exactly zero."""
+    lengths = np.sqrt(np.einsum("ij,ij->i", values, values))[:, None]
+    return values * np.maximum(1 - pull / (lengths + 1e-12), 0)
 
 
 def fit_machine(
-    features: np.ndarray, sizes: np.ndarray, labels: np.ndarray, width: int, training: Training
+    features: np.ndarray,
+    sizes: np.ndarray,
+    labels: np.ndarray,
+    doubts: np.ndarray,
+    training: Training,
 ) -> FactorizationMachine:
-    """Fit by mini-batch Adam. Example `i` has the next `sizes[i]` features, each below `width`.
+    """Fit by proximal RMSProp. Example `i` has the next `sizes[i]` features, which index `doubts`.
 
     A weight's penalty grows with its feature's uses under label 0, and that of factors with all its
     uses. So everyday words can't memorize examples, and pairs only explain what weights can't.
-    Without any example, every probability is 0.25.
+    Rare features are held back by a pull towards zero: on all factors, and on a weight by the
+    doubt, from 0 to 1, that its feature says anything alone. A step touches only the features in
+    its batch, and those in no example stay zero. Without any example, every probability is 0.25.
     """
-    count = len(labels)
+    count, width = len(labels), len(doubts)
     random = np.random.default_rng(training.seed)
+    uses = np.bincount(features, minlength=width)
+    negative_uses = uses - np.bincount(features[np.repeat(labels == 1, sizes)], minlength=width)
+
     # The bias is the weight of one more feature, which every example has and which has no factors.
     table = np.zeros((width + 1, 1 + training.rank), np.float32)
-    table[:width, 1:] = random.normal(0, 0.01, (width, training.rank))
+    used = np.flatnonzero(uses)
+    table[used, 1:] = random.normal(0, 0.01, (len(used), training.rank))
     table[width, 0] = np.log((labels.sum() + 0.5) / (count - labels.sum() + 1.5))
 
-    all_uses = np.bincount(features, minlength=width + 1)
-    negative_uses = all_uses - np.bincount(features, np.repeat(labels, sizes), width + 1)
-    uses = np.column_stack([negative_uses] + [all_uses] * training.rank)
-    least = [training.weight_penalty] + [training.factor_penalty] * training.rank
-    penalty = np.float32((least + training.penalty_per_use * uses) / max(count, 1))
-    penalty[width] = 0
+    penalty = np.zeros_like(table)
+    penalty[:width, 0] = training.weight_penalty + training.penalty_per_use * negative_uses
+    penalty[:width, 1:] = (training.factor_penalty + training.penalty_per_use * uses)[:, None]
+    sparsity = np.float32(np.append(training.sparsity + training.doubt_sparsity * doubts, 0))
     pace = np.float32([1] + [0.2] * training.rank) * training.learning_rate
 
     starts = np.cumsum(sizes) - sizes
-    momentum, energy = np.zeros_like(table), np.zeros_like(table)
+    energy, visits = np.zeros_like(table), np.zeros(width + 1, np.float32)
     for step in range(1, training.steps + 1 if count else 0):
         batch = random.integers(count, size=training.batch_size)
-        present = np.zeros((len(batch), width + 1), np.float32)
-        rows = np.repeat(np.arange(len(batch)), sizes[batch])
-        present[rows, features[ranges(starts[batch], sizes[batch])]] = 1
-        present[:, width] = 1
-        gradient = _gradient(table, present, labels[batch].astype(np.float32)) + penalty * table
-        gradient[width, 1:] = 0
-        momentum += 0.1 * (gradient - momentum)
-        energy += 0.001 * (np.square(gradient) - energy)
-        stride = pace * (1 - step / training.steps) / (np.sqrt(energy / (1 - 0.999**step)) + 1e-8)
-        table -= stride * momentum / (1 - 0.9**step)
-        # Needless weights become exactly zero, or a very long example would add them all up.
-        pull = stride[:width, 0] * training.sparsity / count
-        table[:width, 0] -= np.clip(table[:width, 0], -pull, pull)
-
-    fitted = table.astype(np.float64)
-    return FactorizationMachine(float(fitted[width, 0]), fitted[:width, 0], fitted[:width, 1:])
+        examples = np.repeat(np.arange(len(batch)), sizes[batch])
+        present = features[ranges(starts[batch], sizes[batch])]
+        rows, places, times = np.unique(present, return_inverse=True, return_counts=True)
+        # Each use of a feature bears an equal share of its penalties.
+        shares = np.float32(np.append(times / uses[rows], 0))[:, None]
+        rows = np.append(rows, width)
+
+        own = table.take(rows, axis=0)
+        gradient = _gradient(own, examples, places, labels[batch])
+        visits[rows] += 1
+        energy[rows] = own_energy = 0.999 * energy.take(rows, axis=0) + 0.001 * np.square(gradient)
+        progress = step / training.steps
+        usual = np.sqrt(own_energy / (1 - 0.999 ** visits[rows, None])) + 1e-6
+        stride = pace * (1 - progress) / usual
+        own -= stride * gradient
+
+        # Needless values become exactly zero, or a very long example would add them all up. Factors
+        # have no slope while all are zero, so their pull sets in slowly and pairs can form first.
+        pull = stride * shares
+        factor_sparsity = training.factor_sparsity * min(2 * progress, 1)
+        own[:, :1] = _shrunk(own[:, :1], pull[:, :1] * sparsity[rows, None])
+        own[:, 1:] = _shrunk(own[:, 1:], pull[:, 1:] * factor_sparsity)
+        table[rows] = own / (1 + pull * penalty.take(rows, axis=0))
+
+    weights, factors = table[:width, 0].copy(), table[:width, 1:].copy()
+    factors[visits[:width] == 0] = 0
+    return FactorizationMachine(float(table[width, 0]), weights, factors)

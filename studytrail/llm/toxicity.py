@@ -3,8 +3,9 @@
 Additive weights can't express that an insult and the name of a group are harmless apart and
 hateful together. A factorization machine learns such pairs along with the single words.
 
-Spark counts every term of every labelled document to choose the features. The machine is then
-fitted on a bounded sample of those documents, and applied to the corpus without a shuffle.
+Every word is hashed to a term: a row in a fixed table of weights and factors. Spark counts the
+terms of all labelled documents to set their penalties. The machine is then fitted on a bounded
+sample of those documents, and applied to the corpus without a shuffle.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studytrail.llm.batches import list_array, opens_run
@@ -21,14 +22,12 @@ from studytrail.llm.factorization import FactorizationMachine, Training, fit_mac
 from studytrail.llm.words import in_portions
 from studytrail.operators.joins import broadcast_if_fits
 from studytrail.session import ship_with_tasks
-from studytrail.storage.scratch import spool
 
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.5
 
-_TERM_BITS = 40
-_SCREEN_BITS = 18
+_TERM_BITS = 20
 
 # A term that is independent of the label reaches this G statistic once in a thousand times.
 _SIGNIFICANT = 10.8
@@ -37,43 +36,41 @@ _SIGNIFICANT = 10.8
 _ANY_DOCUMENT = -1
 
 
-def _distinct_terms(
-    texts: pa.Array, screen: np.ndarray | None = None
-) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Per portion of the texts, its distinct pairs of text and term that pass the screen."""
+def _distinct_terms(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Per portion of the texts, its distinct pairs of text and term."""
     for portion, words in in_portions(texts.to_pylist()):
         terms = (words.hashes() >> (64 - _TERM_BITS)).view(np.int64)
         pairs = np.repeat(np.arange(len(words.counts)) << _TERM_BITS, words.counts) | terms
-        if screen is not None:
-            pairs = pairs.compress(screen.take(terms >> (_TERM_BITS - _SCREEN_BITS)))
         pairs.sort()
         pairs = pairs.compress(opens_run(pairs))
         yield portion, pairs >> _TERM_BITS, pairs & ((1 << _TERM_BITS) - 1)
 
 
-def _features(terms: np.ndarray, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Per portion: which text has which of the sorted `terms`, and the number of texts."""
-    screen = np.zeros(1 << _SCREEN_BITS, bool)
-    screen[terms >> (_TERM_BITS - _SCREEN_BITS)] = True
-    for portion, rows, found in _distinct_terms(texts, screen):
-        features = np.searchsorted(terms, found)
-        known = terms.take(features, mode="clip") == found
-        yield rows[known], features[known], portion.stop - portion.start
+def _term_lists(texts: pa.Array) -> pa.Array:
+    lists = [
+        list_array(np.int32(terms), np.bincount(rows, minlength=portion.stop - portion.start))
+        for portion, rows, terms in _distinct_terms(texts)
+    ]
+    return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the terms that are features, and the machine over them."""
+    """A machine with a feature for every term."""
 
-    terms: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: str = "text") -> Column:
         """The probability that a text is toxic. Null or one without words gets just the bias."""
-        terms, machine = self.terms, self.machine
+        # Only the arrays are broadcast, since executors would have to import a broadcast class.
+        shared = SparkSession.active().sparkContext.broadcast(vars(self.machine))
 
         def score_texts(texts: pa.Array) -> pa.Array:
-            scores = [machine.probabilities(*found) for found in _features(terms, texts)]
+            machine = FactorizationMachine(**shared.value)
+            scores = [
+                machine.probabilities(rows, terms, portion.stop - portion.start)
+                for portion, rows, terms in _distinct_terms(texts)
+            ]
             return pa.array(np.concatenate([[], *scores]))
 
         return F.arrow_udf(score_texts, "double").asNondeterministic()(utf8(text))
@@ -98,53 +95,46 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _log_loss(toxic: Column, documents: Column) -> Column:
+def _log_loss(toxic: np.ndarray, documents: np.ndarray) -> np.ndarray:
     """What a group of documents costs when all are given the group's share of toxic ones."""
     whole, positive, negative = (
-        count * F.ln(F.greatest(count, F.lit(1))) for count in (documents, toxic, documents - toxic)
+        count * np.log(np.maximum(count, 1)) for count in (documents, toxic, documents - toxic)
     )
     return whole - positive - negative
 
 
-def _choose_terms(labelled: DataFrame, telling_terms: int, common_terms: int) -> np.ndarray:
-    """The terms most tied to the label, and the commonest, which may matter only in pairs."""
-    counts = spool(
+def _doubts(labelled: DataFrame) -> np.ndarray:
+    """For every term, near 1 if chance explains its tie to the label, and near 0 if it can't."""
+    counts = (
         labelled.mapInArrow(_count_terms, "term bigint, documents bigint, toxic bigint")
         .groupBy("term")
         .agg(F.sum("documents").alias("documents"), F.sum("toxic").alias("toxic"))
-        .where(f"documents > 1 OR term = {_ANY_DOCUMENT}")
+        .toArrow()
     )
-    totals = counts.where(F.col("term") == _ANY_DOCUMENT).first()
-    if totals is None:
-        return np.empty(0, np.int64)
-    all_toxic, all_documents = F.lit(totals.toxic), F.lit(totals.documents)
-    toxic, documents = F.col("toxic"), F.col("documents")
+    toxic, documents = np.zeros((2, (1 << _TERM_BITS) + 1))
+    terms = counts["term"].to_numpy()
+    toxic[terms], documents[terms] = counts["toxic"].to_numpy(), counts["documents"].to_numpy()
+    all_toxic, all_documents = toxic[_ANY_DOCUMENT], documents[_ANY_DOCUMENT]
     g_statistic = 2 * (
         _log_loss(all_toxic, all_documents)
         - _log_loss(toxic, documents)
         - _log_loss(all_toxic - toxic, all_documents - documents)
     )
-    terms = counts.where(F.col("term") != _ANY_DOCUMENT).withColumn("g", g_statistic)
-    telling = terms.where(F.col("g") >= _SIGNIFICANT).orderBy(F.desc("g"), "term")
-    common = terms.orderBy(F.desc("documents"), "term")
-    chosen = telling.limit(telling_terms).union(common.limit(common_terms))
-    return np.unique(np.array([row.term for row in chosen.collect()], np.int64))
+    return 0.5 + 0.5 * np.tanh(0.5 * (_SIGNIFICANT - g_statistic[:_ANY_DOCUMENT]))
 
 
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    telling_terms: int = 2048,
-    common_terms: int = 256,
     training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from the documents (`doc_id`, `text`) that have a row in `labels` (`doc_id`, `toxic`).
 
-    The fit sees a seeded sample of at most `max_examples` documents, each as the subset that it has
-    of at most `telling_terms + common_terms` features. Labels with a null id or value are ignored,
-    and of several for one id, toxic wins. A repeated document counts again. Other columns are
-    ignored. Without any labelled document, the model scores every text 0.25.
+    The fit sees a seeded sample of at most `max_examples` documents, each with all its words.
+    Labels with a null id or value are ignored, and of several for one id, toxic wins. A repeated
+    document counts again. Other columns are ignored. Without any labelled document, the model
+    scores every text 0.25.
     """
     known = (
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -152,29 +142,20 @@ def fit_toxicity(
         .agg(F.expr("bigint(bool_or(boolean(toxic))) AS toxic"))
     )
     labelled = documents.select("doc_id", utf8("text")).join(broadcast_if_fits(known), "doc_id")
-    terms = _choose_terms(labelled, telling_terms, common_terms)
-
-    def feature_lists(texts: pa.Array) -> pa.Array:
-        lists = [
-            list_array(features.astype(np.int32), np.bincount(rows, minlength=count))
-            for rows, features, count in _features(terms, texts)
-        ]
-        return pa.chunked_array(lists, pa.list_(pa.int32())).combine_chunks()
-
     lot = F.xxhash64("doc_id", F.lit(training.seed))
     drawn = labelled.select("doc_id", "toxic").orderBy(lot).limit(max_examples).distinct()
     sample = (
         documents.select("doc_id", utf8("text"))
         .join(F.broadcast(drawn), "doc_id")
-        .select("doc_id", "toxic", F.arrow_udf(feature_lists, "array<int>")("text").alias("has"))
+        .select("doc_id", "toxic", F.arrow_udf(_term_lists, "array<int>")("text").alias("has"))
         .orderBy(lot, "has")
         .limit(max_examples)
         .toArrow()
     )
     has = sample["has"].combine_chunks()
     features, sizes = has.flatten().to_numpy(), has.value_lengths().to_numpy()
-    machine = fit_machine(features, sizes, sample["toxic"].to_numpy(), len(terms), training)
-    return ToxicityModel(terms, machine)
+    machine = fit_machine(features, sizes, sample["toxic"].to_numpy(), _doubts(labelled), training)
+    return ToxicityModel(machine)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -56,6 +56,23 @@ def test_pairs_are_learned_that_linear_weights_miss(spark):
     assert held_out_accuracy(rank=0) <= 0.65
 
 
+def test_a_pair_of_uncommon_words_is_learned(spark):
+    # Made-up texts. Each placeholder is rarer than 400 other words and says nothing alone, since
+    # half of the texts are toxic with or without it.
+    def example(n):
+        insult, group = n // 10 % 2, n // 20 % 2
+        if n % 10 == 0:
+            return n, f"{prose(n, 60, 400)} insult{insult} group{group}", int(insult == group)
+        return n, prose(n, 60, 400) + " slur" * insult, insult
+
+    examples = [example(n) for n in range(4000)]
+    docs = documents(spark, [example[:2] for example in examples])
+    labels = frame(spark, LABELS, [(n, toxic) for n, _, toxic in examples[:3000]])
+    held_out = docs.where("doc_id >= 3000 AND doc_id % 10 = 0")
+    scored = score_toxicity(held_out, fit_toxicity(docs, labels)).collect()
+    assert np.mean([row.predicted == examples[row.doc_id][2] for row in scored]) >= 0.97
+
+
 def test_odd_rows_are_scored_from_their_whole_text(spark):
     # "slur" is a placeholder for a toxic word.
     taught = [(n, prose(n, 40) + " slur" * (n % 5 == 0)) for n in range(300)]
