@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studytrail.functions.counts import row_count
@@ -35,8 +35,31 @@ _LONG_RUN = re.compile(rf"(\S{{{_LONGEST_RUN}}}|\s{{{_LONGEST_RUN}}})")
 _VIEWS_AT_ONCE = 256
 
 
-def _turns_in_parts(conversations: DataFrame, max_turns: int) -> DataFrame:
-    """The turns with the `part` they fall in. Only long conversations need ordering for that."""
+def _lead_ins(numbered: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """Turns once more for each later `part` that opens with them."""
+    reach = f"(place - 1 + {context_turns}) DIV {max_turns}"
+    preceding = numbered.where(f"{reach} > part").withColumn(
+        "part", F.expr(f"explode(sequence(part + 1, {reach}))")
+    )
+    is_system = F.col("speaker") == SYSTEM
+    place = F.when(is_system, F.col("place"))
+    by_part = Window.partitionBy("conversation").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    wanted = (
+        numbered.groupBy("conversation", "part")
+        .agg(F.min(place).alias("first"), F.max(place).alias("last"))
+        .withColumn("places", F.array(F.min("first").over(earlier), F.max("last").over(earlier)))
+        .selectExpr("conversation", "part", "explode(array_distinct(places)) AS place")
+    )
+    instructions = numbered.where(is_system).drop("part").join(wanted, ["conversation", "place"])
+    return preceding.unionByName(instructions)
+
+
+def _turns_in_parts(conversations: DataFrame, max_turns: int, context_turns: int) -> DataFrame:
+    """The turns with the `part` they fall in or are `repeated` in.
+
+    Only long conversations need ordering for that.
+    """
     turns = conversations.select(
         F.struct("conv_id").alias("conversation"),
         F.col("turn").cast("bigint").alias("turn"),
@@ -47,10 +70,13 @@ def _turns_in_parts(conversations: DataFrame, max_turns: int) -> DataFrame:
     marked = attach(turns, long.withColumn("is_long", F.lit(True)), ["conversation"])
     order = [F.asc_nulls_last("turn"), "speaker", F.xxhash64("content")]
     numbered = number_rows(marked.where("is_long").distinct(), order, "place", ["conversation"])
+    numbered = numbered.withColumn("part", F.expr(f"(place - 1) DIV {max_turns}"))
+    lead_ins = _lead_ins(numbered, max_turns, context_turns)
     return (
         marked.where("is_long IS NULL")
-        .selectExpr(*turns.columns, "0L AS part")
-        .union(numbered.selectExpr(*turns.columns, f"(place - 1) DIV {max_turns} AS part"))
+        .selectExpr(*turns.columns, "0L AS part", "false AS repeated")
+        .union(numbered.selectExpr(*turns.columns, "part", "false AS repeated"))
+        .union(lead_ins.selectExpr(*turns.columns, "part", "true AS repeated"))
     )
 
 
@@ -75,30 +101,38 @@ def _as_seen_by_participant(turn: Column) -> Column:
     return F.struct(role.alias("role"), name.alias("name"), turn["content"].alias("content"))
 
 
-def rotate_perspectives(conversations: DataFrame, max_turns: int = 256) -> DataFrame:
+def rotate_perspectives(
+    conversations: DataFrame, max_turns: int = 256, context_turns: int = 8
+) -> DataFrame:
     """Turn (`conv_id`, `turn`, `role`, `text`) into `conv_id`, `participant`, `part`, `messages`.
 
     `role` names the speaker, and every speaker but "system" is a participant. A conversation
     continues in a further `part` after each `max_turns` turns, so that no row grows without bound.
+    Each turn is in the `messages` of one part. A later part also has a `context` to be read before
+    them: the first and the latest system turn so far, and the `context_turns` preceding turns.
 
     Turns go by number, nulls last, then by speaker and a hash of the text; a repeated row counts
     once. Null text is empty, a null role is a user without a name and no participant, and null
     `conv_id`s form one conversation. One without participants, like an empty table, gives no rows.
     Other columns are ignored.
     """
-    turns = _turns_in_parts(conversations, max_turns)
-    in_order = F.struct(F.isnull("turn"), "turn", "speaker", F.xxhash64("content"), "content")
+    turns = _turns_in_parts(conversations, max_turns, context_turns)
+    order = [F.isnull("turn"), "turn", "speaker", F.xxhash64("content")]
+    in_order = F.struct(*order, "content", "repeated")
     # Gathering can't shrink the turns, so they are shuffled as they are.
     parts = (
         turns.repartition("conversation", "part")
         .groupBy("conversation", "part")
         .agg(F.sort_array(F.collect_set(in_order)).alias("turns"))
     )
-    return parts.join(_views(turns), ["conversation", "part"]).select(
+    context = F.filter("turns", lambda turn: turn["repeated"])
+    own = F.filter("turns", lambda turn: ~turn["repeated"])
+    return parts.join(_views(turns.where("NOT repeated")), ["conversation", "part"]).select(
         "conversation.conv_id",
         "participant",
         "part",
-        F.transform("turns", _as_seen_by_participant).alias("messages"),
+        F.transform(context, _as_seen_by_participant).alias("context"),
+        F.transform(own, _as_seen_by_participant).alias("messages"),
     )
 
 
@@ -108,12 +142,20 @@ def _without_markers(text: Column) -> Column:
     return F.when(text.contains("<|"), broken_up).otherwise(text)
 
 
-def _ready_to_render(message: Column) -> Column:
+def _ready_to_render(message: Column, with_loss: bool) -> Column:
     name = F.concat(F.lit("name="), F.regexp_replace(message["name"], r"(?U)\s", "_"))
     return F.struct(
         _without_markers(F.concat_ws(" ", message["role"], name)).alias("header"),
         _without_markers(message["content"]).alias("content"),
-        (message["role"] == "assistant").alias("learned"),
+        ((message["role"] == "assistant") & F.lit(with_loss)).alias("learned"),
+    )
+
+
+def _shown_messages() -> Column:
+    """A view's `context`, whose replies are learned in an earlier part, and its `messages`."""
+    return F.concat(
+        F.transform("context", lambda message: _ready_to_render(message, with_loss=False)),
+        F.transform("messages", lambda message: _ready_to_render(message, with_loss=True)),
     )
 
 
@@ -126,11 +168,11 @@ def _past_message(so_far: Column, message: Column) -> Column:
 
 
 def render_chat(views: DataFrame) -> DataFrame:
-    """Add the `messages` as ChatML `text`, and the `loss_spans` of the assistant within it.
+    """Add `context` and `messages` as ChatML `text`, and `loss_spans` for replies in the latter.
 
     A span counts code points from 0, excludes its `end`, and covers a reply with its end marker.
     """
-    messages = F.transform("messages", _ready_to_render)
+    messages = _shown_messages()
     pieces = F.transform(
         messages,
         lambda m: F.concat(F.lit(START), m["header"], F.lit("\n"), m["content"], F.lit(f"{END}\n")),
@@ -200,7 +242,7 @@ def with_token_masks(views: DataFrame, tokenizer: tiktoken.Encoding) -> DataFram
 
     returns = "struct<input_ids: array<int>, loss_mask: array<boolean>>"
     encode = F.arrow_udf(encode_batch, returns).asNondeterministic()
-    encoded = views.withColumn("input_ids", encode(F.transform("messages", _ready_to_render)))
+    encoded = views.withColumn("input_ids", encode(_shown_messages()))
     return encoded.withColumns(
         {"input_ids": F.col("input_ids.input_ids"), "loss_mask": F.col("input_ids.loss_mask")}
     )

@@ -93,6 +93,19 @@ def test_a_long_conversation_continues_in_parts(spark, tokenizer, nothing_broadc
         ]
 
 
+def test_later_parts_open_with_their_prompt_and_learn_each_reply_once(spark, tokenizer):
+    turns = [(7, n, "system" if n in (0, 21) else "ab"[n % 2], f"turn {n}") for n in range(60)]
+    views = formatted(spark, tokenizer, turns[::-1], max_turns=20)
+    assert set(views) == {(7, speaker, part) for speaker in "ab" for part in range(3)}
+    shown = [[*range(20)], [0, *range(12, 40)], [0, 21, *range(32, 60)]]
+    for participant in "ab":
+        parts = [views[7, participant, part] for part in range(3)]
+        for view, numbers in zip(parts, shown):
+            assert view.text.splitlines()[1::2] == [f"turn {n}{END}" for n in numbers]
+        own = [text + END for _, _, speaker, text in turns if speaker == participant]
+        assert sum(map(replies, parts), []) == own
+
+
 def test_views_that_share_replies_keep_their_own_masks(spark, tokenizer, monkeypatch):
     monkeypatch.setattr(perspectives, "_VIEWS_AT_ONCE", 4)
     turns = [(c, n, "abc"[n % 3], "Hello" * (n % 2)) for c in range(20) for n in range(3 + c % 4)]
