@@ -2,8 +2,9 @@
 
 This is a locality-sensitive hashing forest (Bawa et al., WWW 2005). Each tree orders the students
 by the sides they take of a series of planes, which brings close vectors together, and is cut into
-leaves of equal size. A leaf is searched exactly, and the best finds over all trees win. The work
-grows linearly with the students, and a crowd of identical ones simply fills more leaves.
+leaves of equal size. A leaf is searched exactly, and the best finds over all trees win. Deeper trees
+part more true neighbours, so their number grows with their depth and the work with n log n. A crowd
+of identical students simply fills more leaves.
 """
 
 import math
@@ -58,12 +59,15 @@ def similar_students(
 ) -> DataFrame:
     """For each student's `gaps`, `count` near others by true Euclidean distance, nearest first.
 
+    There are `trees` trees for up to four leaves, and as many again whenever the leaves quadruple.
     More trees or larger leaves bring the answer closer to exact.
     """
     squares = "aggregate(gaps, 0D, (total, gap) -> total + gap * gap)"
     everyone, spread = students.selectExpr("count(*)", f"sqrt(avg({squares}))").first()
-    paths = _with_tree_paths(students, spread or 0.0, trees, seed)
-    leaf = f"floor((position - 1) / {max(everyone, 1)} * {math.ceil(everyone / leaf_size)}) AS leaf"
+    leaves = max(math.ceil(everyone / leaf_size), 1)
+    forest = math.ceil(trees * max(math.log2(leaves) / 2, 1))
+    paths = _with_tree_paths(students, spread or 0.0, forest, seed)
+    leaf = f"floor((position - 1) / {max(everyone, 1)} * {leaves}) AS leaf"
     ordered = number_rows(paths, ["path", "student_name"], "position", ["tree"])
     placed = ordered.selectExpr("student_name", "positions", "gaps", "tree", leaf)
 

@@ -93,6 +93,15 @@ def test_neighbours_stay_good_with_many_small_leaves_and_a_crowd_of_twins(spark)
     assert share_of_near_neighbours(found, vectors) >= 0.95
 
 
+def test_neighbours_stay_good_when_a_leaf_is_a_tiny_share_of_the_school(spark):
+    points = np.random.default_rng(4).normal(0, 15, (4000, 16))
+    vectors = {f"s{number}": point for number, point in enumerate(points)}
+    found = neighbours.similar_students(vector_frame(spark, vectors), leaf_size=16)
+    fifth = {name: np.sort(np.linalg.norm(points - at, axis=1))[5] for name, at in vectors.items()}
+    true_finds = sum(row.distance <= fifth[row.student_name] + 1e-9 for row in found.collect())
+    assert true_finds / (5 * len(points)) >= 0.7
+
+
 def test_three_students_get_two_neighbours_each(spark):
     vectors = {"a": np.array([0.0]), "b": np.array([0.0]), "c": np.array([3.0])}
     assert share_of_near_neighbours(
