@@ -20,6 +20,7 @@ _SETTLED = 0.25
 _MAX_PASSES = 10_000
 _MAX_SEEDS = 20
 _STUDENTS_PER_TASK = 100_000
+_MIN_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def student_types(vectors: GapVectors, count: int = 6, seed: int = 1) -> Student
     """Cluster the students by k-means; a member's `distance` is to the mean of their cluster."""
     features = _as_ml_vector(vectors.fields.count()).alias("features")
     # The first centres are drawn by position, so the layout may depend on nothing but the names.
-    tasks = vectors.students.count() // _STUDENTS_PER_TASK + 1
+    tasks = max(_MIN_TASKS, vectors.students.count() // _STUDENTS_PER_TASK + 1)
     students = vectors.students.repartition(tasks, "student_name")
     laid_out = materialize(students.sortWithinPartitions("student_name").select("*", features))
     points = _with_cluster(laid_out, count, seed)

@@ -139,6 +139,25 @@ def test_identical_students_still_fill_every_cluster(spark):
     assert set(rows_of(members, "cluster_no", "distance")) == {(label, 0.0) for label in range(6)}
 
 
+def test_a_small_school_is_clustered_by_many_tasks_and_repeatably(spark, monkeypatch):
+    busy_tasks, fit = [], clusters.KMeans.fit
+
+    def counting_tasks(search, points):
+        busy_tasks.append(points.select(F.spark_partition_id()).distinct().count())
+        return fit(search, points)
+
+    monkeypatch.setattr(clusters.KMeans, "fit", counting_tasks)
+    points = np.random.default_rng(5).normal(0, 15, (300, 2))
+    students = vector_frame(spark, {f"s{number}": point for number, point in enumerate(points)})
+    first, second = (
+        student_types(GapVectors(axis(spark, "xy"), rows)).members
+        for rows in (students, students.repartition(3))
+    )
+    assert min(busy_tasks) == 16
+    columns = "student_name", "cluster_no"
+    assert rows_of(first, *columns) == rows_of(second, *columns)
+
+
 def test_a_single_student_is_a_cluster(spark):
     students = vector_frame(spark, {"only": [1.0, 2.0, 3.0]})
     members = student_types(GapVectors(axis(spark, "xyz"), students)).members
