@@ -14,7 +14,7 @@ from studytrail.functions import all_present
 from studytrail.functions.counts import count_value, row_count
 from studytrail.functions.dates import to_moment
 from studytrail.functions.names import bare_name
-from studytrail.operators.joins import attach, fits_broadcast
+from studytrail.operators.joins import attach, fits_broadcast, sift
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY, TEXT_COLUMNS
 from studytrail.storage.scratch import materialize
 
@@ -72,13 +72,14 @@ def without_retries(sessions: DataFrame) -> DataFrame:
 
 
 def _possible_copies(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Thin out the stored history at the scan, by the finest summary of `fresh` that is small."""
-    for columns in (TEXT_COLUMNS, ["date_raw"]):
-        hashes = materialize(fresh.select(F.xxhash64(*columns).alias("fresh_hash")).distinct())
-        if fits_broadcast(hashes):
-            matches = F.xxhash64(*columns) == F.col("fresh_hash")
-            return stored.join(F.broadcast(hashes), matches, "left_semi")
-    return stored
+    """Thin out the stored history at the scan, by the hashes of the `fresh` sessions."""
+    hashed = F.xxhash64(*TEXT_COLUMNS)
+    hashes = materialize(fresh.select(hashed.alias("hash")).distinct())
+    if not fits_broadcast(hashes):
+        # So many would fill the filter, but only those that are stored as well can be copies.
+        held = stored.select(hashed.alias("hash")).distinct()
+        hashes = hashes.join(held.hint("merge"), "hash", "left_semi")
+    return sift(stored, hashed, hashes)[0]
 
 
 def without_copies_in(fresh: DataFrame, stored: DataFrame) -> DataFrame:

@@ -13,6 +13,9 @@ MAX_BROADCAST_BYTES = 64 << 20
 # A key is hot above one in this many rows, so there are always fewer hot keys than this.
 MAX_HOT_KEYS = 10_000
 
+# The most words of 64 bits in the filter of `sift`, which keeps it small enough to broadcast.
+FILTER_WORDS = 1 << 20
+
 
 def _measured_size() -> Column:
     """An aggregate for a table's size in bytes: each row as text, plus its hash table entry."""
@@ -34,6 +37,22 @@ def broadcast_if_fits(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def sift(rows: DataFrame, hashed: Column, wanted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose 64-bit hash may be in the one-column table `wanted`, and all the others.
+
+    The rows aren't shuffled: they are joined to a Bloom filter of bounded size. No wanted row is
+    among the others, but the more hashes are wanted, the more unwanted rows come along.
+    """
+    word = F.expr(f"pmod(_hash, {FILTER_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_hash, {at}) & 63))" for at in (40, 52))
+    words = wanted.toDF("_hash").groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _set"))
+    marked = rows.withColumn("_hash", hashed).join(
+        F.broadcast(words), word == F.col("_word"), "left"
+    )
+    passes = F.expr(f"(({bits}) & ~coalesce(_set, 0)) = 0")
+    return marked.where(passes).select(*rows.columns), marked.where(~passes).select(*rows.columns)
+
+
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join `rows` to a lookup that grows with the data and has one row per key.
 

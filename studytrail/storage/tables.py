@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 from studytrail.functions import ColumnOrName, as_column
 from studytrail.functions.dates import week_start
 from studytrail.storage import paths
+from studytrail.storage.layout import in_ranges
 from studytrail.storage.versions import Version, published_versions
 
 # Folders of changes that may pile up before the next write folds them into one.
@@ -92,8 +93,11 @@ class StoredTable(_Table):
         return snapshot.union(self._appended(appended, parts)) if appended else snapshot
 
     def replace(self, version: Version, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table without shuffling them, and read them back."""
-        return self._load(self._start(version, self._filed(rows)), split_by=self.split_by)
+        """Make `rows` the whole table, and read them back."""
+        rows = self._filed(rows)
+        if levels := self._levels(self.split_by):
+            rows = in_ranges(rows, *levels, *self.schema.names)
+        return self._load(self._start(version, rows), split_by=self.split_by)
 
     def append(self, version: Version, rows: DataFrame) -> None:
         """Add `rows`. A full tier of appends merges into one of the next, so folders stay few."""
@@ -124,10 +128,13 @@ class StoredTable(_Table):
         self._record(version, {"snapshot": version.name, "appended": []})
         return self._write(version, "snapshot", rows, self.split_by)
 
+    def _levels(self, split_by: str | None) -> list[str]:
+        return [name for name in (split_by, None if self.part is None else "part") if name]
+
     def _write(
         self, version: Version, kind: str, rows: DataFrame, split_by: str | None = None
     ) -> str:
-        levels = [name for name in (split_by, None if self.part is None else "part") if name]
+        levels = self._levels(split_by)
         rows.write.parquet(version.path(f"{self.name}/{kind}"), partitionBy=levels or None)
         return f"{version.name}/{self.name}/{kind}"
 
