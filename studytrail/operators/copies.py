@@ -3,6 +3,7 @@
 Rows are copies if all their data columns are equal before any cleaning, including the `extra`
 cells of CSV records. Null equals null, and numeric counts compare by value, so 10 equals 10.0.
 Copies are always removed by aggregating, which shrinks even a huge set before the shuffle.
+Most sessions have none, which a shuffle of hashes is enough to show, and those stay where they are.
 """
 
 from collections.abc import Sequence
@@ -39,6 +40,13 @@ def counts_from_copy_key(keyed: DataFrame) -> DataFrame:
     return keyed.withColumns(counts).drop(*_COUNT_KEY)
 
 
+def _sift_repeats(rows: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that may agree with another in the columns, and those that are certainly alone."""
+    hashed = F.xxhash64(*columns)
+    repeated = rows.groupBy(hashed.alias("hash")).count().where("count > 1").select("hash")
+    return sift(rows, hashed, repeated)
+
+
 def distinct_sessions(
     sessions: DataFrame, within: Sequence[str] = (), also: Sequence[Column] = ()
 ) -> DataFrame:
@@ -56,13 +64,15 @@ def first_deliveries(
     """Of each set of copies the unchanged row that is first in `order`, and its `occurrences`."""
     key = [*within, *copy_key(sessions)]
     varying = [name for name in sessions.columns if name not in (*key, *order)]
+    suspects, alone = _sift_repeats(sessions, *within, *TEXT_COLUMNS)
     # This aggregate sorts by its keys, and a leading hash settles nearly every comparison at once.
     return (
-        with_copy_key(sessions)
+        with_copy_key(suspects)
         .groupBy(F.xxhash64(*TEXT_COLUMNS), *key)
         .agg(F.min(F.struct(*order, *varying)).alias("first"), row_count("occurrences"))
         .select(*key, "first.*", "occurrences")
         .select(*sessions.columns, "occurrences")
+        .union(alone.selectExpr("*", "1L AS occurrences"))
     )
 
 

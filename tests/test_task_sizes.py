@@ -1,6 +1,7 @@
 """What jobs shuffle and what one task has to hold, on made-up sessions."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from studytrail.operators import copies, joins
 from studytrail.plans import session_store
@@ -29,6 +30,20 @@ def many_sessions(spark, first: int = 0, **changes: str):
     return numbers.selectExpr(*[f"{sql} AS {name}" for name, sql in (columns | changes).items()])
 
 
+def shuffled_bytes(table) -> int:
+    """Compute the table, and add up what its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own, children = node.metrics().get("shuffleBytesWritten"), node.children()
+        below = sum(written(children.apply(n)) for n in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    table.collect()
+    return written(table._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_per_file(folder: str, pattern: str) -> list[int]:
     return [pq.read_metadata(path).num_rows for path in local(folder).rglob(pattern)]
 
@@ -46,3 +61,17 @@ def test_a_snapshot_is_written_by_tasks_of_bounded_size(spark, output, monkeypat
     session_store.append_new_sessions(export_files(spark, {}), output, many_sessions(spark))
     sizes = rows_per_file(output, "snapshot/*/*/*.parquet")
     assert sum(sizes) == MANY and max(sizes) < 2000
+
+
+def test_sessions_without_a_copy_are_shuffled_only_as_hashes(spark):
+    firsts = copies.first_deliveries(many_sessions(spark, note="sha2(string(n), 512)"))
+    assert shuffled_bytes(firsts) < 30 * MANY
+
+
+@pytest.mark.parametrize("words", [1, 16, 1 << 20])
+def test_first_deliveries_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    firsts = copies.first_deliveries(many_sessions(spark))
+    assert rows_of(firsts, "line_no", "questions", "occurrences") == [
+        (n, "10", 1) if n % 100 else (n, "10.0", 2) for n in range(MANY) if n % 100 != 1
+    ]
