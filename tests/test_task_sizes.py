@@ -4,7 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from studytrail.operators import copies, joins
-from studytrail.plans import session_store
+from studytrail.plans import organizing, session_store
+from studytrail.schema import LINE_KEY
 from studytrail.storage import layout
 from tests.support import export_files, local, rows_of
 
@@ -75,3 +76,13 @@ def test_first_deliveries_are_exact_however_full_the_filter_is(spark, monkeypatc
     assert rows_of(firsts, "line_no", "questions", "occurrences") == [
         (n, "10", 1) if n % 100 else (n, "10.0", 2) for n in range(MANY) if n % 100 != 1
     ]
+
+
+def test_only_sessions_under_another_id_are_shuffled_to_unify_ids(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    student_id = "CASE n WHEN 7 THEN 'typo' WHEN 8 THEN NULL ELSE concat('P', n % 50) END"
+    sessions = many_sessions(spark, student_id=student_id, note="sha2(string(n), 512)")
+    split = organizing.plan_split(sessions, LINE_KEY)
+    assert shuffled_bytes(split.sessions) < MANY
+    assert rows_of(split.sessions.where("line_no IN (7, 8)"), "student_id") == [("P7",), ("P8",)]
+    assert rows_of(split.totals.where("student_id = 'P7'")) == [("P7", 4000, 2000)]
