@@ -15,7 +15,7 @@ from studytrail.functions import all_present
 from studytrail.functions.counts import count_value, row_count
 from studytrail.functions.dates import to_moment
 from studytrail.functions.names import bare_name
-from studytrail.operators.joins import attach, fits_broadcast, sift
+from studytrail.operators.joins import fits_broadcast, sift
 from studytrail.schema import COUNT_COLUMNS, LINE_KEY, TEXT_COLUMNS
 from studytrail.storage.scratch import materialize
 
@@ -106,14 +106,9 @@ def disguised_duplicates(sessions: DataFrame) -> DataFrame:
     They survive deduplication because an ID was rewritten or a name or date was typed another
     way. `id_forms` and `name_forms` count the raw spellings among a session's `variants`.
     """
-    comparable = (
-        sessions.where(all_present("student_name", "date_raw", "time_raw", "field"))
-        .withColumns({"bare": bare_name(), "started_at": to_moment()})
-        .withColumn("slot", F.xxhash64("bare", "started_at", "field"))
-    )
-    # Most sessions are alone in their slot, which a shuffle of hashes is enough to show.
-    crowded = comparable.groupBy("slot").agg(row_count("weight"), F.expr("count(*) > 1 AS crowded"))
-    suspects = attach(comparable, crowded.where("crowded"), ["slot"]).where("crowded")
+    complete = sessions.where(all_present("student_name", "date_raw", "time_raw", "field"))
+    comparable = complete.withColumns({"bare": bare_name(), "started_at": to_moment()})
+    suspects, _ = _sift_repeats(comparable, "bare", "started_at", "field")
     return (
         distinct_sessions(suspects, ["bare", "started_at"])
         .groupBy("bare", "started_at", "field", *COUNT_COLUMNS)

@@ -86,3 +86,12 @@ def test_only_sessions_under_another_id_are_shuffled_to_unify_ids(spark, monkeyp
     assert shuffled_bytes(split.sessions) < MANY
     assert rows_of(split.sessions.where("line_no IN (7, 8)"), "student_id") == [("P7",), ("P8",)]
     assert rows_of(split.totals.where("student_id = 'P7'")) == [("P7", 4000, 2000)]
+
+
+def test_disguised_duplicates_are_found_without_shuffling_lone_sessions(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    respelled = many_sessions(spark, student_name="'name_7'").where("line_no = 7")
+    sessions = many_sessions(spark, note="sha2(string(n), 512)").union(respelled)
+    found = copies.disguised_duplicates(sessions)
+    assert shuffled_bytes(found) < 30 * MANY
+    assert rows_of(found, "student_name", "variants", "name_forms") == [("name7", 2, 2)]
