@@ -1,11 +1,16 @@
 """What jobs shuffle and what one task has to hold, on made-up sessions."""
 
+from datetime import date
+
 import pyarrow.parquet as pq
 import pytest
 
 from studytrail.operators import copies, joins
 from studytrail.plans import organizing, session_store
-from studytrail.schema import LINE_KEY
+from studytrail.plans.feedback import ReportOptions
+from studytrail.plans.week_closing import close_week
+from studytrail.schema import EXPORT_HEADERS, LINE_KEY
+from studytrail.sources import exports
 from studytrail.storage import layout
 from tests.support import export_files, local, rows_of
 
@@ -95,3 +100,19 @@ def test_disguised_duplicates_are_found_without_shuffling_lone_sessions(spark, m
     found = copies.disguised_duplicates(sessions)
     assert shuffled_bytes(found) < 30 * MANY
     assert rows_of(found, "student_name", "variants", "name_forms") == [("name7", 2, 2)]
+
+
+def test_closing_a_week_parses_each_file_once(spark, output, monkeypatch):
+    parsed, parse_files = spark.sparkContext.accumulator(0), exports.parse_files
+
+    def counting(with_cells, batches):
+        for batch in batches:
+            parsed.add(len(batch))
+            yield from parse_files(with_cells, [batch])
+
+    monkeypatch.setattr(exports, "parse_files", counting)
+    text = ",".join(EXPORT_HEADERS.values()) + "\nP1,name,2026/2/9,09:00,algebra,10,5,"
+    files = export_files(spark, {"week/学習記録_フィルター済み_1.csv": text})
+    run = close_week(files, output, ReportOptions(date(2026, 2, 16)))
+    assert rows_of(run.table("comparison")) == [("week", "name", 10, 5, 10, 5, 1, True)]
+    assert parsed.value == 1
