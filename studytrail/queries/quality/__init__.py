@@ -4,14 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studytrail.operators import cleaning, copies, quality
 from studytrail.plans import screening
+from studytrail.schema import LINE_KEY
 from studytrail.sources.tables import Tables
+from studytrail.storage.layout import in_ranges
 from studytrail.storage.scratch import scratch_folder
 from studytrail.storage.versions import publish_table
 
 
 def clean_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every raw session as a typed row with its short ID, name forms, day and counts."""
-    typed = cleaning.clean_sessions(Tables(spark, data_dir).sessions)
+    # Finding the ranges reads the rows once more, so it comes before the costly cleaning.
+    sessions = in_ranges(Tables(spark, data_dir).sessions, "period_folder", *LINE_KEY)
+    typed = cleaning.clean_sessions(sessions)
     return publish_table(
         typed, output or scratch_folder(spark, "typed"), "sessions", "period_folder"
     )

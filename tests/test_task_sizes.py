@@ -9,6 +9,7 @@ from studytrail.operators import copies, joins
 from studytrail.plans import organizing, session_store
 from studytrail.plans.feedback import ReportOptions
 from studytrail.plans.week_closing import close_week
+from studytrail.queries.quality import clean_sessions
 from studytrail.schema import EXPORT_HEADERS, LINE_KEY
 from studytrail.sources import exports
 from studytrail.storage import layout
@@ -116,3 +117,10 @@ def test_closing_a_week_parses_each_file_once(spark, output, monkeypatch):
     run = close_week(files, output, ReportOptions(date(2026, 2, 16)))
     assert rows_of(run.table("comparison")) == [("week", "name", 10, 5, 10, 5, 1, True)]
     assert parsed.value == 1
+
+
+def test_typed_sessions_are_written_by_tasks_of_bounded_size(spark, tmp_path, output, monkeypatch):
+    monkeypatch.setattr(layout, "ROWS_PER_TASK", 1000)
+    many_sessions(spark).write.parquet(str(tmp_path / "practice_sessions.parquet"))
+    assert clean_sessions(spark, str(tmp_path), output).count() == MANY
+    assert max(rows_per_file(output, "period_folder=week/*.parquet")) < 2000
