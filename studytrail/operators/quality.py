@@ -26,10 +26,12 @@ _CLEANING_STAGES = {
 
 
 def cleaning_audit(sessions: DataFrame, excluded: DataFrame) -> DataFrame:
-    """The rows and questions left in each period after each cleaning stage, from a single scan."""
+    """The rows and questions left in each period after each cleaning stage."""
     groups = (
         distinct_sessions(sessions, PER_PERIOD)
         .withColumns({"student_name": tidy_name(), "day": to_day()})
+        # There are nearly as many groups as sessions, too many for a scanning task to hold.
+        .repartition("student_name", "day", F.spark_partition_id())
         .groupBy(*PER_PERIOD, "student_name", "day", "field")
         .agg(
             F.expr("sum(occurrences) AS delivered"),
