@@ -19,8 +19,8 @@ from tests.support import excluded, export_files, local, rows_of
 MANY = 20_000
 
 
-def many_sessions(spark, first: int = 0, **changes: str):
-    """Sessions of 50 students on one day, in one partition. Every hundredth repeats the next."""
+def many_sessions(spark, first: int = 0, partitions: int = 1, **changes: str):
+    """Sessions of 50 students on one day. Every hundredth repeats the next."""
     columns = {
         "upload_id": "1L",
         "line_no": "id",
@@ -34,7 +34,8 @@ def many_sessions(spark, first: int = 0, **changes: str):
         "correct": "'5'",
         "note": "string(NULL)",
     }
-    numbers = spark.range(first, first + MANY, 1, 1).selectExpr("id", "id + int(id % 100 = 0) AS n")
+    ids = spark.range(first, first + MANY, 1, partitions)
+    numbers = ids.selectExpr("id", "id + int(id % 100 = 0) AS n")
     return numbers.selectExpr(*[f"{sql} AS {name}" for name, sql in (columns | changes).items()])
 
 
@@ -72,7 +73,8 @@ def test_a_snapshot_is_written_by_tasks_of_bounded_size(spark, output, monkeypat
 
 
 def test_sessions_without_a_copy_are_shuffled_only_as_hashes(spark):
-    firsts = copies.first_deliveries(many_sessions(spark, note="sha2(string(n), 512)"))
+    sessions = many_sessions(spark, partitions=2, note="sha2(string(n), 512)")
+    firsts = copies.first_deliveries(sessions)
     assert shuffled_bytes(firsts) < 30 * MANY
 
 
@@ -128,7 +130,7 @@ def test_typed_sessions_are_written_by_tasks_of_bounded_size(spark, tmp_path, ou
 
 
 def test_the_audit_groups_whole_sessions_only_if_they_may_have_a_copy(spark):
-    sessions = many_sessions(spark, note="sha2(string(n), 512)")
+    sessions = many_sessions(spark, partitions=2, note="sha2(string(n), 512)")
     audit = cleaning_audit(sessions, excluded(spark, "name 7"))
     assert shuffled_bytes(audit) < 50 * MANY
     sizes = [MANY, 19_800, 19_400, 19_400, 49]
