refresh_after_corrections: shuffle only rows that have to meet

Symptom: Refreshing the daily table from 42 MB of input shuffled 680 MB.
Evidence: Every line was shuffled whole to drop a few loader retries (154 MB), which scattered the lines so that summing them moved 144 MB more. A correction then compared each affected student in every week that anyone had touched (111 MB).
Fix: Pass rows through a Bloom filter of bounded size before those shuffles, so that only lines whose number repeats and only a student's own touched weeks are compared. The other lines are summed in the order they came.
Effect: at 1 GB of input CPU 1405 -> 1314 s, shuffle 7.05 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 2.30 -> 2.56 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 595 -> 470 MB; at 6 GB of input CPU 7726 -> 4919 s, shuffle 47.03 -> 23.49 GB, spill 7.22 -> 4.06 GB, read 14.36 -> 15.64 GB, longest task 57 -> 25 s, peak JVM execution memory of a task 851 -> 906 MB; with hot keys, at 1 GB of input CPU 1811 -> 1225 s, shuffle 7.39 -> 3.90 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 2.75 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 595 -> 503 MB.

@@ -94,6 +94,13 @@ def without_retries(sessions: DataFrame) -> DataFrame:
     return sessions.dropDuplicates(list(LINE_KEY))
 
 
+def sift_retries(sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that a loader may have retried, and those that it certainly delivered once."""
+    hashed = F.xxhash64(*LINE_KEY)
+    repeated = sessions.groupBy(*LINE_KEY).count().where("count > 1")
+    return sift(sessions, hashed, repeated.select(hashed))
+
+
 def _possible_copies(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """Thin out the stored history at the scan, by the hashes of the `fresh` sessions."""
     hashed = F.xxhash64(*TEXT_COLUMNS)

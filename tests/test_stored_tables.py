@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from studytrail.operators import joins
 from studytrail.plans import backfill, corrections, daily_store, session_store
 from studytrail.queries import jobs, stores
 from studytrail.sources.tables import Tables
@@ -148,6 +149,30 @@ def test_a_correction_reads_other_weeks_only_if_a_name_changes(spark, output):
     ]
 
 
+def test_corrections_of_odd_lines_are_exact_with_a_full_filter(spark, output, monkeypatch):
+    def changes_after(upload_id, path, *rows):
+        uploads = frame(spark, "uploads", [(upload_id, path, datetime(2026, 3, upload_id))] * 2)
+        lines = sessions(spark, *({"upload_id": upload_id, **row} for row in rows))
+        changes = corrections.apply_corrections(lines, uploads, output).table("changes")
+        own = changes.where("student_id NOT LIKE 'Q%'")
+        return rows_of(own, F.day("study_date"), "change", "new_name", "new_questions")
+
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    retried = [{"line_no": 1}, {"line_no": 1, "questions": "10.0"}, *[{"line_no": None}] * 2]
+    same_number = {"line_no": 1, "questions": "3"}
+    incomplete = [{name: None} for name in ("upload_id", "student_id", "date_raw", "field")]
+    nameless = {"student_id": "", "student_name": None, "questions": "junk"}
+    assert changes_after(1, "a.csv", *retried, same_number, *incomplete, nameless) == [
+        (9, "inserted", "学生甲", 23),
+        (9, "inserted", None, 0),
+    ]
+    others = [{"student_id": f"Q{n}"} for n in range(500)]
+    assert changes_after(2, "b.csv", {"date_raw": "2026/2/16"}, *others) == [
+        (16, "inserted", "学生甲", 10)
+    ]
+    assert changes_after(3, "b.csv") == [(16, "deleted", None, None)]
+
+
 def test_backfill_resumes_and_redoes_single_periods(spark, odd, output):
     with stopping_before_publishing("0223"):
         backfill.backfill(odd.sessions, output)

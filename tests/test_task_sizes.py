@@ -1,20 +1,20 @@
 """What jobs shuffle and what one task has to hold, on made-up sessions."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from studytrail.operators import copies, joins
 from studytrail.operators.quality import cleaning_audit
-from studytrail.plans import organizing, session_store
+from studytrail.plans import corrections, organizing, session_store
 from studytrail.plans.feedback import ReportOptions
 from studytrail.plans.week_closing import close_week
 from studytrail.queries.quality import clean_sessions
 from studytrail.schema import EXPORT_HEADERS, LINE_KEY
 from studytrail.sources import exports
 from studytrail.storage import layout
-from tests.support import excluded, export_files, local, rows_of
+from tests.support import excluded, export_files, frame, local, rows_of
 
 MANY = 20_000
 
@@ -53,6 +53,18 @@ def shuffled_bytes(table) -> int:
     return written(table._jdf.queryExecution().executedPlan().executedPlan())
 
 
+def first_arguments(monkeypatch, module, name: str) -> list:
+    """A list that gets the first argument of every further call of the module's function."""
+    seen, function = [], getattr(module, name)
+
+    def noting(first, *others, **options):
+        seen.append(first)
+        return function(first, *others, **options)
+
+    monkeypatch.setattr(module, name, noting)
+    return seen
+
+
 def rows_per_file(folder: str, pattern: str) -> list[int]:
     return [pq.read_metadata(path).num_rows for path in local(folder).rglob(pattern)]
 
@@ -135,3 +147,29 @@ def test_the_audit_groups_whole_sessions_only_if_they_may_have_a_copy(spark):
     assert shuffled_bytes(audit) < 50 * MANY
     sizes = [MANY, 19_800, 19_400, 19_400, 49]
     assert rows_of(audit, "stage_no", "row_count") == list(enumerate(sizes, 1))
+
+
+def test_lines_that_came_once_are_shuffled_only_as_their_numbers(spark, output, monkeypatch):
+    spooled = first_arguments(monkeypatch, corrections, "spool")
+    lines = many_sessions(spark, partitions=2, line_no="n", field="sha2(string(n), 512)")
+    uploads = frame(spark, "uploads", [(1, "a.csv", datetime(2026, 3, 1))])
+    changes = corrections.apply_corrections(lines, uploads, output).table("changes")
+    assert rows_of(changes.groupBy("new_questions").count()) == [(10, 19_800)]
+    assert shuffled_bytes(spooled[0]) < 30 * MANY
+
+
+def test_a_correction_compares_only_each_students_own_weeks(spark, output, monkeypatch):
+    def changes_after(upload_id, path, condition):
+        uploads = frame(spark, "uploads", [(upload_id, path, datetime(2026, 3, upload_id))])
+        lines = many_sessions(spark, upload_id=f"{upload_id}L", **four_weeks).where(condition)
+        return corrections.apply_corrections(lines, uploads, output).table("changes").count()
+
+    four_weeks = {
+        "student_id": "concat('P', id % 50)",
+        "date_raw": "concat('2026/2/', 2 + id DIV 50 % 4 * 7)",
+    }
+    assert changes_after(1, "a.csv", "true") == 200
+    assert sum(rows_per_file(output, "ledger/snapshot/*/*.parquet")) == 200
+    compared = first_arguments(monkeypatch, corrections, "_changes")
+    assert changes_after(2, "b.csv", "line_no IN (1, 52, 103, 154)") == 4
+    assert compared[0].count() == 4
