@@ -7,14 +7,14 @@ import pytest
 
 from studytrail.operators import copies, joins
 from studytrail.operators.quality import cleaning_audit
-from studytrail.plans import corrections, organizing, session_store
+from studytrail.plans import corrections, organizing, session_store, summarizing
 from studytrail.plans.feedback import ReportOptions
 from studytrail.plans.week_closing import close_week
 from studytrail.queries.quality import clean_sessions
 from studytrail.schema import EXPORT_HEADERS, LINE_KEY
 from studytrail.sources import exports
 from studytrail.storage import layout
-from tests.support import excluded, export_files, frame, local, rows_of
+from tests.support import HEADER, excluded, export_files, frame, local, rows_of
 
 MANY = 20_000
 
@@ -173,3 +173,40 @@ def test_a_correction_compares_only_each_students_own_weeks(spark, output, monke
     compared = first_arguments(monkeypatch, corrections, "_changes")
     assert changes_after(2, "b.csv", "line_no IN (1, 52, 103, 154)") == 4
     assert compared[0].count() == 4
+
+
+def test_the_summary_compares_only_sessions_that_the_split_changed(spark, output, monkeypatch):
+    compared = first_arguments(monkeypatch, summarizing, "distinct_sessions")
+    lines = [f"{'P1' if n else 'typo'},name,2026/2/9,{n},algebra,10,5" for n in range(1000)]
+    files = export_files(spark, {"week/a.csv": "\n".join([HEADER, *lines])})
+    summary = summarizing.split_then_summarize(files, output).table("summary")
+    assert rows_of(summary, "sessions", "split_only") == [(1001, 1)]
+    assert compared[0].count() == 2
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES])
+def test_odd_records_count_once_after_the_split(spark, output, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # These records and their garbled cells are made up for the test.
+    exported = {
+        "week/a コピー.csv": [HEADER, "P1,copied,d,1,f,10,5", "P1,copied,d,2,f,3,1"],
+        "week/b.csv": [
+            f"{HEADER},device,device",
+            "P1,copied,d,1,f,10.0,5",
+            *["P2,filled,d,1,f,4,2", ",filled,d,1,f,4,2", ",filled,d,2,f,1,1"],
+            *[",no id,d,1,f,7,1", "P3,,d,1,f,9,9"] * 2,
+            *['P4,garbled,"a\r\n""b,\r",NA,f,junk,,," \x00"'] * 2,
+            "P5,no field,d,1,,2,1",
+        ],
+        "week/c.csv": [HEADER.replace("分野,", ""), "P5,no field,d,1,2,1", "P5,no field,d,2,6,1"],
+        "week/empty.csv": [],
+    }
+    files = export_files(spark, {path: "\n".join(lines) for path, lines in exported.items()})
+    summary = summarizing.split_then_summarize(files, output).table("summary")
+    assert rows_of(summary, "student_name", "sessions", "split_only", "questions") == [
+        ("copied", 2, 1, 13),
+        ("filled", 4, 1, 10),
+        ("garbled", 1, 0, 0),
+        ("no field", 2, 1, 8),
+        ("no id", 1, 0, 7),
+    ]
